@@ -137,8 +137,10 @@ def array_difference(a: Column, b: Column) -> Column:
 
 def array_jaccard(a: Column, b: Column) -> Column:
     """Shared items over all items; 1 if both sets are empty."""
-    share = F.array_size(F.array_intersect(a, b)) / F.array_size(F.array_union(a, b))
-    return F.when(F.array_size(a) + F.array_size(b) == 0, 1.0).otherwise(share)
+    sizes, shared = F.array_size(a) + F.array_size(b), F.array_size(F.array_intersect(a, b))
+    # Outside any conditional branch, Spark intersects only once for both uses.
+    if_empty = (sizes == 0).cast("int")
+    return (shared + if_empty) / (sizes - shared + if_empty)
 
 
 def null_check(a: Column, b: Column, *, mode: str = "any") -> Column:
@@ -156,7 +158,7 @@ def boolean_logic(a: Column, b: Column, *, op: str = "AND") -> Column:
 class Method:
     """A comparison and how it reads its operands; ``reader`` None goes by the columns' own types.
 
-    A ``costly`` method takes far longer per row than a shuffle does.
+    A ``costly`` method takes longer per row than a shuffle does.
     """
 
     compare: Callable[..., Column]
@@ -186,14 +188,14 @@ METHODS = {
     "fuzzy_levenshtein": Method(fuzzy_levenshtein, operands.as_text, costly=True),
     "fuzzy_jaro_winkler": Method(fuzzy_jaro_winkler, operands.as_text, costly=True),
     "contains_check": Method(contains_check, operands.as_text),
-    "regex_match": Method(regex_match, operands.as_text),
+    "regex_match": Method(regex_match, operands.as_text, costly=True),
     "date_diff_seconds": Method(date_diff_seconds, operands.as_time),
     "date_diff_days": Method(date_diff_days, operands.as_time),
     "date_equal": Method(date_equal, operands.as_time),
     "date_tolerance": Method(date_tolerance, operands.as_time),
-    "array_intersection": Method(array_intersection, operands.as_set),
-    "array_difference": Method(array_difference, operands.as_set),
-    "array_jaccard": Method(array_jaccard, operands.as_set),
+    "array_intersection": Method(array_intersection, operands.as_set, costly=True),
+    "array_difference": Method(array_difference, operands.as_set, costly=True),
+    "array_jaccard": Method(array_jaccard, operands.as_set, costly=True),
     "null_check": Method(null_check, operands.as_presence),
     "boolean_logic": Method(boolean_logic, operands.as_flag),
 }

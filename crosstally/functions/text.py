@@ -6,10 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-COMBINING_ACCENTS = f"[{chr(0x300)}-{chr(0x36F)}]"
+COMBINING_ACCENTS = "[\u0300-\u036f]"
 KEY_SEPARATOR = "|"
 
 # Makes the line feed the only line end for '.', '^' and '$', as in Perl.
@@ -83,4 +84,4 @@ def joined_key(*parts: Column) -> Column:
 
 def names_where(conditions: dict[str, Column]) -> Column:
     """The list of those names whose condition is true, in the given order."""
-    return F.array_compact(F.array(*[F.when(condition, name) for name, condition in conditions.items()]))
+    return F.array_remove(F.array(*[F.when(met, name).otherwise("") for name, met in conditions.items()]), "")

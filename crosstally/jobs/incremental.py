@@ -18,7 +18,7 @@ from crosstally.operators.compare import compare
 from crosstally.operators.joins import lookup_join
 from crosstally.operators.ordering import latest_rows
 from crosstally.operators.refine import refined_values, unkeyed_rows
-from crosstally.operators.sheets import REVISION_ORDER
+from crosstally.operators.sheets import REVISION_ORDER, keyed_rows
 from crosstally.plans.analysis import Analysis
 from crosstally.plans.refinement import ColumnRule
 from crosstally.sources.warehouse import Warehouse
@@ -62,8 +62,9 @@ def upsert_master(
     """
 
     def merge(stored: DataFrame | None) -> DataFrame:
-        refined = refined_values(upload, rules, keep=REVISION_ORDER).where(F.isnotnull("human_key"))
-        rows = refined.withColumn("first_loaded_at", F.col("loaded_at"))
+        refined = refined_values(upload, rules, keep=REVISION_ORDER)
+        rows = keyed_rows(refined, *REVISION_ORDER, *(rule.refined_name for rule in rules))
+        rows = rows.withColumn("first_loaded_at", F.col("loaded_at"))
         rows = rows if stored is None else stored.unionByName(rows)
         return latest_rows(rows, ["human_key"], REVISION_ORDER, also={"first_loaded_at": F.min("first_loaded_at")})
 

@@ -1,8 +1,8 @@
 """Learn from users' earlier drafts to propose the key, column pairs and methods for two tables.
 
 A column is known by its name, its *stem* (the first word: ``peso`` in ``pesoTotal``) and the *shape*
-of its sample value. Each way of finding a partner, such as "same stem", yields at most one
-candidate per column through an equi-join. What is learned is how often users took that candidate.
+of its samples. Each way of finding a partner, such as "same stem", yields at most one candidate
+per column through an equi-join. What is learned is how often users took such a candidate.
 """
 
 from __future__ import annotations
@@ -12,104 +12,90 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.methods import FALLBACK_METHOD, METHODS
 from crosstally.functions.names import is_identifier, name_words
-from crosstally.functions.text import clean_items, non_blank, trimmed
-from crosstally.learning.input_format import value_shape
+from crosstally.learning.shapes import shape_counts
 from crosstally.operators.catalog import TABLE, latest_readings
-from crosstally.operators.drafts import method_plan
+from crosstally.operators.drafts import draft_sides, method_plan
 from crosstally.operators.joins import lookup_join, pair_join, union_all
 from crosstally.plans.pairs import USER_SOURCE
+from crosstally.plans.refinement import FORMATS
 from crosstally.sources.scratch import materialize
 
-TABLE_PAIR = ["schema_name", "tabla_a", "tabla_b"]
 # Added to the number of trials, so that one lucky hit does not make a certainty.
 PRIOR_TRIALS = 1
+# A column has few samples, so all columns of its stem together count like this many more.
+STEM_VOTES = 2
+# Candidates with this many equally fitting columns, or more, are judged alike.
+MANY_RIVALS = 5
 
 
-def table_pairs(drafts: DataFrame) -> DataFrame:
-    """The drafts with their schema and table names trimmed."""
-    return drafts.withColumns({name: trimmed(name) for name in TABLE_PAIR})
+def propose_mappings(drafts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Proposals for every draft whose tables are in the catalog, learned from the choices in all drafts.
 
-
-def propose_mappings(wanted: DataFrame, drafts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Proposals for each ``wanted`` pair of catalog tables, learned from the drafts.
-
-    A pair of tables gets one row with ``role`` key, and one with role pair for each A column that
-    has a plausible partner. ``confidence`` is how often users made such a choice.
+    A new draft needs only its two tables; if it has selected columns, the pairs stay within those.
+    It gets one row with ``role`` key, and one with role pair for each A column that has a plausible
+    partner. ``confidence`` is how often users made such a choice.
     """
-    columns = materialize(_described_columns(catalog))
-    choices = materialize(table_pairs(method_plan(drafts)))
-    wanted = table_pairs(wanted).select(*TABLE_PAIR).distinct()
-    mapped = choices.where(F.col("pairing_mode") == "manual").select(*TABLE_PAIR, "column_a", F.col("column_b").alias("chosen"))
-
-    side_a = columns.select(
-        F.col("table_schema").alias("schema_name"),
-        F.col("table_name").alias("tabla_a"),
-        F.col("column_name").alias("column_a"),
-        "stem",
-        "shape",
-    )
-    asked = pair_join(wanted, side_a, ["schema_name", "tabla_a"])
-    answered = lookup_join(mapped, side_a, ["schema_name", "tabla_a", "column_a"], "inner")
-    candidates = materialize(_candidates(materialize(union_all([asked, answered])), columns))
-
-    hit_rates = (
-        candidates.where(F.isnotnull("chosen"))
-        .groupBy("way", "shape")
-        .agg(_rate(F.col("column_b") == F.col("chosen")).alias("confidence"))
-    )
-    best = (
-        candidates.where(F.isnull("chosen"))
-        .join(F.broadcast(hit_rates), ["way", "shape"], "left")
-        .groupBy(*TABLE_PAIR, "column_a", "stem")
-        .agg(F.max(F.struct(F.coalesce("confidence", F.lit(0.0)).alias("confidence"), "way", "column_b")).alias("best"))
-    )
-    pairs = lookup_join(best, _usual_methods(choices), "stem", keys_like=columns).select(
-        *TABLE_PAIR,
-        F.lit("pair").alias("role"),
-        "column_a",
-        "best.column_b",
-        F.coalesce("method_id", F.lit(FALLBACK_METHOD)).alias("method_id"),
-        "best.confidence",
+    name, selected = F.col("column_name"), F.col("columns")
+    offered = materialize(
+        pair_join(draft_sides(drafts), materialize(_described_columns(catalog)), TABLE).select(
+            *("draft_id", "side", "column_name", "ordinal_position", "stem", "shape"),
+            ((F.array_size(selected) == 0) | F.array_contains(selected, name)).alias("in_scope"),
+            (F.get("keys", 0) == name).alias("is_key"),
+        )
     )
-    return union_all([pairs, _keys(wanted, drafts, columns)])
+    choices = materialize(method_plan(drafts))
+    return union_all([_pairs(offered.where("in_scope"), choices), _keys(offered)])
 
 
-def _stem(name: Column | str) -> Column:
+def _stem(name: str) -> Column:
     return F.get(name_words(name), 0)
 
 
 def _rate(hit: Column) -> Column:
-    return F.count_if(hit) / (F.count("*") + PRIOR_TRIALS)
+    """The share of true among the non-null outcomes."""
+    return F.count_if(hit) / (F.count(hit) + PRIOR_TRIALS)
 
 
 def _described_columns(catalog: DataFrame) -> DataFrame:
-    return (
-        latest_readings(catalog)
-        .where(is_identifier("column_name"))
-        .withColumn("sample", non_blank("sample_value"))
-        .select(
-            *TABLE,
-            "column_name",
-            "ordinal_position",
-            _stem("column_name").alias("stem"),
-            F.coalesce(value_shape(F.col("sample")), F.lit("unknown")).alias("shape"),
-        )
+    """The usable columns of each table's latest reading, with their position, stem and shape."""
+    latest = F.max("read_at").alias("read_at"), F.max_by("ordinal_position", "read_at").alias("ordinal_position")
+    counts = shape_counts(catalog, [*TABLE, "column_name"], "sample_value", *latest)
+    counted = materialize(counts.withColumn("stem", _stem("column_name")))
+    n_samples = sum(map(F.sum, FORMATS))
+    usual = counted.groupBy("stem").agg(*[F.try_divide(F.sum(name), n_samples).alias(f"_{name}") for name in FORMATS])
+    votes = [F.struct(F.col(name) + STEM_VOTES * F.col(f"_{name}"), F.lit(name).alias("shape")) for name in FORMATS]
+    current = latest_readings(counted).where(is_identifier("column_name"))
+    return lookup_join(current, usual, "stem", keys_like=counted).select(
+        *TABLE, "column_name", "ordinal_position", "stem", F.greatest(*votes)["shape"].alias("shape")
     )
 
 
-def _ways(name: str) -> Column:
-    """One row per ``way`` of finding a partner, from loose to strict, with the ``trait`` to share."""
-    return F.posexplode(F.array("shape", "stem", F.lower(name))).alias("way", "trait")
-
-
-def _candidates(columns_a: DataFrame, columns: DataFrame) -> DataFrame:
-    """For each A column and way, the first column of table B that shares the trait."""
-    index = (
-        columns.select("*", _ways("column_name"))
-        .groupBy(F.col("table_schema").alias("schema_name"), F.col("table_name").alias("tabla_b"), "way", "trait")
-        .agg(F.min(F.struct("ordinal_position", "column_name"))["column_name"].alias("column_b"))
+def _pairs(offered: DataFrame, choices: DataFrame) -> DataFrame:
+    """Each A column's most trusted candidate, with the method that is usual for its stem."""
+    ways = F.posexplode(F.array("shape", "stem", F.lower("column_name"))).alias("way", "trait")
+    side_a, side_b = (offered.where(F.col("side") == side).select("*", ways) for side in "AB")
+    first_fitting = side_b.groupBy("draft_id", "way", "trait").agg(
+        F.min(F.struct("ordinal_position", "column_name"))["column_name"].alias("column_b"),
+        F.least(F.count("*"), F.lit(MANY_RIVALS)).alias("rivals"),
+    )
+    mapped = choices.where(F.col("pairing_mode") == "manual")
+    chosen = mapped.groupBy("draft_id", "column_a").agg(F.max_by("column_b", "pair_index").alias("chosen"))
+    candidates = materialize(
+        side_a.withColumnRenamed("column_name", "column_a")
+        .join(first_fitting, ["draft_id", "way", "trait"])
+        .join(chosen, ["draft_id", "column_a"], "left")
+    )
+    # At most three ways times MANY_RIVALS rows.
+    rates = candidates.groupBy("way", "rivals").agg(_rate(F.col("column_b") == F.col("chosen")).alias("confidence"))
+    best = (
+        candidates.join(F.broadcast(rates), ["way", "rivals"])
+        .groupBy("draft_id", "column_a", "stem")
+        .agg(F.max(F.struct("confidence", "way", "column_b")).alias("best"))
+    )
+    method = F.coalesce("method_id", F.lit(FALLBACK_METHOD)).alias("method_id")
+    return lookup_join(best, _usual_methods(choices), "stem", keys_like=candidates).select(
+        "draft_id", F.lit("pair").alias("role"), "column_a", "best.column_b", method, "best.confidence"
     )
-    return lookup_join(columns_a.select("*", _ways("column_a")), index, ["schema_name", "tabla_b", "way", "trait"], "inner")
 
 
 def _usual_methods(choices: DataFrame) -> DataFrame:
@@ -119,32 +105,20 @@ def _usual_methods(choices: DataFrame) -> DataFrame:
     return counts.groupBy("stem").agg(F.max(F.struct("count", "method_id"))["method_id"].alias("method_id"))
 
 
-def _keys(wanted: DataFrame, drafts: DataFrame, columns: DataFrame) -> DataFrame:
-    """On each side, the column whose name was most often the key of the tables that have it."""
-    used = union_all(
-        table_pairs(drafts).select(
-            F.col("schema_name").alias("table_schema"),
-            F.col(f"tabla_{side}").alias("table_name"),
-            F.get(clean_items(f"keys_{side}"), 0).alias("key"),
+def _keys(offered: DataFrame) -> DataFrame:
+    """On each side, the column whose name was most often made the key when it was on offer."""
+    rates = offered.groupBy("column_name").agg(_rate(F.col("is_key")).alias("rate"))
+    ranking = F.struct("rate", -F.col("ordinal_position"), "column_name")
+    return (
+        lookup_join(offered, rates, "column_name", "inner")
+        .groupBy("draft_id")
+        .agg(*[F.max(F.when(F.col("side") == side, ranking)).alias(side) for side in "AB"])
+        .dropna()
+        .select(
+            "draft_id",
+            F.lit("key").alias("role"),
+            F.col("A.column_name").alias("column_a"),
+            F.col("B.column_name").alias("column_b"),
+            (F.col("A.rate") * F.col("B.rate")).alias("confidence"),
         )
-        for side in "ab"
-    )
-    usual = used.dropna().groupBy(*TABLE, "key").count().groupBy(*TABLE).agg(F.max(F.struct("count", "key")).alias("usual"))
-    rates = (
-        lookup_join(columns, usual, TABLE, "inner")
-        .groupBy("column_name")
-        .agg(_rate(F.col("column_name") == F.col("usual.key")).alias("rate"))
-    )
-    ranking = F.struct(F.coalesce("rate", F.lit(0.0)).alias("rate"), -F.col("ordinal_position"), "column_name")
-    best = materialize(lookup_join(columns, rates, "column_name").groupBy(*TABLE).agg(F.max(ranking).alias("key")))
-    keyed = wanted
-    for side in "ab":
-        keys = best.toDF("schema_name", f"tabla_{side}", f"key_{side}")
-        keyed = lookup_join(keyed, keys, ["schema_name", f"tabla_{side}"], "inner", keys_like=wanted)
-    return keyed.select(
-        *TABLE_PAIR,
-        F.lit("key").alias("role"),
-        F.col("key_a.column_name").alias("column_a"),
-        F.col("key_b.column_name").alias("column_b"),
-        (F.col("key_a.rate") * F.col("key_b.rate")).alias("confidence"),
     )

@@ -9,32 +9,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.names import name_words
-from crosstally.functions.parsing import parse_flag
-from crosstally.functions.text import non_blank, or_no_items
+from crosstally.learning.shapes import shape_counts
 from crosstally.operators.configuration import settings
+from crosstally.operators.sizing import spread
 from crosstally.operators.structure import LOG_KEY, catalog_rows
-from crosstally.plans.refinement import FLAG, FORMATS, LIST, NUMBER, TEXT
+from crosstally.plans.refinement import FORMATS, TEXT
 from crosstally.sources.scratch import materialize
 
 HASHED_FEATURES = 1 << 13
 
 
-def value_shape(text: Column) -> Column:
-    """The format that one trimmed, non-blank value looks like; null for null."""
-    return (
-        F.when(parse_flag(text).isNotNull(), FLAG)
-        .when(text.rlike(r"\A[+-]?[0-9][0-9.,]*+ *+[^0-9 .,;]?[^ ,;]*+\z"), NUMBER)
-        .when(text.rlike(r"[,;]|\A\["), LIST)
-        .when(text.isNotNull(), TEXT)
-    )
-
-
-def _shape_evidence(samples: DataFrame) -> DataFrame:
-    """Per column, a token for each shape and the quarter of the samples that it reaches."""
-    shapes = samples.withColumn("text", non_blank("valor_ejemplo")).select(*LOG_KEY, value_shape(F.col("text")).alias("shape"))
-    quarters = {name: F.ceil(4 * F.avg((F.col("shape") == name).cast("int"))) for name in FORMATS}
-    tokens = [F.concat(F.lit(f"{name}:"), quarter.cast("string")) for name, quarter in quarters.items()]
-    return shapes.groupBy(*LOG_KEY).agg(F.array_compact(F.array(*tokens)).alias("shape_tokens"))
+def _evidence() -> Column:
+    """A column's tokens: the words of its header and, for each shape, how many quarters of its samples have it."""
+    n_samples = sum(map(F.col, FORMATS))
+    quarters = [F.concat(F.lit(f"{name}:"), F.ceil(4 * F.try_divide(name, n_samples))) for name in FORMATS]
+    return F.concat(name_words("columna_origen"), F.array_compact(F.array(*quarters)))
 
 
 def suggest_formats(log: DataFrame, config: DataFrame, catalog: DataFrame, learn_from: Column) -> DataFrame:
@@ -51,15 +40,17 @@ def suggest_formats(log: DataFrame, config: DataFrame, catalog: DataFrame, learn
         (known.isNotNull() & learn_from).alias("in_training"),
     )
     sample = [*LOG_KEY, "valor_ejemplo"]
-    evidence = _shape_evidence(log.select(*sample).union(catalog_rows(catalog).select(*sample)))
-    tokens = F.concat(name_words("columna_origen"), or_no_items("shape_tokens"))
+    shapes = shape_counts(log.select(*sample).union(catalog_rows(catalog).select(*sample)), LOG_KEY, "valor_ejemplo")
     columns = materialize(
-        log.join(labels, LOG_KEY, "left")
-        .join(evidence, LOG_KEY, "left")
-        .select(*LOG_KEY, "known_format", F.col("in_training").eqNullSafe(True).alias("in_training"), tokens.alias("tokens"))
+        spread(log.select(*LOG_KEY), *LOG_KEY)
+        .join(labels, LOG_KEY, "left")
+        .join(shapes, LOG_KEY, "left")
+        .select(*LOG_KEY, "known_format", "in_training", _evidence().alias("tokens"))
+        .fillna(False, "in_training")
     )
 
-    classes = sorted(row.known_format for row in columns.where("in_training").select("known_format").distinct().collect())
+    taught = columns.where("in_training").select("known_format").distinct()
+    classes = sorted(row.known_format for row in taught.collect())
     if classes:
         rows = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES).transform(columns)
         label = F.array_position(F.lit(classes), F.col("known_format")) - 1.0

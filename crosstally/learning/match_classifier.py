@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -19,10 +19,27 @@ REGULARIZATION = 0.001
 MAX_ITERATIONS = 25
 
 
-def with_both_rows(links: DataFrame, a: DataFrame, id_a: str, b: DataFrame, id_b: str) -> DataFrame:
-    """The links whose two rows exist, with those rows in the structs ``a`` and ``b``."""
-    with_a = lookup_join(spread(links), a.select(id_a, F.struct(*a.columns).alias("a")), id_a, "inner", links)
-    return lookup_join(with_a, b.select(id_b, F.struct(*b.columns).alias("b")), id_b, "inner", links)
+def with_both_rows(
+    links: DataFrame,
+    a: DataFrame,
+    b: DataFrame,
+    ids: tuple[str, str],
+    prepare: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """The links whose two rows exist, with those rows in the structs ``a`` and ``b``.
+
+    ``prepare`` converts columns that both sides have. It runs after the joins, on linked rows only.
+    """
+    linked = spread(links)
+    for side, rows, row_id in zip("ab", (a, b), ids):
+        linked = lookup_join(linked, rows.select(row_id, F.struct("*").alias(side)), row_id, "inner", keys_like=links)
+
+    def prepared(side: str, names: Sequence[str]) -> Column:
+        fields = {name: F.col(side)[name] for name in names}
+        fields |= {name: convert(fields[name]) for name, convert in prepare.items()}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+    return linked.withColumns({"a": prepared("a", a.columns), "b": prepared("b", b.columns)})
 
 
 def score_links(links: DataFrame, evidence: Mapping[str, Column], label: Column, keep: Sequence[str]) -> DataFrame:
@@ -32,11 +49,10 @@ def score_links(links: DataFrame, evidence: Mapping[str, Column], label: Column,
     link is dropped. The result has ``in_training``, ``match_score`` and ``is_match``. Without examples
     of both classes, every link gets the smoothed share of matches.
     """
-    values = F.array(*[finite(value.cast("double")) for value in evidence.values()])
-    features = F.flatten(
-        F.transform(values, lambda value: F.array(F.coalesce(value, F.lit(0.0)), value.isNull().cast("double")))
-    )
-    rows = materialize(links.select(*keep, label.cast("double").alias("label"), features.alias("features")))
+    measured = links.withColumns({**evidence, "label": label.cast("double")})
+    values = [finite(F.col(name).cast("double")) for name in evidence]
+    features = [F.coalesce(value, F.lit(0.0)) for value in values] + [value.isNull().cast("double") for value in values]
+    rows = materialize(measured.select(*keep, "label", F.array(*features).alias("features")))
     training = rows.where(F.isnotnull("label")).select("label", array_to_vector("features").alias("features"))
 
     examples, matches = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

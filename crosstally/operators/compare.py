@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crosstally.errors import Refused
 from crosstally.functions.methods import METHODS
 from crosstally.functions.operands import TIME_TYPES, Reader, as_text, as_time
-from crosstally.functions.text import exact_column
+from crosstally.functions.text import exact_column, usable_pattern
 from crosstally.operators.joins import Join, pair_join
-from crosstally.operators.sizing import estimated_bytes, spread
+from crosstally.operators.sizing import estimated_bytes, is_small, spread
 from crosstally.plans.analysis import Comparison
 from crosstally.plans.pairs import ColumnPair
+from crosstally.sources.small import small_frame
 
 # The value columns of the long layout, their types, and the results that each one takes.
 _LONG_VALUES = {
@@ -74,6 +76,7 @@ def compare(a: DataFrame, b: DataFrame, comparison: Comparison, join: Join = pai
     if both have, to spare the search for hot keys there.
     """
     comparison.check(a.columns, b.columns)
+    _check_patterns(a.sparkSession, comparison.pairs)
     side_a, side_b = _Side(a, "a"), _Side(b, "b")
     results = {pair.result_name: _result(pair, side_a, side_b) for pair in comparison.pairs}
 
@@ -81,7 +84,7 @@ def compare(a: DataFrame, b: DataFrame, comparison: Comparison, join: Join = pai
     left = side_a.narrowed(comparison.key_a, key_reader, comparison.keep_a)
     right = side_b.narrowed(comparison.key_b, key_reader, comparison.keep_b)
     if any(METHODS[pair.method].costly for pair in comparison.pairs) and not (a.isStreaming or b.isStreaming):
-        left, right = (spread(left), right) if estimated_bytes(left) > estimated_bytes(right) else (left, spread(right))
+        left, right = _spread_unshuffled(left, right)
 
     if key_reader is None:
         results |= {f"key_{letter}": F.when(F.col(f"_in_{letter}"), F.col("_key")) for letter in "ab"}
@@ -94,6 +97,21 @@ def compare(a: DataFrame, b: DataFrame, comparison: Comparison, join: Join = pai
     )
 
 
+def _check_patterns(spark: SparkSession, pairs: Sequence[ColumnPair]) -> None:
+    """Refuse a given pattern that Spark's regex engine, which is not Python's, cannot compile."""
+    if given := [[pair.options["pattern"]] for pair in pairs if "pattern" in pair.options]:
+        broken = small_frame(spark, given, "pattern string").where(usable_pattern("pattern").isNull()).head()
+        if broken:
+            raise Refused("bad_option", f"{broken.pattern!r} is not a valid regular expression.")
+
+
+def _spread_unshuffled(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """If one side is broadcast, the other side's scan tasks do all the comparing; let there be enough."""
+    if estimated_bytes(left) > estimated_bytes(right):
+        return spread(left) if is_small(right) else left, right
+    return left, spread(right) if is_small(left) else right
+
+
 def _result(pair: ColumnPair, a: _Side, b: _Side) -> Column:
     method = METHODS[pair.method]
     read_a, read_b = method.readers(a.type_of(pair.column_a), b.type_of(pair.column_b), pair.options)

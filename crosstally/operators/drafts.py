@@ -15,6 +15,7 @@ from crosstally.functions.strict_json import json_array, json_number, json_objec
 from crosstally.functions.text import clean_items, or_no_items, trimmed
 from crosstally.operators.catalog import TABLE
 from crosstally.operators.joins import lookup_join
+from crosstally.operators.sizing import spread
 from crosstally.plans.pairs import FALLBACK_SOURCE, GLOBAL_SOURCE, USER_SOURCE
 from crosstally.sources.scratch import materialize
 
@@ -25,6 +26,10 @@ def _pair(index: Column, column_a: Column, column_b: Column) -> Column:
     return F.struct(index.alias("pair_index"), column_a.alias("column_a"), column_b.alias("column_b"))
 
 
+def _with_clean_lists(drafts: DataFrame) -> DataFrame:
+    return spread(drafts).withColumns({name: or_no_items(clean_items(name)) for name in _NAME_LISTS})
+
+
 def _with_pairs(drafts: DataFrame) -> DataFrame:
     """The drafts with clean name lists, and with their pairs ``by_position``, ``by_map`` and as chosen."""
 
@@ -37,7 +42,7 @@ def _with_pairs(drafts: DataFrame) -> DataFrame:
     )
     is_manual = F.array_size("by_map") > 0
     return (
-        drafts.withColumns({name: or_no_items(clean_items(name)) for name in _NAME_LISTS})
+        _with_clean_lists(drafts)
         .withColumns({"by_position": complete(by_position), "by_map": complete(by_map)})
         .withColumns({
             "pairing_mode": F.when(is_manual, "manual").otherwise("auto"),
@@ -71,10 +76,7 @@ def specifications(drafts: DataFrame) -> DataFrame:
 
 
 def method_plan(drafts: DataFrame) -> DataFrame:
-    """Every column pair of every draft with its label, its method and where that came from.
-
-    The draft's ``pairing_mode`` and the names of its schema and tables come along.
-    """
+    """Every column pair of every draft with its pairing mode, its label, its method and where that came from."""
     assignments = F.filter("pair_methods", lambda entry: trimmed(entry["pair_label"]) == F.col("pair_label"))
     assigned = F.nullif(F.try_element_at(assignments, F.lit(-1))["method_id"], F.lit(""))
     is_global = F.coalesce("assignment_mode", F.lit("global")) == "global"
@@ -88,8 +90,7 @@ def method_plan(drafts: DataFrame) -> DataFrame:
         .withColumn("pair_label", pair_label("column_a", "column_b"))
         .withColumn("assigned", assigned)
         .select(
-            *("draft_id", "schema_name", "tabla_a", "tabla_b", "pairing_mode"),
-            *("pair_index", "column_a", "column_b", "pair_label"),
+            *("draft_id", "pairing_mode", "pair_index", "column_a", "column_b", "pair_label"),
             method.alias("method_id"),
             source.alias("method_source"),
         )
@@ -160,24 +161,19 @@ def target_tables(drafts: DataFrame) -> DataFrame:
     )
 
 
-def used_columns(drafts: DataFrame) -> DataFrame:
-    """One row per draft, ``side`` and distinct column that it names, under the catalog's column names."""
+def draft_sides(drafts: DataFrame) -> DataFrame:
+    """One row per draft and ``side``: its table, named as in the catalog, and its ``keys`` and ``columns``."""
 
     def side_of(side: str) -> Column:
-        keys, columns = F.col(f"keys_{side}"), F.col(f"columns_{side}")
         return F.struct(
             F.lit(side.upper()).alias("side"),
+            trimmed("schema_name").alias("table_schema"),
             trimmed(f"tabla_{side}").alias("table_name"),
-            keys.alias("keys"),
-            F.array_union(keys, columns).alias("names"),
+            F.col(f"keys_{side}").alias("keys"),
+            F.col(f"columns_{side}").alias("columns"),
         )
 
-    return (
-        _with_pairs(drafts)
-        .select("draft_id", trimmed("schema_name").alias("table_schema"), F.inline(F.array(*map(side_of, "ab"))))
-        .withColumn("column_name", F.explode("names"))
-        .select("draft_id", "side", *TABLE, "column_name", F.array_contains("keys", F.col("column_name")).alias("in_keys"))
-    )
+    return _with_clean_lists(drafts).select("draft_id", F.inline(F.array(*map(side_of, "ab"))))
 
 
 def missing_columns(drafts: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -185,7 +181,11 @@ def missing_columns(drafts: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``problem`` is unknown_table, dropped (with ``last_seen``) or never_seen.
     """
-    used = used_columns(drafts)
+    used = (
+        draft_sides(drafts)
+        .withColumn("column_name", F.explode(F.array_union("keys", "columns")))
+        .withColumn("in_keys", F.array_contains("keys", F.col("column_name")))
+    )
     columns = catalog.groupBy(*TABLE, "column_name").agg(F.max("read_at").alias("last_seen"))
     tables = catalog.groupBy(*TABLE).agg(F.max("read_at").alias("last_read"))
     dated = lookup_join(lookup_join(used, tables, TABLE), columns, [*TABLE, "column_name"], keys_like=used)

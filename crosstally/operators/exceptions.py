@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from crosstally.errors import Refused
 from crosstally.functions.text import names_where
 from crosstally.operators.compare import compare
+from crosstally.operators.sizing import where_computed
 from crosstally.plans.analysis import Comparison
 from crosstally.plans.pairs import ColumnPair, named_pair
 
@@ -38,6 +39,5 @@ def failing_rows(a: DataFrame, b: DataFrame, checks: Comparison) -> DataFrame:
         pair.result_name: ~F.coalesce(_passes(pair, result.schema[pair.result_name].dataType), missing.result_name)
         for pair, missing in zip(checks.pairs, both_missing)
     }
-    return result.select(*checks.keep_a, *checks.keep_b, names_where(failed).alias("failed_checks")).where(
-        F.array_size("failed_checks") > 0
-    )
+    judged = result.select(*checks.keep_a, *checks.keep_b, names_where(failed).alias("failed_checks"))
+    return where_computed(judged, F.array_size("failed_checks") > 0)

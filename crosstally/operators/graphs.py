@@ -53,7 +53,8 @@ def resolve_replacements(codes: DataFrame, uses: DataFrame) -> DataFrame:
     A code is succeeded by the smallest of its ``replaced_by`` values, which need not be listed itself.
     ``n_uses`` counts the rows of ``uses`` under the final code or any code that leads to it.
     """
-    successors = materialize(codes.where(F.isnotnull("code")).groupBy("code").agg(F.min("replaced_by").alias("successor")))
+    listed = codes.where(F.isnotnull("code"))
+    successors = materialize(listed.groupBy("code").agg(F.min("replaced_by").alias("successor")))
     replaced = chain_ends(successors.dropna().withColumnRenamed("code", "node"))
     facts = union_all([
         replaced.select(F.col("node").alias("code"), F.struct("end", "hops").alias("chain")),

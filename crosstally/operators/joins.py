@@ -25,6 +25,9 @@ from crosstally.sources.scratch import materialize_counting
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
 SAMPLE_SHARE = 0.01
+# A key is hot above this share of one task's rows, and is then cut into parts of the second share.
+HOT_SHARE = 1 / 4
+PART_SHARE = 1 / 32
 # No part is cut smaller than this many sampled rows, that is, about a thousand real ones.
 MIN_SAMPLED_PER_PART = 10
 
@@ -75,26 +78,31 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
-    """The keys that would overload a task, with ``_left_parts`` and ``_right_parts`` to cut them into.
+    """The keys that would overload a task, with the ``_left_parts`` and ``_right_parts`` to cut them into.
 
-    A key is hot if it holds more than half a task's share of the sample. So there are fewer than
-    ``2 * tasks`` of them, whatever the size of the data.
+    Being hot is relative to a task's share of the sample. So there are at most ``tasks / HOT_SHARE``
+    such keys whatever the size of the data, and the limit below leaves none of them out.
     """
     samples = [
         frame.select(*keys, F.lit(side).alias("_side")).sample(SAMPLE_SHARE, seed=1) for side, frame in sides.items()
     ]
-    counts = (
+    counts = [F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("left", "right")]
+    top = (
         union_all(samples)
-        .groupBy(*keys)
-        .agg(*[F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("left", "right")])
+        .groupingSets([list(keys), []], *keys)
+        .agg(*counts, F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total"))
+        .orderBy(F.desc("_rows"))
+        .limit(int(tasks / HOT_SHARE) + 1)
+        .agg((F.max("_rows") / tasks).alias("_task_rows"), F.collect_list(F.struct("*")).alias("_top"))
+        .select("_task_rows", F.inline("_top"))
     )
-    sampled = counts.agg(F.sum(F.col("_left") + F.col("_right"))).scalar()
-    part_rows = F.greatest(sampled / (2 * tasks), F.lit(MIN_SAMPLED_PER_PART))
+    part_rows = F.greatest(F.col("_task_rows") * PART_SHARE, F.lit(MIN_SAMPLED_PER_PART))
     parts = [
         F.greatest(F.ceil(F.col(f"_{side}") / part_rows), F.lit(1)).alias(f"_{side}_parts")
         for side in ("left", "right")
     ]
-    return counts.select(*keys, *parts).where(F.col("_left_parts") * F.col("_right_parts") > 1)
+    is_hot = ~F.col("_is_total") & (F.col("_rows") > F.col("_task_rows") * HOT_SHARE)
+    return top.where(is_hot).select(*keys, *parts).where(F.col("_left_parts") * F.col("_right_parts") > 1)
 
 
 def _salted_join(
@@ -125,7 +133,7 @@ def _to_cells(frame: DataFrame, side: str, keys: list[str], hot: DataFrame, task
         own_cells, copies = F.sequence(F.pmod(salt, across), down * across - 1, across), down
     no_key = reduce(or_, [F.isnull(key) for key in keys])
     cells = (
-        F.when(no_key, F.array(F.pmod(salt, F.lit(8 * tasks))))
+        F.when(no_key, F.array(F.pmod(salt, F.lit(int(tasks / PART_SHARE)))))
         .when(F.isnull("_left_parts"), F.array(F.lit(0)))
         .otherwise(own_cells)
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.text import normalized
+from crosstally.functions.text import names_where, normalized
 from crosstally.operators.joins import union_all
 from crosstally.operators.tables import text_cells, text_columns
 from crosstally.sources.scratch import materialize
@@ -45,35 +47,50 @@ def value_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     Values are trimmed and lower-cased; blank ones do not count. One shuffle finds the columns that
     hold each value. From there on, the work depends on the two schemas and no longer on the rows.
     """
-    names_a, names_b = text_columns(a), text_columns(b)
-    cells = union_all([
-        text_cells(a).withColumnRenamed("column_name", "column_a"),
-        text_cells(b).withColumnRenamed("column_name", "column_b"),
-    ]).withColumn("value", normalized("value"))
-    holders = materialize(
-        cells.groupBy("value")
-        .agg(*[F.sort_array(F.collect_set(f"column_{side}")).alias(f"in_{side}") for side in "ab"])
-        .groupBy("in_a", "in_b")
-        .agg(F.count_if(F.col("value") != "").alias("n"))
-    )
-    pairs = small_frame(a.sparkSession, [(x, y) for x in names_a for y in names_b], "column_a string, column_b string")
+    holders = materialize(_holders({"a": a, "b": b}))
     distinct_a, distinct_b = (
-        holders.select(F.explode(f"in_{side}").alias(f"column_{side}"), "n")
+        holders.select(F.explode(f"in_{side}").alias(f"column_{side}"), "count")
         .groupBy(f"column_{side}")
-        .agg(F.sum("n").alias(f"distinct_{side}"))
+        .agg(F.sum("count").alias(f"distinct_{side}"))
         for side in "ab"
     )
     common = (
         holders.withColumn("column_a", F.explode("in_a"))
         .withColumn("column_b", F.explode("in_b"))
         .groupBy("column_a", "column_b")
-        .agg(F.sum("n").alias("n_common"))
+        .agg(F.sum("count").alias("n_common"))
     )
     in_either = F.col("distinct_a") + F.col("distinct_b") - F.col("n_common")
     return (
-        pairs.join(distinct_a, "column_a", "left")
+        small_frame(a.sparkSession, product(text_columns(a), text_columns(b)), "column_a string, column_b string")
+        .join(distinct_a, "column_a", "left")
         .join(distinct_b, "column_b", "left")
         .join(common, ["column_a", "column_b"], "left")
         .fillna(0)
         .withColumn("jaccard", F.try_divide("n_common", in_either))
     )
+
+
+def _holders(sides: dict[str, DataFrame]) -> DataFrame:
+    """Each set of columns, as ``in_a`` and ``in_b``, with the ``count`` of values that exactly these hold."""
+    cells = union_all(
+        text_cells(frame).select(normalized("value").alias("value"), F.col("column_name").alias(side))
+        for side, frame in sides.items()
+    )
+    flags = {
+        side: {name: f"{side}{place}" for place, name in enumerate(text_columns(frame))}
+        for side, frame in sides.items()
+    }
+
+    def held_by(side: str) -> Column:
+        return names_where({name: F.col(flag) for name, flag in flags[side].items()})
+
+    # One flag per column keeps this a hash aggregate, which a set of names would not.
+    holds = {flag: F.bool_or(F.col(side).eqNullSafe(name)) for side in sides for name, flag in flags[side].items()}
+    return (
+        cells.groupBy("value")
+        .agg(F.bool_or(F.col("value") != "").alias("counts"), *[held.alias(flag) for flag, held in holds.items()])
+        .groupBy(*holds)
+        .agg(F.count_if("counts").alias("count"))
+        .select(*[held_by(side).alias(f"in_{side}") for side in sides], "count")
+    )

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from crosstally.operators.compare import compare
 from crosstally.operators.joins import lookup_join, pair_join, plain_join, union_all
 from crosstally.operators.ordering import number_within
+from crosstally.operators.sizing import spread
 from crosstally.plans.analysis import Comparison
 from crosstally.sources.scratch import materialize
 
-# Keys up to this long are masked character by character, longer ones in this many stretches.
+# Keys up to this long are masked character by character, longer ones in at most this many stretches.
 MAX_MASKS = 32
 
 
@@ -65,7 +66,8 @@ def compare_one_to_one(
         replace(comparison, key_a="_slot", key_b="_slot"),
         join=plain_join,
     )
-    return result.withColumn("_slot", F.coalesce("key_a", "key_b")).select("_slot.*", "*").drop("_slot", "key_a", "key_b")
+    slot = F.coalesce("key_a", "key_b")
+    return result.select(slot["key"].alias("key"), slot["occurrence"].alias("occurrence"), "*").drop("key_a", "key_b")
 
 
 def repeated_entries(rows: DataFrame, content: Sequence[Column], arrival: Sequence[str]) -> DataFrame:
@@ -86,18 +88,14 @@ def repeated_entries(rows: DataFrame, content: Sequence[Column], arrival: Sequen
     return copies.where(F.struct(*arrival) != F.col("original")).drop("_entry")
 
 
-def _masks(key: Column, length: Column) -> Column:
-    """One fingerprint per stretch of a key of ``length``: what lies before it and what lies after it.
+def _with_masks(keys: DataFrame, length: Column) -> DataFrame:
+    """One row per stretch of a key of ``length``; its ``mask`` hashes what lies before and after the stretch.
 
     A single edit falls into one stretch and leaves the rest, counted from either end, intact.
     """
-    stretches = F.least(length, F.lit(MAX_MASKS))
-
-    def without(stretch: Column) -> Column:
-        before, through = (F.floor(length * (stretch + step) / stretches) for step in (0, 1))
-        return F.xxhash64(length, stretch, F.left(key, before), F.right(key, length - through))
-
-    return F.transform(F.sequence(F.lit(0), stretches - 1), without)
+    key, start, width = F.col("key"), F.col("start"), F.ceil(length / MAX_MASKS).cast("int")
+    mask = F.xxhash64(length, start, F.left(key, start), F.right(key, length - start - width))
+    return keys.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width))).withColumn("mask", mask)
 
 
 def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
@@ -111,12 +109,11 @@ def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
         .groupBy("key")
         .agg(F.count("use").alias("n_uses"), (F.count("entry") > 0).alias("is_known"))
     ).where(F.col("key") != "")
-    key, length = F.col("key"), F.length("key").cast("bigint")
-    catalogue = keys.where("is_known").select(key.alias("known_key"), F.explode(_masks(key, length)).alias("mask"))
-    orphans = (
-        keys.where(~F.col("is_known"))
-        .withColumn("known_length", F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1)))
-        .select(key.alias("used_key"), "n_uses", F.explode(_masks(key, F.col("known_length"))).alias("mask"))
+    length = F.length("key")
+    catalogue = _with_masks(spread(keys.where("is_known")), length).select(F.col("key").alias("known_key"), "mask")
+    near_lengths = F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1))
+    orphans = _with_masks(keys.where(~F.col("is_known")).withColumn("length", near_lengths), F.col("length")).select(
+        F.col("key").alias("used_key"), "n_uses", "mask"
     )
     return (
         pair_join(orphans.hint("shuffle_hash"), catalogue, "mask")

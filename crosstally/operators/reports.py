@@ -143,7 +143,8 @@ def calibrate_margin(gaps: DataFrame, group: str, is_past: Column, coverage: Dec
         .agg(F.count_if(is_past).alias("past"), F.count_if(~is_past).alias("later"))
     )
     sizes = histogram.groupBy("group").agg(F.sum("past").alias("n_past"), F.sum("later").alias("n_later"))
-    running = running_totals(histogram, ["group"], ["gap"], {"past_up_to": F.col("past"), "later_up_to": F.col("later")})
+    totals = {"past_up_to": F.col("past"), "later_up_to": F.col("later")}
+    running = running_totals(histogram, ["group"], ["gap"], totals)
     covers = (F.col("past") > 0) & (F.col("past_up_to") >= F.col("n_past") * exact(coverage))
     return (
         lookup_join(running, sizes, "group", "inner", keys_like=histogram)

@@ -1,10 +1,13 @@
-"""Size checks that choose between a plain plan and one that guards against skew."""
+"""Size checks that choose between plans, and two nudges for work that is costly per row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# With less input than this per core, a scan may be too few row groups to occupy them all.
+# Less input than this is not worth a task of its own.
+_MIN_TASK_BYTES = 48 << 10
+# With this much input per core, a scan has enough row groups to occupy all of them.
 _BUSY_CORE_BYTES = 16 << 20
 
 
@@ -24,6 +27,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Deal the rows out to all cores ahead of costly work, unless their size already keeps all busy."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *by) if estimated_bytes(frame) < cores * _BUSY_CORE_BYTES else frame
+    """Deal a mid-sized input out to the cores ahead of costly work. Tiny and large ones stay as they are."""
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return frame.repartition(tasks, *by) if tasks > 1 and size < cores * _BUSY_CORE_BYTES else frame
+
+
+def where_computed(frame: DataFrame, condition: Column) -> DataFrame:
+    """``frame.where(condition)`` for a condition on columns that are costly to compute.
+
+    Spark would push a filter below their projection and so compute them twice. It leaves a
+    generator where it is.
+    """
+    return frame.withColumn("_passes", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_passes")

@@ -64,7 +64,10 @@ def heavy_values(frame: DataFrame, columns: Sequence[str], share: float) -> Data
         .agg(F.count("*").alias("_rows"), *sketches)
         .unpivot(["_rows"], [exact_column(name) for name in columns], "key_name", "sketch")
         .groupBy("key_name")
-        .agg(F.sum("_rows").alias("rows"), F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("all"))
+        .agg(
+            F.sum("_rows").alias("rows"),
+            F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("all"),
+        )
     )
     frequent = F.call_function("approx_top_k_estimate", F.col("all"), F.lit(math.ceil(2 / share)))
     return (

@@ -22,17 +22,19 @@ from pyspark.sql import functions as F
 from crosstally.functions.methods import array_jaccard
 from crosstally.functions.text import strip_accents
 from crosstally.operators.joins import lookup_join, pair_join, union_all
-from crosstally.operators.sizing import spread
-from crosstally.sources.scratch import materialize
+from crosstally.operators.sizing import spread, where_computed
+from crosstally.sources.scratch import materialize, materialize_counting
 
+# Each further word in a signature cuts chance meetings by about this factor, and takes more signatures.
+WORD_SELECTIVITY = 32
 MAX_WIDTH = 6
 # Long texts have much slack, and pick fewer words to stay within this many signatures.
 SIGNATURE_BUDGET = 64
 
 
 def word_set(text: Column | str) -> Column:
-    """The distinct runs of ASCII letters and digits, without accents, lower-cased and sorted."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(F.lower(strip_accents(text)), F.lit("[a-z0-9]+"), 0)))
+    """The distinct runs of ASCII letters and digits, lower-cased and without accents."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(strip_accents(text)), F.lit("[a-z0-9]+"), 0))
 
 
 def similar_texts(a: DataFrame, b: DataFrame, threshold: Fraction) -> DataFrame:
@@ -44,13 +46,14 @@ def similar_texts(a: DataFrame, b: DataFrame, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}.")
     sides = union_all(frame.select(F.lit(side).alias("side"), "id", "text") for side, frame in (("a", a), ("b", b)))
-    texts = materialize(spread(sides).select("side", "id", F.array_join(word_set("text"), " ").alias("bag")))
+    texts, n_texts = materialize_counting(spread(sides).select("side", "id", _bag(word_set("text")).alias("bag")))
+    widest = min(max(round(math.log(n_texts + 1, WORD_SELECTIVITY)), 2), MAX_WIDTH)
     bags = materialize(_rare_words_first(texts.where(F.col("bag") != "")))
 
     def on_side(frame: DataFrame, side: str, *names: str) -> DataFrame:
         return frame.where(F.col("side") == side).select(*[F.col(name).alias(f"{name}_{side}") for name in names])
 
-    signed_a, signed_b = (_signatures(bags.where(F.col("side") == side), side, threshold) for side in "ab")
+    signed_a, signed_b = (_signatures(bags.where(F.col("side") == side), side, threshold, widest) for side in "ab")
     sizes = ("size_a", "size_b")
     candidates = materialize(
         pair_join(signed_a.hint("shuffle_hash"), signed_b, "signature")
@@ -60,17 +63,24 @@ def similar_texts(a: DataFrame, b: DataFrame, threshold: Fraction) -> DataFrame:
     )
     pairs = candidates
     for side in "ab":
-        pairs = lookup_join(pairs, on_side(bags, side, "bag_id", "bag"), f"bag_id_{side}", "inner", candidates)
+        pairs = lookup_join(pairs, on_side(bags, side, "bag_id", "words"), f"bag_id_{side}", "inner", candidates)
+    scored = pairs.withColumn("jaccard", array_jaccard(F.col("words_a"), F.col("words_b")))
     links = materialize(
-        pairs.select("bag_a", "bag_b", array_jaccard(F.split("bag_a", " "), F.split("bag_b", " ")).alias("jaccard"))
-        .where(F.col("jaccard") >= float(threshold))
+        where_computed(scored, F.col("jaccard") >= float(threshold)).select(
+            "jaccard", *[_bag(F.col(f"words_{side}")).alias(f"bag_{side}") for side in "ab"]
+        )
     )
     links = materialize(pair_join(links, on_side(texts, "a", "id", "bag"), "bag_a").drop("bag_a"))
     return pair_join(links, on_side(texts, "b", "id", "bag"), "bag_b").select("id_a", "id_b", "jaccard")
 
 
+def _bag(words: Column) -> Column:
+    """A set of words as one text, to group and join by."""
+    return F.array_join(F.sort_array(words), " ")
+
+
 def _rare_words_first(texts: DataFrame) -> DataFrame:
-    """Each side's distinct bags of words, with an id and with the words' hashes from rare to common."""
+    """Each side's distinct bags of words, with an id and with the ``words`` from rare to common."""
     words = F.explode(F.split("bag", " ")).alias("word")
     uses = texts.select(words)
     bags = texts.groupBy("side", "bag").agg(F.min("id").alias("bag_id"))
@@ -79,13 +89,7 @@ def _rare_words_first(texts: DataFrame) -> DataFrame:
     return (
         lookup_join(bags.select("side", "bag_id", words), frequencies, "word", keys_like=uses)
         .groupBy("side", "bag_id")
-        .agg(ranked.alias("ranked"))
-        .select(
-            "side",
-            "bag_id",
-            F.array_join(F.sort_array("ranked"), " ").alias("bag"),
-            F.transform("ranked", lambda word: F.xxhash64(word)).alias("hashes"),
-        )
+        .agg(ranked.alias("words"))
     )
 
 
@@ -93,17 +97,17 @@ def _share(size: Column, share: Fraction) -> Column:
     return F.floor(size * share.numerator / share.denominator).cast("int")
 
 
-def _width(larger_size: Column, threshold: Fraction) -> Column:
+def _width(larger_size: Column, threshold: Fraction, widest: int) -> Column:
     """How many words the signatures of a pair have, given the size of its larger text."""
     slack = _share(larger_size, 1 - threshold)
     affordable = F.lit(1)
-    for width in range(2, MAX_WIDTH + 1):
+    for width in range(2, widest + 1):
         too_much_slack = next(skips for skips in count() if math.comb(skips + width, width) > SIGNATURE_BUDGET)
         affordable = F.when(slack < too_much_slack, width).otherwise(affordable)
     return F.least(affordable, larger_size - slack)
 
 
-def _signatures(bags: DataFrame, side: str, threshold: Fraction) -> DataFrame:
+def _signatures(bags: DataFrame, side: str, threshold: Fraction, widest: int) -> DataFrame:
     """Each bag's signatures in both roles: as the larger text of a pair and as the smaller one.
 
     The smaller text has less slack. A signature includes which side is the larger, so two texts
@@ -112,25 +116,25 @@ def _signatures(bags: DataFrame, side: str, threshold: Fraction) -> DataFrame:
     size = F.col("size")
 
     def role(larger_side: str, width: Column, spare: Fraction) -> Column:
-        seed = F.xxhash64(F.lit(larger_side), width)
-        return F.struct(seed.alias("signature"), width.alias("width"), _share(size, spare).alias("slack"))
+        seed, slack = F.xxhash64(F.lit(larger_side), width), F.least(_share(size, spare), size - width)
+        return F.struct(seed.alias("signature"), width.alias("width"), slack.alias("slack"))
 
     partner_sizes = F.sequence(size, _share(size, 1 / threshold))
-    partner_widths = F.array_distinct(F.transform(partner_sizes, lambda larger: _width(larger, threshold)))
+    partner_widths = F.array_distinct(F.transform(partner_sizes, lambda larger: _width(larger, threshold, widest)))
     other_side, smaller_spare = "b" if side == "a" else "a", (1 - threshold) / (1 + threshold)
     roles = F.array_append(
         F.transform(partner_widths, lambda width: role(other_side, width, smaller_spare)),
-        role(side, _width(size, threshold), 1 - threshold),
+        role(side, _width(size, threshold, widest), 1 - threshold),
     )
     picks = (
-        spread(bags.select("bag_id", "hashes"))
-        .withColumn("size", F.array_size("hashes"))
+        spread(bags.select("bag_id", "words"))
+        .withColumn("size", F.array_size("words"))
         .select("*", F.lit(0).alias("skipped"), F.inline(roles))
     )
     skipped = F.col("skipped")
-    for picked in range(MAX_WIDTH):
+    for picked in range(widest):
         goes_on = F.col("width") > picked
-        extended = F.xxhash64("signature", F.col("hashes")[skipped + picked])
+        extended = F.xxhash64("signature", F.col("words")[skipped + picked])
         picks = picks.withColumn(
             "skipped", F.explode(F.sequence(skipped, F.when(goes_on, F.col("slack")).otherwise(skipped)))
         ).withColumn("signature", F.when(goes_on, extended).otherwise(F.col("signature")))

@@ -27,15 +27,19 @@ def identifier(name: str | None, role: str, status: str = "bad_identifier") -> s
 
 
 def name_list(names: NameList) -> list[str]:
-    """The trimmed, non-blank names in a sequence, a comma list, a JSON array or ``{"columns": [...]}``."""
-    if isinstance(names, str):
-        try:
-            document = json.loads(tidy(names))
-        except ValueError:
-            document = None
-        listed = document.get("columns") if isinstance(document, Mapping) else document
-        names = listed if isinstance(listed, list) else names.split(",")
-    return [name for entry in names or () if entry is not None and (name := tidy(str(entry)))]
+    """The trimmed, non-blank names in a sequence or a comma list."""
+    entries = names.split(",") if isinstance(names, str) else names or ()
+    return [name for name in map(tidy, entries) if name]
+
+
+def selected_names(selection: NameList) -> list[str]:
+    """Like ``name_list``, for an editor's selection, which may also be a JSON array or ``{"columns": [...]}``."""
+    try:
+        document = json.loads(tidy(selection)) if isinstance(selection, str) else None
+    except ValueError:
+        document = None
+    listed = document.get("columns") if isinstance(document, Mapping) else document
+    return name_list(list(map(str, filter(None, listed))) if isinstance(listed, list) else selection)
 
 
 def require_columns(wanted: Iterable[str], available: Sequence[str], status: str = "unknown_column") -> None:

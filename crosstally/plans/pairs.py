@@ -10,7 +10,7 @@ from typing import Any
 from crosstally.errors import Refused
 from crosstally.functions.methods import DEFAULT_METHOD, FALLBACK_METHOD
 from crosstally.functions.names import LABEL_SEPARATOR
-from crosstally.plans.names import NameList, name_list, tidy
+from crosstally.plans.names import NameList, selected_names, tidy
 
 # Where a pair's method came from.
 GLOBAL_SOURCE = "global"
@@ -56,7 +56,7 @@ def named_pair(alias: str, column_a: str, column_b: str, method: str, **options:
 
 def pair_by_position(columns_a: NameList, columns_b: NameList) -> list[ColumnPair]:
     """Pair two column lists position by position until the shorter one ends."""
-    aligned = list(zip(name_list(columns_a), name_list(columns_b)))
+    aligned = list(zip(selected_names(columns_a), selected_names(columns_b)))
     if not aligned:
         raise Refused("no_columns", "Each side needs at least one column to compare.")
     return [ColumnPair(*names, index=index) for index, names in enumerate(aligned)]

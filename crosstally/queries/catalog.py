@@ -86,7 +86,8 @@ SELECT table_schema, table_name, read_at, o.column_name AS old_name, n.column_na
        o.old_position = n.new_position AS same_position
 FROM steps o JOIN steps n USING (table_schema, table_name, read_at)
 WHERE o.new_position IS NULL AND n.old_position IS NULL AND similarity >= 0.5
-QUALIFY row_number() OVER (PARTITION BY table_schema, table_name, read_at, old_name ORDER BY similarity DESC, new_name) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY table_schema, table_name, read_at, old_name ORDER BY similarity DESC, new_name) = 1"""
 
 
 def structure_broken_analyses(spark: SparkSession, data_dir: str) -> DataFrame:

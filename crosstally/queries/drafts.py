@@ -33,7 +33,8 @@ ANALYSIS_PAYLOAD_BUILD_SQL = f"""
 WITH {_PAIRS},
 judged AS (
     SELECT draft_id, ({sql.names("keys_a")})[1] AS key_a, ({sql.names("keys_b")})[1] AS key_b,
-           CASE WHEN {sql.cell("schema_name")} IS NULL THEN 'no_schema' WHEN key_a IS NULL OR key_b IS NULL THEN 'no_key'
+           CASE WHEN {sql.cell("schema_name")} IS NULL THEN 'no_schema'
+                WHEN key_a IS NULL OR key_b IS NULL THEN 'no_key'
                 WHEN draft_id NOT IN (SELECT draft_id FROM aligned) THEN 'no_columns'
                 WHEN NOT {sql.has_word("analysis_name")} THEN 'bad_name' ELSE 'ok' END AS status
     FROM analysis_drafts),
@@ -47,15 +48,16 @@ SELECT * EXCLUDE (key_a, key_b) FROM judged LEFT JOIN specified USING (draft_id)
 
 def pairing_method_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The method of every column pair: the global one, the one assigned by label, or the fallback."""
-    plan = method_plan(read(spark, data_dir, "analysis_drafts"))
-    return plan.select("draft_id", "pair_index", "column_a", "column_b", "pair_label", "method_id", "method_source")
+    return method_plan(read(spark, data_dir, "analysis_drafts")).drop("pairing_mode")
 
 
 PAIRING_METHOD_PLAN_SQL = f"""
 WITH {_PAIRS},
 assignments AS (
-    SELECT draft_id, {sql.trim("entry.pair_label")} AS label, nullif(last(entry.method_id ORDER BY place), '') AS assigned
-    FROM (SELECT draft_id, unnest(pair_methods) AS entry, unnest(range(len(pair_methods))) AS place FROM analysis_drafts)
+    SELECT draft_id, {sql.trim("entry.pair_label")} AS label,
+           nullif(last(entry.method_id ORDER BY place), '') AS assigned
+    FROM (SELECT draft_id, unnest(pair_methods) AS entry, unnest(range(len(pair_methods))) AS place
+          FROM analysis_drafts)
     GROUP BY draft_id, label),
 labelled AS (
     SELECT *, upper(column_a || ' / ' || column_b) AS label, coalesce(assignment_mode = 'global', true) AS is_global

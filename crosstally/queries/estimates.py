@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions import methods
-from crosstally.functions.parsing import finite
 from crosstally.functions.text import item_set, normalized
 from crosstally.learning.column_mapping import propose_mappings
 from crosstally.learning.input_format import suggest_formats
@@ -58,15 +57,12 @@ def _link_evidence(element: Column, record: Column) -> dict[str, Column]:
     def log_ratio(planned: Column, found: Column) -> Column:
         return F.abs(F.log1p(F.abs(planned)) - F.log1p(F.abs(found)))
 
-    def alike(name: str, prepare, similarity) -> Column:
-        return similarity(prepare(element[name]), prepare(record[name]))
-
     return {
-        "code": alike("element_code", normalized, methods.fuzzy_levenshtein),
-        "words": alike("description", word_set, methods.array_jaccard),
-        "tags": alike("tag_list", item_set, methods.array_jaccard),
-        "material": alike("material", normalized, methods.equal),
-        "weight": alike("weight_kg", finite, log_ratio),
+        "code": methods.fuzzy_levenshtein(element["element_code"], record["element_code"]),
+        "words": methods.array_jaccard(element["description"], record["description"]),
+        "tags": methods.array_jaccard(element["tag_list"], record["tag_list"]),
+        "material": methods.normalized_equal(element["material"], record["material"]),
+        "weight": log_ratio(element["weight_kg"], record["weight_kg"]),
         "fire_rated": element["fire_rated"] == record["fire_rated"],
         "same_price": methods.math_tolerance(element["unit_price"], record["billed_price"]),
         "price": log_ratio(element["unit_price"], record["billed_price"]),
@@ -81,9 +77,9 @@ def learned_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     links = with_both_rows(
         read(spark, data_dir, "match_reviews"),
         elements.select("element_id", *shared, "unit_price", "due_at"),
-        "element_id",
         records.select("record_id", *shared, "billed_price", "installed_at"),
-        "record_id",
+        ids=("element_id", "record_id"),
+        prepare={"element_code": normalized, "description": word_set, "tag_list": item_set},
     )
     label = F.when(F.col("queued_at") < F.expr(LEARN_VERDICTS_BEFORE), F.col("same_item"))
     return score_links(links, _link_evidence(F.col("a"), F.col("b")), label, ["review_id", "element_id", "record_id"])
@@ -91,11 +87,11 @@ def learned_match_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_input_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested input format for every logged column, learned from the configured ones."""
-    log, config, catalog = (read(spark, data_dir, name) for name in ("structure_log", "refine_config", "catalog_columns"))
+    log, config = read(spark, data_dir, "structure_log"), read(spark, data_dir, "refine_config")
+    catalog = read(spark, data_dir, "catalog_columns")
     return suggest_formats(log, config, catalog, learn_from=F.col("config_id") % HOLD_OUT_EVERY != 0)
 
 
 def learned_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A proposed key, column pairs and methods for every pair of tables that a draft names."""
-    drafts = read(spark, data_dir, "analysis_drafts")
-    return propose_mappings(drafts, drafts, read(spark, data_dir, "catalog_columns"))
+    """A proposed key, column pairs and methods for the two tables of every draft."""
+    return propose_mappings(read(spark, data_dir, "analysis_drafts"), read(spark, data_dir, "catalog_columns"))

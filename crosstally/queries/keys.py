@@ -57,7 +57,8 @@ WITH candidates AS (
     SELECT record_id, 1 AS rank, 'exact' AS rule, element_id FROM {sql.MATCHED} WHERE {sql.trim("a.element_code")} <> ''
     UNION ALL
     SELECT record_id, 2, 'normalized', element_id
-    FROM model_elements a JOIN site_records b ON lower({sql.cell("a.element_code")}) = lower({sql.cell("b.element_code")})
+    FROM model_elements a JOIN site_records b
+        ON lower({sql.cell("a.element_code")}) = lower({sql.cell("b.element_code")})
     UNION ALL
     SELECT record_id, 3, 'barcode', element_id
     FROM model_elements JOIN site_records ON barcode::VARCHAR = {sql.trim("barcode_text")}),
@@ -84,15 +85,18 @@ SELECT element_code, occurrence, element_id, record_id,
        quantity - measured_qty AS math_sub
 FROM (SELECT *, row_number() OVER (PARTITION BY element_code ORDER BY due_at NULLS LAST, element_id) AS occurrence
       FROM model_elements)
-FULL JOIN (SELECT *, row_number() OVER (PARTITION BY element_code ORDER BY installed_at NULLS LAST, record_id) AS occurrence
-           FROM site_records) USING (element_code, occurrence)
+FULL JOIN (
+    SELECT *, row_number() OVER (PARTITION BY element_code ORDER BY installed_at NULLS LAST, record_id) AS occurrence
+    FROM site_records) USING (element_code, occurrence)
 WHERE element_code IS NOT NULL"""
 
 
 def reconcile_fuzzy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each site code that the model lacks, the planned codes that are one typing error away."""
-    elements, records = (side.select(F.upper(trimmed("element_code")).alias("key")) for side in model_and_site(spark, data_dir))
-    return near_keys(records, elements).toDF("site_code", "model_code", "n_records", "n_candidates")
+    elements, records = model_and_site(spark, data_dir)
+    code = F.upper(trimmed("element_code")).alias("key")
+    candidates = near_keys(used=records.select(code), known=elements.select(code))
+    return candidates.toDF("site_code", "model_code", "n_records", "n_candidates")
 
 
 RECONCILE_FUZZY_KEYS_SQL = f"""
@@ -174,7 +178,8 @@ resolved(element_code, final_code, hops) AS (
     UNION ALL
     SELECT codes.element_code, final_code, hops + 1 FROM resolved JOIN codes ON successor = resolved.element_code),
 booked AS (
-    SELECT final_code, count(record_id) AS n_records FROM resolved LEFT JOIN site_records USING (element_code) GROUP BY ALL)
+    SELECT final_code, count(record_id) AS n_records
+    FROM resolved LEFT JOIN site_records USING (element_code) GROUP BY ALL)
 SELECT element_code, final_code, hops, final_code IS NULL AS endless, n_records
 FROM codes LEFT JOIN resolved USING (element_code) LEFT JOIN booked USING (final_code)"""
 
@@ -206,7 +211,8 @@ def approx_description_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For records whose code is not planned, the elements that share at least 80% of the description's words."""
     elements, records = model_and_site(spark, data_dir)
     planned_codes = elements.select("element_code").distinct()
-    orphans = lookup_join(records.select("record_id", "element_code", "description"), planned_codes, "element_code", "anti")
+    described = records.select("record_id", "element_code", "description")
+    orphans = lookup_join(described, planned_codes, "element_code", "anti")
     links = similar_texts(
         orphans.select(F.col("record_id").alias("id"), F.col("description").alias("text")),
         elements.select(F.col("element_id").alias("id"), F.col("description").alias("text")),

@@ -104,7 +104,8 @@ def method_null_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 METHOD_NULL_CHECK_SQL = f"""
 SELECT element_id, record_id, a.material IS NULL OR b.material IS NULL AS null_any,
-       a.material IS NULL AND b.material IS NULL AS null_both, a.material IS NULL AS null_a, b.material IS NULL AS null_b
+       a.material IS NULL AND b.material IS NULL AS null_both,
+       a.material IS NULL AS null_a, b.material IS NULL AS null_b
 FROM {sql.MATCHED}"""
 
 

@@ -39,11 +39,10 @@ def refine_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 
     def cells_of(table: str) -> DataFrame:
         done = refine_table(table, data_tables(spark, data_dir), config, cleaning_rules, warehouse)
-        return refined_cells(warehouse.read(done.table), done.rules, keep=["row_id"]).withColumn("tabla", F.lit(table))
+        cells = refined_cells(warehouse.read(done.table), done.rules, keep=["row_id"])
+        return cells.select(F.lit(table).alias("tabla"), "*")
 
-    cells = union_all(map(cells_of, ("raw_assets", "raw_rooms")))
-    values = ("value_text", "value_number", "value_flag", "value_list")
-    return cells.select("tabla", "row_id", "propiedad", "human_key", *values, "reason")
+    return union_all(map(cells_of, ("raw_assets", "raw_rooms")))
 
 
 REFINE_JOB_SQL = f"""

@@ -61,7 +61,8 @@ def reconcile_top_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 RECONCILE_TOP_DISCREPANCIES_SQL = f"""
-SELECT category, (row_number() OVER (PARTITION BY category ORDER BY impact DESC, element_id, record_id))::INTEGER AS place,
+SELECT category,
+       (row_number() OVER (PARTITION BY category ORDER BY impact DESC, element_id, record_id))::INTEGER AS place,
        element_id, record_id, element_code, impact
 FROM (SELECT a.category, element_id, record_id, a.element_code,
              abs((unit_price - billed_price) * measured_qty::DECIMAL(24, 3))::DECIMAL(28, 5) AS impact
@@ -84,7 +85,8 @@ booked AS (
     SELECT element_code, received_at, coalesce(measured_qty, 0) AS amount,
            sum(coalesce(measured_qty, 0)) OVER (PARTITION BY element_code ORDER BY received_at) AS so_far
     FROM site_records)
-SELECT element_code, coalesce(total, 0)::DECIMAL(24, 3) AS planned, coalesce(sum(amount), 0)::DECIMAL(24, 3) AS measured,
+SELECT element_code, coalesce(total, 0)::DECIMAL(24, 3) AS planned,
+       coalesce(sum(amount), 0)::DECIMAL(24, 3) AS measured,
        planned - measured AS balance,
        CASE WHEN total IS NULL THEN 'unplanned' WHEN count(amount) = 0 THEN 'not_started'
             WHEN abs(balance) <= 0.01 THEN 'settled' WHEN balance > 0 THEN 'short' ELSE 'over' END AS status,
@@ -115,7 +117,8 @@ WITH runs AS (
                FILTER (received_at < {sql.MID_YEAR}) AS old_diff,
            first(unit_price - billed_price ORDER BY received_at DESC, record_id DESC) AS new_diff
     FROM {sql.MATCHED} GROUP BY element_id)
-SELECT *, CASE WHEN coalesce(abs(old_diff), 0) <= 0.01 THEN 'opened' WHEN coalesce(abs(new_diff), 0) <= 0.01 THEN 'resolved'
+SELECT *, CASE WHEN coalesce(abs(old_diff), 0) <= 0.01 THEN 'opened'
+               WHEN coalesce(abs(new_diff), 0) <= 0.01 THEN 'resolved'
                WHEN old_diff = new_diff THEN 'unchanged' ELSE 'changed' END AS transition
 FROM runs WHERE abs(old_diff) > 0.01 OR abs(new_diff) > 0.01"""
 
@@ -145,7 +148,8 @@ WITH m AS (SELECT {_CODE} AS code, first(fire_rated ORDER BY element_id DESC) AS
                   first({sql.flag("fire_rated")} ORDER BY revision DESC, loaded_at DESC, row_id DESC) AS fire_assets
            FROM raw_assets GROUP BY code)
 SELECT code AS element_code,
-       list_where(['model', 'site', 'assets'], [m.code IS NOT NULL, s.code IS NOT NULL, a.code IS NOT NULL]) AS found_in,
+       list_where(['model', 'site', 'assets'], [m.code IS NOT NULL, s.code IS NOT NULL, a.code IS NOT NULL])
+           AS found_in,
        fire_model, fire_site, fire_assets,
        CASE WHEN fire_model <> fire_site AND fire_model <> fire_assets THEN 'model'
             WHEN fire_site <> fire_model AND fire_site <> fire_assets THEN 'site'

@@ -71,7 +71,8 @@ def reconcile_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILE_REVISIONS_SQL = f"""
-WITH revisions AS (SELECT revision, row_number() OVER (ORDER BY revision DESC) AS age FROM raw_assets GROUP BY revision),
+WITH revisions AS (
+    SELECT revision, row_number() OVER (ORDER BY revision DESC) AS age FROM raw_assets GROUP BY revision),
 editions AS (SELECT * FROM {_EDITIONS} JOIN revisions USING (revision))
 SELECT human_key,
        CASE WHEN o.row_id IS NULL THEN 'added' WHEN n.row_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
@@ -105,7 +106,8 @@ QUALIFY row_number() OVER (PARTITION BY human_key ORDER BY revision DESC, loaded
 
 def reconcile_room_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of equipment that each room lacks or has to spare, by the newest inventory."""
-    rules = [*key_rules(*ROOM_KEY), ColumnRule("required_kinds", LIST, cleaning=LOWER_CASE, parameter=";", alias="required")]
+    required = ColumnRule("required_kinds", LIST, cleaning=LOWER_CASE, parameter=";", alias="required")
+    rules = [*key_rules(*ROOM_KEY), required]
     uploads = refined_values(read(spark, data_dir, "raw_rooms"), rules, keep=UPLOAD_ORDER)
     rooms = latest_rows(uploads.drop("human_key").dropna(subset=list(ROOM_KEY)), ROOM_KEY, UPLOAD_ORDER)
     assets = _assets(spark, data_dir, ["asset_kind"], ROOM_KEY)

@@ -127,4 +127,5 @@ def cells_of(*tables: str) -> str:
 
 def json_text(document: str, path: str) -> str:
     """The string at a path of a valid JSON document; null for any other value."""
-    return f"CASE WHEN json_type({document}, '$.{path}') = 'VARCHAR' THEN json_extract_string({document}, '$.{path}') END"
+    at_path = f"{document}, '$.{path}'"
+    return f"CASE WHEN json_type({at_path}) = 'VARCHAR' THEN json_extract_string({at_path}) END"

@@ -66,7 +66,10 @@ def stream_reconcile_two_sided(spark: SparkSession, data_dir: str, warehouse: Wa
     """Plan and site as two live feeds: the installations within a day of when their element was due."""
     warehouse = warehouse or Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
-    pairs = named_pair("date_diff_seconds", *TIMES, "date_diff_seconds"), named_pair("math_sub", *QUANTITIES, "math_sub")
+    pairs = [
+        named_pair("date_diff_seconds", *TIMES, "date_diff_seconds"),
+        named_pair("math_sub", *QUANTITIES, "math_sub"),
+    ]
     analysis = plan_against_site("Montaje en plazo", by_code(*pairs))
     compare_feeds(
         analysis,
@@ -112,7 +115,8 @@ def stream_refine(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     values = [WEIGHT, ColumnRule("fire_rated", FLAG), ColumnRule("tag_text", LIST, alias="tag_list")]
     uploads = replay(read(spark, data_dir, "raw_assets"))
     table = "refined_arrivals"
-    refine_arrivals(table, uploads, [*key_rules(*ASSET_KEY), *values], ["row_id", "revision"], warehouse).awaitTermination()
+    rules = [*key_rules(*ASSET_KEY), *values]
+    refine_arrivals(table, uploads, rules, ["row_id", "revision"], warehouse).awaitTermination()
     return warehouse.read(table).select("row_id", "human_key", "revision", *(rule.refined_name for rule in values))
 
 

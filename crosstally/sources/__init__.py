@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+from crosstally.errors import Refused
+
 
 class Source(Protocol):
     """Anything that hands out tables by name."""
@@ -19,3 +22,17 @@ class Sink(Protocol):
 
     def publish(self, table: str, frame: DataFrame) -> int:
         """Replace the table by ``frame``, all or nothing, and return the number of rows."""
+
+
+class Layered:
+    """Several sources as one, so that jobs can read earlier results next to the input tables."""
+
+    def __init__(self, *sources: Source):
+        self._sources = sources
+
+    def read(self, table: str) -> DataFrame:
+        """The table from the first source that has it."""
+        for source in self._sources[:-1]:
+            with suppress(Refused):
+                return source.read(table)
+        return self._sources[-1].read(table)

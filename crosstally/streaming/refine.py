@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.operators.refine import refine, unkeyed_rows
+from crosstally.operators.sizing import where_computed
 from crosstally.plans.names import require_columns
 from crosstally.plans.refinement import ColumnRule
 from crosstally.sources.warehouse import Warehouse
@@ -35,7 +36,7 @@ def refine_arrivals(
         batch.persist().count()
         try:
             warehouse.append(f"quarantine_{table}", unkeyed_rows(batch, rules), label)
-            warehouse.append(table, refine(batch, rules, keep).where(F.isnotnull("human_key")), label)
+            warehouse.append(table, where_computed(refine(batch, rules, keep), F.isnotnull("human_key")), label)
         finally:
             batch.unpersist()
 

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.errors import Refused
 from crosstally.queries.tables import SCHEMAS
+from crosstally.sources.files import Folder
+from crosstally.sources.warehouse import Warehouse
 
 
 def _sort_key(value):
@@ -84,3 +88,35 @@ def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
 
 # Under these settings no table counts as small, so every operator takes the path that it takes at scale.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands in for a job that is killed."""
+
+
+@contextmanager
+def stopping(table: str, after_write: bool = False) -> Iterator[None]:
+    """The block must be stopped at its first write to a table: before the write counts, or just after."""
+    write_text = Folder.write_text
+
+    def stop(folder: Folder, name: str, text: str) -> None:
+        if after_write or not name.startswith(f"{table}/"):
+            write_text(folder, name, text)
+        if name.startswith(f"{table}/"):
+            raise Stopped(table)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((Stopped, StreamingQueryException), match=table):
+        patch.setattr(Folder, "write_text", stop)
+        yield
+
+
+def writes_to(warehouse: Warehouse, table: str) -> int:
+    """How many writes to the table have finished."""
+    return len(list(Path(warehouse.path(table, "_receipts")).glob("[0-9]*.json")))
