@@ -76,10 +76,19 @@ def resolve_replacements(codes: DataFrame, uses: DataFrame) -> DataFrame:
     )
 
 
-def groups_with_sizes(links: DataFrame) -> DataFrame:
-    """The result of ``connected_groups`` with the number of nodes in each node's group."""
-    nodes = connected_groups(links)
-    return lookup_join(nodes, nodes.groupBy("root").count(), "root", "inner").select("node", "root", "count")
+def groups_by_shared_label(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Group the nodes that a ``label`` ties together, where one has it on side A and another on side B.
+
+    The result has each tied ``node``, its group's smallest node as ``root`` and the group's ``size``.
+    Linking each node to just its label's smallest gives the same groups as linking all pairs would.
+    """
+    sides = (frame.select("label", "node", F.lit(side).alias("side")) for side, frame in enumerate((a, b)))
+    uses = union_all(sides).dropna()
+    ties = (F.min("side") < F.max("side")) & (F.min("node") < F.max("node"))
+    hubs = materialize(uses.groupBy("label").agg(F.min("node").alias("hub"), ties.alias("ties")).where("ties"))
+    nodes = connected_groups(lookup_join(uses, hubs, "label", "inner").select("hub", "node").toDF("x", "y"))
+    sizes = nodes.groupBy("root").agg(F.count("*").alias("size"))
+    return lookup_join(nodes, sizes, "root", "inner").select("node", "root", "size")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:

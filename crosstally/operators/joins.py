@@ -14,12 +14,11 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from crosstally.functions.text import exact_column
-from crosstally.operators.sizing import is_small, shuffle_partitions
+from crosstally.operators.sizing import is_small, row_hash, shuffle_partitions
 from crosstally.sources.scratch import materialize_counting
 
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
@@ -125,7 +124,8 @@ def _salted_join(
 def _to_cells(frame: DataFrame, side: str, keys: list[str], hot: DataFrame, tasks: int) -> DataFrame:
     """Each row once per cell of its part. Rows with a null key match nothing and are just scattered."""
     down, across = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in ("left", "right"))
-    salt = _salt(frame)
+    # A retried task must find the same salt again. The partition id parts rows that are exact copies.
+    salt = F.xxhash64(row_hash(frame), F.spark_partition_id())
     if side == "left":
         first = F.pmod(salt, down) * across
         own_cells, copies = F.sequence(first, first + across - 1), across
@@ -140,9 +140,3 @@ def _to_cells(frame: DataFrame, side: str, keys: list[str], hot: DataFrame, task
     return frame.join(F.broadcast(hot), keys, "left").select(
         *map(exact_column, frame.columns), F.explode(cells).alias("_cell"), (copies > 1).alias(f"_{side}_copied")
     )
-
-
-def _salt(frame: DataFrame) -> Column:
-    """A number that a retried task finds again; the partition id parts rows that are exact copies."""
-    values = [exact_column(column.name) for column in frame.schema if isinstance(column.dataType, AtomicType)]
-    return F.xxhash64(F.spark_partition_id(), *values)

@@ -115,8 +115,9 @@ def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
     orphans = _with_masks(keys.where(~F.col("is_known")).withColumn("length", near_lengths), F.col("length")).select(
         F.col("key").alias("used_key"), "n_uses", "mask"
     )
+    # Spark's estimates overlook that each key became many rows, and could lead it to broadcast a side.
     return (
-        pair_join(orphans.hint("shuffle_hash"), catalogue, "mask")
+        pair_join(orphans.hint("merge"), catalogue, "mask")
         .where(F.levenshtein("used_key", "known_key", 1) == 1)
         .select("used_key", "known_key", "n_uses")
         .repartition("used_key")

@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.operators.sizing import is_small
+from crosstally.operators.sizing import is_small, row_hash
 from crosstally.sources.scratch import materialize, pin_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in these lower bits.
@@ -19,8 +19,10 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
     """All rows in a total order, numbered from 1. The partitions keep that order when written.
 
     The sort is distributed; only one row count per partition is collected, to offset the numbers.
+    Rows that tie would all go to one task, so their content parts them and, for exact copies, their origin.
     """
-    ordered = pin_partitions(frame.orderBy(*order))
+    tie_breakers = {"_content": row_hash(frame), "_origin": F.spark_partition_id()}
+    ordered = pin_partitions(frame.withColumns(tie_breakers).orderBy(*order, *tie_breakers).drop(*tie_breakers))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.spark_partition_id()]

@@ -1,15 +1,21 @@
-"""Size checks that choose between plans, and two nudges for work that is costly per row."""
+"""Size checks that choose between plans, and helpers that share rows and work out evenly."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from crosstally.functions.operands import TIME_TYPES
+from crosstally.functions.text import exact_column
 
 # Less input than this is not worth a task of its own.
 _MIN_TASK_BYTES = 48 << 10
 # With this much input per core, a scan has enough row groups to occupy all of them.
 _BUSY_CORE_BYTES = 16 << 20
 
+_HASHABLE_TYPES = (T.NumericType, T.StringType, T.BooleanType, *TIME_TYPES)
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """Spark's own size estimate, the one that ``explain("cost")`` prints. No job runs for it."""
@@ -26,11 +32,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_hash(frame: DataFrame) -> Column:
+    """A hash of each row's plain values, to scatter rows by in a way that can be repeated."""
+    values = [exact_column(column.name) for column in frame.schema if isinstance(column.dataType, _HASHABLE_TYPES)]
+    return F.xxhash64(F.lit(0), *values)
+
+
 def spread(frame: DataFrame, *by: str) -> DataFrame:
-    """Deal a mid-sized input out to the cores ahead of costly work. Tiny and large ones stay as they are."""
+    """Deal a mid-sized input out to the cores ahead of costly work. Tiny and large ones stay as they are.
+
+    Dealing ``by`` columns saves a later shuffle on them. It can be uneven, so it is done only to small inputs.
+    """
     cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
     tasks = min(cores, size // _MIN_TASK_BYTES)
-    return frame.repartition(tasks, *by) if tasks > 1 and size < cores * _BUSY_CORE_BYTES else frame
+    fits = is_small(frame) if by else size < cores * _BUSY_CORE_BYTES
+    return frame.repartition(tasks, *by) if tasks > 1 and fits else frame
 
 
 def where_computed(frame: DataFrame, condition: Column) -> DataFrame:

@@ -55,8 +55,9 @@ def similar_texts(a: DataFrame, b: DataFrame, threshold: Fraction) -> DataFrame:
 
     signed_a, signed_b = (_signatures(bags.where(F.col("side") == side), side, threshold, widest) for side in "ab")
     sizes = ("size_a", "size_b")
+    # Spark's estimates overlook that each bag became many rows, and could lead it to broadcast a side.
     candidates = materialize(
-        pair_join(signed_a.hint("shuffle_hash"), signed_b, "signature")
+        pair_join(signed_a.hint("merge"), signed_b, "signature")
         .where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
         .select("bag_id_a", "bag_id_b")
         .distinct()

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.functions.methods import date_diff_seconds
 from crosstally.functions.text import non_blank, normalized, trimmed
-from crosstally.operators.graphs import groups_with_sizes, resolve_replacements
-from crosstally.operators.joins import lookup_join, pair_join
+from crosstally.operators.graphs import groups_by_shared_label, resolve_replacements
+from crosstally.operators.joins import lookup_join
 from crosstally.operators.keys import audit_key, value_overlap
 from crosstally.operators.linking import compare_one_to_one, link_by_cascade, near_keys, repeated_entries
 from crosstally.operators.word_overlap import similar_texts
@@ -186,13 +186,10 @@ FROM codes LEFT JOIN resolved USING (element_code) LEFT JOIN booked USING (final
 
 def linked_code_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of different codes that scans of the same barcodes tie together."""
-
-    def codes(side: DataFrame, barcode: Column, name: str) -> DataFrame:
-        return side.select(barcode.alias("barcode"), F.col("element_code").alias(name)).dropna().distinct()
-
     elements, records = model_and_site(spark, data_dir)
-    planned, scanned = codes(elements, F.col("barcode").cast("string"), "x"), codes(records, F.col("barcode_text"), "y")
-    return groups_with_sizes(pair_join(planned, scanned, "barcode")).toDF("element_code", "group_code", "group_size")
+    planned = elements.select(F.col("barcode").cast("string"), "element_code").toDF("label", "node")
+    scanned = records.select("barcode_text", "element_code").toDF("label", "node")
+    return groups_by_shared_label(planned, scanned).toDF("element_code", "group_code", "group_size")
 
 
 LINKED_CODE_GROUPS_SQL = """

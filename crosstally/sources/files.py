@@ -13,8 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root)
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._new_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         self._files = self._new_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, *names: str) -> str:

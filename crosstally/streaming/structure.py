@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.jobs.structure import LOG_TABLE
-from crosstally.operators.structure import catalog_rows, check_log, last_seen, mark_present, merge_log
+from crosstally.operators.structure import catalog_rows, check_log, last_seen, merge_log, sightings_of
 from crosstally.sources.warehouse import Warehouse
 from crosstally.streaming.batches import each_batch
 
@@ -31,7 +31,7 @@ def sync_readings(
             return last_seen(batch if stored is None else stored.unionByName(batch))
 
         def synced(log: DataFrame) -> DataFrame:
-            sightings = mark_present(warehouse.read(HEADERS_TABLE), only_tables=batch.select("tabla"))
+            sightings = sightings_of(batch.select("tabla"), warehouse.read(HEADERS_TABLE))
             return merge_log(log, sightings, target_column).drop("change")
 
         warehouse.merge_once(HEADERS_TABLE, label, folded)

@@ -2,7 +2,7 @@
 
 import random
 
-from crosstally.operators.graphs import chain_ends, connected_groups, shortest_paths
+from crosstally.operators.graphs import chain_ends, connected_groups, groups_by_shared_label, shortest_paths
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -34,6 +34,16 @@ def test_groups_with_a_long_path_and_a_hub(frame):
     assert_rows(connected_groups(frame(links * 2, "x int, y int")), expected.items())
 
 
+def test_a_label_ties_nodes_only_across_the_sides(spark, frame):
+    def side(rows, crowd):
+        return frame(rows, "label string, node bigint").union(crowd.selectExpr("'hot'", "id"))
+
+    a = side([("one-sided", -1), ("one-sided", -2), ("same", -3), ("pair", -4), (None, -6)], spark.range(50_000))
+    b = side([("same", -3), ("pair", -5), ("one-sided", None), (None, -7)], spark.range(40_000, 90_000))
+    groups = groups_by_shared_label(a, b).groupBy("root", "size").count()
+    assert_rows(groups, [(-5, 2, 2), (0, 90_000, 90_000)])
+
+
 def test_shortest_paths_through_loops_and_shortcuts(frame):
     rng = random.Random(9)
     edges = [*((node, node + 1) for node in range(20)), (3, 9), (20, 15), (4, 4)]

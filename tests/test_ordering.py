@@ -33,6 +33,13 @@ def test_numbered_rows_are_written_in_order(spark, as_if_large, tmp_path):
     assert stored == [(1000 - number, number) for number in range(1, 1001)]
 
 
+def test_rows_that_tie_are_shared_among_the_tasks(spark, as_if_large):
+    copies = spark.range(0, 8000, numPartitions=16).select(F.lit("same").alias("value"))
+    numbered = number_rows(copies, [F.asc("value")], "row_no")
+    assert max(load["count"] for load in numbered.groupBy(F.spark_partition_id()).count().collect()) <= 3000
+    assert_rows(numbered, [("same", number) for number in range(1, 8001)])
+
+
 def test_the_latest_row_keeps_its_nulls(frame):
     rows = [("a", None, 3, "x"), ("a", 5, 1, "y"), ("a", 5, 2, None), (None, 1, 4, "z")]
     latest = latest_rows(frame(rows, "k string, at int, id int, v string"), ["k"], ["at", "id"], {"n": F.count("*")})
