@@ -6,23 +6,25 @@ Tables are read from the warehouse (--out) if an earlier job put them there, els
 from __future__ import annotations
 
 import argparse
-import json
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.errors import Refused
+from crosstally.jobs import Completion
 from crosstally.jobs.intake import take_in_requests
 from crosstally.jobs.preview import preview_table
 from crosstally.jobs.reconcile import run_analysis
-from crosstally.jobs.refine import refine_table
+from crosstally.jobs.refine import RULES_TABLE, refine_table
 from crosstally.jobs.saved import build_saved_work_tables, run_saved_analyses
 from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns, sync_catalog, sync_live_tables
+from crosstally.jobs.submitted import read_payload, run_request
 from crosstally.jobs.worktable import build_work_table
+from crosstally.operators.requests import NEEDED_FIELDS
 from crosstally.plans.analysis import JOIN_TYPES, Analysis
 from crosstally.plans.names import name_list
 from crosstally.plans.worktable import WorkTable
@@ -42,34 +44,50 @@ class _Call:
     source: Source
     warehouse: Warehouse
 
-    def analysis(self) -> Analysis:
+    def payload(self) -> str:
         try:
-            request = json.loads(self.args.request.read_text(encoding="utf-8"))
-        except (OSError, ValueError) as error:
+            return self.args.request.read_text(encoding="utf-8")
+        except (OSError, UnicodeError) as error:
             raise Refused("malformed", f"Cannot read {self.args.request}: {error}") from error
-        if not isinstance(request, dict):
-            raise Refused("malformed", f"{self.args.request} must hold one JSON object.")
-        return Analysis.from_request(request)
+
+    def analysis(self) -> Analysis:
+        return Analysis.from_request(read_payload(self.payload()))
+
+
+def _open(spark: SparkSession, data: str, out: str) -> tuple[Source, Warehouse]:
+    warehouse = Warehouse(spark, out)
+    return Layered(warehouse, ParquetFolder(spark, data)), warehouse
 
 
 def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=60)
 
 
+def _report(done: Completion) -> None:
+    print(f"{done.table}: {done.rows} rows")
+
+
 def _reconcile(call: _Call) -> None:
     """Run the analysis in a JSON request and store its result table."""
     args, analysis = call.args, call.analysis()
     keep_a, keep_b = name_list(args.keep_a), name_list(args.keep_b)
     comparison = replace(analysis.comparison, how=args.join, keep_a=keep_a, keep_b=keep_b)
-    done = run_analysis(replace(analysis, comparison=comparison), call.source, call.warehouse)
-    print(f"{done.table}: {done.rows} rows")
+    _report(run_analysis(replace(analysis, comparison=comparison), call.source, call.warehouse))
 
 
 def _worktable(call: _Call) -> None:
     """Store a grouped or ordered copy of one side of an analysis."""
     spec = WorkTable.from_lists(call.args.name, call.args.group_by, call.args.order_by)
-    done = build_work_table(call.analysis(), call.args.side, spec, call.source, call.warehouse)
-    print(f"{done.table}: {done.rows} rows")
+    _report(build_work_table(call.analysis(), call.args.side, spec, call.source, call.warehouse))
+
+
+def _submit(call: _Call) -> None:
+    """Run a job request as submitted. Its schema is a folder within --data and --out."""
+
+    def open_schema(schema: str) -> tuple[Source, Warehouse]:
+        return _open(call.warehouse.spark, f"{call.args.data}/{schema}", f"{call.args.out}/{schema}")
+
+    _report(run_request(call.args.kind, call.payload(), open_schema))
 
 
 def _saved(call: _Call) -> None:
@@ -81,9 +99,10 @@ def _saved(call: _Call) -> None:
 
 def _refine(call: _Call) -> None:
     """Refine a raw table as the configuration table says."""
-    config, rules = call.source.read(CONFIG_TABLE), call.source.read("cleaning_rules")
+    config, rules = call.source.read(CONFIG_TABLE), call.source.read(RULES_TABLE)
     done = refine_table(call.args.table, call.source, config, rules, call.warehouse, call.args.row_id)
-    print(f"{done.table}: {done.rows} rows\n{done.quarantine_table}: {done.rejects} cells")
+    _report(done)
+    print(f"{done.quarantine_table}: {done.rejects} cells")
 
 
 def _sync(call: _Call) -> None:
@@ -97,8 +116,7 @@ def _sync(call: _Call) -> None:
 
 def _configure(call: _Call) -> None:
     """Give every current column that has no refiner setting the default one."""
-    done = configure_new_columns(call.source.read(CONFIG_TABLE), call.source.read(LOG_TABLE), call.warehouse)
-    print(f"{done.table}: {done.rows} rows")
+    _report(configure_new_columns(call.source.read(CONFIG_TABLE), call.source.read(LOG_TABLE), call.warehouse))
 
 
 def _intake(call: _Call) -> None:
@@ -148,6 +166,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--group-by", help="comma list of columns")
     option("--order-by", help="rules such as 'due_at DESC, element_id'")
 
+    option = command("submit", _submit)
+    option("kind", choices=NEEDED_FIELDS)
+    option("request", type=Path, help="JSON file with the payload")
+
     command("saved", _saved)("run", help="name of the run, such as the date; repeat it to resume")
 
     option = command("refine", _refine)
@@ -176,10 +198,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in QUERIES.items():
             print(f"{name:30} {query.__doc__}")
         return 0
-    spark = build_session()
-    warehouse = Warehouse(spark, args.out)
     try:
-        args.action(_Call(args, Layered(warehouse, ParquetFolder(spark, args.data)), warehouse))
+        args.action(_Call(args, *_open(build_session(), args.data, args.out)))
     except Refused as refusal:
         print(f"Refused ({refusal.status}): {refusal}", file=sys.stderr)
         return EXIT_REFUSED

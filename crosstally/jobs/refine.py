@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.errors import Refused
+from crosstally.jobs import Completion
 from crosstally.operators.configuration import settings, usable_rules
 from crosstally.operators.refine import refine, rejected_cells
 from crosstally.operators.sheets import without_resent
@@ -22,15 +23,14 @@ from crosstally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+RULES_TABLE = "cleaning_rules"
 MAX_CLEANING_RULES = 1000
 
 
 @dataclass(frozen=True)
-class Refinement:
+class Refinement(Completion):
     """What a refine job reports: its two tables, their sizes and the rules that it followed."""
 
-    table: str
-    rows: int
     quarantine_table: str
     rejects: int
     rules: Sequence[ColumnRule]

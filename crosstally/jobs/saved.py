@@ -11,15 +11,14 @@ import json
 import logging
 from collections import defaultdict
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.errors import Refused
+from crosstally.jobs.overlap import side_by_side
 from crosstally.operators.compare import compare
 from crosstally.operators.tables import derive_work_table
 from crosstally.plans.analysis import Comparison
@@ -34,7 +33,6 @@ logger = logging.getLogger(__name__)
 ANALYSIS_STATUS = "analysis_status"
 WORK_TABLE_STATUS = "work_table_status"
 MAX_ANALYSES = 100_000
-CONCURRENT_TABLES = 6
 
 Saved = Mapping[str, Any]
 Outcome = tuple[str, int | None]
@@ -107,9 +105,5 @@ def _publish_all(
             except Refused as refusal:
                 refuse(place, refusal)
 
-    with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-        # Each thread needs its own copy of the caller's job group and scheduler pool.
-        started = [pool.submit(inheritable_thread_target(warehouse.spark)(write), table) for table in writers]
-    for future in started:
-        future.result()
+    side_by_side(warehouse.spark, write, writers)
     return [outcomes[place] for place in range(len(rows))]

@@ -15,7 +15,12 @@ logger = logging.getLogger(__name__)
 
 def build_work_table(analysis: Analysis, side: str, spec: WorkTable, source: Source, sink: Sink) -> Completion:
     """Derive the work table from side ``A`` or ``B`` and replace its stored version."""
+    return store_work_table(analysis.table_of(side), spec, source, sink)
+
+
+def store_work_table(source_table: str, spec: WorkTable, source: Source, sink: Sink) -> Completion:
+    """Derive the work table from any table and replace its stored version."""
     table = spec.table
-    rows = sink.publish(table, derive_work_table(source.read(analysis.table_of(side)), spec))
+    rows = sink.publish(table, derive_work_table(source.read(source_table), spec))
     logger.info("Work table %s has %d rows.", table, rows)
     return Completion(table, rows)

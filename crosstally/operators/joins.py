@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.functions.text import exact_column
@@ -79,36 +79,55 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
     """The keys that would overload a task, with the ``_left_parts`` and ``_right_parts`` to cut them into.
 
-    Being hot is relative to a task's share of the sample. So there are at most ``tasks / HOT_SHARE``
-    such keys whatever the size of the data, and the limit below leaves none of them out.
+    A key's load is the rows that it brings to the join or, if more, those that it gives. Only
+    ``tasks / HOT_SHARE`` keys can be hot by the rows they bring, and no more than that are returned,
+    whatever the size of the data. Any further keys are simply joined unsalted.
     """
     samples = [
-        frame.select(*keys, F.lit(side).alias("_side")).sample(SAMPLE_SHARE, seed=1) for side, frame in sides.items()
+        frame.select(*keys, F.lit(side).alias("_side")).sample(SAMPLE_SHARE, seed=place << 32)
+        for place, (side, frame) in enumerate(sides.items())
     ]
-    counts = [F.count_if(F.col("_side") == side).alias(f"_{side}") for side in ("left", "right")]
-    top = (
+    on_left, on_right, is_total = F.col("_left"), F.col("_right"), F.col("_is_total")
+    counts = (
         union_all(samples)
         .groupingSets([list(keys), []], *keys)
-        .agg(*counts, F.count("*").alias("_rows"), (F.grouping_id() > 0).alias("_is_total"))
-        .orderBy(F.desc("_rows"))
-        .limit(int(tasks / HOT_SHARE) + 1)
-        .agg((F.max("_rows") / tasks).alias("_task_rows"), F.collect_list(F.struct("*")).alias("_top"))
-        .select("_task_rows", F.inline("_top"))
+        .agg(
+            F.count_if(F.col("_side") == "left").alias("_left"),
+            F.count_if(F.col("_side") == "right").alias("_right"),
+            (F.grouping_id() > 0).alias("_is_total"),
+        )
     )
-    part_rows = F.greatest(F.col("_task_rows") * PART_SHARE, F.lit(MIN_SAMPLED_PER_PART))
-    parts = [
-        F.greatest(F.ceil(F.col(f"_{side}") / part_rows), F.lit(1)).alias(f"_{side}_parts")
-        for side in ("left", "right")
-    ]
-    is_hot = ~F.col("_is_total") & (F.col("_rows") > F.col("_task_rows") * HOT_SHARE)
-    return top.where(is_hot).select(*keys, *parts).where(F.col("_left_parts") * F.col("_right_parts") > 1)
+    load = F.greatest(on_left + on_right, on_left / SAMPLE_SHARE * on_right)
+    heaviest = (
+        counts.orderBy(is_total.desc(), load.desc())
+        .limit(1 + int(tasks / HOT_SHARE))
+        .agg((F.max(on_left + on_right) / tasks).alias("_task_rows"), F.collect_list(F.struct("*")).alias("_keys"))
+        .select("_task_rows", F.inline("_keys"))
+    )
+    return (
+        heaviest.where(~is_total & (load > F.col("_task_rows") * HOT_SHARE))
+        .select(*keys, _parts(on_left, on_right).alias("_left_parts"), _parts(on_right, on_left).alias("_right_parts"))
+        .where(F.greatest("_left_parts", "_right_parts") > 1)
+    )
+
+
+def _parts(own: Column, partners: Column) -> Column:
+    """Into how many parts to cut one side of a hot key, given the sampled rows of both sides.
+
+    A part is a small share of a task's rows, and smaller still if a cell would give more rows than a task has.
+    """
+    task_rows = F.col("_task_rows")
+    pairs_per_cell = task_rows * SAMPLE_SHARE
+    by_output = F.try_divide(pairs_per_cell, F.least(partners, F.sqrt(pairs_per_cell)))
+    part_rows = F.greatest(F.least(task_rows * PART_SHARE, by_output), F.lit(MIN_SAMPLED_PER_PART))
+    return F.greatest(F.ceil(own / part_rows), F.lit(1))
 
 
 def _salted_join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, sampled: dict[str, DataFrame]
 ) -> DataFrame:
     tasks = shuffle_partitions(left.sparkSession)
-    hot, n_hot = materialize_counting(hot_keys(sampled, keys, tasks).hint("rebalance"))
+    hot, n_hot = materialize_counting(hot_keys(sampled, keys, tasks))
     if n_hot == 0:
         return left.join(right, keys, how)
     joined = _to_cells(left, "left", keys, hot, tasks).join(

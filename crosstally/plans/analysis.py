@@ -8,7 +8,7 @@ from typing import Any
 
 from crosstally.errors import Refused
 from crosstally.functions.methods import check_method
-from crosstally.plans.names import name_list, require_columns, result_table_name, tidy
+from crosstally.plans.names import identifier, name_list, refuse_repeats, require_columns, result_table_name, tidy
 from crosstally.plans.pairs import ColumnPair, assign_in_order, pair_by_position
 
 JOIN_TYPES = ("inner", "left", "right", "full")
@@ -88,30 +88,29 @@ class Comparison:
         require_columns(self.columns_b, columns_b)
         for pair in self.pairs:
             check_method(pair.method, pair.options)
-        names = [name.lower() for name in self.result_columns]
-        if twice := sorted({name for name in names if names.count(name) > 1}):
-            raise Refused("repeated_column", f"The result would have the columns {twice} twice.")
+        refuse_repeats(self.result_columns)
 
 
 @dataclass(frozen=True)
 class Analysis:
-    """A named comparison of two named tables."""
+    """A named comparison of two named tables. Unless ``target_table`` is given, the name decides the result's."""
 
     name: str
     table_a: str
     table_b: str
     comparison: Comparison
+    target_table: str | None = None
 
     @classmethod
     def from_request(cls, request: Mapping[str, Any]) -> Analysis:
         """Read a job request or a stored analysis, under current or legacy field names."""
         names = (tidy(request_field(request, name)) for name in ("analysisName", "tableA", "tableB"))
-        return cls(*names, Comparison.from_request(request))
+        return cls(*names, Comparison.from_request(request), request_field(request, "targetTable"))
 
     @property
     def result_table(self) -> str:
         """Where the result is stored."""
-        return result_table_name(self.name)
+        return identifier(self.target_table, "table") if self.target_table else result_table_name(self.name)
 
     def table_of(self, side: str) -> str:
         """The table of side ``A`` or ``B``."""

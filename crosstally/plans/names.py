@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from crosstally.errors import Refused
@@ -48,6 +49,12 @@ def require_columns(wanted: Iterable[str], available: Sequence[str], status: str
         raise Refused(status, f"Unknown columns {unknown}; choose from {list(available)}.")
 
 
+def refuse_repeats(columns: Iterable[str]) -> None:
+    """Refuse a result that would have two columns which Spark, ignoring case, cannot tell apart."""
+    if twice := [name for name, uses in Counter(name.lower() for name in columns).items() if uses > 1]:
+        raise Refused("repeated_column", f"The result would have the columns {twice} twice.")
+
+
 def _camel_name(friendly_name: str | None) -> str:
     plain = re.sub(COMBINING_ACCENTS, "", unicodedata.normalize("NFD", friendly_name or ""))
     joined = "".join(word.capitalize() for word in re.findall(NAME_WORD, plain))

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crosstally.jobs.overlap import side_by_side
 from crosstally.jobs.refine import refine_table, stored_cleaning_rules
 from crosstally.operators.joins import union_all
 from crosstally.operators.refine import (
@@ -42,7 +43,7 @@ def refine_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
         cells = refined_cells(warehouse.read(done.table), done.rules, keep=["row_id"])
         return cells.select(F.lit(table).alias("tabla"), "*")
 
-    return union_all(map(cells_of, ("raw_assets", "raw_rooms")))
+    return union_all(side_by_side(spark, cells_of, ["raw_assets", "raw_rooms"]))
 
 
 REFINE_JOB_SQL = f"""

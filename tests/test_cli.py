@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from crosstally import Warehouse
 from crosstally.cli import EXIT_REFUSED, main
 from crosstally.queries.index import QUERIES
 
@@ -55,6 +56,14 @@ def test_commands_report_what_they_did(run, arguments, printed):
     assert printed in run(*arguments)
 
 
+def test_a_submitted_request_stays_within_its_schema(spark, tiny_dir, tmp_path):
+    (tmp_path / "obra").symlink_to(tiny_dir)
+    (tmp_path / "request.json").write_text(json.dumps(REQUEST | {"schema_name": "obra", "targetTable": "my_result"}))
+    folders = ["--data", str(tmp_path), "--out", str(tmp_path / "out")]
+    assert main(["submit", "compare", str(tmp_path / "request.json"), *folders]) == 0
+    assert Warehouse(spark, str(tmp_path / "out" / "obra")).exists("my_result")
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(run, tmp_path):
     assert "not_configured" in run("refine", "match_reviews", "--row-id", "review_id", status=EXIT_REFUSED)
     assert "malformed" in run("reconcile", tmp_path / "missing.json", status=EXIT_REFUSED)

@@ -1,5 +1,6 @@
 """What jobs store, what they refuse, and how they behave when stopped and run again."""
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally import named_pair, run_analysis
+from crosstally import ParquetFolder, named_pair, run_analysis
 from crosstally.jobs import Completion
 from crosstally.jobs.incremental import upsert_master
 from crosstally.jobs.ingest import run_ingest
@@ -17,13 +18,16 @@ from crosstally.jobs.reconcile import exceptions_of
 from crosstally.jobs.refine import refine_table
 from crosstally.jobs.saved import run_saved_analyses
 from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns, sync_catalog, sync_live_tables
+from crosstally.jobs.submitted import run_request
 from crosstally.operators.refine import refined_cells
+from crosstally.operators.requests import judge_requests
 from crosstally.operators.tables import select_columns
 from crosstally.plans.refinement import key_rules
 from crosstally.queries import sql
 from crosstally.queries.analyses import INGEST_TO_REPORT_JOB_SQL, INVENTORY_INGEST, PLAN_AGAINST_SITE
 from crosstally.queries.index import QUERIES, statement_of
 from crosstally.queries.tables import ASSET_KEY, DATA_SCHEMAS, by_code, data_tables, read
+from crosstally.sources import Layered
 from crosstally.sources.uploads import write_upload
 from tests.support import assert_matches_sql, assert_rows, plan_of, refused, rows_of, stopping, writes_to
 
@@ -133,6 +137,26 @@ def test_a_rerun_queues_nothing_twice(spark, tiny_dir, warehouse):
     assert warehouse.read(QUARANTINE_TABLE).columns == [*requests.columns, "status"]
 
 
+def test_submitted_requests_can_build_on_each_other(spark, tiny_dir, warehouse):
+    def submit(kind, **fields):
+        places = {"obra": (Layered(warehouse, ParquetFolder(spark, tiny_dir)), warehouse)}
+        return run_request(kind, json.dumps({"schemaName": "obra", **fields}), places.get)
+
+    refined = submit("refine", sourceTable="raw_rooms")
+    grouped = submit("worktable", sourceTable=refined.table, targetTable="w_table_accesos", groupByColumns="step_free")
+    counts = dict(warehouse.read(grouped.table).select("step_free", "n_rows").collect())
+    assert grouped.table == "w_table_accesos"
+    assert {True, False} <= set(counts) and sum(counts.values()) == refined.rows
+
+
+def test_running_a_request_refuses_what_the_intake_refuses(spark, odd_dir, warehouse):
+    requests, config = read(spark, odd_dir, "job_requests").distinct(), read(spark, odd_dir, "refine_config")
+    for request in judge_requests(requests, config).collect():
+        # A request that is sound in itself gets as far as the empty warehouse.
+        with refused("unknown_table" if request.status in ("accepted", "not_configured") else request.status):
+            run_request(request.job_kind, request.payload, lambda schema: (warehouse, warehouse))
+
+
 def test_an_ingest_resumes_at_the_first_unfinished_stage(spark, odd_dir, warehouse, tmp_path):
     source, upload = data_tables(spark, odd_dir), Path(tmp_path, "upload")
     write_upload(source.read("raw_assets"), str(upload))

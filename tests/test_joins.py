@@ -46,6 +46,13 @@ def test_a_third_of_the_rows_on_one_key_is_shared_out(spark, hot_key):
     assert max(load["count"] for load in loads) < 1.5 * n / tasks
 
 
+def test_a_key_that_is_light_on_each_side_but_multiplies_is_cut_on_both(spark):
+    side = spark.range(1_000_000).select(F.when(F.col("id") % 200 == 0, -1).otherwise(F.col("id")).alias("key"))
+    ((key, left_parts, right_parts),) = hot_keys({"left": side, "right": side}, ["key"], tasks=4).collect()
+    assert key == -1 and left_parts > 1 and right_parts > 1
+    assert hot_keys({"left": side}, ["key"], tasks=4).isEmpty()
+
+
 def test_the_number_of_hot_keys_is_bounded(spark, as_if_large):
     uneven = spark.range(20_000).select(F.floor(F.sqrt("id") / 8).alias("key"))
     assert 0 < hot_keys({"left": uneven}, ["key"], tasks=4).count() <= 4 / HOT_SHARE
