@@ -6,21 +6,29 @@ row, so pairing and method assignment need no shuffle.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.functions.methods import DEFAULT_METHOD, FALLBACK_METHOD, fuzzy_levenshtein
+from crosstally.functions import operands
+from crosstally.functions.methods import DEFAULT_METHOD, FALLBACK_METHOD, METHODS, fuzzy_levenshtein
 from crosstally.functions.names import RESULT_PREFIX, WORK_PREFIX, camel_name, name_words, pair_label
 from crosstally.functions.strict_json import json_array, json_number, json_object, json_string
 from crosstally.functions.text import clean_items, or_no_items, trimmed
 from crosstally.operators.catalog import TABLE
+from crosstally.operators.configuration import SETTING_KEY, settings
 from crosstally.operators.joins import lookup_join
 from crosstally.operators.sizing import spread
 from crosstally.plans.pairs import FALLBACK_SOURCE, GLOBAL_SOURCE, USER_SOURCE
+from crosstally.plans.refinement import FLAG, FORMATS, LIST, NUMBER
 from crosstally.sources.scratch import materialize
 
 _NAME_LISTS = ("keys_a", "keys_b", "columns_a", "columns_b")
 
+_FORMAT_READ_BY = {operands.as_number: NUMBER, operands.as_flag: FLAG, operands.as_set: LIST}
+_NEEDED_FORMATS = {name: _FORMAT_READ_BY.get(method.reader) for name, method in METHODS.items()}
+
 
 def _pair(index: Column, column_a: Column, column_b: Column) -> Column:
     return F.struct(index.alias("pair_index"), column_a.alias("column_a"), column_b.alias("column_b"))
@@ -176,6 +184,27 @@ def draft_sides(drafts: DataFrame) -> DataFrame:
     return _with_clean_lists(drafts).select("draft_id", F.inline(F.array(*map(side_of, "ab"))))
 
 
+def misfit_methods(drafts: DataFrame, config: DataFrame) -> DataFrame:
+    """The sides of pairs whose method needs numbers, flags or lists, but whose column is configured otherwise.
+
+    Such a pair would run without complaint, and give results that mean little.
+    """
+    needed = F.create_map(*map(F.lit, chain.from_iterable(_NEEDED_FORMATS.items())))
+    sides = [F.col("column_a").alias("A"), F.col("column_b").alias("B")]
+    uses = materialize(
+        method_plan(drafts)
+        .unpivot(["draft_id", "pair_index", "method_id"], sides, "side", "propiedad")
+        .join(draft_sides(drafts).select("draft_id", "side", F.col("table_name").alias("tabla")), ["draft_id", "side"])
+    )
+    formats = settings(config.select("config_id", *SETTING_KEY, F.col("formato_entrada").alias("configured_format")))
+    return (
+        lookup_join(uses, formats.where(F.col("configured_format").isin(*FORMATS)), SETTING_KEY, "inner")
+        .withColumn("needed_format", F.try_element_at(needed, "method_id"))
+        .where(F.col("needed_format") != F.col("configured_format"))
+        .select("draft_id", "pair_index", "side", *SETTING_KEY, "method_id", "needed_format", "configured_format")
+    )
+
+
 def missing_columns(drafts: DataFrame, catalog: DataFrame) -> DataFrame:
     """The columns that drafts use and that the latest reading of their table lacks.
 

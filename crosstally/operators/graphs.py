@@ -47,18 +47,21 @@ def chain_ends(links: DataFrame) -> DataFrame:
         finished.append(walks.where("ended"))
 
 
+def replacement_chains(codes: DataFrame) -> DataFrame:
+    """``chain_ends`` for rows of ``code`` and ``replaced_by``, where a code's smallest replacement counts."""
+    links = codes.select("code", "replaced_by").dropna().groupBy("code").agg(F.min("replaced_by"))
+    return chain_ends(links.toDF("node", "successor"))
+
+
 def resolve_replacements(codes: DataFrame, uses: DataFrame) -> DataFrame:
     """Each ``code`` with its ``final_code``, the ``hops`` to it, whether it is ``endless``, and ``n_uses``.
 
-    A code is succeeded by the smallest of its ``replaced_by`` values, which need not be listed itself.
     ``n_uses`` counts the rows of ``uses`` under the final code or any code that leads to it.
     """
-    listed = codes.where(F.isnotnull("code"))
-    successors = materialize(listed.groupBy("code").agg(F.min("replaced_by").alias("successor")))
-    replaced = chain_ends(successors.dropna().withColumnRenamed("code", "node"))
+    replaced = replacement_chains(codes)
     facts = union_all([
         replaced.select(F.col("node").alias("code"), F.struct("end", "hops").alias("chain")),
-        successors.select("code", F.lit(1).alias("listing")),
+        codes.select("code", F.lit(1).alias("listing")).dropna(),
         uses.select("code", F.lit(1).alias("use")).dropna(),
     ])
     chain = F.coalesce(F.max("chain"), F.struct(F.col("code").alias("end"), F.lit(0).cast("bigint").alias("hops")))

@@ -91,28 +91,62 @@ def is_accepted() -> Column:
     return F.col("status") == "accepted"
 
 
-def lineage(requests: DataFrame) -> DataFrame:
-    """For each table that a job writes, all tables of its schema that feed it, directly or not.
-
-    ``hops`` is the length of the shortest path; ``is_origin`` marks the tables that nothing feeds.
-    """
+def _feeds(requests: DataFrame) -> DataFrame:
+    """Each ``source`` table that a job turned into a ``target`` table, and when it last did so."""
     inputs = ["tableA", "tableB", "sourceTable"]
 
     def node(table: str) -> Column:
         return F.struct(F.col("schemaName").alias("schema"), F.col(table).alias("table"))
 
-    edges = materialize(
-        _with_fields(requests.select("payload"), ["schemaName", "targetTable", *inputs])
-        .withColumn("input", F.explode(F.when(F.least("schemaName", "targetTable") != "", F.array(*inputs))))
+    writes_a_table = (F.col("schemaName") != "") & (F.col("targetTable") != "")
+    return materialize(
+        _with_fields(requests.select("submitted_at", "payload"), ["schemaName", "targetTable", *inputs])
+        .withColumn("input", F.explode(F.when(writes_a_table, F.array(*inputs))))
         .where(F.col("input") != "")
-        .select(node("input").alias("source"), node("targetTable").alias("target"))
-        .distinct()
+        .groupBy(node("input").alias("source"), node("targetTable").alias("target"))
+        .agg(F.max("submitted_at").alias("submitted_at"))
     )
-    written = edges.select(F.col("target").alias("source"), F.lit(True).alias("is_fed")).distinct()
-    return lookup_join(shortest_paths(edges), written, "source").select(
+
+
+def lineage(requests: DataFrame) -> DataFrame:
+    """For each table that a job writes, all tables of its schema that feed it, directly or not.
+
+    ``hops`` is the length of the shortest path; ``is_origin`` marks the tables that nothing feeds.
+    """
+    feeds = _feeds(requests)
+    written = feeds.select(F.col("target").alias("source"), F.lit(True).alias("is_fed")).distinct()
+    return lookup_join(shortest_paths(feeds), written, "source").select(
         F.col("target.schema").alias("schema_name"),
         F.col("target.table").alias("target_table"),
         F.col("source.table").alias("upstream_table"),
         "hops",
         F.isnull("is_fed").alias("is_origin"),
     )
+
+
+def stale_tables(requests: DataFrame) -> DataFrame:
+    """The tables to build again: one of their inputs was rebuilt after them, or is stale itself.
+
+    ``has_newer_input`` marks the first case. Going by ascending ``n_upstream`` rebuilds every table
+    after those that feed it, loops aside.
+    """
+    feeds = _feeds(requests)
+    built = materialize(feeds.groupBy("target").agg(F.max("submitted_at").alias("built_at")))
+    newest_inputs = (
+        lookup_join(feeds, built.toDF("source", "input_built_at"), "source")
+        .groupBy("target")
+        .agg(F.max("submitted_at").alias("built_at"), F.max("input_built_at").alias("input_built_at"))
+    )
+    has_newer_input = (F.col("input_built_at") > F.col("built_at")).eqNullSafe(True)
+    tables = materialize(newest_inputs.withColumn("has_newer_input", has_newer_input))
+    upstream = (
+        lookup_join(shortest_paths(feeds), tables.select(F.col("target").alias("source"), "has_newer_input"), "source")
+        .groupBy("target")
+        .agg(F.count("*").alias("n_upstream"), F.bool_or("has_newer_input").alias("has_stale_input"))
+    )
+    return (
+        tables.join(upstream, "target")
+        .where(F.col("has_newer_input") | F.col("has_stale_input"))
+        .select("target.*", "built_at", "has_newer_input", "n_upstream")
+        .withColumnsRenamed({"schema": "schema_name", "table": "target_table"})
+    )

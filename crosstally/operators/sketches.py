@@ -52,7 +52,8 @@ def key_overlap(a: DataFrame, b: DataFrame, candidates: Mapping[str, tuple[str,
 def heavy_values(frame: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values of each column that fill at least ``share`` of the rows, with their estimated counts.
 
-    Values below half that share are never reported, and a count is off by less than an eighth of it.
+    Values below half that share are never reported, so a column gives at most ``2 / share`` rows.
+    A count is off by less than an eighth of the share.
     """
     tracked = F.lit(math.ceil(24 / share))
     sketches = [

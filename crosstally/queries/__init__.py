@@ -1,6 +1,6 @@
 """The library put to work on a building firm's tables.
 
-Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store tables
+Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. The batch jobs among them
 take a ``warehouse`` too, and use a temporary one without it. Where SQL can state a query's result,
 a constant named after the query does so in DuckDB's dialect, and the tests hold the two together.
 """

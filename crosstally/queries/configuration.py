@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.jobs.structure import configure_new_columns
 from crosstally.operators.configuration import audit_settings, gate_counts
+from crosstally.queries import sql
 from crosstally.queries.tables import read
 from crosstally.sources.warehouse import Warehouse
 
-_SETTINGS = """(
-    SELECT * FROM refine_config WHERE tabla IS NOT NULL AND propiedad IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY tabla, propiedad ORDER BY config_id DESC) = 1)"""
-
 
 def _config_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read(spark, data_dir, "refine_config"), read(spark, data_dir, "structure_log")
@@ -37,7 +34,7 @@ def ingest_config_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 
 INGEST_CONFIG_MERGE_SQL = f"""
-SELECT * EXCLUDE (config_id), false AS is_new FROM {_SETTINGS}
+SELECT * EXCLUDE (config_id), false AS is_new FROM {sql.SETTINGS}
 UNION ALL
 SELECT tabla, columna_origen, 'atributo', 0, 'texto', NULL, '', '', true, true
 FROM structure_log l ANTI JOIN refine_config c ON l.tabla = c.tabla AND l.columna_origen = c.propiedad
@@ -51,7 +48,7 @@ def structure_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STRUCTURE_CONFIG_AUDIT_SQL = f"""
 WITH audited AS (
-    SELECT *, count(*) OVER (PARTITION BY tabla, rol, orden_llave) AS claims FROM {_SETTINGS} WHERE guardar)
+    SELECT *, count(*) OVER (PARTITION BY tabla, rol, orden_llave) AS claims FROM {sql.SETTINGS} WHERE guardar)
 SELECT * FROM (
     SELECT config_id, unnest([
         CASE WHEN l.tabla IS NULL THEN 'unknown_column' END,

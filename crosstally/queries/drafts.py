@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.operators.drafts import map_by_name, method_plan, specifications, spread_methods, target_tables
+from crosstally.operators.drafts import (
+    map_by_name,
+    method_plan,
+    misfit_methods,
+    specifications,
+    spread_methods,
+    target_tables,
+)
 from crosstally.queries import sql
 from crosstally.queries.tables import read
 
@@ -70,6 +77,25 @@ SELECT draft_id, pair_index, column_a, column_b, label AS pair_label,
 FROM labelled LEFT JOIN assignments USING (draft_id, label)"""
 
 
+def pairing_method_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drafted pairs whose method does not suit the format that their column is configured with."""
+    return misfit_methods(read(spark, data_dir, "analysis_drafts"), read(spark, data_dir, "refine_config"))
+
+
+PAIRING_METHOD_FIT_SQL = f"""
+WITH uses AS (
+    SELECT draft_id, pair_index, unnest(['A', 'B']) AS side,
+           unnest([{sql.trim("tabla_a")}, {sql.trim("tabla_b")}]) AS tabla, unnest([column_a, column_b]) AS propiedad,
+           method_id,
+           CASE WHEN method_id IN ('DIFERENCIA', 'math_add', 'math_sub', 'math_diff_abs', 'math_diff_pct',
+                                   'math_tolerance', 'math_ratio') THEN 'numero'
+                WHEN method_id IN ('array_intersection', 'array_difference', 'array_jaccard') THEN 'lista'
+                WHEN method_id = 'boolean_logic' THEN 'si_no' END AS needed_format
+    FROM ({PAIRING_METHOD_PLAN_SQL}) JOIN analysis_drafts USING (draft_id))
+SELECT uses.*, formato_entrada AS configured_format FROM uses JOIN {sql.SETTINGS} USING (tabla, propiedad)
+WHERE formato_entrada IN ('texto', 'numero', 'si_no', 'lista') AND formato_entrada <> needed_format"""
+
+
 def pairing_repeat_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each draft's list of methods with options, spread over its positional pairs."""
     return spread_methods(read(spark, data_dir, "analysis_drafts"))

@@ -167,16 +167,8 @@ def replaced_code_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.toDF("element_code", "final_code", "hops", "endless", "n_records")
 
 
-REPLACED_CODE_RESOLUTION_SQL = """
-WITH RECURSIVE codes AS (
-    SELECT element_code, min(replaced_by) AS successor FROM model_elements WHERE element_code IS NOT NULL GROUP BY ALL),
-ends AS (
-    SELECT unnest([element_code, successor]) AS code FROM codes
-    EXCEPT SELECT element_code FROM codes WHERE successor IS NOT NULL),
-resolved(element_code, final_code, hops) AS (
-    SELECT code, code, 0 FROM ends WHERE code IS NOT NULL
-    UNION ALL
-    SELECT codes.element_code, final_code, hops + 1 FROM resolved JOIN codes ON successor = resolved.element_code),
+REPLACED_CODE_RESOLUTION_SQL = f"""
+WITH RECURSIVE {sql.REPLACEMENTS},
 booked AS (
     SELECT final_code, count(record_id) AS n_records
     FROM resolved LEFT JOIN site_records USING (element_code) GROUP BY ALL)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from crosstally.functions.parsing import parse_flag
 from crosstally.functions.text import non_blank, trimmed
+from crosstally.operators.graphs import replacement_chains
+from crosstally.operators.joins import lookup_join
 from crosstally.operators.ordering import top_per_group
 from crosstally.operators.reports import calibrate_margin, quantity_balance, run_delta, scorecard, three_way_vote
 from crosstally.operators.sheets import REVISION_ORDER
@@ -71,29 +73,52 @@ WHERE impact > 0
 QUALIFY place <= 10"""
 
 
-def reconcile_quantity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each code's planned quantity against the sum of its partial records, and when that first ran over."""
-    elements, records = model_and_site(spark, data_dir)
+def _balance(elements: DataFrame, records: DataFrame) -> DataFrame:
     plan = elements.withColumnRenamed("quantity", "amount")
     bookings = records.withColumnsRenamed({"measured_qty": "amount", "received_at": "booked_at"})
     return quantity_balance(plan, bookings, "element_code", TOLERANCE)
 
 
-RECONCILE_QUANTITY_BALANCE_SQL = """
-WITH plan AS (SELECT element_code, coalesce(sum(quantity), 0) AS total FROM model_elements GROUP BY ALL),
-booked AS (
-    SELECT element_code, received_at, coalesce(measured_qty, 0) AS amount,
-           sum(coalesce(measured_qty, 0)) OVER (PARTITION BY element_code ORDER BY received_at) AS so_far
-    FROM site_records)
-SELECT element_code, coalesce(total, 0)::DECIMAL(24, 3) AS planned,
-       coalesce(sum(amount), 0)::DECIMAL(24, 3) AS measured,
-       planned - measured AS balance,
-       CASE WHEN total IS NULL THEN 'unplanned' WHEN count(amount) = 0 THEN 'not_started'
-            WHEN abs(balance) <= 0.01 THEN 'settled' WHEN balance > 0 THEN 'short' ELSE 'over' END AS status,
-       min(received_at) FILTER (so_far > coalesce(total, 0) + 0.01) AS overrun_at
-FROM plan FULL JOIN booked USING (element_code)
-WHERE element_code IS NOT NULL
-GROUP BY element_code, total"""
+def _balance_sql(elements: str, records: str) -> str:
+    return f"""
+    SELECT element_code, coalesce(total, 0)::DECIMAL(24, 3) AS planned,
+           coalesce(sum(amount), 0)::DECIMAL(24, 3) AS measured, planned - measured AS balance,
+           CASE WHEN total IS NULL THEN 'unplanned' WHEN count(amount) = 0 THEN 'not_started'
+                WHEN abs(balance) <= 0.01 THEN 'settled' WHEN balance > 0 THEN 'short' ELSE 'over' END AS status,
+           min(received_at) FILTER (so_far > coalesce(total, 0) + 0.01) AS overrun_at
+    FROM (SELECT element_code, coalesce(sum(quantity), 0) AS total FROM {elements} GROUP BY ALL)
+    FULL JOIN (SELECT element_code, received_at, coalesce(measured_qty, 0) AS amount,
+                      sum(coalesce(measured_qty, 0)) OVER (PARTITION BY element_code ORDER BY received_at) AS so_far
+               FROM {records}) USING (element_code)
+    WHERE element_code IS NOT NULL
+    GROUP BY element_code, total"""
+
+
+def reconcile_quantity_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each code's planned quantity against the sum of its partial records, and when that first ran over."""
+    return _balance(*model_and_site(spark, data_dir))
+
+
+RECONCILE_QUANTITY_BALANCE_SQL = _balance_sql("model_elements", "site_records")
+
+
+def reconcile_current_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quantity balance without superseded elements, whose records count for the code that replaced them."""
+    elements, records = model_and_site(spark, data_dir)
+    chains = replacement_chains(elements.withColumnRenamed("element_code", "code"))
+    superseded = chains.select(F.col("node").alias("element_code"), "end").dropna()
+    current = lookup_join(elements.select("element_code", "quantity"), superseded, "element_code", "anti")
+    rebooked = lookup_join(records.select("element_code", "measured_qty", "received_at"), superseded, "element_code")
+    return _balance(current, rebooked.withColumn("element_code", F.coalesce("end", "element_code")))
+
+
+RECONCILE_CURRENT_CODES_SQL = f"""
+WITH RECURSIVE {sql.REPLACEMENTS},
+current_elements AS (FROM model_elements ANTI JOIN (FROM resolved WHERE hops > 0) USING (element_code)),
+rebooked AS (
+    SELECT * REPLACE (coalesce(final_code, element_code) AS element_code)
+    FROM site_records LEFT JOIN resolved USING (element_code))
+{_balance_sql("current_elements", "rebooked")}"""
 
 
 def reconcile_run_delta(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.jobs.intake import QUARANTINE_TABLE, QUEUE_TABLE, take_in_requests
 from crosstally.operators.joins import union_all
-from crosstally.operators.requests import lineage
+from crosstally.operators.requests import lineage, stale_tables
 from crosstally.queries import sql
 from crosstally.queries.tables import read
 from crosstally.sources.warehouse import Warehouse
@@ -26,7 +26,7 @@ def _field(*spellings: str) -> str:
 
 _FIELDS = f"""
 fields AS (
-    SELECT request_id, job_kind, json_type(document) = 'OBJECT' AS is_object,
+    SELECT request_id, submitted_at, job_kind, json_type(document) = 'OBJECT' AS is_object,
            {_field("schemaName", "schema_name")} AS schema_name, {_field("targetTable")} AS target,
            {_field("tableA", "tabla_a")} AS table_a, {_field("tableB", "tabla_b")} AS table_b,
            {_field("sourceTable")} AS source, {_field("joinKeyA", "llave_cruce_a")} AS key_a,
@@ -58,16 +58,37 @@ def table_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage(read(spark, data_dir, "job_requests"))
 
 
-TABLE_LINEAGE_SQL = f"""
-WITH RECURSIVE {_FIELDS},
+_LINEAGE = f"""
+{_FIELDS},
 edges AS (
-    SELECT DISTINCT * FROM (SELECT schema_name, target, unnest([table_a, table_b, source]) AS input FROM fields)
-    WHERE schema_name <> '' AND target <> '' AND input <> ''),
+    SELECT schema_name, target, input, max(submitted_at) AS submitted_at
+    FROM (SELECT *, unnest([table_a, table_b, source]) AS input FROM fields)
+    WHERE schema_name <> '' AND target <> '' AND input <> '' GROUP BY ALL),
 levels(schema_name, target_table, frontier, seen, hops) AS (
     SELECT DISTINCT schema_name, target, [target], [target], 0 FROM edges
     UNION ALL
     SELECT schema_name, target_table, list(DISTINCT input), seen || list(DISTINCT input), hops + 1
     FROM (SELECT *, unnest(frontier) AS target FROM levels) JOIN edges USING (schema_name, target)
-    WHERE NOT input IN seen GROUP BY schema_name, target_table, seen, hops)
-SELECT *, (schema_name, upstream_table) NOT IN (SELECT (schema_name, target) FROM edges) AS is_origin
-FROM (SELECT schema_name, target_table, unnest(frontier) AS upstream_table, hops FROM levels WHERE hops > 0)"""
+    WHERE NOT input IN seen GROUP BY schema_name, target_table, seen, hops),
+paths AS (SELECT schema_name, target_table, unnest(frontier) AS upstream_table, hops FROM levels WHERE hops > 0)"""
+TABLE_LINEAGE_SQL = f"""
+WITH RECURSIVE {_LINEAGE}
+SELECT *, (schema_name, upstream_table) NOT IN (SELECT (schema_name, target) FROM edges) AS is_origin FROM paths"""
+
+
+def table_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result and work tables that are out of date because something upstream was built again."""
+    return stale_tables(read(spark, data_dir, "job_requests"))
+
+
+TABLE_RERUN_PLAN_SQL = f"""
+WITH RECURSIVE {_LINEAGE},
+built AS (SELECT schema_name, target AS target_table, max(submitted_at) AS built_at FROM edges GROUP BY ALL),
+overtaken AS (
+    SELECT (p.schema_name, p.target_table) FROM paths p JOIN built t USING (schema_name, target_table)
+    JOIN built i ON i.schema_name = p.schema_name AND i.target_table = upstream_table
+    WHERE hops = 1 AND i.built_at > t.built_at)
+SELECT schema_name, target_table, built_at, bool_or((schema_name, target_table) IN (FROM overtaken)) AS has_newer_input,
+       count(*) AS n_upstream
+FROM paths JOIN built USING (schema_name, target_table) GROUP BY schema_name, target_table, built_at
+HAVING has_newer_input OR bool_or((schema_name, upstream_table) IN (FROM overtaken))"""

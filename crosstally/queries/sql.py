@@ -109,6 +109,20 @@ def human_key(*columns: str) -> str:
 
 
 ASSET_KEY = human_key("building", "room", "asset_tag")
+# Recursive table expressions: each code's successor, and where the codes outside loops end up.
+REPLACEMENTS = """
+codes AS (
+    SELECT element_code, min(replaced_by) AS successor FROM model_elements WHERE element_code IS NOT NULL GROUP BY ALL),
+ends AS (
+    SELECT unnest([element_code, successor]) AS code FROM codes
+    EXCEPT SELECT element_code FROM codes WHERE successor IS NOT NULL),
+resolved(element_code, final_code, hops) AS (
+    SELECT code, code, 0 FROM ends WHERE code IS NOT NULL
+    UNION ALL
+    SELECT codes.element_code, final_code, hops + 1 FROM resolved JOIN codes ON successor = resolved.element_code)"""
+SETTINGS = """(
+    SELECT * FROM refine_config WHERE tabla IS NOT NULL AND propiedad IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tabla, propiedad ORDER BY config_id DESC) = 1)"""
 DISTINCT_ASSETS = "(SELECT DISTINCT * FROM raw_assets)"
 DATA_COLUMNS = """(
     SELECT table_name, column_name, ordinal_position, data_type FROM information_schema.columns

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from the stored tables in several batches."""
+"""The streaming jobs, backfilled from the stored tables in several batches, each into a new warehouse."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.jobs.structure import LOG_TABLE
+from crosstally.operators.sketches import heavy_values
 from crosstally.plans.pairs import named_pair
 from crosstally.plans.refinement import FLAG, LIST, ColumnRule, key_rules
 from crosstally.queries import sql
@@ -30,11 +31,11 @@ from crosstally.streaming.reconcile import TimeMatch, compare_arrivals, compare_
 from crosstally.streaming.refine import refine_arrivals
 from crosstally.streaming.structure import sync_readings
 
-# The code that sites book under when they know no better one.
-CATCH_ALL_CODE = "GEN-00000000"
+# A code that is on this share of the stored records is expected to be hot in the feed as well.
+CATCH_ALL_SHARE = 0.01
 
 
-def stream_reconcile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on the price of every site record, given as it arrives."""
 
     def with_verdict(result: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def stream_reconcile(spark: SparkSession, data_dir: str, warehouse: Warehouse |
         )
         return result.select("record_id", "element_id", "math_sub", verdict.alias("verdict"))
 
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     pairs = named_pair("math_sub", *PRICES, "math_sub"), named_pair("agrees", *PRICES, "math_tolerance")
     analysis = plan_against_site("Precios al llegar", by_code(*pairs, how="right"))
@@ -62,20 +63,21 @@ SELECT record_id, element_id, unit_price - billed_price AS math_sub,
 FROM site_records LEFT JOIN model_elements USING (element_code)"""
 
 
-def stream_reconcile_two_sided(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_reconcile_two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan and site as two live feeds: the installations within a day of when their element was due."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     pairs = [
         named_pair("date_diff_seconds", *TIMES, "date_diff_seconds"),
         named_pair("math_sub", *QUANTITIES, "math_sub"),
     ]
     analysis = plan_against_site("Montaje en plazo", by_code(*pairs))
+    catch_alls = [row.key_value for row in heavy_values(records, ["element_code"], CATCH_ALL_SHARE).collect()]
     compare_feeds(
         analysis,
         replay(elements.select("element_id", "element_code", "due_at", "quantity")),
         replay(records.select("record_id", "element_code", "installed_at", "measured_qty")),
-        TimeMatch(*TIMES, margin=timedelta(hours=24), hot_keys=[CATCH_ALL_CODE]),
+        TimeMatch(*TIMES, margin=timedelta(hours=24), hot_keys=catch_alls),
         warehouse,
     ).awaitTermination()
     return warehouse.read(analysis.result_table).drop("key_a", "key_b")
@@ -88,9 +90,9 @@ FROM {sql.MATCHED}
 WHERE installed_at BETWEEN due_at - INTERVAL 24 HOURS AND due_at + INTERVAL 24 HOURS"""
 
 
-def stream_daily_mismatches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_daily_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts, per day of installation, of the records that are unplanned, mispriced or two days late."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     plan = elements.select("element_code", "unit_price").toDF("key", "price")
     feed = replay(records.select("element_code", "billed_price", "installed_at", "received_at"))
@@ -109,9 +111,9 @@ FROM site_records LEFT JOIN model_elements USING (element_code)
 WHERE installed_at IS NOT NULL GROUP BY install_day"""
 
 
-def stream_refine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed inventory that grows as uploads land, with resent rows dropped."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     values = [WEIGHT, ColumnRule("fire_rated", FLAG), ColumnRule("tag_text", LIST, alias="tag_list")]
     uploads = replay(read(spark, data_dir, "raw_assets"))
     table = "refined_arrivals"
@@ -126,9 +128,9 @@ SELECT DISTINCT row_id, {sql.ASSET_KEY} AS human_key, revision, {sql.amount_in("
 FROM raw_assets WHERE human_key IS NOT NULL"""
 
 
-def stream_structure_sync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_structure_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The structure log after all catalog readings have streamed into it."""
-    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse = Warehouse.temporary(spark)
     readings = replay(read(spark, data_dir, "catalog_columns"))
     sync_readings(readings, read(spark, data_dir, "structure_log"), TARGET_COLUMN, warehouse).awaitTermination()
     return warehouse.read(LOG_TABLE)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crosstally.errors import Refused
+from crosstally.sources.files import Folder
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -23,3 +25,12 @@ def each_batch(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", warehouse.path(table, "_stream"))
     return writer.foreachBatch(labelled).trigger(**trigger).start()
+
+
+def pin_state_layout(warehouse: Warehouse, table: str, layout: str) -> None:
+    """Note how a stream keys its state, and refuse a restart that would look for it under other keys."""
+    folder, name = Folder(warehouse.spark, warehouse.path(table)), "_state_layout"
+    if not folder.exists(name):
+        folder.write_text(name, layout)
+    elif (pinned := folder.read_text(name)) != layout:
+        raise Refused("bad_option", f"The stream of {table} began with {pinned} and cannot go on with {layout}.")

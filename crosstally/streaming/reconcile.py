@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from crosstally.operators.sizing import is_small
 from crosstally.plans.analysis import Analysis
 from crosstally.sources.scratch import materialize
 from crosstally.sources.warehouse import Warehouse
-from crosstally.streaming.batches import each_batch
+from crosstally.streaming.batches import each_batch, pin_state_layout
 
 HOT_KEY_PARTS = 64
 
@@ -61,7 +62,7 @@ class TimeMatch:
 
     Without ``lateness``, a row waits for partners forever and no pair is ever lost; with it, state
     is freed, and rows that come later than that are dropped. The B rows of ``hot_keys`` are spread
-    over many state partitions. ``margin`` and ``hot_keys`` must not change between restarts.
+    over many state partitions. ``margin`` and ``hot_keys`` cannot change between restarts.
     """
 
     time_a: str
@@ -74,50 +75,57 @@ class TimeMatch:
 def compare_feeds(
     analysis: Analysis, a: DataFrame, b: DataFrame, match: TimeMatch, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of rows with equal keys and close times to the result table, whichever comes first.
-
-    Waiting rows are keyed by join key and time slot. A row is thus held against its neighbours in
-    time only, not against all that its key has ever had.
-    """
-    comparison = analysis.comparison
+    """Append each pair of rows with equal keys and close times to the result table, whichever comes first."""
+    comparison, table = analysis.comparison, analysis.result_table
     if comparison.how != "inner":
         raise Refused("bad_option", "Two feeds can be compared only on the rows that find a partner.")
-    time_a, time_b = F.col("_time_a"), F.col("_time_b")
-
-    def timed(feed: DataFrame, column: str, name: str) -> DataFrame:
-        # Watermarks need instants. Counting from the epoch keeps the session's time zone out of it.
-        since_epoch = F.col(column).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-        rows = feed.where(F.isnotnull(column)).withColumn(name, F.timestamp_seconds(since_epoch.cast("decimal(20,6)")))
-        return rows.withWatermark(name, match.lateness) if match.lateness else rows
-
-    def join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-        reach = match.margin // timedelta(microseconds=1)
-        micros_a, micros_b = F.unix_micros(time_a), F.unix_micros(time_b)
-
-        def slot(micros: Column) -> Column:
-            return F.floor(micros / max(2 * reach, 1))
-
-        parts = F.when(F.col(key).isin(*match.hot_keys), HOT_KEY_PARTS).otherwise(1)
-        left = left.withColumn("_slot", F.explode(F.sequence(slot(micros_a - reach), slot(micros_a + reach))))
-        left = left.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        right = right.withColumns({"_slot": slot(micros_b), "_part": F.pmod(F.hash(*right.columns), parts)})
-        joined = left.join(right, [key, "_slot", "_part"], how).where(F.abs(micros_a - micros_b) <= reach)
-        if match.lateness:
-            # Spark derives from this looser bound when a waiting row can be forgotten.
-            horizon = F.lit(match.margin + timedelta(days=1))
-            joined = joined.where(time_b.between(time_a - horizon, time_a + horizon))
-        return joined
-
-    with_times = replace(comparison, keep_a=[*comparison.keep_a, "_time_a"], keep_b=[*comparison.keep_b, "_time_b"])
-    pairs = compare(timed(a, match.time_a, "_time_a"), timed(b, match.time_b, "_time_b"), with_times, join)
+    pairs = compare(
+        _with_instant(a, match.time_a, "_time_a", match.lateness),
+        _with_instant(b, match.time_b, "_time_b", match.lateness),
+        replace(comparison, keep_a=[*comparison.keep_a, "_time_a"], keep_b=[*comparison.keep_b, "_time_b"]),
+        join=partial(_join_in_time, match),
+    )
+    pin_state_layout(warehouse, table, f"margin {match.margin} and hot keys {sorted(map(str, match.hot_keys))}")
 
     def handle(batch: DataFrame, label: str) -> None:
-        if warehouse.has(analysis.result_table, label):
+        if warehouse.has(table, label):
             # The rows are stored already, but only running the batch commits its state.
             batch.count()
-        warehouse.append(analysis.result_table, batch, label)
+        else:
+            warehouse.append(table, batch, label)
+
+    return each_batch(pairs.drop("_time_a", "_time_b"), handle, warehouse, table, every)
 
-    return each_batch(pairs.drop("_time_a", "_time_b"), handle, warehouse, analysis.result_table, every)
+
+def _with_instant(feed: DataFrame, column: str, name: str, lateness: str | None) -> DataFrame:
+    """Watermarks need instants. Counting from the epoch keeps the session's time zone out of them."""
+    since_epoch = F.col(column).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    rows = feed.where(F.isnotnull(column)).withColumn(name, F.timestamp_seconds(since_epoch.cast("decimal(20,6)")))
+    return rows.withWatermark(name, lateness) if lateness else rows
+
+
+def _join_in_time(match: TimeMatch, a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on key and time slot, so that a row meets its neighbours in time and not its key's whole history.
+
+    A slot is twice the margin long. So an A row waits in two slots, and a B row in one.
+    """
+    time_a, time_b = F.col("_time_a"), F.col("_time_b")
+    micros_a, micros_b = F.unix_micros(time_a), F.unix_micros(time_b)
+    reach = match.margin // timedelta(microseconds=1)
+
+    def slot(micros: Column) -> Column:
+        return F.floor(micros / max(2 * reach, 1))
+
+    parts = F.when(F.col(key).isin(*match.hot_keys), HOT_KEY_PARTS).otherwise(1)
+    a = a.withColumn("_slot", F.explode(F.sequence(slot(micros_a - reach), slot(micros_a + reach))))
+    a = a.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    b = b.withColumns({"_slot": slot(micros_b), "_part": F.pmod(F.hash(*b.columns), parts)})
+    joined = a.join(b, [key, "_slot", "_part"], how).where(F.abs(micros_a - micros_b) <= reach)
+    if not match.lateness:
+        return joined
+    # Spark derives from this looser bound when a waiting row can be forgotten.
+    horizon = F.lit(match.margin + timedelta(days=1))
+    return joined.where(time_b.between(time_a - horizon, time_a + horizon))
 
 
 def count_daily_mismatches(

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,4 +42,18 @@ def refine_arrivals(
         finally:
             batch.unpersist()
 
-    return each_batch(uploads.dropDuplicates([row_id]), handle, warehouse, table, every)
+    return each_batch(_thinned(uploads, row_id).dropDuplicates([row_id]), handle, warehouse, table, every)
+
+
+def _thinned(stream: DataFrame, key: str) -> DataFrame:
+    """The stream without the copies that lie close together.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of a much-resent one would meet in one task.
+    """
+
+    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            keys = chunk.column(key)
+            yield chunk.take(pc.index_in(keys.unique(), value_set=keys))
+
+    return stream.mapInArrow(first_of_each, stream.schema)

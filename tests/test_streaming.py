@@ -94,6 +94,10 @@ def test_rows_wait_for_their_partners_across_restarts(landing, warehouse, stop_a
     expected = [("hot", 0), ("hot", 86400), ("hot", -86400), ("cold", 86400)]
     assert_rows(warehouse.read("c_results_live").select("key_a", "result"), expected)
 
+    match = TimeMatch("x", "y", DAY, hot_keys=["cold"])
+    with refused("bad_option"):
+        start()
+
 
 def test_a_bound_on_lateness_frees_the_state(landing, warehouse):
     a, b = landing("a", "key string, x timestamp_ntz"), landing("b", "key string, y timestamp_ntz")
