@@ -101,7 +101,9 @@ def connected_groups(links: DataFrame) -> DataFrame:
     and small-star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond".
     """
     high, low, lowest = F.col("high"), F.col("low"), F.col("lowest")
+    # A node and its lower neighbours all attach to the lowest of these.
     small_star = partial(_rewire, at="high", new_high=F.when(low == lowest, high).otherwise(low))
+    # A node's higher neighbours move on to its lowest neighbour.
     large_star = partial(_rewire, at="low", new_high=high)
     edges = materialize(
         links.where(F.col("x") != F.col("y"))

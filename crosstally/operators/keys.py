@@ -1,4 +1,4 @@
-"""Judge join keys before comparing: how they repeat, and which columns would make good ones."""
+"""Examine join keys before comparing: how they repeat, and which columns would make good ones."""
 
 from __future__ import annotations
 

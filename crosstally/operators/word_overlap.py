@@ -47,32 +47,42 @@ def similar_texts(a: DataFrame, b: DataFrame, threshold: Fraction) -> DataFrame:
         raise ValueError(f"The threshold must lie above 0 and at most at 1, not at {threshold}.")
     sides = union_all(frame.select(F.lit(side).alias("side"), "id", "text") for side, frame in (("a", a), ("b", b)))
     texts, n_texts = materialize_counting(spread(sides).select("side", "id", _bag(word_set("text")).alias("bag")))
-    widest = min(max(round(math.log(n_texts + 1, WORD_SELECTIVITY)), 2), MAX_WIDTH)
     bags = materialize(_rare_words_first(texts.where(F.col("bag") != "")))
+    widest = min(max(round(math.log(n_texts + 1, WORD_SELECTIVITY)), 2), MAX_WIDTH)
+    candidates = materialize(_candidates(bags, threshold, widest))
+    links = _verified(candidates, bags, threshold)
+    for side in "ab":
+        links = pair_join(materialize(links), _side(texts, side, "id", "bag"), f"bag_{side}").drop(f"bag_{side}")
+    return links.select("id_a", "id_b", "jaccard")
+
 
-    def on_side(frame: DataFrame, side: str, *names: str) -> DataFrame:
-        return frame.where(F.col("side") == side).select(*[F.col(name).alias(f"{name}_{side}") for name in names])
+def _side(frame: DataFrame, side: str, *names: str) -> DataFrame:
+    """One side's rows, with that side's letter after the column names."""
+    return frame.where(F.col("side") == side).select(*[F.col(name).alias(f"{name}_{side}") for name in names])
 
+
+def _candidates(bags: DataFrame, threshold: Fraction, widest: int) -> DataFrame:
+    """The pairs of bags that share a signature and are close enough in size."""
     signed_a, signed_b = (_signatures(bags.where(F.col("side") == side), side, threshold, widest) for side in "ab")
-    sizes = ("size_a", "size_b")
+    smaller, larger = F.least("size_a", "size_b"), F.greatest("size_a", "size_b")
     # Spark's estimates overlook that each bag became many rows, and could lead it to broadcast a side.
-    candidates = materialize(
+    return (
         pair_join(signed_a.hint("merge"), signed_b, "signature")
-        .where(F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator)
+        .where(smaller * threshold.denominator >= larger * threshold.numerator)
         .select("bag_id_a", "bag_id_b")
         .distinct()
     )
+
+
+def _verified(candidates: DataFrame, bags: DataFrame, threshold: Fraction) -> DataFrame:
+    """``bag_a``, ``bag_b`` and ``jaccard`` of the candidates that do reach the threshold."""
     pairs = candidates
     for side in "ab":
-        pairs = lookup_join(pairs, on_side(bags, side, "bag_id", "words"), f"bag_id_{side}", "inner", candidates)
+        pairs = lookup_join(pairs, _side(bags, side, "bag_id", "words"), f"bag_id_{side}", "inner", candidates)
     scored = pairs.withColumn("jaccard", array_jaccard(F.col("words_a"), F.col("words_b")))
-    links = materialize(
-        where_computed(scored, F.col("jaccard") >= float(threshold)).select(
-            "jaccard", *[_bag(F.col(f"words_{side}")).alias(f"bag_{side}") for side in "ab"]
-        )
+    return where_computed(scored, F.col("jaccard") >= float(threshold)).select(
+        _bag(F.col("words_a")).alias("bag_a"), _bag(F.col("words_b")).alias("bag_b"), "jaccard"
     )
-    links = materialize(pair_join(links, on_side(texts, "a", "id", "bag"), "bag_a").drop("bag_a"))
-    return pair_join(links, on_side(texts, "b", "id", "bag"), "bag_b").select("id_a", "id_b", "jaccard")
 
 
 def _bag(words: Column) -> Column:
@@ -122,7 +132,8 @@ def _signatures(bags: DataFrame, side: str, threshold: Fraction, widest: int) ->
 
     partner_sizes = F.sequence(size, _share(size, 1 / threshold))
     partner_widths = F.array_distinct(F.transform(partner_sizes, lambda larger: _width(larger, threshold, widest)))
-    other_side, smaller_spare = "b" if side == "a" else "a", (1 - threshold) / (1 + threshold)
+    other_side = "b" if side == "a" else "a"
+    smaller_spare = (1 - threshold) / (1 + threshold)
     roles = F.array_append(
         F.transform(partner_widths, lambda width: role(other_side, width, smaller_spare)),
         role(side, _width(size, threshold, widest), 1 - threshold),
@@ -133,6 +144,7 @@ def _signatures(bags: DataFrame, side: str, threshold: Fraction, widest: int) ->
         .select("*", F.lit(0).alias("skipped"), F.inline(roles))
     )
     skipped = F.col("skipped")
+    # Each pass picks one more word: the next one, or one further on while the slack lasts.
     for picked in range(widest):
         goes_on = F.col("width") > picked
         extended = F.xxhash64("signature", F.col("words")[skipped + picked])

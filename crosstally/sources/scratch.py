@@ -12,20 +12,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``; only a local session may do without."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names; only a local session may do without."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="crosstally-"))
-    return context.getCheckpointDir()
+        shared = tempfile.mkdtemp(prefix="crosstally-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared)
+    return shared
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A path on shared storage that nothing else uses."""
-    return posixpath.join(_checkpoint_folder(spark), f"crosstally-{uuid.uuid4().hex}")
+    """A path on shared storage that nothing else uses, within one folder per application."""
+    return posixpath.join(_shared_folder(spark), f"crosstally-{spark.sparkContext.applicationId}", uuid.uuid4().hex)
 
 
 def write_counting(frame: DataFrame, path: str, where: Column | None = None, partition_by: Sequence[str] = ()) -> int:
@@ -52,5 +54,5 @@ def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple
 
 def pin_partitions(frame: DataFrame) -> DataFrame:
     """A reliable checkpoint: every later read finds each row at the same place in the same partition."""
-    _checkpoint_folder(frame.sparkSession)
+    _shared_folder(frame.sparkSession)
     return frame.checkpoint()

@@ -72,6 +72,12 @@ def test_a_cluster_must_name_a_shared_folder(master):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_scratch_space_lies_in_the_folder_that_the_session_names():
+    context = SimpleNamespace(applicationId="app-1", getCheckpointDir=lambda: "hdfs:///shared/0a1b")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert scratch_path(session).startswith("hdfs:///shared/crosstally-app-1/")
+
+
 def test_uploads_come_back_unchanged(spark, frame, tmp_path):
     cells = [None, "", " ", ' a, "b"\n', "\r\nx\r", "\\", '\\"', "#", "\t", "配管🔧", "x" * 30_000]
     rows = [(cell, datetime(2025, 3, 30, 2, 30, 0, n), cell) for n, cell in enumerate(cells)]
