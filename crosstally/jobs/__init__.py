@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Completion:
-    """What a job reports when its table is in place."""
+    """What a job reports when its table is in place: the table, and how many rows it wrote there."""
 
     table: str
     rows: int

@@ -1,7 +1,8 @@
 """Merge loads into stored tables.
 
-Each function reads the stored table and the new load only, never an earlier load. The result is
-published under the load's id, so a load counts exactly once however often it is replayed.
+Each function reads the stored table and the new load only, never an earlier load, and writes only
+the rows that the load touches. The write is labelled with the load's id, so a load counts exactly
+once however often it is replayed.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.errors import Refused
 from crosstally.functions.text import exact_column
 from crosstally.jobs import Completion
 from crosstally.operators.compare import compare
@@ -21,6 +23,7 @@ from crosstally.operators.refine import refined_values, unkeyed_rows
 from crosstally.operators.sheets import REVISION_ORDER, keyed_rows
 from crosstally.plans.analysis import Analysis
 from crosstally.plans.refinement import ColumnRule
+from crosstally.sources.scratch import materialize
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -30,26 +33,29 @@ def upsert_latest_comparison(
     """Keep every A row compared with the latest B row of its key, as loads of B rows arrive.
 
     The table has A's columns as of the first load, ``n_records``, the ``recency`` columns of the
-    latest B row and the results. Only the rows whose key occurs in the load are compared again.
+    latest B row and the results. The comparison's ``keep_a`` columns must identify the A rows.
     """
-    comparison = analysis.comparison
+    comparison, table = analysis.comparison, analysis.result_table
+    if not comparison.keep_a:
+        raise Refused("no_columns", "Keep the columns that identify the rows of side A.")
     own, needed = comparison.columns_a, dict.fromkeys([*comparison.columns_b, *recency])
     outcome = F.struct(*recency, *(pair.result_name for pair in comparison.pairs))
 
-    def merge(stored: DataFrame | None) -> DataFrame:
+    def changes(stored: DataFrame | None) -> DataFrame:
         news = latest_rows(load.select(*needed), [comparison.key_b], recency, also={"_n_new": F.count("*")})
         if stored is None:
             rows = side_a.select(*own, F.lit(0).alias("n_records"), F.lit(None).alias("_earlier"))
         else:
             rows = stored.select(*own, "n_records", F.when(F.col("n_records") > 0, outcome).alias("_earlier"))
-        with_news = replace(comparison, how="left", keep_a=rows.columns, keep_b=[*recency, "_n_new"])
+        how = "left" if stored is None else "inner"
+        with_news = replace(comparison, how=how, keep_a=rows.columns, keep_b=[*recency, "_n_new"])
         return (
             compare(rows, news, with_news, join=lookup_join)
             .withColumn("_latest", F.greatest("_earlier", F.when(F.isnotnull("_n_new"), outcome)))
             .select(*own, (F.col("n_records") + F.coalesce("_n_new", F.lit(0))).alias("n_records"), "_latest.*")
         )
 
-    return Completion(analysis.result_table, warehouse.merge_once(analysis.result_table, load_id, merge))
+    return Completion(table, warehouse.upsert_once(table, load_id, comparison.keep_a, changes))
 
 
 def upsert_master(
@@ -61,15 +67,21 @@ def upsert_master(
     once, to ``quarantine_<table>``.
     """
 
-    def merge(stored: DataFrame | None) -> DataFrame:
-        refined = refined_values(upload, rules, keep=REVISION_ORDER)
-        rows = keyed_rows(refined, *REVISION_ORDER, *(rule.refined_name for rule in rules))
-        rows = rows.withColumn("first_loaded_at", F.col("loaded_at"))
-        rows = rows if stored is None else stored.unionByName(rows)
+    def most_recent(rows: DataFrame) -> DataFrame:
         return latest_rows(rows, ["human_key"], REVISION_ORDER, also={"first_loaded_at": F.min("first_loaded_at")})
 
+    def changes(stored: DataFrame | None) -> DataFrame:
+        refined = refined_values(upload, rules, keep=REVISION_ORDER)
+        keyed = keyed_rows(refined, *REVISION_ORDER, *(rule.refined_name for rule in rules))
+        news = keyed.withColumn("first_loaded_at", F.col("loaded_at"))
+        if stored is None:
+            return most_recent(news)
+        news = materialize(news)
+        touched = stored.join(news.select("human_key").distinct(), "human_key", "semi")
+        return most_recent(touched.unionByName(news))
+
     append_new(warehouse, f"quarantine_{table}", unkeyed_rows(upload, rules).distinct(), "row_id", load_id)
-    return Completion(table, warehouse.merge_once(table, load_id, merge))
+    return Completion(table, warehouse.upsert_once(table, load_id, ["human_key"], changes))
 
 
 def append_new(warehouse: Warehouse, table: str, rows: DataFrame, key: str, label: str = "") -> int:

@@ -101,19 +101,28 @@ def drift_events(catalog: DataFrame) -> DataFrame:
 
 
 def rename_candidates(catalog: DataFrame, min_similarity: float) -> DataFrame:
-    """For each vanished column, the most similar name that appeared in the same step, if similar enough."""
+    """For each vanished column, the most similar name that appeared in the same step, if similar enough.
+
+    Only names that changed in one step of one table meet, and only if their lengths leave a chance.
+    The best is kept as they meet, so no pairs are shuffled or stored.
+    """
     step = [*TABLE, "read_at"]
     changes = materialize(column_changes(catalog))
 
     def only(age: str, other: str) -> DataFrame:
-        names = changes.where(F.isnull(f"{other}_position"))
-        return names.select(*step, F.col("column_name").alias(f"{age}_name"), f"{age}_position")
+        name = F.col("column_name")
+        return changes.where(F.isnull(f"{other}_position")).select(
+            *step, name.alias(f"{age}_name"), F.lower(name).alias(f"{age}_lowered"), f"{age}_position"
+        )
 
-    similarity = fuzzy_levenshtein(F.lower("old_name"), F.lower("new_name"))
+    old, new = F.col("old_lowered"), F.col("new_lowered")
+    length_gap, longer = F.abs(F.length(old) - F.length(new)), F.greatest(F.length(old), F.length(new), F.lit(1))
+    similarity = fuzzy_levenshtein(old, new)
     same_position = (F.col("old_position") == F.col("new_position")).alias("same_position")
     best = F.min(F.struct((-similarity).alias("rank"), "new_name", similarity.alias("similarity"), same_position))
     return (
         pair_join(only("old", "new"), only("new", "old"), step)
+        .where(1 - length_gap / longer >= min_similarity)
         .groupBy(*step, "old_name")
         .agg(best.alias("best"))
         .select(*step, "old_name", "best.new_name", "best.similarity", "best.same_position")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosstally.jobs.structure import configure_new_columns
+from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns
 from crosstally.operators.configuration import audit_settings, gate_counts
 from crosstally.queries import sql
-from crosstally.queries.tables import read
+from crosstally.queries.tables import read, stored_copy
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,8 @@ WHERE tabla IS NOT NULL GROUP BY tabla"""
 def ingest_config_merge(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored configuration after every current column without a setting has been given the default."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    done = configure_new_columns(*_config_and_log(spark, data_dir), warehouse)
+    config, log = stored_copy(warehouse, data_dir, CONFIG_TABLE), stored_copy(warehouse, data_dir, LOG_TABLE)
+    done = configure_new_columns(config, log, warehouse)
     return warehouse.read(done.table).drop("config_id")
 
 

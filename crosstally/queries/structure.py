@@ -12,7 +12,7 @@ from crosstally.operators.joins import union_all
 from crosstally.operators.structure import current_headers, merge_log, sync_summary
 from crosstally.operators.tables import profile_columns
 from crosstally.queries import sql
-from crosstally.queries.tables import DATA_SCHEMAS, data_tables, read
+from crosstally.queries.tables import DATA_SCHEMAS, data_tables, read, stored_copy
 from crosstally.sources.warehouse import Warehouse
 
 TARGET_COLUMN = "propiedad"
@@ -22,7 +22,7 @@ YEAR_END_SYNC = datetime(2026, 1, 1)
 def structure_sync_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored log after the year-end sync with the headers of the model, the records and both sheets."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    log = read(spark, data_dir, "structure_log")
+    log = stored_copy(warehouse, data_dir, LOG_TABLE)
     sync_live_tables(list(DATA_SCHEMAS), data_tables(spark, data_dir), log, TARGET_COLUMN, YEAR_END_SYNC, warehouse)
     return warehouse.read(LOG_TABLE)
 
@@ -30,7 +30,7 @@ def structure_sync_job(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def structure_sync_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored log after one merge with the latest reading of every table in the catalog."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    catalog, log = read(spark, data_dir, "catalog_columns"), read(spark, data_dir, "structure_log")
+    catalog, log = read(spark, data_dir, "catalog_columns"), stored_copy(warehouse, data_dir, LOG_TABLE)
     sync_catalog(catalog, log, TARGET_COLUMN, warehouse)
     return warehouse.read(LOG_TABLE)
 

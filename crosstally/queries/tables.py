@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crosstally.operators.compare import compare
 from crosstally.plans.analysis import Analysis, Comparison
 from crosstally.plans.pairs import ColumnPair
+from crosstally.sources import Layered
 from crosstally.sources.parquet import ParquetFolder
+from crosstally.sources.warehouse import Warehouse
 
 # The tables that analyses may compare.
 DATA_SCHEMAS = {
@@ -84,6 +86,11 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return ParquetFolder(spark, data_dir, SCHEMAS).read(table)
 
 
+def stored_copy(warehouse: Warehouse, data_dir: str, table: str) -> DataFrame:
+    """A table that jobs keep up to date: as they last stored it or, before the first run, as given."""
+    return Layered(warehouse, ParquetFolder(warehouse.spark, data_dir, SCHEMAS)).read(table)
+
+
 def model_and_site(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The planned elements and the site records, the usual sides A and B."""
     source = data_tables(spark, data_dir)

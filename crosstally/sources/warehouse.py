@@ -14,21 +14,42 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from typing import Any
+from dataclasses import asdict, dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crosstally.errors import Refused
+from crosstally.functions.text import exact_column
 from crosstally.plans.names import identifier
 from crosstally.sources.files import Folder
 from crosstally.sources.scratch import scratch_path, write_counting
 
+# Each upsert costs readers a join, so after this many the table is written out whole again.
+MAX_UPSERTS = 8
+
+
+@dataclass(frozen=True)
+class _Receipt:
+    """A finished write. It ``replaces`` the table, or the rows with the same ``keys``, or just adds rows."""
+
+    folder: str
+    label: str
+    rows: int
+    schema: dict
+    replaces: bool
+    keys: list[str]
+
 
 def _digest(label: str) -> str:
     return hashlib.sha256(label.encode()).hexdigest()[:32]
 
 
+def _receipts_of(table: str) -> str:
+    return f"{identifier(table, 'table')}/_receipts"
+
+
 class Warehouse:
     """A folder of tables that jobs write and read back."""
 
@@ -47,59 +68,94 @@ class Warehouse:
 
     def exists(self, table: str) -> bool:
         """Whether any write to the table has finished."""
-        return self._folder.count(self._receipts(table)) > 0
+        return self._folder.count(_receipts_of(table)) > 0
+
+    def has(self, table: str, label: str) -> bool:
+        """Whether a write with this label has finished."""
+        return self._labelled(table, label) is not None
 
     def read(self, table: str) -> DataFrame:
-        """The table as last published, with everything appended since."""
-        current = []
-        for name in reversed(self._folder.names(self._receipts(table, "unknown_table"), "*.json")):
-            current.append(self._receipt(table, name))
-            if current[-1]["replaces"]:
-                break
-        if not current:
+        """The table as last published, with everything appended and upserted since."""
+        receipts = self._in_force(identifier(table, "table", "unknown_table"))
+        if not receipts:
             raise Refused("unknown_table", f"There is no table {table!r} in {self._folder.root}.")
-        folders = [self.path(table, receipt["folder"]) for receipt in reversed(current)]
-        return self.spark.read.schema(StructType.fromJson(current[0]["schema"])).parquet(*folders)
+        rows = None
+        # Consecutive writes without keys are read in one scan; each upsert stands alone.
+        for _, run in groupby(receipts, key=lambda receipt: receipt.folder if receipt.keys else None):
+            writes = list(run)
+            newer = self._scan(table, writes)
+            if rows is not None and writes[0].keys:
+                rows = rows.join(newer, writes[0].keys, "anti").select(*map(exact_column, newer.columns))
+            rows = newer if rows is None else rows.union(newer)
+        return rows
 
-    def rows_written(self, table: str, label: str) -> int | None:
-        """The row count of the finished write with this label; None if there is no such write."""
-        names = self._folder.names(self._receipts(table), f"*-{_digest(label)}.json")
-        return self._receipt(table, names[-1])["rows"] if names else None
-
-    def has(self, table: str, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return self.rows_written(table, label) is not None
+    def read_labelled(self, table: str, label: str) -> DataFrame:
+        """Just the rows of the finished write with this label."""
+        receipt = self._labelled(table, label)
+        if receipt is None:
+            raise Refused("unknown_table", f"Nothing was written to {table} as {label!r}.")
+        return self._scan(table, [receipt])
 
     def publish(self, table: str, frame: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> int:
         """Replace the table by ``frame`` and return the number of rows."""
-        return self._write(table, frame, label, True, partition_by)
+        return self._write(table, frame, label, replaces=True, partition_by=partition_by).rows
 
     def publish_once(self, table: str, label: str, build: Callable[[], DataFrame]) -> int:
         """Publish what ``build`` returns, unless a write with this label has finished before."""
-        rows = self.rows_written(table, label)
-        return self.publish(table, build(), label) if rows is None else rows
-
-    def merge_once(self, table: str, label: str, merge: Callable[[DataFrame | None], DataFrame]) -> int:
-        """Like ``publish_once``; ``merge`` receives the stored table, or None if there is none yet."""
-        return self.publish_once(table, label, lambda: merge(self.read(table) if self.exists(table) else None))
+        return (self._labelled(table, label) or self._write(table, build(), label, replaces=True)).rows
 
     def append(self, table: str, frame: DataFrame, label: str = "") -> int:
         """Add rows to an unpartitioned table and return their number. A label is added only once."""
-        rows = self.rows_written(table, label) if label else None
-        return self._write(table, frame, label, False, ()) if rows is None else rows
-
-    def _write(self, table: str, frame: DataFrame, label: str, replaces: bool, partition_by: Sequence[str]) -> int:
-        receipts = self._receipts(table)
-        number = f"{self._folder.count(receipts) + 1:09d}"
+        earlier = self._labelled(table, label) if label else None
+        return (earlier or self._write(table, frame, label)).rows
+
+    def upsert_once(
+        self, table: str, label: str, keys: Sequence[str], changes: Callable[[DataFrame | None], DataFrame]
+    ) -> int:
+        """Insert or replace rows by their non-null ``keys``, once per label, and return their number.
+
+        ``changes`` receives the stored table, or None if there is none yet, and returns the new and
+        the changed rows. Only those are written.
+        """
+        if earlier := self._labelled(table, label):
+            return earlier.rows
+        n_writes = len(self._in_force(table))
+        if n_writes > MAX_UPSERTS:
+            self.publish(table, self.read(table))
+        return self._write(table, changes(self.read(table) if n_writes else None), label, keys=keys).rows
+
+    def _write(
+        self,
+        table: str,
+        frame: DataFrame,
+        label: str,
+        replaces: bool = False,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+    ) -> _Receipt:
+        number = f"{self._folder.count(_receipts_of(table)) + 1:09d}"
         folder = f"{number}-{uuid.uuid4().hex[:12]}"
         rows = write_counting(frame, self.path(table, folder), partition_by=partition_by)
-        receipt = dict(folder=folder, label=label, replaces=replaces, rows=rows, schema=frame.schema.jsonValue())
-        self._folder.write_text(f"{receipts}/{number}-{_digest(label)}.json", json.dumps(receipt))
-        return rows
-
-    def _receipt(self, table: str, name: str) -> dict[str, Any]:
-        return json.loads(self._folder.read_text(f"{self._receipts(table)}/{name}"))
+        receipt = _Receipt(folder, label, rows, frame.schema.jsonValue(), replaces, list(keys))
+        self._folder.write_text(f"{_receipts_of(table)}/{number}-{_digest(label)}.json", json.dumps(asdict(receipt)))
+        return receipt
+
+    def _scan(self, table: str, writes: Sequence[_Receipt]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(writes[-1].schema))
+        return reader.parquet(*[self.path(table, write.folder) for write in writes])
+
+    def _labelled(self, table: str, label: str) -> _Receipt | None:
+        names = self._folder.names(_receipts_of(table), f"*-{_digest(label)}.json")
+        return self._receipt(table, names[-1]) if names else None
+
+    def _in_force(self, table: str) -> list[_Receipt]:
+        """The last write that replaced the table, and all later ones."""
+        receipts = []
+        for name in reversed(self._folder.names(_receipts_of(table), "*.json")):
+            receipts.append(self._receipt(table, name))
+            if receipts[-1].replaces:
+                break
+        return receipts[::-1]
 
-    @staticmethod
-    def _receipts(table: str, status: str = "bad_identifier") -> str:
-        return f"{identifier(table, 'table', status)}/_receipts"
+    def _receipt(self, table: str, name: str) -> _Receipt:
+        return _Receipt(**json.loads(self._folder.read_text(f"{_receipts_of(table)}/{name}")))

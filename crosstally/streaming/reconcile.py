@@ -152,15 +152,16 @@ def count_daily_mismatches(
         "n_late": F.col("received_at") - F.col("happened_at") > F.lit(late_after),
     }
 
-    def add(batch: DataFrame, stored: DataFrame | None) -> DataFrame:
+    def counts_with(batch: DataFrame) -> DataFrame:
         rows = lookup_join(batch, _narrowed(prices, batch, "key"), "key").select(
             F.col("happened_at").cast("date").alias("day"),
             *[F.when(condition, 1).otherwise(0).cast("bigint").alias(name) for name, condition in counted.items()],
         )
-        rows = rows if stored is None else stored.unionByName(rows)
+        if warehouse.exists(table):
+            rows = warehouse.read(table).unionByName(rows)
         return rows.groupBy("day").agg(*[F.sum(name).alias(name) for name in counted])
 
     def handle(batch: DataFrame, label: str) -> None:
-        warehouse.merge_once(table, label, lambda stored: add(batch, stored))
+        warehouse.publish_once(table, label, partial(counts_with, batch))
 
     return each_batch(arriving.where(F.isnotnull("happened_at")), handle, warehouse, table, every)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.jobs.structure import LOG_TABLE
-from crosstally.operators.structure import catalog_rows, check_log, last_seen, merge_log, sightings_of
+from crosstally.operators.joins import lookup_join
+from crosstally.operators.structure import LOG_KEY, catalog_rows, check_log, last_seen, merge_log, sightings_of
 from crosstally.sources.warehouse import Warehouse
 from crosstally.streaming.batches import each_batch
 
@@ -20,7 +21,7 @@ def sync_readings(
 
     Rows may come late, twice or apart from their reading. So a batch is first folded into a table
     of when each header was last seen, which no order of arrival can change. The log rows of the
-    batch's tables are then synced from that.
+    batch's tables are then synced from that. The rows of other tables are not written again.
     """
     check_log(initial_log, target_column)
     if not warehouse.exists(LOG_TABLE):
@@ -28,13 +29,16 @@ def sync_readings(
 
     def handle(batch: DataFrame, label: str) -> None:
         def folded(stored: DataFrame | None) -> DataFrame:
-            return last_seen(batch if stored is None else stored.unionByName(batch))
+            if stored is None:
+                return last_seen(batch)
+            touched = lookup_join(stored, batch.select("tabla").distinct(), "tabla", "semi")
+            return last_seen(touched.unionByName(batch))
 
         def synced(log: DataFrame) -> DataFrame:
-            sightings = sightings_of(batch.select("tabla"), warehouse.read(HEADERS_TABLE))
-            return merge_log(log, sightings, target_column).drop("change")
+            sightings = sightings_of(warehouse.read_labelled(HEADERS_TABLE, label))
+            return merge_log(log, sightings, target_column, other_tables=False).drop("change")
 
-        warehouse.merge_once(HEADERS_TABLE, label, folded)
-        warehouse.merge_once(LOG_TABLE, label, synced)
+        warehouse.upsert_once(HEADERS_TABLE, label, LOG_KEY, folded)
+        warehouse.upsert_once(LOG_TABLE, label, LOG_KEY, synced)
 
     return each_batch(catalog_rows(readings), handle, warehouse, LOG_TABLE, every)

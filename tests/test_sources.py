@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from crosstally.sources import Layered
 from crosstally.sources.database import Database
 from crosstally.sources.scratch import scratch_path
 from crosstally.sources.uploads import read_upload, write_upload
+from crosstally.sources.warehouse import MAX_UPSERTS
 from tests.support import assert_rows, refused, stopping, writes_to
 
 
@@ -49,6 +51,18 @@ def test_a_label_is_written_once(spark, warehouse):
     assert (writes_to(warehouse, "t"), writes_to(warehouse, "u")) == (1, 1)
 
 
+def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(frame, warehouse):
+    expected = dict.fromkeys(range(20), -1)
+    warehouse.publish("t", frame([(value, key) for key, value in expected.items()], "value int, key int"))
+    for load in [*range(MAX_UPSERTS + 2), 0]:
+        changed = frame([(load, load % 3), (load, 100 + load)], "value int, key int")
+        if not warehouse.has("t", str(load)):
+            expected |= {load % 3: load, 100 + load: load}
+        assert warehouse.upsert_once("t", str(load), ["key"], lambda stored, rows=changed: rows) == 2
+    assert_rows(warehouse.read("t"), [(value, key) for key, value in expected.items()])
+    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 3
+
+
 def test_names_cannot_leave_the_folder(spark, warehouse, tiny_dir):
     with refused("bad_identifier"):
         warehouse.publish("../t", spark.range(1))
