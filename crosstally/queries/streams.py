@@ -27,6 +27,7 @@ from crosstally.queries.tables import (
 )
 from crosstally.sources.feeds import replay
 from crosstally.sources.warehouse import Warehouse
+from crosstally.streaming.batches import state_sized_for
 from crosstally.streaming.reconcile import TimeMatch, compare_arrivals, compare_feeds, count_daily_mismatches
 from crosstally.streaming.refine import refine_arrivals
 from crosstally.streaming.structure import sync_readings
@@ -73,13 +74,12 @@ def stream_reconcile_two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     analysis = plan_against_site("Montaje en plazo", by_code(*pairs))
     catch_alls = [row.key_value for row in heavy_values(records, ["element_code"], CATCH_ALL_SHARE).collect()]
-    compare_feeds(
-        analysis,
-        replay(elements.select("element_id", "element_code", "due_at", "quantity")),
-        replay(records.select("record_id", "element_code", "installed_at", "measured_qty")),
-        TimeMatch(*TIMES, margin=timedelta(hours=24), hot_keys=catch_alls),
-        warehouse,
-    ).awaitTermination()
+    match = TimeMatch(*TIMES, margin=timedelta(hours=24), hot_keys=catch_alls)
+    planned = replay(elements.select(*analysis.comparison.columns_a))
+    installed = replay(records.select(*analysis.comparison.columns_b))
+    with state_sized_for(records):
+        query = compare_feeds(analysis, planned, installed, match, warehouse)
+    query.awaitTermination()
     return warehouse.read(analysis.result_table).drop("key_a", "key_b")
 
 
@@ -115,10 +115,12 @@ def stream_refine(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed inventory that grows as uploads land, with resent rows dropped."""
     warehouse = Warehouse.temporary(spark)
     values = [WEIGHT, ColumnRule("fire_rated", FLAG), ColumnRule("tag_text", LIST, alias="tag_list")]
-    uploads = replay(read(spark, data_dir, "raw_assets"))
-    table = "refined_arrivals"
     rules = [*key_rules(*ASSET_KEY), *values]
-    refine_arrivals(table, uploads, rules, ["row_id", "revision"], warehouse).awaitTermination()
+    assets, table = read(spark, data_dir, "raw_assets"), "refined_arrivals"
+    uploads = replay(assets)
+    with state_sized_for(assets):
+        query = refine_arrivals(table, uploads, rules, ["row_id", "revision"], warehouse)
+    query.awaitTermination()
     return warehouse.read(table).select("row_id", "human_key", "revision", *(rule.refined_name for rule in values))
 
 

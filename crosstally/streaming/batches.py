@@ -1,16 +1,20 @@
-"""Run a function on every micro-batch of a stream."""
+"""Run a function on every micro-batch of a stream, and set up the state that it keeps."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.errors import Refused
+from crosstally.operators.sizing import estimated_bytes, shuffle_partitions
 from crosstally.sources.files import Folder
 from crosstally.sources.warehouse import Warehouse
 
+_STATE_PARTITION_BYTES = 16 << 20
+
 
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], warehouse: Warehouse, table: str, every: str | None
@@ -34,3 +38,19 @@ def pin_state_layout(warehouse: Warehouse, table: str, layout: str) -> None:
         folder.write_text(name, layout)
     elif (pinned := folder.read_text(name)) != layout:
         raise Refused("bad_option", f"The stream of {table} began with {pinned} and cannot go on with {layout}.")
+
+
+@contextmanager
+def state_sized_for(expected: DataFrame) -> Iterator[None]:
+    """Give the streams that start in this block no more state partitions than ``expected`` rows need.
+
+    Spark does not merge state partitions as it does others, and each one writes files in every batch.
+    """
+    spark, setting = expected.sparkSession, "spark.sql.shuffle.partitions"
+    configured = shuffle_partitions(spark)
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(expected) // _STATE_PARTITION_BYTES)
+    spark.conf.set(setting, min(configured, needed))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)

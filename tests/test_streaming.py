@@ -10,6 +10,7 @@ from crosstally.jobs.structure import LOG_TABLE
 from crosstally.plans.refinement import key_rules
 from crosstally.queries.tables import SCHEMAS
 from crosstally.sources.feeds import read_feed, replay
+from crosstally.streaming.batches import state_sized_for
 from crosstally.streaming.reconcile import TimeMatch, compare_arrivals, compare_feeds, count_daily_mismatches
 from crosstally.streaming.refine import refine_arrivals
 from crosstally.streaming.structure import sync_readings
@@ -139,6 +140,17 @@ def test_resent_rows_are_recognized_after_a_restart(landing, warehouse, stop_and
     assert_rows(warehouse.read("quarantine_rooms"), [(2, " ")])
 
 
+def test_little_state_gets_few_partitions_and_the_session_is_left_as_it_was(spark, landing, warehouse):
+    feed = landing("sheet", "row_id bigint, room string")
+    feed.land((1, "a"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        with state_sized_for(spark.range(10)):
+            query = refine_arrivals("rooms", feed.stream, key_rules("room"), ["row_id"], warehouse)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_late_and_split_readings_give_the_same_log(frame, landing, warehouse, stop_and_restart):
     feed = landing("catalog", "table_name string, column_name string, read_at timestamp_ntz, sample_value string")
     future, later = NOON + 9 * DAY, NOON + DAY
