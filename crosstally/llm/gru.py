@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from crosstally.llm.training import Weights, random_weights, softmax, sum_by_index
+from crosstally.llm.training import Weights, logistic, random_weights, softmax, sum_by_index
 
 PADDING = 256
 
@@ -59,7 +59,7 @@ class ByteTagger:
             given, recalled = inputs.take(current, axis=1), states[time] @ recurrent
             gates, proposal = given[:_PROPOSAL], given[_PROPOSAL]
             gates += recalled[:_PROPOSAL]
-            _logistic(gates)
+            logistic(gates)
             proposal += gates[_RESET] * recalled[_PROPOSAL]
             np.tanh(proposal, out=proposal)
             state = np.subtract(states[time], proposal, out=states[time + 1])
@@ -92,11 +92,3 @@ class ByteTagger:
             at_weights += states[time].T @ at_gates
             at_state = at_state * update + (at_gates @ backwards).sum(0)
         return at_inputs, at_weights
-
-
-def _logistic(values: np.ndarray) -> None:
-    """The logistic function in place, by way of ``tanh``, which cannot overflow."""
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5

@@ -3,6 +3,9 @@
 Labels are given per document, so token labels are derived first. A word, word beginning, word ending
 or word pair is a cue if it turns up in many different places of toxic documents and hardly ever in
 clean ones. The tokens of toxic documents that show a cue are labelled toxic, and all others clean.
+
+A doubtful word may stray into any long text, so a document's score weighs its marginals as a whole:
+by their peak, their sum, their sum over different words and the length of the text.
 """
 
 from __future__ import annotations
@@ -15,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import Words, chunks, find, hash_strings, lists_by_row, marked_runs, scramble
+from crosstally.llm.arrays import SpanHashes, Words, chunks, find, lists_by_row, marked_runs, scramble, text_bytes
 from crosstally.llm.crf import ChainTagger
 from crosstally.llm.frames import Columns, per_text, texts_of
-from crosstally.llm.training import Adam
+from crosstally.llm.training import Adam, fit_logistic, logistic
 from crosstally.operators.joins import lookup_join
 from crosstally.sources.scratch import materialize
 from crosstally.sources.small import small_frame
@@ -27,25 +30,39 @@ THRESHOLD = 0.3
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _TYPOGRAPHIC_MARKS = "«»‘’‚“”„…–—¡¿ "
-# The beginnings and endings of a word that are features, as slices.
-_AFFIXES = ((0, 3), (0, 4), (0, 5), (0, 6), (-3, None), (-4, None), (-5, None))
-# A cue is this many times more frequent in toxic text, and this unlikely to be so by chance among all features.
-_CUE_LIFT, _CUE_CHANCE = 20, 0.05
+# The lengths of the beginnings and endings of a word that are features.
+_BEGINNINGS, _ENDINGS = (7, 6, 5, 4, 3), (6, 4)
+# A cue is this many times more frequent in toxic text, and this unlikely to be so by chance among those of its kind.
+_CUE_LIFT, _CUE_CHANCE = 20, 0.01
 # Rarer features get no weight.
 _MIN_FEATURE_COUNT = 3
-_STEP_BYTES, _LEARNING_RATE, _DROPOUT = 48 << 10, 0.15, 0.3
+_STEP_BYTES, _LEARNING_RATE, _DROPOUT = 48 << 10, 0.15, 0.1
+# The pooling weights before any label is seen: one sure word is enough to make a text toxic.
+_POOLING_PRIOR = (-4.0, 4.0, 0.0, 2.0, 0.0)
 _DDL = "score double, spans array<struct<start: bigint, end: bigint, score: double>>"
 
 
+def _word_features(words: pa.Array) -> np.ndarray:
+    """The hashes of each word, in the first row, and of its beginnings and endings."""
+    data, bounds = text_bytes(words)
+    characters = np.append(np.flatnonzero(data >> 6 != 0b10), len(data))
+    numbers = np.searchsorted(characters, bounds)
+    first, end, hashes = numbers[:-1], numbers[1:], SpanHashes(scramble(data + np.uint64(1)))
+    parts = [
+        (first, end),
+        *((first, np.minimum(first + size, end)) for size in _BEGINNINGS),
+        *((np.maximum(end - size, first), end) for size in _ENDINGS),
+    ]
+    return np.stack([hashes.between(characters[a], characters[b]) + kind for kind, (a, b) in enumerate(parts)])
+
+
 class _Tokens:
     """The tokens of some texts, in lower case, and the hashes of their features."""
 
     def __init__(self, texts: pa.Array):
         self.words = Words(texts, _SEPARATORS)
         distinct, self._codes = self.words.dictionary
-        lower = pc.utf8_lower(pc.utf8_trim(distinct, _TYPOGRAPHIC_MARKS))
-        parts = [lower, *(pc.utf8_slice_codeunits(lower, *affix) for affix in _AFFIXES)]
-        self._of_word = np.stack([scramble(hash_strings(part) + kind) for kind, part in enumerate(parts)])
+        self._of_word = _word_features(pc.utf8_lower(pc.utf8_trim(distinct, _TYPOGRAPHIC_MARKS)))
         self.opens = np.diff(self.words.rows, prepend=-1) > 0
         own = self._of_word[0, self._codes]
         self._of_pair = scramble(np.roll(own, 1) * ~self.opens + 1) + own
@@ -62,13 +79,26 @@ class _Tokens:
         """A hash of each token with both its neighbours, which copies of a passage share."""
         return scramble(self._of_pair) + np.roll(self._of_pair * ~self.opens, -1)
 
+    def pooled(self, marginals: np.ndarray) -> np.ndarray:
+        """Per text: 1, the peak marginal, and the logarithms of their sum, their sum over words and the length."""
+        rows, n_texts = self.words.rows, len(self.words.counts)
+        peaks = np.zeros(n_texts)
+        np.maximum.at(peaks, rows, marginals)
+        # The faint marginals of ordinary words would only add up to the length again.
+        notable = np.flatnonzero(marginals > 0.01)
+        rows, marginals, words = rows[notable], marginals[notable], self._of_word[0, self._codes[notable]]
+        once = np.unique(words + scramble(rows), return_index=True)[1]
+        sums = [np.bincount(rows[part], marginals[part], n_texts) for part in (slice(None), once)]
+        return np.column_stack([np.ones(n_texts), peaks, *np.log1p([*sums, self.words.counts / 100])])
+
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """The sorted hashes of the features that have a weight, and the field over them."""
+    """The sorted hashes of the features that have a weight, the field over them, and the weights that pool it."""
 
     features: np.ndarray
     chain: ChainTagger
+    pooling: np.ndarray
     threshold: float = THRESHOLD
 
     def tag(self, texts: pa.Array) -> Columns:
@@ -76,8 +106,7 @@ class ToxicityTagger:
         tokens = _Tokens(texts)
         words = tokens.words
         marginals = np.minimum(self.chain.marginals(tokens.numbered(self.features), tokens.opens), 1)
-        scores = np.zeros(len(texts))
-        np.maximum.at(scores, words.rows, marginals)
+        scores = logistic(tokens.pooled(marginals) @ self.pooling) * (words.counts > 0)
 
         first, end = marked_runs(marginals >= self.threshold, words.bounds)
         rows, continuing = words.rows[first], np.flatnonzero(words.data >> 6 == 0b10)
@@ -117,8 +146,7 @@ def fit_toxicity(
     sample = _labelled_sample(docs, labels, sample_size, sample_chars, seed)
     features = _frequent_features(sample)
     examples = [_examples(chunk, features) for chunk in chunks(sample, _STEP_BYTES)]
-    cues = _cues(examples, len(features))
-    tags = [cues[step.features].any(0) & step.in_toxic for step in examples]
+    tags = _token_labels(examples, len(features))
 
     n_toxic, n_tokens = sum(map(np.sum, tags)), sum(map(len, tags))
     chain = ChainTagger(len(features), prior=max(n_toxic / (n_tokens + 1), 1e-9))
@@ -128,7 +156,16 @@ def fit_toxicity(
         # Hiding features at random makes a word's parts count, so that unseen forms of it are caught.
         seen = np.where(random.random(current.features.shape) < _DROPOUT, len(features), current.features)
         optimiser.step(chain.gradients(seen, current.opens, wanted), _LEARNING_RATE * (1 - step / steps))
-    return ToxicityTagger(features, chain)
+    return ToxicityTagger(features, chain, _fit_pooling(sample if n_toxic else [], features, chain))
+
+
+def _fit_pooling(sample: list[pa.RecordBatch], features: np.ndarray, chain: ChainTagger) -> np.ndarray:
+    pooled, toxic = [np.zeros((0, len(_POOLING_PRIOR)))], []
+    for chunk in chunks(sample, 1 << 19):
+        tokens = _Tokens(chunk["text"])
+        pooled.append(tokens.pooled(chain.marginals(tokens.numbered(features), tokens.opens)))
+        toxic += chunk["toxic"].to_pylist()
+    return fit_logistic(np.concatenate(pooled), np.array(toxic), np.array(_POOLING_PRIOR))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int, chars: int, seed: int) -> list[pa.RecordBatch]:
@@ -168,25 +205,37 @@ def _examples(chunk: pa.RecordBatch, features: np.ndarray) -> _Examples:
     return _Examples(tokens.numbered(features).astype(np.int32), tokens.opens, tokens.surroundings(), in_toxic)
 
 
-def _cues(examples: list[_Examples], n_features: int) -> np.ndarray:
-    """Which features are cues. A token counts once per surroundings, so copied text is no further evidence."""
-    counts = np.zeros((2, n_features + 1))
-    if examples:
-        places = np.concatenate([step.surroundings + step.in_toxic for step in examples])
-        is_new = np.zeros(len(places), bool)
-        is_new[np.unique(places, return_index=True)[1]] = True
-        for step, new in zip(examples, np.split(is_new, np.cumsum([len(step.opens) for step in examples]))):
-            np.add.at(counts.reshape(-1), (step.features + step.in_toxic * (n_features + 1))[:, new].ravel(), 1.0)
-    if not counts.sum(1).all():
-        return np.zeros(n_features + 1, bool)
+def _token_labels(examples: list[_Examples], n_features: int) -> list[np.ndarray]:
+    """Which tokens of each step are toxic.
 
-    shares = counts.sum(1, keepdims=True) / counts.sum()
+    A token counts once per surroundings, so copied text is no further evidence. Features are tried
+    from the narrowest kind on, each on the tokens still unexplained, so that a toxic word does not
+    taint the harmless ones that begin like it.
+    """
+    if not examples:
+        return []
+    in_toxic = np.concatenate([step.in_toxic for step in examples])
+    counting, has_cue = np.zeros((2, len(in_toxic)), bool)
+    surroundings = np.concatenate([step.surroundings + step.in_toxic for step in examples])
+    counting[np.unique(surroundings, return_index=True)[1]] = True
+    for kind in range(len(examples[0].features)):
+        features = np.concatenate([step.features[kind] for step in examples])
+        sides = (features[counting & ~has_cue & (in_toxic == toxic)] for toxic in (False, True))
+        has_cue |= _cues(np.array([np.bincount(side, minlength=n_features + 1) for side in sides]))[features]
+    return np.split(has_cue & in_toxic, np.cumsum([len(step.opens) for step in examples[:-1]], dtype=int))
+
+
+def _cues(counts: np.ndarray) -> np.ndarray:
+    """Which features are cues, given their counts in clean and in toxic text. The last stands for the unknown ones."""
+    if not counts.sum(1).all():
+        return np.zeros(counts.shape[1], bool)
+    totals, shares = counts.sum(0), counts.sum(1, keepdims=True) / counts.sum()
     clean_rate, toxic_rate = counts / shares
     # The log-likelihood ratio against an even spread over both labels.
-    evidence = (counts * np.log(np.maximum(counts, 1) / (np.maximum(counts.sum(0), 1) * shares))).sum(0)
-    n_rivals = len(evidence) - np.searchsorted(np.sort(counts.sum(0)), counts.sum(0))
+    evidence = (counts * np.log(np.maximum(counts, 1) / (np.maximum(totals, 1) * shares))).sum(0)
+    n_rivals = len(totals) - np.searchsorted(np.sort(totals), totals)
     cues = (toxic_rate >= _CUE_LIFT * clean_rate) & (evidence >= np.log(n_rivals / _CUE_CHANCE))
-    cues[n_features] = False
+    cues[-1] = False
     return cues
 
 
@@ -197,13 +246,13 @@ def _tagged(tagger: ToxicityTagger) -> Column:
 def tag_toxicity(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
     """One row per input row, whatever its ``doc_id``, with the ``score`` and ``spans`` of its whole text.
 
-    The score is the highest marginal of any token, so that length alone does not raise it; without
-    tokens it is 0. A span is a run of tokens that reach the tagger's threshold, with its ``start`` and
-    exclusive ``end`` in code points and its own ``score``. Nothing is shuffled.
+    The score runs from 0 to 1, higher if toxic is likelier, and is 0 without a token. A span is a run of
+    tokens whose marginals reach the tagger's threshold, with its ``start`` and exclusive ``end`` in code
+    points and its peak marginal as ``score``. Nothing is shuffled.
     """
     return texts_of(docs).select("doc_id", _tagged(tagger).alias("tagged")).select("doc_id", "tagged.*")
 
 
 def drop_toxic(docs: DataFrame, tagger: ToxicityTagger) -> DataFrame:
-    """The rows without a toxic span, unchanged. Each row is judged by its own text, so null and empty ones stay."""
+    """The rows that score under the threshold, unchanged. Each goes by its own text; null and empty ones stay."""
     return docs.where(_tagged(tagger)["score"] < tagger.threshold)

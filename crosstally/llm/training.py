@@ -47,3 +47,23 @@ def sum_by_index(index: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     """The gradient of a lookup table: row i is the sum of the ``rows`` whose ``index`` is i."""
     index = index.astype(np.intp, copy=False)
     return np.stack([np.bincount(index, column, size) for column in rows.T], axis=1).astype(rows.dtype)
+
+
+def logistic(values: np.ndarray) -> np.ndarray:
+    """The logistic function in place, by way of ``tanh``, which cannot overflow."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+    return values
+
+
+def fit_logistic(inputs: np.ndarray, labels: np.ndarray, prior: np.ndarray, pull: float = 1.0) -> np.ndarray:
+    """The weights of a logistic regression on a few inputs, drawn towards ``prior`` with the force ``pull``.
+
+    Steps use the greatest curvature that the loss can have, so they never overshoot.
+    """
+    weights, inverse = prior, np.linalg.inv(inputs.T @ inputs / 4 + pull * np.eye(len(prior)))
+    for _ in range(1000):
+        weights = weights - inverse @ (inputs.T @ (logistic(inputs @ weights) - labels) + pull * (weights - prior))
+    return weights
