@@ -20,7 +20,7 @@ _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2048
 # The UTF-8 bytes with which a control or white space character can begin.
 _BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's one  of the 12 345 best, isn't it ?\n\n Señor   Σ ́ in a\t (b) . "
+_PROBE = "It's one  of the 12 345 best, isn't it ?\n\n Señor \u00a0 Σ \u0301 in a\t (b) . "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

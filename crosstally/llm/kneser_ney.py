@@ -188,13 +188,13 @@ def hash_arrays(model: KneserNey, at_most: int = ARRAY_ENTRIES) -> HashArrays:
     return HashArrays(hashes[order], weights[order], model.order, len(fitting) == len(levels))
 
 
-def with_perplexity(
+def with_log_probability(
     docs: DataFrame, model: KneserNey, carried: Column, array_entries: int = ARRAY_ENTRIES
 ) -> DataFrame:
-    """For each row, the fields of the struct ``carried`` and the ``perplexity`` per byte under its ``lang``.
+    """For each row, the fields of the struct ``carried``, and its text's ``log_probability`` under its ``lang``.
 
-    The end of the text counts as a byte. In a language that the model lacks, all symbols are equally
-    likely. ``array_entries`` decides only which way a weight is reached, never the result.
+    ``n_grams`` counts the bytes and the end of the text. In a language that the model lacks, all symbols are
+    equally likely. ``array_entries`` decides only which way a weight is reached, never the result.
     """
     arrays = hash_arrays(model, array_entries)
     ddl = "n_grams bigint, log_probability double, pending array<bigint>"
@@ -207,7 +207,7 @@ def with_perplexity(
         logs = _joined_logs(materialize(pending.select("language", "gram").distinct()), model)
         rest = lookup_join(pending, logs, ["language", "gram"], "inner").groupBy("row").agg(F.sum("log").alias("rest"))
         scores, total = scores.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0.0))
-    return scores.select("carried.*", F.exp(-total / F.col("found.n_grams")).alias("perplexity"))
+    return scores.select("carried.*", "found.n_grams", total.alias("log_probability"))
 
 
 def _joined_logs(grams: DataFrame, model: KneserNey) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reject documents that are too short, repeat themselves, or lie outside their language's band of perplexity.
 
 Gibberish and text in another language surprise a language's model. Boilerplate, tables and strings of
-symbols surprise it too little, so the band has a lower end as well.
+symbols surprise it too little, so the band has a lower end as well. Perplexity is taken both per byte
+and per word, because predictable padding can hide odd words from either measure alone.
 """
 
 from __future__ import annotations
@@ -9,12 +10,12 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import Words, covered, scramble, sums_between
 from crosstally.llm.frames import Columns, per_text, texts_of
-from crosstally.llm.kneser_ney import KneserNey, language_key, with_perplexity
+from crosstally.llm.kneser_ney import KneserNey, language_key, with_log_probability
 from crosstally.operators.joins import lookup_join
 from crosstally.sources.scratch import materialize
 
@@ -23,10 +24,13 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 SYMBOLS = r"[#*$%&|<>]"
 
-# Log-perplexities are counted in steps of this size, so a language has a few thousand rows at most.
-_STEP = 0.001
-# A band is at least this wide on either side, in log-perplexity, even if the documents are all alike.
-_MIN_REACH = 0.05
+# Bands are set on the logarithm of the log-perplexity. Counted in these steps, a language has few rows.
+_STEP = 0.0005
+# A band reaches at least this far beyond the quartiles, even if the documents are all alike.
+_MIN_REACH = 0.02
+# Under this many words, chance moves a perplexity noticeably, and the band widens to allow for it.
+_STEADY_WORDS = 200
+_UNITS = ("n_grams", "n_words")
 _MEASURES = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
 
@@ -54,47 +58,64 @@ def _repeated_words(words: Words) -> np.ndarray:
     return sums_between(covered(repeated, repeated + REPEAT_WINDOW, len(words)), words.bounds)
 
 
-def perplexity_bands(scores: DataFrame, below: float, above: float) -> DataFrame:
-    """Each ``language`` with its ``min_perplexity`` and ``max_perplexity``, from a histogram of all its ``scores``.
+def _level(unit: str) -> Column:
+    return F.log(F.try_divide(-F.col("log_probability"), unit))
 
-    On a logarithmic scale, the band reaches ``below`` interquartile ranges under the lower quartile and
-    ``above`` over the upper one. Unlike fixed quantiles, that rejects nothing where nothing stands out.
-    """
-    histogram = scores.groupBy("language", (F.round(F.log("perplexity") / _STEP) * _STEP).alias("level")).count()
-    language = Window.partitionBy("language")
-    reached = F.sum("count").over(language.orderBy("level")) / F.sum("count").over(language)
-    lower, upper = (F.min(F.when(F.col("reached") >= share, F.col("level"))) for share in (0.25, 0.75))
-    return (
-        histogram.withColumn("reached", reached)
-        .groupBy("language")
-        .agg(
-            F.exp(lower - F.greatest(below * (upper - lower), F.lit(_MIN_REACH))).alias("min_perplexity"),
-            F.exp(upper + F.greatest(above * (upper - lower), F.lit(_MIN_REACH))).alias("max_perplexity"),
-        )
-    )
+
+def _bands(scores: DataFrame) -> DataFrame:
+    """Each ``language`` with the ``lower`` and ``upper`` quartile by each unit, from a histogram of all its scores."""
+    levels = F.posexplode(F.array(*[F.round(_level(unit) / _STEP) * _STEP for unit in _UNITS])).alias("unit", "level")
+    histogram = scores.select("language", levels).groupBy("language", "unit", "level").count()
+    alike = Window.partitionBy("language", "unit")
+    reached = F.sum("count").over(alike.orderBy("level")) / F.sum("count").over(alike)
+
+    def quartile(unit: int, share: float) -> Column:
+        return F.min(F.when((F.col("unit") == unit) & (F.col("reached") >= share), F.col("level")))
+
+    bands = [
+        F.struct(quartile(number, 0.25).alias("lower"), quartile(number, 0.75).alias("upper")).alias(f"by_{unit}")
+        for number, unit in enumerate(_UNITS)
+    ]
+    return histogram.withColumn("reached", reached).groupBy("language").agg(*bands)
 
 
-def judge_quality(docs: DataFrame, model: KneserNey, below: float = 3.0, above: float = 6.0) -> DataFrame:
-    """One row per input row, whatever its ``doc_id``, with its measures and whether it is ``kept``.
+def _outside_band(unit: str, below: float, above: float) -> Column:
+    lower, upper = F.col(f"by_{unit}.lower"), F.col(f"by_{unit}.upper")
+    widening = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_WORDS), "n_words"), F.lit(1.0)))
+    down, up = (widening * F.greatest(ranges * (upper - lower), F.lit(_MIN_REACH)) for ranges in (below, above))
+    return F.when(_level(unit) < lower - down, "low_perplexity").when(_level(unit) > upper + up, "high_perplexity")
+
+
+def judge_quality(docs: DataFrame, model: KneserNey, below: float = 2.0, above: float = 2.0) -> DataFrame:
+    """One row per input row, whatever its ``doc_id``: its measures, whether it is ``kept`` and else the ``reason``.
 
     Words are the runs between ASCII white space; a null text has none. The measures are ``n_words``,
-    ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one) and
-    ``n_repeat_words`` (words in a run of eight that the text has twice). ``base_failed`` means under
-    20 words or over 30% repeated ones. The other documents, repeated rows included, set the band of
-    their ``lang``, and are kept if their ``perplexity`` lies in it or on its edge. Null is a language
-    of its own.
+    ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier one),
+    ``n_repeat_words`` (words in a run of eight that the text has twice) and the ``perplexity`` per byte.
+    ``base_failed`` means under 20 words or over 30% repeated ones.
+
+    The other documents, repeated rows included, set the bands of their ``lang``; null is a language of
+    its own. A band reaches ``below`` interquartile ranges under the lower quartile and ``above`` over the
+    upper one, edges included. Unlike fixed quantiles, that rejects nothing where nothing stands out.
     """
     measures = per_text(_measure, _MEASURES).alias("measures")
     carried = F.struct("doc_id", "lang", language_key().alias("language"), measures)
-    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    too_short = F.col("n_words") < MIN_WORDS
+    repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     scores = materialize(
-        with_perplexity(texts_of(docs, "lang"), model, carried)
-        .select("doc_id", "measures.*", "lang", "language", "perplexity")
-        .withColumn("base_failed", (n_words < MIN_WORDS) | (100 * n_repeated > MAX_REPEAT_PERCENT * n_words))
+        with_log_probability(texts_of(docs, "lang"), model, carried)
+        .select("*", "measures.*")
+        .drop("measures")
+        .withColumn("base_failed", too_short | repetitive)
+    )
+    reason = F.coalesce(
+        F.when(too_short, "too_short").when(repetitive, "repetitive"),
+        *[_outside_band(unit, below, above) for unit in _UNITS],
     )
-    bands = materialize(perplexity_bands(scores.where(~F.col("base_failed")), below, above))
-    kept = ~F.col("base_failed") & F.col("perplexity").between(F.col("min_perplexity"), F.col("max_perplexity"))
-    return lookup_join(scores, bands, "language").select(
+    return lookup_join(scores, materialize(_bands(scores.where(~F.col("base_failed")))), "language").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
-        *(kept.alias("kept"), "lang", "perplexity", "min_perplexity", "max_perplexity"),
+        reason.isNull().alias("kept"),
+        reason.alias("reason"),
+        "lang",
+        F.exp(-F.col("log_probability") / F.col("n_grams")).alias("perplexity"),
     )

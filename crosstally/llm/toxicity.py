@@ -29,7 +29,7 @@ from crosstally.sources.small import small_frame
 THRESHOLD = 0.3
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_TYPOGRAPHIC_MARKS = "«»‘’‚“”„…–—¡¿ "
+_TYPOGRAPHIC_MARKS = "«»‘’‚“”„…–—¡¿\u00a0"
 # The lengths of the beginnings and endings of a word that are features.
 _BEGINNINGS, _ENDINGS = (7, 6, 5, 4, 3), (6, 4)
 # A cue is this many times more frequent in toxic text, and this unlikely to be so by chance among those of its kind.
