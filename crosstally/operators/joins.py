@@ -81,7 +81,8 @@ def hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], tasks: int) -> Da
 
     A key's load is the rows that it brings to the join or, if more, those that it gives. Only
     ``tasks / HOT_SHARE`` keys can be hot by the rows they bring, and no more than that are returned,
-    whatever the size of the data. Any further keys are simply joined unsalted.
+    whatever the size of the data. Any further key is lighter than each of these, so its load is under
+    ``HOT_SHARE`` of one task's share of the whole join, and it is joined unsalted.
     """
     samples = [
         frame.select(*keys, F.lit(side).alias("_side")).sample(SAMPLE_SHARE, seed=place << 32)

@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.operators.sizing import is_small, row_hash
-from crosstally.sources.scratch import materialize, pin_partitions
+from crosstally.operators.sizing import is_small, row_hash, shuffle_partitions
+from crosstally.sources.scratch import materialize_in_buckets, pin_partitions
 
 # monotonically_increasing_id keeps a row's place within its partition in these lower bits.
 _PLACE_MASK = (1 << 33) - 1
@@ -22,8 +22,9 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str) -> DataFra
     Rows that tie would all go to one task, so their content parts them and, for exact copies, their origin.
     """
     tie_breakers = {"_content": row_hash(frame), "_origin": F.spark_partition_id()}
-    ordered = pin_partitions(frame.withColumns(tie_breakers).orderBy(*order, *tie_breakers).drop(*tie_breakers))
-    sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
+    ranged = pin_partitions(frame.withColumns(tie_breakers).repartitionByRange(*order, *tie_breakers))
+    ordered = ranged.sortWithinPartitions(*order, *tie_breakers).drop(*tie_breakers)
+    sizes = dict(ranged.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.spark_partition_id()]
     return ordered.withColumn(name, start + F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
@@ -36,7 +37,7 @@ def running_totals(
 
     ``order`` must leave no ties within a group, and the values must not be null. A large input is
     cut into even ranges of (group, order), so a hot group spans many tasks: each range sums on its
-    own, and then adds what the group had gathered in earlier ranges.
+    own, and then adds what the group had gathered in earlier ranges. The rows are shuffled once.
     """
 
     def so_far(*partition: str) -> dict[str, Column]:
@@ -46,7 +47,9 @@ def running_totals(
     if is_small(frame):
         return frame.withColumns(so_far(*group))
 
-    ranged = materialize(frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = frame.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    # With spare buckets, few ranges have to share one.
+    ranged = materialize_in_buckets(ranged, "_range", 2 * shuffle_partitions(frame.sparkSession))
     ranged = ranged.withColumn("_group", F.struct(*group))
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carries = {name: f"_carry_{name}" for name in totals}

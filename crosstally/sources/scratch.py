@@ -52,7 +52,24 @@ def materialize_counting(frame: DataFrame, where: Column | None = None) -> tuple
     return frame.sparkSession.read.schema(frame.schema).parquet(path), rows
 
 
+def materialize_in_buckets(frame: DataFrame, column: str, buckets: int) -> DataFrame:
+    """Like ``materialize``, but later joins and windows on ``column`` need not shuffle the rows.
+
+    Each task writes a file for every bucket that it has rows of, so the frame should be partitioned by the column.
+    """
+    spark, path = frame.sparkSession, scratch_path(frame.sparkSession)
+    name = f"crosstally_{posixpath.basename(path)}"
+    frame.write.bucketBy(buckets, column).saveAsTable(name, format="parquet", path=path)
+    stored = spark.table(name)
+    # Only the catalog can tell Spark about buckets. Dropping an external table leaves its files and its plans alone.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def pin_partitions(frame: DataFrame) -> DataFrame:
-    """A reliable checkpoint: every later read finds each row at the same place in the same partition."""
-    _shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    """The frame with its plan fixed, so that every later read finds each row in the same partition.
+
+    Nothing is copied: reads share the last shuffle's files, and a lost one is computed again with the same bounds.
+    """
+    spark, rows = frame.sparkSession, frame._jdf.queryExecution().toRdd()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(rows, frame._jdf.schema(), False), spark)
