@@ -22,6 +22,7 @@ from crosstally.llm.frames import (
     Columns,
     free_name,
     map_batches,
+    release_shuffles,
     row_key,
     settle,
     sum_over_tasks,
@@ -31,10 +32,13 @@ from crosstally.llm.frames import (
 from crosstally.llm.weighted_minhash import ConsistentSampler, Weighting, shingle_counts, similar_groups
 from crosstally.operators.graphs import connected_groups
 from crosstally.operators.joins import lookup_join
-from crosstally.sources.scratch import materialize
+from crosstally.operators.sizing import shuffle_partitions
+from crosstally.sources.scratch import materialize, materialize_in_buckets
 
 # However small the corpus, a shingle in no more texts than this is rare.
 _RARE_TEXTS = 10
+# One in so many texts of a large bucket goes into a second block as well.
+_BRIDGE_EVERY = 16
 
 
 @dataclass(frozen=True)
@@ -91,14 +95,15 @@ def _fingerprint() -> Column:
 def _classes_of_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """Each distinct text's ``fingerprint``, the ``keeper`` row and ``class_size`` of its class, and ``is_keeper``."""
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), row_key().alias("row"))
-    texts = settle(
+    distinct = (
         texts_of(docs, rank.alias("rank"), _fingerprint().alias("fingerprint"))
         .groupBy("fingerprint")
         .agg(F.min("rank").alias("rank"), F.count("*").alias("n_rows"), F.first("text").alias("text"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes = texts.select("node", "text")
-    roots = _linked_texts(nodes, fit_weighting(nodes, likeness), likeness)
+    texts = materialize_in_buckets(distinct, "fingerprint", shuffle_partitions(docs.sparkSession))
+    release_shuffles(docs.sparkSession)
+    roots = _linked_texts(texts, fit_weighting(texts, likeness), likeness)
 
     rooted = materialize(texts.drop("text").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     classes = rooted.groupBy("root").agg(F.min("rank")["row"].alias("keeper"), F.sum("n_rows").alias("class_size"))
@@ -145,32 +150,39 @@ def fit_weighting(texts: DataFrame, likeness: Likeness) -> Weighting:
 def _linked_texts(texts: DataFrame, weighting: Weighting, likeness: Likeness) -> DataFrame:
     """Each ``node`` that has a near copy, with the ``root`` of its class.
 
-    A large bucket is dealt into blocks that all get its first text as well. That joins a flood of near
-    copies in linear time. What it leaves apart is then held against the rest of its bucket.
+    A large bucket is dealt into blocks that overlap a little. That joins a flood of near copies in
+    linear time. What it leaves apart is then held against the rest of its bucket.
     """
-    members = settle(_bucket_members(texts, weighting, likeness))
-    own_block = F.array(F.pmod(F.xxhash64("node", "bucket"), "blocks"))
-    blocks = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(own_block)
+    members = settle(_bucket_members(texts.select("node", "text"), weighting, likeness))
+    own, second, chance = (F.xxhash64("node", "bucket", F.lit(draw)) for draw in range(3))
+    draws = own, F.when(chance % _BRIDGE_EVERY == 0, second).otherwise(own)
+    blocks = F.array_distinct(F.array(*[F.pmod(draw, "blocks") for draw in draws]))
     cells = members.select("node", "bucket", F.explode(blocks).alias("cell"))
-    roots = connected_groups(settle(_verified_links(cells, texts, weighting, likeness.threshold)))
+    roots = connected_groups(settle(_verified_links(_with_text(cells, texts), weighting, likeness.threshold)))
 
     members = members.where(F.col("blocks") > 1)
     if members.isEmpty():
         return roots
-    texts = settle(texts.join(members.select("node").distinct(), "node", "semi"))
-    members = members.join(_loners(texts, weighting, likeness.threshold), "node", "anti").join(roots, "node", "left")
+    loners = _loners(_with_text(members.select("node").distinct(), texts), weighting, likeness.threshold)
+    members = members.join(loners, "node", "anti").join(roots, "node", "left")
     members = materialize(members.select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
-    links = _verified_links(_crossing_cells(members, likeness), texts, weighting, likeness.threshold)
+    links = _verified_links(_with_text(_crossing_cells(members, likeness), texts), weighting, likeness.threshold)
     return connected_groups(links.union(roots))
 
 
+def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows with the ``text`` of their ``node``. They travel to where the texts are stored, not the other way."""
+    addressed = rows.join(texts.select("node", "fingerprint"), "node").hint("shuffle_hash")
+    return addressed.join(texts.select("fingerprint", "text"), "fingerprint").drop("fingerprint")
+
+
 def _n_blocks(n_texts: Column, n_shingles: Column, likeness: Likeness) -> Column:
     needed = F.ceil(F.greatest(n_texts / likeness.block_texts, n_shingles / likeness.block_shingles))
     return F.least(needed, n_texts)
 
 
 def _bucket_members(texts: DataFrame, weighting: Weighting, likeness: Likeness) -> DataFrame:
-    """Each ``node`` and its ``size`` in each shared ``bucket``, with the bucket's ``pivot`` and number of ``blocks``.
+    """Each ``node`` and its ``size`` in each shared ``bucket``, with the bucket's number of ``blocks``.
 
     Of several buckets with the very same texts, one is enough.
     """
@@ -191,18 +203,18 @@ def _bucket_members(texts: DataFrame, weighting: Weighting, likeness: Likeness)
         entries.groupBy("bucket")
         .agg(
             F.count("*").alias("n_texts"),
-            F.min("node").alias("pivot"),
+            F.min("node").alias("first"),
             F.bit_xor(F.xxhash64("node")).alias("roster"),
             _n_blocks(F.count("*"), F.sum("size"), likeness).alias("blocks"),
         )
         .where(F.col("n_texts") > 1)
-        .groupBy("pivot", "roster", "blocks")
+        .groupBy("first", "roster", "blocks")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return lookup_join(entries, materialize(buckets.drop("roster")), "bucket", "inner")
+    return lookup_join(entries, materialize(buckets.select("bucket", "blocks")), "bucket", "inner")
 
 
-def _verified_links(cells: DataFrame, texts: DataFrame, weighting: Weighting, threshold: float) -> DataFrame:
+def _verified_links(cells: DataFrame, weighting: Weighting, threshold: float) -> DataFrame:
     """Within each ``bucket`` and ``cell``, links ``x`` to ``y`` from each text to the first of its similar group."""
     order = ("bucket", "cell", "node")
 
@@ -222,8 +234,7 @@ def _verified_links(cells: DataFrame, texts: DataFrame, weighting: Weighting, th
         for found in batched(links(batches), 10_000):
             yield dict(zip("xy", np.array(found, np.int64).T))
 
-    filled = lookup_join(cells, texts, "node", "inner").repartition("bucket", "cell")
-    return map_batches(filled.sortWithinPartitions(*order), verify, "x bigint, y bigint")
+    return map_batches(cells.repartition("bucket", "cell").sortWithinPartitions(*order), verify, "x bigint, y bigint")
 
 
 def _loners(texts: DataFrame, weighting: Weighting, threshold: float) -> DataFrame:
