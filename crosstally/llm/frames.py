@@ -18,6 +18,8 @@ from crosstally.sources.scratch import materialize
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -55,12 +57,19 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def _keep_batches_small(spark: SparkSession) -> None:
+    """Size Arrow batches for long texts, unless the session has chosen. They are held several times outside the heap."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch({name: columns[name] for name in schema.names}).cast(schema)
 
 
 def map_batches(frame: DataFrame, compute: Callable[[Batches], Iterator[Columns]], ddl: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, in any types that convert to ``ddl``."""
+    _keep_batches_small(frame.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def converted(batches: Batches) -> Batches:
@@ -72,6 +81,7 @@ def map_batches(frame: DataFrame, compute: Callable[[Batches], Iterator[Columns]
 
 def per_text(compute: Callable[..., Columns], ddl: str, *more: Column, size: int = CHUNK_BYTES) -> Column:
     """The struct that ``compute`` makes of each row's whole text and ``more``, a chunk of rows at a time."""
+    _keep_batches_small(SparkSession.active())
     struct = StructType.fromDDL(ddl)
     schema = to_arrow_schema(struct)
     names = ["text", *map(str, range(len(more)))]
