@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.errors import Refused
+from crosstally.functions.text import exact_column
+from crosstally.sources.scratch import materialize_counting
 from crosstally.sources.small import small_frame
 
-MAX_CHECKS = 16
 # The first guesses, and how close to 0 or 1 an estimate may come.
 START_SHARE, START_M, START_U = 0.5, 0.9, 0.1
 EDGE = 1e-6
@@ -21,26 +21,26 @@ def estimate_weights(result: DataFrame, checks: Sequence[str], iterations: int =
     """Per yes/no column of a comparison, how often it agrees in genuine and in false matches.
 
     These are ``m_prob`` and ``u_prob``; ``match_share`` is the share of genuine matches. Null counts as
-    disagreement. Matches that agree in the same checks are interchangeable, so Spark reduces all
-    of them to at most 2^checks counted patterns, and expectation-maximization runs on those.
+    disagreement. Matches that agree in the same checks are interchangeable, so they are first reduced
+    to counted patterns. Each step of expectation-maximization is one aggregate over those.
     """
-    if len(checks) > MAX_CHECKS:
-        raise Refused("too_many", f"At most {MAX_CHECKS} checks can be weighed together.")
-    patterns = result.groupBy(*[F.col(name).eqNullSafe(True) for name in checks]).count().collect()
-    rows = []
-    if patterns:
-        table = np.array(sorted(patterns), dtype=float)
-        share, m, u = _fit(table[:, :-1], table[:, -1], iterations)
-        rows = [(name, m_prob, u_prob, share) for name, m_prob, u_prob in zip(checks, m, u)]
+    agreements = [exact_column(name).eqNullSafe(True).alias(f"_{place}") for place, name in enumerate(checks)]
+    patterns, n_patterns = materialize_counting(result.groupBy(*agreements).count())
+    share, m, u = START_SHARE, np.full(len(checks), START_M), np.full(len(checks), START_U)
+    for _ in range(iterations if n_patterns else 0):
+        share, m, u = _improved(patterns, share, m, u)
+    rows = [(name, m_prob, u_prob, share) for name, m_prob, u_prob in zip(checks, m, u) if n_patterns]
     return small_frame(result.sparkSession, rows, "check_name string, m_prob double, u_prob double, match_share double")
 
 
-def _fit(agrees: np.ndarray, counts: np.ndarray, iterations: int) -> tuple[float, np.ndarray, np.ndarray]:
-    share, m, u = START_SHARE, np.full(agrees.shape[1], START_M), np.full(agrees.shape[1], START_U)
-    for _ in range(iterations):
-        if_genuine = share * np.where(agrees, m, 1 - m).prod(axis=1)
-        if_false = (1 - share) * np.where(agrees, u, 1 - u).prod(axis=1)
-        genuine, false = (counts * part / (if_genuine + if_false) for part in (if_genuine, if_false))
-        estimates = (genuine.sum() / counts.sum(), genuine @ agrees / genuine.sum(), false @ agrees / false.sum())
-        share, m, u = (np.clip(estimate, EDGE, 1 - EDGE) for estimate in estimates)
-    return share, m, u
+def _improved(patterns: DataFrame, share: float, m: np.ndarray, u: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """One step. The odds of a false match are summed as logarithms, so that many checks cannot underflow."""
+    agrees = [F.col(f"_{place}") for place in range(len(m))]
+    terms = zip(agrees, np.log(u / m).tolist(), np.log((1 - u) / (1 - m)).tolist())
+    prior = F.lit(float(np.log((1 - share) / share)))
+    log_odds = sum((F.when(agreed, yes).otherwise(no) for agreed, yes, no in terms), prior)
+    weights = [F.col("count") / (1 + F.exp(sign * F.col("_log_odds"))) for sign in (1, -1)]
+    sums = [F.sum(F.when(counted, weight).otherwise(0.0)) for weight in weights for counted in (F.lit(True), *agrees)]
+    genuine, false = np.reshape(patterns.withColumn("_log_odds", log_odds).agg(*sums).first(), (2, -1))
+    rates = (side[1:] / max(side[0], np.finfo(float).tiny) for side in (genuine, false))
+    return tuple(np.clip(estimate, EDGE, 1 - EDGE) for estimate in (genuine[0] / (genuine[0] + false[0]), *rates))

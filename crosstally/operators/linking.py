@@ -15,8 +15,8 @@ from crosstally.operators.sizing import spread
 from crosstally.plans.analysis import Comparison
 from crosstally.sources.scratch import materialize
 
-# Keys up to this long are masked character by character, longer ones in at most this many stretches.
-MAX_MASKS = 32
+# A key is masked in stretches of this length, so that the rest of a long key is hashed once per stretch.
+_STRETCH = 64
 
 
 def link_by_cascade(
@@ -88,14 +88,22 @@ def repeated_entries(rows: DataFrame, content: Sequence[Column], arrival: Sequen
     return copies.where(F.struct(*arrival) != F.col("original")).drop("_entry")
 
 
-def _with_masks(keys: DataFrame, length: Column) -> DataFrame:
-    """One row per stretch of a key of ``length``; its ``mask`` hashes what lies before and after the stretch.
+def key_masks(keys: DataFrame, length: Column) -> DataFrame:
+    """One ``mask`` per ``key_id`` and position of a key of ``length``: a hash of all that lies before and after it.
 
-    A single edit falls into one stretch and leaves the rest, counted from either end, intact.
+    A single edit leaves the rest of a key, counted from either end, intact. So two keys share a mask
+    only if they differ at that position alone, however long they are.
     """
-    key, start, width = F.col("key"), F.col("start"), F.ceil(length / MAX_MASKS).cast("int")
-    mask = F.xxhash64(length, start, F.left(key, start), F.right(key, length - start - width))
-    return keys.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width))).withColumn("mask", mask)
+    key, start, offset, inside = map(F.col, ("key", "start", "offset", "inside"))
+    width = F.least(length - start, F.lit(_STRETCH))
+    around = F.xxhash64(length, start, F.left(key, start), F.right(key, length - start - width))
+    mask = F.xxhash64("around", offset, F.left(inside, offset), F.right(inside, F.col("width") - offset - 1))
+    return (
+        keys.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(_STRETCH))))
+        .withColumns({"around": around, "width": width, "inside": key.substr(start + 1, width + F.length(key) - length)})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .select("key_id", mask.alias("mask"))
+    )
 
 
 def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
@@ -103,24 +111,25 @@ def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
 
     The result has ``used_key``, ``known_key``, ``n_uses`` and the used key's ``n_candidates``. Keys
     meet through an equi-join on masked fingerprints, which finds every such pair and few others.
+    Only a key's number travels with its masks.
     """
     keys = materialize(
         union_all([used.select("key", F.lit(1).alias("use")), known.select("key", F.lit(1).alias("entry"))])
         .groupBy("key")
         .agg(F.count("use").alias("n_uses"), (F.count("entry") > 0).alias("is_known"))
+        .withColumn("key_id", F.monotonically_increasing_id())
     ).where(F.col("key") != "")
-    length = F.length("key")
-    catalogue = _with_masks(spread(keys.where("is_known")), length).select(F.col("key").alias("known_key"), "mask")
+    catalogue, orphans, length = keys.where("is_known"), keys.where(~F.col("is_known")), F.length("key")
     near_lengths = F.explode(F.sequence(F.greatest(length - 1, F.lit(1)), length + 1))
-    orphans = _with_masks(keys.where(~F.col("is_known")).withColumn("length", near_lengths), F.col("length")).select(
-        F.col("key").alias("used_key"), "n_uses", "mask"
-    )
+    wanted = key_masks(orphans.withColumn("length", near_lengths), F.col("length")).toDF("used_id", "mask")
+    offered = key_masks(spread(catalogue), length).toDF("known_id", "mask")
     # Spark's estimates overlook that each key became many rows, and could lead it to broadcast a side.
     return (
-        pair_join(orphans.hint("merge"), catalogue, "mask")
+        pair_join(wanted.hint("merge"), offered, "mask")
+        .join(catalogue.select("key_id", "key").toDF("known_id", "known_key"), "known_id")
+        .join(orphans.select("key_id", "key", "n_uses").toDF("used_id", "used_key", "n_uses"), "used_id")
         .where(F.levenshtein("used_key", "known_key", 1) == 1)
-        .select("used_key", "known_key", "n_uses")
-        .repartition("used_key")
+        .select("used_id", "used_key", "known_key", "n_uses")
         .distinct()
-        .withColumn("n_candidates", F.count("*").over(Window.partitionBy("used_key")))
+        .select("used_key", "known_key", "n_uses", F.count("*").over(Window.partitionBy("used_id")).alias("n_candidates"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.jobs.overlap import side_by_side
-from crosstally.jobs.refine import refine_table, stored_cleaning_rules
+from crosstally.jobs.refine import refine_table
 from crosstally.operators.joins import union_all
 from crosstally.operators.refine import (
     read_lists,
@@ -107,8 +107,9 @@ def refine_rejects(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     required = [replace(rule, role=REQUIRED_ROLE) for rule in (ColumnRule("asset_name"), WEIGHT)]
     rules = [*key_rules(*ASSET_KEY), *required, PRICE, ColumnRule("fire_rated", FLAG)]
     refined = refine(_sheet(spark, data_dir, "raw_assets", rules), rules, keep=["row_id"])
-    warehouse.publish("quarantine_raw_assets", rejected_cells(refined, keep=["row_id"]))
-    return warehouse.read("quarantine_raw_assets").select("row_id", "propiedad", "human_key", "raw_value", "reason")
+    table = "quarantine_inventory_cells"
+    warehouse.publish(table, rejected_cells(refined, keep=["row_id"]))
+    return warehouse.read(table).select("row_id", "propiedad", "human_key", "raw_value", "reason")
 
 
 REFINE_REJECTS_SQL = f"""
@@ -152,8 +153,7 @@ FROM parsed GROUP BY ALL"""
 def refine_cleaning_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every stored cleaning rule would make of the asset names."""
     names = without_resent(read(spark, data_dir, "raw_assets"), ["asset_name"])
-    trials = try_rules(names, "asset_name", stored_cleaning_rules(read(spark, data_dir, "cleaning_rules")))
-    return trials.select("regla", "raw_value", "cleaned", "n_rows")
+    return try_rules(names, "asset_name", read(spark, data_dir, "cleaning_rules"))
 
 
 REFINE_CLEANING_RULES_SQL = f"""

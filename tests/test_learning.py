@@ -12,6 +12,7 @@ from crosstally.learning.column_mapping import propose_mappings
 from crosstally.learning.match_classifier import score_links
 from crosstally.operators.drafts import method_plan, specifications
 from crosstally.plans.refinement import FORMATS
+from crosstally.learning.match_weights import estimate_weights
 from crosstally.queries import estimates, sql
 from crosstally.queries.tables import read
 from tests.odd_tables import write_tables
@@ -34,6 +35,13 @@ def test_match_weights_equal_those_estimated_pair_by_pair(spark, request, tables
     assert_rows(estimates.match_weight_estimation(spark, folder), zip(checks, m, u, [share] * 5))
 
 
+def test_any_number_of_checks_can_be_weighed(frame):
+    names, chance = [f"check{number}" for number in range(40)], np.repeat([0.8, 0.3], [500, 1500])[:, None]
+    rows = (np.random.default_rng(1).random((2000, 40)) < chance).tolist()
+    weights = estimate_weights(frame(rows, ", ".join(f"{name} boolean" for name in names)), names, iterations=4)
+    assert [tuple(row[1:]) for row in weights.collect()] == [pytest.approx((0.8, 0.3, 0.25), abs=0.06)] * 40
+
+
 def test_the_match_classifier_on_later_verdicts(spark, data_dir):
     verdicts = dict(read(spark, data_dir, "match_reviews").select("review_id", "same_item").collect())
     scored = estimates.learned_match_classifier(spark, data_dir).collect()

@@ -5,9 +5,10 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from crosstally.operators import word_overlap
-from crosstally.operators.linking import near_keys
+from crosstally.operators.linking import key_masks, near_keys
 from tests import brute_force
 from tests.support import assert_rows
 
@@ -19,7 +20,7 @@ def test_keys_one_edit_apart(frame, at_both_sizes):
         place = rng.randrange(len(key) + 1)
         return key[:place] + rng.choice(["", "a", "🔧"]) + key[place + rng.randrange(2) :]
 
-    known = ["".join(rng.choices("ab🔧", k=length)) for length in [1, 2, 3, 4, 4, 5, 31, 32, 33, 64, 65, 100] * 2]
+    known = ["".join(rng.choices("ab🔧", k=length)) for length in [1, 2, 3, 4, 4, 5, 31, 32, 33, 63, 64, 65, 100, 128, 129] * 2]
     used = [edited(key) for key in known * 6] + [edited(edited(key)) for key in known]
     expected = []
     for key, uses in Counter(used).items():
@@ -31,6 +32,17 @@ def test_keys_one_edit_apart(frame, at_both_sizes):
     assert_rows(near_keys(used_keys, known_keys), expected)
 
 
+def test_long_serial_numbers_fall_into_small_buckets(spark, frame):
+    known = spark.range(10_000).select(F.col("id").alias("key_id"), F.lpad("id", 128, "0").alias("key"))
+    assert key_masks(known, F.length("key")).groupBy("mask").count().agg(F.max("count")).first()[0] == 10
+
+    serial = "1234".zfill(128)
+    slips = [serial[:place] + slip + serial[place + 1 :] for place in (0, 63, 64) for slip in ("x", "0x")]
+    expected = [(slip, serial, 1, 1) for slip in slips]
+    expected += [(serial[:-1] + "x", serial[:-1] + digit, 1, 10) for digit in "0123456789"]
+    assert_rows(near_keys(frame({row[:1] for row in expected}, "key string"), known), expected)
+
+
 @pytest.mark.parametrize(
     "threshold, selectivity", [(Fraction(4, 5), 32), (Fraction(4, 5), 2), (Fraction(1, 2), 2), (Fraction(1), 4)]
 )
