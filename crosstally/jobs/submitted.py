@@ -12,12 +12,15 @@ from crosstally.jobs.refine import RULES_TABLE, refine_table
 from crosstally.jobs.structure import CONFIG_TABLE
 from crosstally.jobs.worktable import store_work_table
 from crosstally.operators.requests import NEEDED_FIELDS
-from crosstally.plans.analysis import Analysis, request_field
+from crosstally.plans.analysis import OPTIONS_FIELD, Analysis, request_field
 from crosstally.plans.names import identifier
 from crosstally.plans.worktable import WorkTable
 from crosstally.sources import Source
 from crosstally.sources.warehouse import Warehouse
 
+# Where the tables of a schema are read, and where they are written.
+OpenSchema = Callable[[str], tuple[Source, Warehouse]]
+
 
 def read_payload(payload: str | None) -> dict:
     """The fields of a request; refused unless the payload is one JSON object."""
@@ -27,10 +30,10 @@ def read_payload(payload: str | None) -> dict:
         raise Refused("malformed", f"The payload is not valid JSON: {error}") from error
     if not isinstance(request, dict):
         raise Refused("malformed", "The payload must be a JSON object.")
-    return {name: value for name, value in request.items() if isinstance(value, str)}
+    return {name: value for name, value in request.items() if isinstance(value, str) or name == OPTIONS_FIELD}
 
 
-def run_request(kind: str, payload: str | None, open_schema: Callable[[str], tuple[Source, Warehouse]]) -> Completion:
+def run_request(kind: str, payload: str | None, open_schema: OpenSchema) -> Completion:
     """Run a compare, refine or worktable request, such as a row of the intake's queue.
 
     ``open_schema`` says where the tables of the request's schema are read and written.

@@ -57,10 +57,12 @@ def _unchanged(value: Column, data_type: T.DataType) -> Column:
     return value
 
 
-def _key_reader(type_a: T.DataType, type_b: T.DataType) -> Reader | None:
+def _key_reader(type_a: T.DataType, type_b: T.DataType, by_value: bool) -> Reader | None:
     """How keys of different types meet. Left alone, Spark would cast text to a number and fail on it."""
     if type_a.simpleString() == type_b.simpleString():
         return None
+    if not by_value:
+        return as_text
     if isinstance(type_a, T.NumericType) and isinstance(type_b, T.NumericType):
         return _unchanged
     return as_time if isinstance(type_a, TIME_TYPES) and isinstance(type_b, TIME_TYPES) else as_text
@@ -80,7 +82,8 @@ def compare(a: DataFrame, b: DataFrame, comparison: Comparison, join: Join = pai
     side_a, side_b = _Side(a, "a"), _Side(b, "b")
     results = {pair.result_name: _result(pair, side_a, side_b) for pair in comparison.pairs}
 
-    key_reader = _key_reader(side_a.type_of(comparison.key_a), side_b.type_of(comparison.key_b))
+    key_types = side_a.type_of(comparison.key_a), side_b.type_of(comparison.key_b)
+    key_reader = _key_reader(*key_types, comparison.keys_by_value)
     left = side_a.narrowed(comparison.key_a, key_reader, comparison.keep_a)
     right = side_b.narrowed(comparison.key_b, key_reader, comparison.keep_b)
     if any(METHODS[pair.method].costly for pair in comparison.pairs) and not (a.isStreaming or b.isStreaming):

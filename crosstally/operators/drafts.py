@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosstally.functions import operands
 from crosstally.functions.methods import DEFAULT_METHOD, FALLBACK_METHOD, METHODS, fuzzy_levenshtein
 from crosstally.functions.names import RESULT_PREFIX, WORK_PREFIX, camel_name, name_words, pair_label
-from crosstally.functions.strict_json import json_array, json_number, json_object, json_string
+from crosstally.functions.strict_json import is_json, json_array, json_number, json_string, opens_with
 from crosstally.functions.text import clean_items, or_no_items, trimmed
 from crosstally.operators.catalog import TABLE
 from crosstally.operators.configuration import SETTING_KEY, settings
@@ -108,23 +108,29 @@ def method_plan(drafts: DataFrame) -> DataFrame:
 def spread_methods(drafts: DataFrame) -> DataFrame:
     """The positional pairs with the methods and options of ``method_configs``; the last method repeats."""
     configs = F.col("method_configs")
-    entries = F.coalesce(json_array(configs, "variant"), F.array(json_object(configs, "variant")))
+    listed = F.when(opens_with(configs, "{") & is_json(configs), F.concat(F.lit("["), configs, F.lit("]")))
+    listed = F.coalesce(listed, configs)
+    entries = json_array(F.col("listed"), "string")
 
-    def method_of(entry: Column) -> Column:
-        def at(path: str) -> Column:
-            return F.try_variant_get(entry, path, "variant")
+    def method_of(entry: Column, place: Column) -> Column:
+        # Each value is read against a schema of its own, so that nothing else in the entry can spoil it.
+        def option(name: str) -> Column:
+            return F.from_json(entry, f"options struct<{name}: variant>")["options"][name]
 
+        # As text, a string that holds JSON looks like an object. A path into the whole list tells them apart.
+        is_object = F.call_function("get_json_object", "listed", F.format_string("$[%d].method_id", place)).isNotNull()
         return F.struct(
-            json_string(at("$.method_id")).alias("method_id"),
-            json_number(at("$.options.tolerance")).alias("option_tolerance"),
-            json_number(at("$.options.seconds")).alias("option_seconds"),
-            json_string(at("$.options.op")).alias("option_op"),
+            F.when(is_object, json_string(F.from_json(entry, "method_id variant")["method_id"])).alias("method_id"),
+            json_number(option("tolerance")).alias("option_tolerance"),
+            json_number(option("seconds")).alias("option_seconds"),
+            json_string(option("op")).alias("option_op"),
         )
 
     methods = F.filter(F.transform(entries, method_of), lambda method: method["method_id"] != "")
     n_methods = F.array_size("methods")
     return (
         _with_pairs(drafts)
+        .withColumn("listed", listed)
         .withColumn("methods", methods)
         .select("draft_id", "methods", F.inline(F.when(n_methods > 0, F.col("by_position"))))
         .withColumn("method", F.get("methods", F.least("pair_index", n_methods - 1)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -12,6 +13,8 @@ from crosstally.plans.names import identifier, name_list, refuse_repeats, requir
 from crosstally.plans.pairs import ColumnPair, assign_in_order, pair_by_position
 
 JOIN_TYPES = ("inner", "left", "right", "full")
+# The optional field of a request that lists an object of options, or null, for each method.
+OPTIONS_FIELD = "methodOptions"
 
 # The fields of a job request that older clients and stored analyses know by another name.
 LEGACY_FIELDS = {
@@ -34,13 +37,31 @@ def request_field(request: Mapping[str, Any], name: str) -> Any:
     return request.get(LEGACY_FIELDS.get(name)) if value is None else value
 
 
+def _method_options(request: Mapping[str, Any], n_methods: int) -> list[Mapping[str, Any]]:
+    """The options of each method, from a JSON array or the text of one."""
+    listed = request.get(OPTIONS_FIELD)
+    if isinstance(listed, str):
+        try:
+            listed = json.loads(tidy(listed) or "null")
+        except ValueError as error:
+            raise Refused("bad_option", f"{OPTIONS_FIELD} is not valid JSON: {error}") from error
+    if listed is None:
+        return [{}] * n_methods
+    if not isinstance(listed, list) or not all(entry is None or isinstance(entry, Mapping) for entry in listed):
+        raise Refused("bad_option", f"{OPTIONS_FIELD} must be an array of objects.")
+    if len(listed) != n_methods:
+        raise Refused("bad_option", f"There are {n_methods} methods but options for {len(listed)}.")
+    return [entry or {} for entry in listed]
+
+
 @dataclass(frozen=True)
 class Comparison:
     """How two sides are compared, whatever tables they come from.
 
     ``how`` says whose rows stay without a partner: nobody's (``inner``), A's (``left``), B's
     (``right``) or both sides' (``full``). ``keep_a`` and ``keep_b`` are copied into the result,
-    typically to identify the rows.
+    typically to identify the rows. Keys of different types compare as text, so 7 is not 7.0;
+    with ``keys_by_value``, two numbers or two times compare by what they stand for.
     """
 
     key_a: str
@@ -49,19 +70,21 @@ class Comparison:
     how: str = "inner"
     keep_a: Sequence[str] = ()
     keep_b: Sequence[str] = ()
+    keys_by_value: bool = False
 
     @classmethod
     def from_request(cls, request: Mapping[str, Any]) -> Comparison:
-        """Read the join keys and the three aligned lists of a request or a stored analysis."""
+        """Read the join keys, the three aligned lists and any method options of a request or a stored analysis."""
         columns_a, columns_b, methods = (
             name_list(request_field(request, name)) for name in ("columnsA", "columnsB", "calculationMethods")
         )
         if not columns_a or len(columns_a) != len(columns_b):
             raise Refused("count_mismatch", f"Side A lists {len(columns_a)} columns and side B {len(columns_b)}.")
+        choices = list(zip(methods, _method_options(request, len(methods))))
         return cls(
             key_a=tidy(request_field(request, "joinKeyA")),
             key_b=tidy(request_field(request, "joinKeyB")),
-            pairs=assign_in_order(pair_by_position(columns_a, columns_b), methods),
+            pairs=assign_in_order(pair_by_position(columns_a, columns_b), choices),
         )
 
     @property

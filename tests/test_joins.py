@@ -67,6 +67,18 @@ def test_keys_of_unlike_types_meet_as_text(frame, at_both_sizes):
     assert_rows(compare(a, b, Comparison("key", "key", [], how="full")), expected)
 
 
-def test_numeric_keys_meet_as_numbers(frame):
-    a, b = frame([(7,)], "key int"), frame([(7.0,), (7.5,)], "key double")
-    assert_rows(compare(a, b, Comparison("key", "key", [])), [(7, 7.0)])
+@pytest.mark.parametrize(
+    "key_a, key_b, equal_as_text",
+    [
+        ("7", "7L", True),
+        ("7", "7BD", True),
+        ("7", "7.000BD", False),
+        ("7", "7D", False),
+        ("7.5BD", "7.50BD", False),
+        ("DATE '2025-01-01'", "TIMESTAMP_NTZ '2025-01-01'", False),
+    ],
+)
+def test_unlike_numbers_and_times_meet_by_value_only_on_request(spark, key_a, key_b, equal_as_text):
+    a, b = (spark.sql(f"SELECT {key} AS key") for key in (key_a, key_b))
+    assert compare(a, b, Comparison("key", "key", [])).count() == equal_as_text
+    assert compare(a, b, Comparison("key", "key", [], keys_by_value=True)).count() == 1
