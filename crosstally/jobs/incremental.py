@@ -32,29 +32,36 @@ def upsert_latest_comparison(
 ) -> Completion:
     """Keep every A row compared with the latest B row of its key, as loads of B rows arrive.
 
-    The table has A's columns as of the first load, ``n_records``, the ``recency`` columns of the
-    latest B row and the results. The comparison's ``keep_a`` columns must identify the A rows.
+    The table has A's columns, ``n_records``, the ``recency`` columns of the latest B row and the results.
+    The comparison's ``keep_a`` columns must identify the A rows. Each key's latest B row is kept in a
+    second table, so an A row that is added or changed later also meets the earlier loads.
     """
     comparison, table = analysis.comparison, analysis.result_table
     if not comparison.keep_a:
         raise Refused("no_columns", "Keep the columns that identify the rows of side A.")
-    own, needed = comparison.columns_a, dict.fromkeys([*comparison.columns_b, *recency])
-    outcome = F.struct(*recency, *(pair.result_name for pair in comparison.pairs))
+    own, key, latest_table = comparison.columns_a, comparison.key_b, f"{table}_latest_b"
+    side_a = side_a.select(*own)
+
+    def latest(stored: DataFrame | None) -> DataFrame:
+        rows = load.select(*dict.fromkeys([*comparison.columns_b, *recency]), F.lit(1).alias("n_records"))
+        rows = rows.where(F.isnotnull(key))
+        if stored is not None:
+            rows = stored.join(rows.select(key).distinct(), key, "semi").unionByName(rows)
+        return latest_rows(rows, [key], recency, also={"n_records": F.sum("n_records")})
+
+    def compared(rows_a: DataFrame, rows_b: DataFrame, how: str) -> DataFrame:
+        plan = replace(comparison, how=how, keep_a=own, keep_b=["n_records", *recency])
+        return compare(rows_a, rows_b, plan, lookup_join).drop("key_a", "key_b", "match_status").fillna(0, "n_records")
 
     def changes(stored: DataFrame | None) -> DataFrame:
-        news = latest_rows(load.select(*needed), [comparison.key_b], recency, also={"_n_new": F.count("*")})
         if stored is None:
-            rows = side_a.select(*own, F.lit(0).alias("n_records"), F.lit(None).alias("_earlier"))
-        else:
-            rows = stored.select(*own, "n_records", F.when(F.col("n_records") > 0, outcome).alias("_earlier"))
-        how = "left" if stored is None else "inner"
-        with_news = replace(comparison, how=how, keep_a=rows.columns, keep_b=[*recency, "_n_new"])
-        return (
-            compare(rows, news, with_news, join=lookup_join)
-            .withColumn("_latest", F.greatest("_earlier", F.when(F.isnotnull("_n_new"), outcome)))
-            .select(*own, (F.col("n_records") + F.coalesce("_n_new", F.lit(0))).alias("n_records"), "_latest.*")
-        )
+            return compared(side_a, warehouse.read(latest_table), "left")
+        altered = materialize(side_a.subtract(stored.select(*own)))
+        touched = compared(side_a, warehouse.read_labelled(latest_table, load_id), "inner")
+        touched = touched.join(altered.select(*comparison.keep_a), list(comparison.keep_a), "anti")
+        return compared(altered, warehouse.read(latest_table), "left").unionByName(touched)
 
+    warehouse.upsert_once(latest_table, load_id, [key], latest)
     return Completion(table, warehouse.upsert_once(table, load_id, comparison.keep_a, changes))
 
 

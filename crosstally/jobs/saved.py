@@ -2,7 +2,7 @@
 
 A faulty row is refused with a status and does not stop the others. Every table is published under
 a label made of its row and the run's name. So a restart under the same name skips what is finished,
-while an edited row, or a new name, is computed afresh.
+while an edited row, or a new name, is computed afresh. So is a table that something else has replaced.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from typing import Any
 
@@ -19,20 +19,19 @@ from pyspark.sql import functions as F
 
 from crosstally.errors import Refused
 from crosstally.jobs.overlap import side_by_side
+from crosstally.jobs.pages import gathered, pages_of
 from crosstally.operators.compare import compare
 from crosstally.operators.tables import derive_work_table
 from crosstally.plans.analysis import Comparison
 from crosstally.plans.names import name_list, result_table_name, tidy, work_table_name
 from crosstally.plans.worktable import WorkTable
 from crosstally.sources import Source
-from crosstally.sources.small import small_frame, small_rows
 from crosstally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 ANALYSIS_STATUS = "analysis_status"
 WORK_TABLE_STATUS = "work_table_status"
-MAX_ANALYSES = 100_000
 
 Saved = Mapping[str, Any]
 Outcome = tuple[str, int | None]
@@ -45,14 +44,14 @@ def run_saved_analyses(analyses: DataFrame, source: Source, warehouse: Warehouse
         a, b = source.read(row["tabla_a"]), source.read(row["tabla_b"])
         return compare(a, b, Comparison.from_request(row))
 
-    rows = small_rows(analyses.orderBy("analysis_id"), MAX_ANALYSES, "analyses")
-    outcomes = _publish_all(rows, lambda row: result_table_name(row["analysis_name"]), build, warehouse, run)
-    report = [
-        (row["analysis_id"], status, None if n_rows is None else len(name_list(row["metodos_calculo"])), n_rows)
-        for row, (status, n_rows) in zip(rows, outcomes)
-    ]
+    def report(rows: list[Saved]) -> Iterator[tuple]:
+        outcomes = _publish_all(rows, lambda row: result_table_name(row["analysis_name"]), build, warehouse, run)
+        for row, (status, n_rows) in zip(rows, outcomes):
+            yield row["analysis_id"], status, None if n_rows is None else len(name_list(row["metodos_calculo"])), n_rows
+
     schema = "analysis_id bigint, status string, n_methods int, n_rows bigint"
-    warehouse.publish(ANALYSIS_STATUS, small_frame(warehouse.spark, report, schema))
+    reports = map(report, pages_of(analyses, "analysis_id"))
+    warehouse.publish(ANALYSIS_STATUS, gathered(warehouse.spark, reports, schema))
     return warehouse.read(ANALYSIS_STATUS)
 
 
@@ -67,12 +66,13 @@ def build_saved_work_tables(analyses: DataFrame, source: Source, warehouse: Ware
         spec = WorkTable.from_lists(row["work_table_name"], row["group_by_columns"], row["order_by_rules"])
         return derive_work_table(source.read(source_table(row)), spec)
 
-    requests = analyses.where(F.isnotnull("work_table_name")).orderBy("analysis_id")
-    rows = small_rows(requests, MAX_ANALYSES, "work tables")
-    outcomes = _publish_all(rows, lambda row: work_table_name(row["work_table_name"]), build, warehouse, run)
-    report = [(row["analysis_id"], source_table(row), *outcome) for row, outcome in zip(rows, outcomes)]
+    def report(rows: list[Saved]) -> list[tuple]:
+        outcomes = _publish_all(rows, lambda row: work_table_name(row["work_table_name"]), build, warehouse, run)
+        return [(row["analysis_id"], source_table(row), *outcome) for row, outcome in zip(rows, outcomes)]
+
     schema = "analysis_id bigint, source_table string, status string, n_rows bigint"
-    warehouse.publish(WORK_TABLE_STATUS, small_frame(warehouse.spark, report, schema))
+    reports = map(report, pages_of(analyses.where(F.isnotnull("work_table_name")), "analysis_id"))
+    warehouse.publish(WORK_TABLE_STATUS, gathered(warehouse.spark, reports, schema))
     return warehouse.read(WORK_TABLE_STATUS)
 
 
@@ -98,12 +98,21 @@ def _publish_all(
             refuse(place, refusal)
 
     def write(table: str) -> None:
-        for place in writers[table]:
+        def attempt(place: int, may_be_replaced: bool) -> bool:
             label = json.dumps([run, rows[place]], sort_keys=True, default=str)
+            n_rows = warehouse.rows_written(table, label) if may_be_replaced else None
             try:
-                outcomes[place] = ("done", warehouse.publish_once(table, label, partial(build, rows[place])))
+                if n_rows is None:
+                    n_rows = warehouse.publish_once(table, label, partial(build, rows[place]))
+                outcomes[place] = ("done", n_rows)
             except Refused as refusal:
                 refuse(place, refusal)
+            return n_rows is not None
+
+        # Of the rows that share a table, the last sound one must be what the table holds in the end.
+        done = [place for place in writers[table] if attempt(place, may_be_replaced=True)]
+        if done:
+            attempt(done[-1], may_be_replaced=False)
 
     side_by_side(warehouse.spark, write, writers)
     return [outcomes[place] for place in range(len(rows))]

@@ -4,8 +4,18 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def files_digest(frame: DataFrame) -> str:
+    """A text that changes whenever a file behind the frame is added, removed or rewritten. No content is read."""
+    if not (paths := frame.inputFiles()):
+        return "no files"
+    listing = frame.sparkSession.read.format("binaryFile").load([unquote(path) for path in paths])
+    return f"{len(paths)} files {listing.agg(F.bit_xor(F.xxhash64('path', 'length', 'modificationTime'))).first()[0]:x}"
 
 
 class Folder:

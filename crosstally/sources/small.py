@@ -1,4 +1,4 @@
-"""Move job descriptions and reports, never table data, between Python and Spark."""
+"""Hand job descriptions and reports, never table data, from Python to Spark."""
 
 from __future__ import annotations
 
@@ -10,19 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crosstally.errors import Refused
-
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow makes it a literal table of known size."""
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def small_rows(frame: DataFrame, at_most: int, what: str) -> list[dict[str, Any]]:
-    """All rows of a table of descriptions; refused, not cut short, if there are more than ``at_most``."""
-    rows = frame.take(at_most + 1)
-    if len(rows) > at_most:
-        raise Refused("too_many", f"One run takes at most {at_most} {what}.")
-    return [row.asDict() for row in rows]

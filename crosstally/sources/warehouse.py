@@ -28,11 +28,16 @@ from crosstally.sources.scratch import scratch_path, write_counting
 
 # Each upsert costs readers a join, so after this many the table is written out whole again.
 MAX_UPSERTS = 8
+# So many appends in a row are merged into one, and so many merges again. Readers then open few folders.
+MERGED_APPENDS = 16
 
 
 @dataclass(frozen=True)
 class _Receipt:
-    """A finished write. It ``replaces`` the table, or the rows with the same ``keys``, or just adds rows."""
+    """A finished write. It ``replaces`` the table, or the rows with the same ``keys``, or just adds rows.
+
+    A merge stands in for the ``covers`` writes before it; its rows have been merged ``level`` times.
+    """
 
     folder: str
     label: str
@@ -40,6 +45,8 @@ class _Receipt:
     schema: dict
     replaces: bool
     keys: list[str]
+    level: int = 0
+    covers: int = 0
 
 
 def _digest(label: str) -> str:
@@ -53,9 +60,14 @@ def _receipts_of(table: str) -> str:
 class Warehouse:
     """A folder of tables that jobs write and read back."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, attempt_of: str = ""):
         self.spark = spark
         self._folder = Folder(spark, root)
+        self._attempt_of = attempt_of
+
+    def attempting(self, label: str) -> Warehouse:
+        """The same warehouse for a job that may be repeated: it publishes no table again that is in place."""
+        return Warehouse(self.spark, self._folder.root, label)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -74,6 +86,15 @@ class Warehouse:
         """Whether a write with this label has finished."""
         return self._labelled(table, label) is not None
 
+    def rows_written(self, table: str, label: str) -> int | None:
+        """The size of the finished write with this label, even if it has been replaced since."""
+        receipt = self._labelled(table, label)
+        return receipt and receipt.rows
+
+    def latest_folder(self, table: str) -> str:
+        """Where the files of the table's last write are."""
+        return self.path(table, self._in_force(table)[-1].folder)
+
     def read(self, table: str) -> DataFrame:
         """The table as last published, with everything appended and upserted since."""
         receipts = self._in_force(identifier(table, "table", "unknown_table"))
@@ -98,16 +119,28 @@ class Warehouse:
 
     def publish(self, table: str, frame: DataFrame, label: str = "", partition_by: Sequence[str] = ()) -> int:
         """Replace the table by ``frame`` and return the number of rows."""
+        if self._attempt_of:
+            return self.publish_once(table, self._attempt_of, lambda: frame, partition_by)
         return self._write(table, frame, label, replaces=True, partition_by=partition_by).rows
 
-    def publish_once(self, table: str, label: str, build: Callable[[], DataFrame]) -> int:
-        """Publish what ``build`` returns, unless a write with this label has finished before."""
-        return (self._labelled(table, label) or self._write(table, build(), label, replaces=True)).rows
+    def publish_once(
+        self, table: str, label: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> int:
+        """Publish what ``build`` returns, unless the table holds just the write with this label.
+
+        A write that something else has replaced or changed since is done again.
+        """
+        in_force = self._in_force(table)
+        if [receipt.label for receipt in in_force] == [label]:
+            return in_force[0].rows
+        return self._write(table, build(), label, replaces=True, partition_by=partition_by).rows
 
     def append(self, table: str, frame: DataFrame, label: str = "") -> int:
         """Add rows to an unpartitioned table and return their number. A label is added only once."""
-        earlier = self._labelled(table, label) if label else None
-        return (earlier or self._write(table, frame, label)).rows
+        if earlier := label and self._labelled(table, label):
+            return earlier.rows
+        self._merge_appends(table)
+        return self._write(table, frame, label).rows
 
     def upsert_once(
         self, table: str, label: str, keys: Sequence[str], changes: Callable[[DataFrame | None], DataFrame]
@@ -124,6 +157,13 @@ class Warehouse:
             self.publish(table, self.read(table))
         return self._write(table, changes(self.read(table) if n_writes else None), label, keys=keys).rows
 
+    def _merge_appends(self, table: str) -> None:
+        while len(last := self._in_force(table)[-MERGED_APPENDS:]) == MERGED_APPENDS:
+            if any(write.replaces or write.keys or write.level != last[0].level for write in last):
+                return
+            covers = sum(1 + write.covers for write in last)
+            self._write(table, self._scan(table, last), "", level=last[0].level + 1, covers=covers)
+
     def _write(
         self,
         table: str,
@@ -132,11 +172,13 @@ class Warehouse:
         replaces: bool = False,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        level: int = 0,
+        covers: int = 0,
     ) -> _Receipt:
         number = f"{self._folder.count(_receipts_of(table)) + 1:09d}"
         folder = f"{number}-{uuid.uuid4().hex[:12]}"
         rows = write_counting(frame, self.path(table, folder), partition_by=partition_by)
-        receipt = _Receipt(folder, label, rows, frame.schema.jsonValue(), replaces, list(keys))
+        receipt = _Receipt(folder, label, rows, frame.schema.jsonValue(), replaces, list(keys), level, covers)
         self._folder.write_text(f"{_receipts_of(table)}/{number}-{_digest(label)}.json", json.dumps(asdict(receipt)))
         return receipt
 
@@ -149,12 +191,12 @@ class Warehouse:
         return self._receipt(table, names[-1]) if names else None
 
     def _in_force(self, table: str) -> list[_Receipt]:
-        """The last write that replaced the table, and all later ones."""
-        receipts = []
-        for name in reversed(self._folder.names(_receipts_of(table), "*.json")):
-            receipts.append(self._receipt(table, name))
-            if receipts[-1].replaces:
-                break
+        """The last write that replaced the table, and all later ones that no merge stands in for."""
+        names, receipts = self._folder.names(_receipts_of(table), "*.json"), []
+        place = len(names) - 1
+        while place >= 0 and not (receipts and receipts[-1].replaces):
+            receipts.append(self._receipt(table, names[place]))
+            place -= 1 + receipts[-1].covers
         return receipts[::-1]
 
     def _receipt(self, table: str, name: str) -> _Receipt:
