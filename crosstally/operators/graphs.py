@@ -1,8 +1,8 @@
 """Follow links over any number of steps.
 
-Each algorithm doubles its reach with every pass, so long chains take few passes. Every pass is
-written to shared storage: plans stay short, and a lost executor costs one pass at most. No node's
-neighbours are ever gathered into a list.
+Chains, groups and paths double their reach with every pass, so long chains take few passes. Every
+pass is written to shared storage: plans stay short, and a lost executor costs one pass at most. No
+node's neighbours are ever gathered into a list.
 """
 
 from __future__ import annotations
@@ -152,3 +152,32 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             paths.union(longer).groupBy("source", "target").agg(F.min("hops").alias("hops")), F.col("hops") == reach
         )
     return paths
+
+
+def downstream_steps(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` of ``starts`` and all that they lead to, with a ``step`` greater than that of any input among them.
+
+    Steps count from 1. A node in or behind a loop has none; an edge from a node to itself is no loop.
+    Each pass moves one hop and handles only the edges still open, so no path is ever listed.
+    """
+    closed = edges.where(F.col("source") != F.col("target")).select("source", "target")
+    front, walked = starts.select(F.col("node").alias("source")), []
+    while True:
+        marked = lookup_join(closed, front.distinct().withColumn("reached", F.lit(True)), "source")
+        marked, n_reached = materialize_counting(marked, F.col("reached"))
+        walked.append(marked.where("reached").drop("reached"))
+        if not n_reached:
+            break
+        closed, front = marked.where(F.isnull("reached")).drop("reached"), walked[-1].select("target").toDF("source")
+
+    # An edge stays open while its source still waits for an input itself.
+    waiting, n_waiting = materialize_counting(union_all(walked))
+    bounds = [starts.select("node", F.lit(1).alias("step"))]
+    while n_waiting:
+        blocked, n_before = waiting.select(F.col("target").alias("source")).distinct(), n_waiting
+        waiting, n_waiting = materialize_counting(lookup_join(waiting, blocked, "source", "semi"))
+        step = len(bounds) + 1 if n_waiting < n_before else None
+        bounds.append(blocked.select(F.col("source").alias("node"), F.lit(step).cast("int").alias("step")))
+        if step is None:
+            break
+    return union_all(bounds).groupBy("node").agg(F.when(F.every(F.isnotnull("step")), F.max("step")).alias("step"))

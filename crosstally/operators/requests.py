@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crosstally.functions.names import is_identifier
 from crosstally.functions.strict_json import json_object, json_string
 from crosstally.functions.text import split_items, trimmed
-from crosstally.operators.graphs import shortest_paths
+from crosstally.operators.graphs import downstream_steps, shortest_paths
 from crosstally.operators.joins import lookup_join
 from crosstally.operators.sizing import spread
 from crosstally.plans.analysis import LEGACY_FIELDS
@@ -91,19 +91,17 @@ def is_accepted() -> Column:
     return F.col("status") == "accepted"
 
 
-def _feeds(requests: DataFrame) -> DataFrame:
-    """Each ``source`` table that a job turned into a ``target`` table, and when it last did so."""
-    inputs = ["tableA", "tableB", "sourceTable"]
+def _feeds(jobs: DataFrame, inputs: Column, target: str) -> DataFrame:
+    """Each ``source`` table that a job turned into a ``target`` table of its ``schema_name``, and when it last did."""
 
     def node(table: str) -> Column:
-        return F.struct(F.col("schemaName").alias("schema"), F.col(table).alias("table"))
+        return F.struct(F.col("schema_name").alias("schema"), F.col(table).alias("table"))
 
-    writes_a_table = (F.col("schemaName") != "") & (F.col("targetTable") != "")
+    writes_a_table = (F.col("schema_name") != "") & (F.col(target) != "")
     return materialize(
-        _with_fields(requests.select("submitted_at", "payload"), ["schemaName", "targetTable", *inputs])
-        .withColumn("input", F.explode(F.when(writes_a_table, F.array(*inputs))))
+        jobs.withColumn("input", F.explode(F.when(writes_a_table, inputs)))
         .where(F.col("input") != "")
-        .groupBy(node("input").alias("source"), node("targetTable").alias("target"))
+        .groupBy(node("input").alias("source"), node(target).alias("target"))
         .agg(F.max("submitted_at").alias("submitted_at"))
     )
 
@@ -113,7 +111,9 @@ def lineage(requests: DataFrame) -> DataFrame:
 
     ``hops`` is the length of the shortest path; ``is_origin`` marks the tables that nothing feeds.
     """
-    feeds = _feeds(requests)
+    inputs = ["tableA", "tableB", "sourceTable"]
+    jobs = _with_fields(requests.select("submitted_at", "payload"), ["schemaName", "targetTable", *inputs])
+    feeds = _feeds(jobs.withColumnRenamed("schemaName", "schema_name"), F.array(*inputs), "targetTable")
     written = feeds.select(F.col("target").alias("source"), F.lit(True).alias("is_fed")).distinct()
     return lookup_join(shortest_paths(feeds), written, "source").select(
         F.col("target.schema").alias("schema_name"),
@@ -124,29 +124,25 @@ def lineage(requests: DataFrame) -> DataFrame:
     )
 
 
-def stale_tables(requests: DataFrame) -> DataFrame:
+def stale_tables(requests: DataFrame, config: DataFrame) -> DataFrame:
     """The tables to build again: one of their inputs was rebuilt after them, or is stale itself.
 
-    ``has_newer_input`` marks the first case. Going by ascending ``n_upstream`` rebuilds every table
-    after those that feed it, loops aside.
+    Only accepted requests build anything. ``has_newer_input`` marks the first case. Going by ascending
+    ``rebuild_step`` rebuilds every table after those that feed it. The step is null in and behind a
+    loop of several tables, where no order is right.
     """
-    feeds = _feeds(requests)
+    feeds = _feeds(judge_requests(requests, config).where(is_accepted()), F.col("source_tables"), "target_table")
     built = materialize(feeds.groupBy("target").agg(F.max("submitted_at").alias("built_at")))
-    newest_inputs = (
+    tables = materialize(
         lookup_join(feeds, built.toDF("source", "input_built_at"), "source")
-        .groupBy("target")
-        .agg(F.max("submitted_at").alias("built_at"), F.max("input_built_at").alias("input_built_at"))
-    )
-    has_newer_input = (F.col("input_built_at") > F.col("built_at")).eqNullSafe(True)
-    tables = materialize(newest_inputs.withColumn("has_newer_input", has_newer_input))
-    upstream = (
-        lookup_join(shortest_paths(feeds), tables.select(F.col("target").alias("source"), "has_newer_input"), "source")
-        .groupBy("target")
-        .agg(F.count("*").alias("n_upstream"), F.bool_or("has_newer_input").alias("has_stale_input"))
+        .groupBy(F.col("target").alias("node"))
+        .agg(
+            F.max("submitted_at").alias("built_at"),
+            (F.max("input_built_at") > F.max("submitted_at")).eqNullSafe(True).alias("has_newer_input"),
+        )
     )
     return (
-        tables.join(upstream, "target")
-        .where(F.col("has_newer_input") | F.col("has_stale_input"))
-        .select("target.*", "built_at", "has_newer_input", "n_upstream")
-        .withColumnsRenamed({"schema": "schema_name", "table": "target_table"})
+        tables.join(downstream_steps(feeds, tables.where("has_newer_input")), "node")
+        .select("node.*", "built_at", "has_newer_input", "step")
+        .withColumnsRenamed({"schema": "schema_name", "table": "target_table", "step": "rebuild_step"})
     )

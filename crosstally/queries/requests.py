@@ -35,8 +35,8 @@ fields AS (
            len({sql.comma_list(_field("columnsB", "columnas_b"))}) AS n_b,
            len({sql.comma_list(_field("calculationMethods", "metodos_calculo"))}) AS n_methods
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(payload) THEN payload END AS document FROM job_requests))"""
-JOB_REQUEST_INTAKE_SQL = f"""
-WITH {_FIELDS},
+_JUDGED = f"""
+{_FIELDS},
 judged AS (
     SELECT *, CASE job_kind WHEN 'compare' THEN [schema_name, table_a, table_b, key_a, key_b, target]
                             WHEN 'refine' THEN [schema_name, source]
@@ -45,7 +45,9 @@ judged AS (
                 WHEN len(list_filter(needed, lambda name: NOT {sql.identifier("name")})) > 0 THEN 'bad_identifier'
                 WHEN job_kind = 'compare' AND (n_a = 0 OR n_a <> n_b OR n_a <> n_methods) THEN 'count_mismatch'
                 WHEN job_kind = 'refine' AND tabla IS NULL THEN 'not_configured' ELSE 'accepted' END AS status
-    FROM fields LEFT JOIN (SELECT DISTINCT tabla FROM refine_config WHERE guardar) ON tabla = source)
+    FROM fields LEFT JOIN (SELECT DISTINCT tabla FROM refine_config WHERE guardar) ON tabla = source)"""
+JOB_REQUEST_INTAKE_SQL = f"""
+WITH {_JUDGED}
 SELECT request_id, status, schema_name,
        CASE WHEN job_kind = 'compare' THEN [table_a, table_b] ELSE [source] END AS source_tables,
        CASE WHEN job_kind <> 'refine' THEN target END AS target_table
@@ -78,17 +80,29 @@ SELECT *, (schema_name, upstream_table) NOT IN (SELECT (schema_name, target) FRO
 
 def table_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result and work tables that are out of date because something upstream was built again."""
-    return stale_tables(read(spark, data_dir, "job_requests"))
+    return stale_tables(read(spark, data_dir, "job_requests"), read(spark, data_dir, "refine_config"))
 
 
 TABLE_RERUN_PLAN_SQL = f"""
-WITH RECURSIVE {_LINEAGE},
-built AS (SELECT schema_name, target AS target_table, max(submitted_at) AS built_at FROM edges GROUP BY ALL),
+WITH RECURSIVE {_JUDGED},
+edges AS (
+    SELECT schema_name, target, submitted_at,
+           unnest(CASE WHEN job_kind = 'compare' THEN [table_a, table_b] ELSE [source] END) AS input
+    FROM judged WHERE status = 'accepted' AND job_kind <> 'refine'),
+built AS (SELECT schema_name, target AS name, max(submitted_at) AS built_at FROM edges GROUP BY ALL),
 overtaken AS (
-    SELECT (p.schema_name, p.target_table) FROM paths p JOIN built t USING (schema_name, target_table)
-    JOIN built i ON i.schema_name = p.schema_name AND i.target_table = upstream_table
-    WHERE hops = 1 AND i.built_at > t.built_at)
-SELECT schema_name, target_table, built_at, bool_or((schema_name, target_table) IN (FROM overtaken)) AS has_newer_input,
-       count(*) AS n_upstream
-FROM paths JOIN built USING (schema_name, target_table) GROUP BY schema_name, target_table, built_at
-HAVING has_newer_input OR bool_or((schema_name, upstream_table) IN (FROM overtaken))"""
+    SELECT e.schema_name, target AS name FROM edges e LEFT JOIN built b ON b.schema_name = e.schema_name AND name = input
+    GROUP BY ALL HAVING max(built_at) > max(submitted_at)),
+stale(schema_name, name) AS (
+    FROM overtaken UNION SELECT schema_name, target FROM stale JOIN edges USING (schema_name) WHERE input = name),
+walks(schema_name, name, step) AS (
+    SELECT *, 1 FROM overtaken
+    UNION SELECT schema_name, target, step + 1 FROM walks JOIN edges USING (schema_name)
+          WHERE input = name AND target <> name AND step <= (SELECT count(*) FROM stale))
+SELECT schema_name, name AS target_table, built_at, min(step) = 1 AS has_newer_input,
+       CASE WHEN (schema_name, name) NOT IN (
+           WITH RECURSIVE looped(schema_name, name) AS (
+               SELECT schema_name, name FROM walks WHERE step > (SELECT count(*) FROM stale)
+               UNION SELECT schema_name, target FROM looped JOIN edges USING (schema_name) WHERE input = name)
+           SELECT (schema_name, name) FROM looped) THEN max(step) END AS rebuild_step
+FROM walks JOIN built USING (schema_name, name) GROUP BY schema_name, name, built_at"""
