@@ -1,4 +1,7 @@
-"""The streaming jobs, backfilled from the stored tables in several batches, each into a new warehouse."""
+"""The streaming jobs, backfilled from the stored tables in several batches.
+
+Given the warehouse of a stopped run, each goes on where that left off.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.jobs.structure import LOG_TABLE
-from crosstally.operators.sketches import heavy_values
 from crosstally.plans.pairs import named_pair
 from crosstally.plans.refinement import FLAG, LIST, ColumnRule, key_rules
 from crosstally.queries import sql
@@ -27,16 +29,12 @@ from crosstally.queries.tables import (
 )
 from crosstally.sources.feeds import replay
 from crosstally.sources.warehouse import Warehouse
-from crosstally.streaming.batches import state_sized_for
 from crosstally.streaming.reconcile import TimeMatch, compare_arrivals, compare_feeds, count_daily_mismatches
 from crosstally.streaming.refine import refine_arrivals
 from crosstally.streaming.structure import sync_readings
 
-# A code that is on this share of the stored records is expected to be hot in the feed as well.
-CATCH_ALL_SHARE = 0.01
-
 
-def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reconcile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A verdict on the price of every site record, given as it arrives."""
 
     def with_verdict(result: DataFrame) -> DataFrame:
@@ -48,11 +46,11 @@ def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         return result.select("record_id", "element_id", "math_sub", verdict.alias("verdict"))
 
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     pairs = named_pair("math_sub", *PRICES, "math_sub"), named_pair("agrees", *PRICES, "math_tolerance")
     analysis = plan_against_site("Precios al llegar", by_code(*pairs, how="right"))
-    feed = replay(records.select("record_id", "element_code", "billed_price"))
+    feed = replay(records.select(*analysis.comparison.columns_b), "record_id", warehouse, "feed_billed_prices")
     compare_arrivals(analysis, elements, feed, warehouse, finish=with_verdict).awaitTermination()
     return warehouse.read(analysis.result_table)
 
@@ -64,22 +62,18 @@ SELECT record_id, element_id, unit_price - billed_price AS math_sub,
 FROM site_records LEFT JOIN model_elements USING (element_code)"""
 
 
-def stream_reconcile_two_sided(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reconcile_two_sided(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Plan and site as two live feeds: the installations within a day of when their element was due."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     pairs = [
         named_pair("date_diff_seconds", *TIMES, "date_diff_seconds"),
         named_pair("math_sub", *QUANTITIES, "math_sub"),
     ]
     analysis = plan_against_site("Montaje en plazo", by_code(*pairs))
-    catch_alls = [row.key_value for row in heavy_values(records, ["element_code"], CATCH_ALL_SHARE).collect()]
-    match = TimeMatch(*TIMES, margin=timedelta(hours=24), hot_keys=catch_alls)
-    planned = replay(elements.select(*analysis.comparison.columns_a))
-    installed = replay(records.select(*analysis.comparison.columns_b))
-    with state_sized_for(records):
-        query = compare_feeds(analysis, planned, installed, match, warehouse)
-    query.awaitTermination()
+    planned = replay(elements.select(*analysis.comparison.columns_a), "element_id", warehouse, "feed_due_dates")
+    installed = replay(records.select(*analysis.comparison.columns_b), "record_id", warehouse, "feed_installations")
+    compare_feeds(analysis, planned, installed, TimeMatch(*TIMES, timedelta(hours=24)), warehouse).awaitTermination()
     return warehouse.read(analysis.result_table).drop("key_a", "key_b")
 
 
@@ -90,12 +84,13 @@ FROM {sql.MATCHED}
 WHERE installed_at BETWEEN due_at - INTERVAL 24 HOURS AND due_at + INTERVAL 24 HOURS"""
 
 
-def stream_daily_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_mismatches(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Running counts, per day of installation, of the records that are unplanned, mispriced or two days late."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     elements, records = model_and_site(spark, data_dir)
     plan = elements.select("element_code", "unit_price").toDF("key", "price")
-    feed = replay(records.select("element_code", "billed_price", "installed_at", "received_at"))
+    reported = records.select("element_code", "billed_price", "installed_at", "received_at")
+    feed = replay(reported, "received_at", warehouse, "feed_daily_records")
     arriving = feed.toDF("key", "price", "happened_at", "received_at")
     table = "daily_mismatches"
     count_daily_mismatches(table, plan, arriving, TOLERANCE, timedelta(hours=48), warehouse).awaitTermination()
@@ -111,16 +106,14 @@ FROM site_records LEFT JOIN model_elements USING (element_code)
 WHERE installed_at IS NOT NULL GROUP BY install_day"""
 
 
-def stream_refine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_refine(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A typed inventory that grows as uploads land, with resent rows dropped."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     values = [WEIGHT, ColumnRule("fire_rated", FLAG), ColumnRule("tag_text", LIST, alias="tag_list")]
     rules = [*key_rules(*ASSET_KEY), *values]
     assets, table = read(spark, data_dir, "raw_assets"), "refined_arrivals"
-    uploads = replay(assets)
-    with state_sized_for(assets):
-        query = refine_arrivals(table, uploads, rules, ["row_id", "revision"], warehouse)
-    query.awaitTermination()
+    uploads = replay(assets, "row_id", warehouse, "feed_uploads")
+    refine_arrivals(table, uploads, rules, ["row_id", "revision"], warehouse).awaitTermination()
     return warehouse.read(table).select("row_id", "human_key", "revision", *(rule.refined_name for rule in values))
 
 
@@ -130,10 +123,10 @@ SELECT DISTINCT row_id, {sql.ASSET_KEY} AS human_key, revision, {sql.amount_in("
 FROM raw_assets WHERE human_key IS NOT NULL"""
 
 
-def stream_structure_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_structure_sync(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The structure log after all catalog readings have streamed into it."""
-    warehouse = Warehouse.temporary(spark)
-    readings = replay(read(spark, data_dir, "catalog_columns"))
+    warehouse = warehouse or Warehouse.temporary(spark)
+    readings = replay(read(spark, data_dir, "catalog_columns"), "read_at", warehouse, "feed_readings")
     sync_readings(readings, read(spark, data_dir, "structure_log"), TARGET_COLUMN, warehouse).awaitTermination()
     return warehouse.read(LOG_TABLE)
 

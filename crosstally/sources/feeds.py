@@ -7,25 +7,37 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crosstally.operators.sizing import estimated_bytes, shuffle_partitions
-from crosstally.sources.scratch import scratch_path
+from crosstally.errors import Refused
+from crosstally.operators.sizing import estimated_bytes, row_hash, shuffle_partitions
+from crosstally.sources.files import files_digest
+from crosstally.sources.warehouse import Warehouse
 
-_REPLAY_FILE_BYTES = 4 << 20
+# A replayed batch has a file per task at most, and its files lie between these sizes where the table allows.
+_SMALL_FILE_BYTES, _LARGE_FILE_BYTES = 4 << 20, 128 << 20
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
-    """The files that land in a folder, as a stream with a declared schema and batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+def read_feed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+    """The files that land in a folder, as a stream with a declared schema.
+
+    A batch has as many bytes as the session's tasks handle well, or else ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * _LARGE_FILE_BYTES).parquet(path)
 
 
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """All rows of a stored table as a stream of several batches, in no particular order.
+def replay(table: DataFrame, arrival: str, warehouse: Warehouse, feed: str, min_batches: int = 3) -> DataFrame:
+    """All rows of a stored table as a stream of batches of bounded size, each file a range of ``arrival``.
 
-    This is how a streaming job is backfilled, or tried on history, without one enormous batch.
+    This is how a streaming job is backfilled, or tried on history, without one enormous batch. The files
+    are kept as the table ``feed``, so a stopped backfill finds them again. Resuming it is refused if the
+    table's own files have changed, because rows would be missed or taken twice.
     """
-    spark = table.sparkSession
-    wanted = math.ceil(estimated_bytes(table) / batches / _REPLAY_FILE_BYTES)
-    files_per_batch = max(1, min(wanted, shuffle_partitions(spark)))
-    path = scratch_path(spark)
-    table.repartition(batches * files_per_batch).write.parquet(path)
-    return read_feed(spark, path, table.schema, files_per_batch)
+    spark, size, label = table.sparkSession, estimated_bytes(table), files_digest(table)
+    if warehouse.exists(feed) and not warehouse.has(feed, label):
+        raise Refused("changed_input", f"{feed} was cut from other files; backfill into a new warehouse.")
+    files_per_batch = max(1, min(math.ceil(size / min_batches / _SMALL_FILE_BYTES), shuffle_partitions(spark)))
+    n_files = max(min_batches * files_per_batch, math.ceil(size / _LARGE_FILE_BYTES))
+    warehouse.publish_once(feed, label, lambda: table.repartitionByRange(n_files, arrival, row_hash(table)))
+    return read_feed(spark, warehouse.latest_folder(feed), table.schema, files_per_batch)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from decimal import Decimal
@@ -14,21 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crosstally.errors import Refused
 from crosstally.functions.methods import exact
+from crosstally.functions.text import exact_column
 from crosstally.operators.compare import compare
-from crosstally.operators.joins import lookup_join, pair_join
-from crosstally.operators.sizing import is_small
+from crosstally.operators.joins import pair_join, union_all
 from crosstally.plans.analysis import Analysis
 from crosstally.sources.scratch import materialize
 from crosstally.sources.warehouse import Warehouse
-from crosstally.streaming.batches import each_batch, pin_state_layout
-
-HOT_KEY_PARTS = 64
-
-
-def _narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Only the stored rows that a small batch can match, so that a large table is scanned but not shuffled."""
-    keys = batch.select(key)
-    return stored.join(F.broadcast(keys), key, "semi") if is_small(keys) and not is_small(stored) else stored
+from crosstally.streaming.batches import each_batch
+from crosstally.streaming.stored import StoredSide, clustered, with_keys_of, within_reach
 
 
 def compare_arrivals(
@@ -42,13 +35,18 @@ def compare_arrivals(
     """Append the comparison of each arriving B row with the stored side A to the result table.
 
     A ``right`` comparison also keeps the B rows without a partner. ``finish`` shapes the result rows.
+    Side A is read once, at the first batch after each start.
     """
     if analysis.comparison.how not in ("inner", "right"):
         raise Refused("bad_option", "While B rows keep arriving, no A row is known to stay without a partner.")
     analysis.comparison.check(stored_a.columns, arriving_b.columns)
 
+    laid_out: list[StoredSide] = []
+
     def join(a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
-        return pair_join(_narrowed(a, b, key), b, key, how)
+        if not laid_out:
+            laid_out.append(StoredSide(a, key))
+        return laid_out[0].join(b, how)
 
     def handle(batch: DataFrame, label: str) -> None:
         warehouse.append(analysis.result_table, finish(compare(stored_a, batch, analysis.comparison, join)), label)
@@ -58,74 +56,70 @@ def compare_arrivals(
 
 @dataclass(frozen=True)
 class TimeMatch:
-    """When rows of two feeds belong together: their times lie at most ``margin`` apart.
-
-    Without ``lateness``, a row waits for partners forever and no pair is ever lost; with it, state
-    is freed, and rows that come later than that are dropped. The B rows of ``hot_keys`` are spread
-    over many state partitions. ``margin`` and ``hot_keys`` cannot change between restarts.
-    """
+    """When rows of two feeds belong together: their times lie at most ``margin`` apart."""
 
     time_a: str
     time_b: str
     margin: timedelta
-    lateness: str | None = None
-    hot_keys: Sequence[object] = ()
 
 
 def compare_feeds(
     analysis: Analysis, a: DataFrame, b: DataFrame, match: TimeMatch, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Append each pair of rows with equal keys and close times to the result table, whichever comes first."""
+    """Append each pair of rows with equal keys and close times to the result table, whichever comes first.
+
+    Rows wait for partners in two stored tables, in order of time, so none is ever too late. Each batch is
+    joined with the waiting rows near it in time. Its hot keys are found afresh, on either side, so a key
+    may turn hot at any moment.
+    """
     comparison, table = analysis.comparison, analysis.result_table
     if comparison.how != "inner":
         raise Refused("bad_option", "Two feeds can be compared only on the rows that find a partner.")
-    pairs = compare(
-        _with_instant(a, match.time_a, "_time_a", match.lateness),
-        _with_instant(b, match.time_b, "_time_b", match.lateness),
-        replace(comparison, keep_a=[*comparison.keep_a, "_time_a"], keep_b=[*comparison.keep_b, "_time_b"]),
-        join=partial(_join_in_time, match),
-    )
-    pin_state_layout(warehouse, table, f"margin {match.margin} and hot keys {sorted(map(str, match.hot_keys))}")
-
-    def handle(batch: DataFrame, label: str) -> None:
-        if warehouse.has(table, label):
-            # The rows are stored already, but only running the batch commits its state.
-            batch.count()
-        else:
-            warehouse.append(table, batch, label)
-
-    return each_batch(pairs.drop("_time_a", "_time_b"), handle, warehouse, table, every)
+    comparison.check(a.columns, b.columns)
+    timed = replace(comparison, keep_a=[*comparison.keep_a, "_at_a"], keep_b=[*comparison.keep_b, "_at_b"])
+    waiting_a, waiting_b, reach = f"{table}_waiting_a", f"{table}_waiting_b", match.margin // timedelta(microseconds=1)
 
+    def pairs(rows_a: DataFrame, rows_b: DataFrame, arriving: str) -> DataFrame:
+        sides = rows_a.withColumnRenamed("_at", "_at_a"), rows_b.withColumnRenamed("_at", "_at_b")
+        return compare(*sides, timed, partial(_join_in_time, reach, arriving)).drop("_at_a", "_at_b")
 
-def _with_instant(feed: DataFrame, column: str, name: str, lateness: str | None) -> DataFrame:
-    """Watermarks need instants. Counting from the epoch keeps the session's time zone out of them."""
-    since_epoch = F.col(column).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
-    rows = feed.where(F.isnotnull(column)).withColumn(name, F.timestamp_seconds(since_epoch.cast("decimal(20,6)")))
-    return rows.withWatermark(name, lateness) if lateness else rows
-
-
-def _join_in_time(match: TimeMatch, a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
+    def handle(batch: DataFrame, label: str) -> None:
+        # The batch's B rows are stored before its pairs, and its A rows after. So each pair is made exactly once,
+        # wherever a run is stopped.
+        arrived = materialize(batch)
+        new_a, new_b = (arrived.where(F.isnotnull(side)).select(f"{side}.*") for side in "ab")
+        warehouse.append(waiting_b, clustered(new_b, "_at"), label)
+        if not warehouse.has(table, label):
+            found = [pairs(new_a, within_reach(warehouse.read(waiting_b), new_a, "_at", reach), "a")]
+            if warehouse.exists(waiting_a):
+                found.append(pairs(within_reach(warehouse.read(waiting_a), new_b, "_at", reach), new_b, "b"))
+            warehouse.append(table, union_all(found), label)
+        warehouse.append(waiting_a, clustered(new_a, "_at"), label)
+
+    feeds = _timed_rows(a, comparison.columns_a, match.time_a), _timed_rows(b, comparison.columns_b, match.time_b)
+    return each_batch(union_all(feed.toDF(side) for feed, side in zip(feeds, "ab")), handle, warehouse, table, every)
+
+
+def _timed_rows(feed: DataFrame, columns: list[str], time: str) -> DataFrame:
+    """Each row that has a time as one struct. ``_at`` counts microseconds from the epoch, whatever the time zone."""
+    since_epoch = exact_column(time).cast("timestamp_ntz") - F.lit("1970-01-01").cast("timestamp_ntz")
+    micros = (since_epoch.cast("decimal(20,6)") * 1_000_000).cast("bigint")
+    return feed.where(exact_column(time).isNotNull()).select(F.struct(*map(exact_column, columns), micros.alias("_at")))
+
+
+def _join_in_time(reach: int, arriving: str, a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
     """Join on key and time slot, so that a row meets its neighbours in time and not its key's whole history.
 
-    A slot is twice the margin long. So an A row waits in two slots, and a B row in one.
+    A slot is twice the margin long. So an A row looks into two slots, and a B row lies in one.
     """
-    time_a, time_b = F.col("_time_a"), F.col("_time_b")
-    micros_a, micros_b = F.unix_micros(time_a), F.unix_micros(time_b)
-    reach = match.margin // timedelta(microseconds=1)
+    at_a, at_b = F.col("_at_a"), F.col("_at_b")
 
     def slot(micros: Column) -> Column:
         return F.floor(micros / max(2 * reach, 1))
 
-    parts = F.when(F.col(key).isin(*match.hot_keys), HOT_KEY_PARTS).otherwise(1)
-    a = a.withColumn("_slot", F.explode(F.sequence(slot(micros_a - reach), slot(micros_a + reach))))
-    a = a.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-    b = b.withColumns({"_slot": slot(micros_b), "_part": F.pmod(F.hash(*b.columns), parts)})
-    joined = a.join(b, [key, "_slot", "_part"], how).where(F.abs(micros_a - micros_b) <= reach)
-    if not match.lateness:
-        return joined
-    # Spark derives from this looser bound when a waiting row can be forgotten.
-    horizon = F.lit(match.margin + timedelta(days=1))
-    return joined.where(time_b.between(time_a - horizon, time_a + horizon))
+    a, b = (a, with_keys_of(b, a, key)) if arriving == "a" else (with_keys_of(a, b, key), b)
+    a = a.withColumn("_slot", F.explode(F.sequence(slot(at_a - reach), slot(at_a + reach))))
+    return pair_join(a, b.withColumn("_slot", slot(at_b)), [key, "_slot"], how).where(F.abs(at_a - at_b) <= reach)
 
 
 def count_daily_mismatches(
@@ -145,6 +139,7 @@ def count_daily_mismatches(
     """
     prices = materialize(plan.groupBy("key").agg(F.struct(F.min("price"), F.max("price")).alias("planned")))
     lowest, highest = (F.col("planned")[name] for name in prices.schema["planned"].dataType.names)
+    planned = StoredSide(prices, "key")
     counted = {
         "n_records": F.lit(True),
         "n_unmatched": F.isnull("planned"),
@@ -153,7 +148,7 @@ def count_daily_mismatches(
     }
 
     def counts_with(batch: DataFrame) -> DataFrame:
-        rows = lookup_join(batch, _narrowed(prices, batch, "key"), "key").select(
+        rows = planned.join(batch, "right").select(
             F.col("happened_at").cast("date").alias("day"),
             *[F.when(condition, 1).otherwise(0).cast("bigint").alias(name) for name, condition in counted.items()],
         )
@@ -162,6 +157,7 @@ def count_daily_mismatches(
         return rows.groupBy("day").agg(*[F.sum(name).alias(name) for name in counted])
 
     def handle(batch: DataFrame, label: str) -> None:
-        warehouse.publish_once(table, label, partial(counts_with, batch))
+        if not warehouse.has(table, label):
+            warehouse.publish(table, counts_with(batch), label)
 
     return each_batch(arriving.where(F.isnotnull("happened_at")), handle, warehouse, table, every)

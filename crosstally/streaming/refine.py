@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegralType
 
 from crosstally.operators.refine import refine, unkeyed_rows
 from crosstally.operators.sizing import where_computed
 from crosstally.plans.names import require_columns
 from crosstally.plans.refinement import ColumnRule
+from crosstally.sources.scratch import materialize
 from crosstally.sources.warehouse import Warehouse
 from crosstally.streaming.batches import each_batch
+from crosstally.streaming.stored import clustered, with_keys_of, within_reach
 
 
 def refine_arrivals(
@@ -29,31 +30,27 @@ def refine_arrivals(
 ) -> StreamingQuery:
     """Append the refined rows to ``table``, and the raw rows without a full key to ``quarantine_<table>``.
 
-    The stream's state is the set of row ids seen, so a resent row is dropped however late it comes.
+    Both tables keep the ``row_id``, by which a resent row is recognized however late it comes. A row is
+    refined before it is shuffled, so only the rows for the quarantine travel whole, and its copies
+    shrink to one in each task.
     """
-    require_columns([row_id, *keep, *(rule.column for rule in rules)], uploads.columns)
+    keep = list(dict.fromkeys([row_id, *keep]))
+    require_columns([*keep, *(rule.column for rule in rules)], uploads.columns)
+
+    def append_unseen(target: str, rows: DataFrame, label: str) -> None:
+        if warehouse.has(target, label):
+            return
+        rows = materialize(rows.dropDuplicates([row_id]))
+        if warehouse.exists(target):
+            seen = warehouse.read(target).select(row_id)
+            if isinstance(seen.schema[0].dataType, IntegralType):
+                seen = within_reach(seen, rows, row_id)
+            seen = with_keys_of(seen, rows, row_id).toDF("_seen")
+            rows = rows.join(seen, F.col(row_id).eqNullSafe(F.col("_seen")), "anti")
+        warehouse.append(target, clustered(rows, row_id), label)
 
     def handle(batch: DataFrame, label: str) -> None:
-        # Counting runs the batch once for both tables. It also commits the state if both skip a replay.
-        batch.persist().count()
-        try:
-            warehouse.append(f"quarantine_{table}", unkeyed_rows(batch, rules), label)
-            warehouse.append(table, where_computed(refine(batch, rules, keep), F.isnotnull("human_key")), label)
-        finally:
-            batch.unpersist()
+        append_unseen(f"quarantine_{table}", unkeyed_rows(batch, rules), label)
+        append_unseen(table, where_computed(refine(batch, rules, keep), F.isnotnull("human_key")), label)
 
-    return each_batch(_thinned(uploads, row_id).dropDuplicates([row_id]), handle, warehouse, table, every)
-
-
-def _thinned(stream: DataFrame, key: str) -> DataFrame:
-    """The stream without the copies that lie close together.
-
-    On a stream, ``dropDuplicates`` shuffles every row, so all copies of a much-resent one would meet in one task.
-    """
-
-    def first_of_each(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            keys = chunk.column(key)
-            yield chunk.take(pc.index_in(keys.unique(), value_set=keys))
-
-    return stream.mapInArrow(first_of_each, stream.schema)
+    return each_batch(uploads, handle, warehouse, table, every)

@@ -4,17 +4,20 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from crosstally import Analysis, Comparison, named_pair
+from crosstally import Analysis, Comparison, Warehouse, named_pair
 from crosstally.jobs.structure import LOG_TABLE
 from crosstally.plans.refinement import key_rules
+from crosstally.queries.index import QUERIES, statement_of
 from crosstally.queries.tables import SCHEMAS
 from crosstally.sources.feeds import read_feed, replay
-from crosstally.streaming.batches import state_sized_for
+from crosstally.sources.scratch import materialize
+from crosstally.streaming import stored
 from crosstally.streaming.reconcile import TimeMatch, compare_arrivals, compare_feeds, count_daily_mismatches
 from crosstally.streaming.refine import refine_arrivals
 from crosstally.streaming.structure import sync_readings
-from tests.support import assert_rows, refused, settings, stopping
+from tests.support import assert_matches_sql, assert_rows, plan_of, refused, rows_of, settings, stopping, writes_to
 
 NOON, DAY, TICK = datetime(2025, 3, 29, 12), timedelta(days=1), timedelta(microseconds=1)
 
@@ -50,66 +53,110 @@ def analysis_of(how, method):
     return Analysis("Live", "a", "b", Comparison("key", "key", [pair], how, keep_a=["x"], keep_b=["y"]))
 
 
-def test_a_replay_has_all_rows_in_several_batches(spark, tmp_path):
-    sizes = []
-    writer = replay(spark.range(300)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
-    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path)).awaitTermination()
+def fullest_task(frame) -> float:
+    loads = [load["count"] for load in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(loads, default=0) / max(sum(loads), 1)
+
+
+def test_a_replay_has_all_rows_in_several_batches(spark, warehouse, tmp_path):
+    sizes, table = [], materialize(spark.range(300))
+    writer = replay(table, "id", warehouse, "feed").writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "state")).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == 300
+    with refused("changed_input"):
+        replay(materialize(spark.range(301)), "id", warehouse, "feed")
+
+
+@pytest.mark.parametrize(
+    "name, table, feed",
+    [
+        ("stream_reconcile", "c_results_preciosAlLlegar", "feed_billed_prices"),
+        ("stream_reconcile_two_sided", "c_results_montajeEnPlazo", "feed_due_dates"),
+        ("stream_daily_mismatches", "daily_mismatches", "feed_daily_records"),
+        ("stream_refine", "quarantine_refined_arrivals", "feed_uploads"),
+        ("stream_structure_sync", "headers_last_seen", "feed_readings"),
+    ],
+)
+def test_a_stopped_backfill_goes_on_where_it_left_off(spark, tiny_dir, warehouse, name, table, feed):
+    with stopping(table, after_write=True):
+        QUERIES[name](spark, tiny_dir, warehouse)
+    assert_matches_sql(QUERIES[name](spark, tiny_dir, warehouse), statement_of(QUERIES[name]), tiny_dir)
+    assert (writes_to(warehouse, feed), writes_to(warehouse, table)) == (1, 3)
+
+
+def test_a_stored_side_is_not_shuffled_and_its_hot_keys_are_spread(spark, as_if_large):
+    side = spark.range(3000).selectExpr("string(if(id < 1000, 0, id)) AS key", "id AS x")
+    batch = materialize(spark.range(9000).selectExpr("string(if(id < 3000, nullif(id, 7), 2000)) AS key", "id AS y"))
+    joined = stored.StoredSide(side, "key").join(batch, "right")
+    before_buckets, found, _ = plan_of(joined).partition("Bucketed: true")
+    assert found and "Exchange" not in before_buckets
+    assert fullest_task(joined) < 0.4
+    assert_rows(joined, rows_of(side.join(batch, "key", "right")))
+
+
+def test_only_the_stored_rows_near_a_batch_are_read(spark, frame, as_if_large):
+    near = stored.within_reach(materialize(spark.range(9000)), frame([(5,), (8000,), (8001,)], "id bigint"), "id", 1)
+    assert_rows(near, [(n,) for n in (4, 5, 6, 7999, 8000, 8001, 8002)])
 
 
 def test_arrivals_against_a_stored_table(frame, landing, warehouse, stop_and_restart):
-    stored, feed = frame([("k", 5), ("k", 7), (None, 1)], "key string, x int"), landing("b", "key string, y int")
+    table, feed = frame([("k", 5), ("k", 7), (None, 1)], "key string, x int"), landing("b", "key string, y int")
 
     def start():
-        return compare_arrivals(analysis_of("right", "math_sub"), stored, feed.stream, warehouse)
+        return compare_arrivals(analysis_of("right", "math_sub"), table, feed.stream, warehouse)
 
     feed.land(("k", 1))
     feed.land((None, 2))
     stop_and_restart(start, "c_results_live")
     assert_rows(warehouse.read("c_results_live").select("x", "y", "result"), [(5, 1, 4), (7, 1, 6), (None, 2, None)])
     with refused("bad_option"):
-        compare_arrivals(analysis_of("full", "math_sub"), stored, feed.stream, warehouse)
+        compare_arrivals(analysis_of("full", "math_sub"), table, feed.stream, warehouse)
 
 
 def test_a_small_batch_against_a_large_table(spark, landing, warehouse):
-    stored, feed = spark.range(100_000).selectExpr("id AS key", "id AS x"), landing("b", "key bigint, y int")
+    table, feed = spark.range(100_000).selectExpr("id AS key", "id AS x"), landing("b", "key bigint, y int")
     feed.land((5, 1), (5, 2), (-1, 3))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
-        compare_arrivals(analysis_of("right", "math_sub"), stored, feed.stream, warehouse).awaitTermination()
+        compare_arrivals(analysis_of("right", "math_sub"), table, feed.stream, warehouse).awaitTermination()
     assert_rows(warehouse.read("c_results_live").select("y", "result"), [(1, 4), (2, 3), (3, None)])
 
 
-def test_rows_wait_for_their_partners_across_restarts(landing, warehouse, stop_and_restart):
+@pytest.mark.parametrize("stopped_at", ["c_results_live", "c_results_live_waiting_a"])
+def test_rows_wait_for_their_partners_across_restarts(landing, warehouse, stop_and_restart, stopped_at):
     a, b = landing("a", "key string, x timestamp_ntz"), landing("b", "key string, y timestamp_ntz")
-    match = TimeMatch("x", "y", DAY, hot_keys=["hot"])
+    match = TimeMatch("x", "y", DAY)
 
     def start():
         return compare_feeds(analysis_of("inner", "date_diff_seconds"), a.stream, b.stream, match, warehouse)
 
     a.land(("hot", NOON), ("cold", NOON + 300 * DAY), (None, NOON), ("hot", None))
     b.land(("cold", NOON), ("hot", NOON), (None, NOON))
-    stop_and_restart(start, "c_results_live")
+    stop_and_restart(start, stopped_at)
     a.land(("cold", NOON + DAY))
     b.land(*[("hot", NOON + gap) for gap in (DAY, -DAY, DAY + TICK, -DAY - TICK)])
     start().awaitTermination()
     expected = [("hot", 0), ("hot", 86400), ("hot", -86400), ("cold", 86400)]
     assert_rows(warehouse.read("c_results_live").select("key_a", "result"), expected)
 
-    match = TimeMatch("x", "y", DAY, hot_keys=["cold"])
-    with refused("bad_option"):
-        start()
 
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_key_that_turns_hot_after_a_restart_is_spread(landing, warehouse, as_if_large, monkeypatch, hot_side):
+    feeds = landing("a", "key string, x timestamp_ntz"), landing("b", "key string, y timestamp_ntz")
+    analysis, append, shares = analysis_of("inner", "date_equal"), Warehouse.append, []
 
-def test_a_bound_on_lateness_frees_the_state(landing, warehouse):
-    a, b = landing("a", "key string, x timestamp_ntz"), landing("b", "key string, y timestamp_ntz")
-    for moment in (NOON, NOON + 30 * DAY):
-        a.land(("k", moment))
-        b.land(("k", moment))
-    match = TimeMatch("x", "y", DAY, lateness="2 days")
-    query = compare_feeds(analysis_of("inner", "date_equal"), a.stream, b.stream, match, warehouse)
-    query.awaitTermination()
-    assert warehouse.read("c_results_live").count() == 2
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == 3
+    def measured(own, table, rows, label):
+        if table == analysis.result_table:
+            shares.append(fullest_task(rows))
+        return append(own, table, rows, label)
+
+    for feed in feeds:
+        feed.land(("k", NOON))
+    arguments = (analysis, *(feed.stream for feed in feeds), TimeMatch("x", "y", DAY), warehouse)
+    compare_feeds(*arguments).awaitTermination()
+    feeds[hot_side].land(*[("k", NOON + number * TICK) for number in range(3000)])
+    monkeypatch.setattr(Warehouse, "append", measured)
+    compare_feeds(*arguments).awaitTermination()
+    assert warehouse.read(analysis.result_table).count() == 3001 and 0 < shares[0] < 0.5
 
 
 def test_daily_counts_take_late_rows_once(frame, landing, warehouse, stop_and_restart):
@@ -126,7 +173,7 @@ def test_daily_counts_take_late_rows_once(frame, landing, warehouse, stop_and_re
     assert_rows(warehouse.read("daily"), [(NOON.date(), 3, 1, 0, 1), ((NOON + 90 * DAY).date(), 1, 0, 1, 0)])
 
 
-def test_resent_rows_are_recognized_after_a_restart(landing, warehouse, stop_and_restart):
+def test_resent_rows_are_recognized_after_a_restart(landing, warehouse, stop_and_restart, at_both_sizes):
     feed = landing("sheet", "row_id bigint, room string")
 
     def start():
@@ -140,17 +187,6 @@ def test_resent_rows_are_recognized_after_a_restart(landing, warehouse, stop_and
     assert_rows(warehouse.read("quarantine_rooms"), [(2, " ")])
 
 
-def test_little_state_gets_few_partitions_and_the_session_is_left_as_it_was(spark, landing, warehouse):
-    feed = landing("sheet", "row_id bigint, room string")
-    feed.land((1, "a"))
-    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
-        with state_sized_for(spark.range(10)):
-            query = refine_arrivals("rooms", feed.stream, key_rules("room"), ["row_id"], warehouse)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
-        query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
-
-
 def test_late_and_split_readings_give_the_same_log(frame, landing, warehouse, stop_and_restart):
     feed = landing("catalog", "table_name string, column_name string, read_at timestamp_ntz, sample_value string")
     future, later = NOON + 9 * DAY, NOON + DAY
