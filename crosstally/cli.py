@@ -16,11 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.errors import Refused
 from crosstally.jobs import Completion
+from crosstally.jobs.catalog import CATALOG_TABLE, add_reading
 from crosstally.jobs.intake import take_in_requests
 from crosstally.jobs.preview import preview_table
+from crosstally.jobs.queue import request_outcomes, work_off_queue
 from crosstally.jobs.reconcile import run_analysis
 from crosstally.jobs.refine import RULES_TABLE, refine_table
 from crosstally.jobs.saved import build_saved_work_tables, run_saved_analyses
+from crosstally.jobs.settings import save_settings
 from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns, sync_catalog, sync_live_tables
 from crosstally.jobs.submitted import read_payload, run_request
 from crosstally.jobs.worktable import build_work_table
@@ -31,6 +34,7 @@ from crosstally.plans.worktable import WorkTable
 from crosstally.queries.index import QUERIES, stores_tables
 from crosstally.session import build_session
 from crosstally.sources import Layered, Source
+from crosstally.sources.files import files_digest
 from crosstally.sources.parquet import ParquetFolder
 from crosstally.sources.warehouse import Warehouse
 
@@ -53,6 +57,9 @@ class _Call:
     def analysis(self) -> Analysis:
         return Analysis.from_request(read_payload(self.payload()))
 
+    def open_schema(self, schema: str) -> tuple[Source, Warehouse]:
+        return _open(self.warehouse.spark, f"{self.args.data}/{schema}", f"{self.args.out}/{schema}")
+
 
 def _open(spark: SparkSession, data: str, out: str) -> tuple[Source, Warehouse]:
     warehouse = Warehouse(spark, out)
@@ -83,11 +90,13 @@ def _worktable(call: _Call) -> None:
 
 def _submit(call: _Call) -> None:
     """Run a job request as submitted. Its schema is a folder within --data and --out."""
+    _report(run_request(call.args.kind, call.payload(), call.open_schema))
 
-    def open_schema(schema: str) -> tuple[Source, Warehouse]:
-        return _open(call.warehouse.spark, f"{call.args.data}/{schema}", f"{call.args.out}/{schema}")
 
-    _report(run_request(call.args.kind, call.payload(), open_schema))
+def _work(call: _Call) -> None:
+    """Run the queued requests that have not run yet. Each schema is a folder within --data and --out."""
+    print(f"{work_off_queue(call.warehouse, call.open_schema)} requests run")
+    _show(request_outcomes(call.warehouse).groupBy("status").count().orderBy("status"))
 
 
 def _saved(call: _Call) -> None:
@@ -111,7 +120,7 @@ def _sync(call: _Call) -> None:
     if args.tables:
         _show(sync_live_tables(args.tables, call.source, log, args.target_column, datetime.now(), call.warehouse))
     else:
-        _show(sync_catalog(call.source.read("catalog_columns"), log, args.target_column, call.warehouse))
+        _show(sync_catalog(call.source.read(CATALOG_TABLE), log, args.target_column, call.warehouse))
 
 
 def _configure(call: _Call) -> None:
@@ -119,6 +128,19 @@ def _configure(call: _Call) -> None:
     _report(configure_new_columns(call.source.read(CONFIG_TABLE), call.source.read(LOG_TABLE), call.warehouse))
 
 
+def _save(call: _Call) -> None:
+    """Save a table of submitted refiner settings into the configuration."""
+    submitted = call.source.read(call.args.table)
+    known = map(call.source.read, (CONFIG_TABLE, LOG_TABLE, RULES_TABLE))
+    _report(save_settings(submitted, files_digest(submitted), *known, call.warehouse))
+
+
+def _catalog(call: _Call) -> None:
+    """Add a reading of all schemas, the folders within --data, to the catalog."""
+    schemas = ParquetFolder(call.warehouse.spark, call.args.data).schemas()
+    _report(add_reading(schemas, call.source.read(CATALOG_TABLE), datetime.now(), call.warehouse))
+
+
 def _intake(call: _Call) -> None:
     """Sort new job requests into the queue and the quarantine."""
     queued, refused = take_in_requests(call.source.read("job_requests"), call.source.read(CONFIG_TABLE), call.warehouse)
@@ -181,7 +203,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--target-column", default="propiedad", help="log column that receives each header's name")
 
     command("configure", _configure)
+    command("save", _save)("table", help="settings in the shape of the configuration table")
+    command("catalog", _catalog)
     command("intake", _intake)
+    command("work", _work)
 
     option = command("preview", _preview)
     option("table", nargs="?")

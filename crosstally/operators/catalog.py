@@ -7,6 +7,8 @@ A catalog has one row per column read: ``table_schema``, ``table_name``, ``table
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ from crosstally.operators.ordering import number_within
 from crosstally.sources.scratch import materialize
 
 TABLE = ["table_schema", "table_name"]
+BASE_TABLE = "BASE TABLE"
+# The database's own schemas: the standard one, and "pg" with anything after it.
+_SYSTEM_SCHEMA = r"(?s)information_schema|pg.+"
+
+
+def is_system_schema(name: str) -> bool:
+    """Whether a schema belongs to the database itself."""
+    return re.fullmatch(_SYSTEM_SCHEMA, name) is not None
+
+
+def with_reading(catalog: DataFrame, reading: DataFrame) -> DataFrame:
+    """The catalog's distinct rows and a new reading, which replaces any rows of the same tables and time."""
+    read = reading.select(*TABLE, "read_at").distinct()
+    return lookup_join(catalog, read, read.columns, "anti").distinct().select(*catalog.columns).unionByName(reading)
 
 
 def latest_readings(catalog: DataFrame) -> DataFrame:
@@ -32,7 +48,7 @@ def pickable_tables(catalog: DataFrame) -> DataFrame:
     ``n_hidden`` counts the columns whose names are no identifiers.
     """
     schema, name = F.col("table_schema"), trimmed("column_name")
-    is_system = (schema == "information_schema") | (schema.startswith("pg") & (schema != "pg"))
+    is_system = schema.rlike(rf"\A(?:{_SYSTEM_SCHEMA})\z")
     addressable = is_identifier(trimmed(schema)) & is_identifier(trimmed("table_name")) & ~is_system
     listed = F.when(is_identifier(name), F.struct("ordinal_position", name.alias("name")))
     return (
@@ -41,7 +57,7 @@ def pickable_tables(catalog: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(listed))["name"].alias("column_names"),
             F.count_if(listed.isNull()).alias("n_hidden"),
-            F.bool_or(F.col("table_type") == "BASE TABLE").alias("_is_base"),
+            F.bool_or(F.col("table_type") == BASE_TABLE).alias("_is_base"),
         )
         .where("_is_base")
         .drop("_is_base")

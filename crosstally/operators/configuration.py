@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosstally.functions.names import is_identifier
 from crosstally.functions.text import names_where, usable_pattern
 from crosstally.operators.joins import lookup_join, union_all
 from crosstally.operators.ordering import latest_rows
@@ -66,6 +67,31 @@ def with_default_settings(config: DataFrame, log: DataFrame) -> DataFrame:
     return latest_rows(candidates, SETTING_KEY, ["_stored", "config_id"]).select(*stored.columns)
 
 
+def judge_settings(submitted: DataFrame, log: DataFrame, cleaning_rules: DataFrame) -> DataFrame:
+    """Submitted settings with the first ``reason`` to refuse each, or null. Text is compared exactly.
+
+    The reasons are bad_identifier, deprecated_column, unknown_format and unknown_rule. A column that
+    the log does not know passes, and so does any role.
+    """
+    retired = _logged_columns(log).where(~F.col("vigente")).distinct()
+    rules = cleaning_rules.select(F.col("regla").alias("regla_limpieza"), F.lit(True).alias("_rule_exists")).distinct()
+    facts = lookup_join(lookup_join(submitted, retired, SETTING_KEY), rules, "regla_limpieza", keys_like=submitted)
+    reason = (
+        F.when(~(is_identifier("tabla") & is_identifier("propiedad")).eqNullSafe(True), "bad_identifier")
+        .when(~F.col("vigente"), "deprecated_column")
+        .when(~F.col("formato_entrada").isin(*FORMATS).eqNullSafe(True), "unknown_format")
+        .when((F.col("regla_limpieza") != "") & F.isnull("_rule_exists"), "unknown_rule")
+    )
+    return facts.select(*submitted.columns, reason.alias("reason"))
+
+
+def saved_settings(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The new rows of the columns that have an accepted submission: the newest setting, and ``n_saved`` in all."""
+    touched = stored.join(accepted.select(*SETTING_KEY).distinct(), SETTING_KEY, "semi")
+    rows = union_all([touched, accepted.withColumns({"n_saved": F.lit(1), "is_new": F.lit(False)})])
+    return latest_rows(rows, SETTING_KEY, ["config_id"], {"n_saved": F.sum("n_saved")}).select(*stored.columns)
+
+
 def audit_settings(config: DataFrame, log: DataFrame, cleaning_rules: DataFrame) -> DataFrame:
     """One row per kept setting and ``finding`` that would make refining go wrong."""
     place = F.when(F.col("rol") == KEY_ROLE, F.struct("tabla", "orden_llave"))

@@ -4,10 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosstally.jobs.catalog import CATALOG_TABLE, add_reading
 from crosstally.operators.catalog import drift_events, judge_names, pickable_tables, rename_candidates
 from crosstally.operators.drafts import missing_columns
 from crosstally.queries import sql
-from crosstally.queries.tables import read
+from crosstally.queries.structure import YEAR_END_SYNC
+from crosstally.queries.tables import read, stored_copy
+from crosstally.sources.parquet import ParquetFolder
+from crosstally.sources.warehouse import Warehouse
+
+# The schema that each of the firm's live tables belongs to.
+LIVE_SCHEMAS = {"obra": ("model_elements", "site_records", "match_reviews"), "cargas": ("raw_assets", "raw_rooms")}
+
+
+def catalog_reading_job(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The stored catalog after a year-end reading of the firm's live schemas."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    schemas = {name: ParquetFolder(spark, data_dir, dict.fromkeys(tables)) for name, tables in LIVE_SCHEMAS.items()}
+    done = add_reading(schemas, stored_copy(warehouse, data_dir, CATALOG_TABLE), YEAR_END_SYNC, warehouse)
+    return warehouse.read(done.table)
 
 
 def catalog_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crosstally.jobs.settings import save_settings
 from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns
-from crosstally.operators.configuration import audit_settings, gate_counts
+from crosstally.operators.configuration import SETTING_KEY, audit_settings, gate_counts
 from crosstally.queries import sql
 from crosstally.queries.tables import read, stored_copy
+from crosstally.sources.scratch import materialize
 from crosstally.sources.warehouse import Warehouse
 
 
@@ -42,6 +45,29 @@ FROM structure_log l ANTI JOIN refine_config c ON l.tabla = c.tabla AND l.column
 WHERE vigente"""
 
 
+def ingest_config_save(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The configuration that users' submissions build up from nothing: each column's first, then all later ones."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    submitted, log = _config_and_log(spark, data_dir)
+    rules, table = read(spark, data_dir, "cleaning_rules"), "saved_refine_config"
+    firsts = materialize(submitted.groupBy(*SETTING_KEY).agg(F.min("config_id").alias("config_id")).select("config_id"))
+    for load_id, how in {"first choices": "semi", "corrections": "anti"}.items():
+        load = submitted.join(firsts, "config_id", how)
+        save_settings(load, load_id, submitted.limit(0), log, rules, warehouse, table)
+    stored = warehouse.read(table)
+    return stored.select(*dict.fromkeys([*SETTING_KEY, *stored.columns]))
+
+
+INGEST_CONFIG_SAVE_SQL = f"""
+SELECT tabla, propiedad, * EXCLUDE (tabla, propiedad), count(*) OVER (PARTITION BY tabla, propiedad) AS n_saved
+FROM refine_config c
+ANTI JOIN structure_log l ON l.tabla = c.tabla AND l.columna_origen = c.propiedad AND NOT vigente
+WHERE {sql.identifier("tabla")} AND {sql.identifier("propiedad")}
+      AND formato_entrada IN ('texto', 'numero', 'si_no', 'lista')
+      AND (coalesce(regla_limpieza, '') = '' OR regla_limpieza IN (SELECT regla FROM cleaning_rules))
+QUALIFY config_id = max(config_id) OVER (PARTITION BY tabla, propiedad)"""
+
+
 def structure_config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settings that name a lost column, an unknown rule or format, or a taken place in the key."""
     return audit_settings(*_config_and_log(spark, data_dir), read(spark, data_dir, "cleaning_rules"))

@@ -17,6 +17,13 @@ class Source(Protocol):
         """The table; refused as ``unknown_table`` if there is none of that name."""
 
 
+class Schema(Source, Protocol):
+    """A source that can also tell which tables it has."""
+
+    def tables(self) -> list[str]:
+        """The names of the base tables that can be read."""
+
+
 class Sink(Protocol):
     """Anything that stores tables by name."""
 

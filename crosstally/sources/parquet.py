@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crosstally.errors import Refused
+from crosstally.functions.names import IDENTIFIER
 from crosstally.plans.names import identifier
 from crosstally.sources.files import Folder
 
@@ -14,9 +16,9 @@ _SUFFIX = ".parquet"
 
 
 class ParquetFolder:
-    """A read-only source. Given ``schemas``, it offers only those tables and infers nothing."""
+    """A read-only source. Given ``schemas``, it offers only those tables, and infers only the schemas left None."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str | None] | None = None):
         self._spark = spark
         self._folder = Folder(spark, root)
         self._schemas = schemas
@@ -24,7 +26,13 @@ class ParquetFolder:
     def tables(self) -> list[str]:
         """The names of the tables on offer."""
         found = [name.removesuffix(_SUFFIX) for name in self._folder.names("", f"*{_SUFFIX}")]
-        return [table for table in found if self._schemas is None or table in self._schemas]
+        usable = [table for table in found if re.fullmatch(IDENTIFIER, table)]
+        return [table for table in usable if self._schemas is None or table in self._schemas]
+
+    def schemas(self) -> dict[str, ParquetFolder]:
+        """Each subfolder, by name, as a source of its own."""
+        names = [name for name in self._folder.names("", "[!_]*") if re.fullmatch(IDENTIFIER, name)]
+        return {name: ParquetFolder(self._spark, self._folder.path(name)) for name in names}
 
     def read(self, table: str) -> DataFrame:
         """The table of that name."""
@@ -32,5 +40,6 @@ class ParquetFolder:
         offered = self._schemas is None or table in self._schemas
         if not offered or not self._folder.exists(table + _SUFFIX):
             raise Refused("unknown_table", f"Unknown table {table!r}; choose from {self.tables()}.")
-        reader = self._spark.read if self._schemas is None else self._spark.read.schema(self._schemas[table])
+        declared = self._schemas and self._schemas[table]
+        reader = self._spark.read.schema(declared) if declared else self._spark.read
         return reader.parquet(self._folder.path(table + _SUFFIX))

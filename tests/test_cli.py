@@ -47,7 +47,10 @@ def test_jobs_can_read_earlier_results(run, warehouse, tmp_path):
         (["sync", "raw_rooms"], "raw_rooms"),
         (["sync"], "deprecated_columns"),
         (["configure"], "refine_config: "),
+        (["save", "refine_config"], "refine_config: "),
+        (["catalog"], "catalog_columns: "),
         (["intake"], " queued, "),
+        (["work"], "0 requests run"),
         (["preview"], "No table was named"),
         (["query", "worktable_job"], "worktable_job: "),
     ],

@@ -8,15 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from crosstally import ParquetFolder, named_pair, run_analysis
-from crosstally.jobs import Completion
-from crosstally.jobs.incremental import upsert_master
+from crosstally import Analysis, Comparison, ParquetFolder, named_pair, run_analysis
+from crosstally.jobs import Completion, pages
+from crosstally.jobs.incremental import upsert_latest_comparison, upsert_master
 from crosstally.jobs.ingest import run_ingest
 from crosstally.jobs.intake import QUARANTINE_TABLE, take_in_requests
 from crosstally.jobs.preview import preview_table
 from crosstally.jobs.reconcile import exceptions_of
 from crosstally.jobs.refine import refine_table
-from crosstally.jobs.saved import run_saved_analyses
+from crosstally.jobs.saved import build_saved_work_tables, run_saved_analyses
 from crosstally.jobs.structure import CONFIG_TABLE, LOG_TABLE, configure_new_columns, sync_catalog, sync_live_tables
 from crosstally.jobs.submitted import run_request
 from crosstally.operators.refine import refined_cells
@@ -26,7 +26,7 @@ from crosstally.plans.refinement import key_rules
 from crosstally.queries import sql
 from crosstally.queries.analyses import INGEST_TO_REPORT_JOB_SQL, INVENTORY_INGEST, PLAN_AGAINST_SITE
 from crosstally.queries.index import QUERIES, statement_of
-from crosstally.queries.tables import ASSET_KEY, DATA_SCHEMAS, by_code, data_tables, read
+from crosstally.queries.tables import ASSET_KEY, DATA_SCHEMAS, SCHEMAS, by_code, data_tables, read
 from crosstally.sources import Layered
 from crosstally.sources.uploads import write_upload
 from tests.support import assert_matches_sql, assert_rows, plan_of, refused, rows_of, stopping, writes_to
@@ -69,6 +69,7 @@ def test_a_faulty_analysis_writes_nothing(spark, tiny_dir, warehouse, tmp_path,
         ("reconcile_incremental_upsert", "c_results_ultimoParte", True, None),
         ("refine_latest_upsert", "master_assets", True, None),
         ("job_request_intake", QUARANTINE_TABLE, False, QUARANTINE_TABLE),
+        ("ingest_config_save", "quarantine_saved_refine_config", True, None),
         ("refine_job", "quarantine_raw_assets", False, "quarantine_raw_assets"),
     ],
 )
@@ -90,6 +91,42 @@ def test_a_new_run_or_an_edit_computes_an_analysis_afresh(spark, tiny_dir, wareh
     assert warehouse.read(table).columns == ["key_a", "key_b", "p0_strict_equal"]
 
 
+def saved_row(number, name, key, group_by=None):
+    return number, name, "t", "t", key, key, "id", "id", "math_sub", name, "A", group_by, None
+
+
+def test_an_undone_edit_is_computed_again(spark, frame, warehouse):
+    warehouse.publish("t", spark.range(4).withColumn("half", F.col("id") % 2))
+    for key, n_pairs, n_groups in [("id", 4, 4), ("half", 8, 2), ("id", 4, 4)]:
+        saved = frame([saved_row(1, "x", key, key)], SCHEMAS["saved_analyses"])
+        assert_rows(run_saved_analyses(saved, warehouse, warehouse), [(1, "done", 1, n_pairs)])
+        assert_rows(build_saved_work_tables(saved, warehouse, warehouse), [(1, "t", "done", n_groups)])
+        assert [warehouse.read(table).count() for table in ("c_results_x", "w_table_x")] == [n_pairs, n_groups]
+
+
+def test_saved_analyses_run_over_several_pages(spark, frame, warehouse, monkeypatch):
+    monkeypatch.setattr(pages, "PAGE_ROWS", 3)
+    warehouse.publish("t", spark.range(4).withColumn("half", F.col("id") % 2))
+    asked = {7: ("z", "id"), 1: ("x", "id"), 2: ("x", "half"), 3: ("x", "gone"), 4: ("y", "half"), 5: ("?", "id")}
+    saved = frame([saved_row(number, *row) for number, row in {**asked, 6: ("w", "id")}.items()], SCHEMAS["saved_analyses"])
+    done = [(number, "done", 1, n_rows) for number, n_rows in {1: 4, 2: 8, 4: 8, 6: 4, 7: 4}.items()]
+    for _ in range(2):
+        statuses = run_saved_analyses(saved, warehouse, warehouse)
+        assert_rows(statuses, [*done, (3, "unknown_column", None, None), (5, "bad_name", None, None)])
+        assert (warehouse.read("c_results_x").count(), writes_to(warehouse, "c_results_x")) == (8, 2)
+
+
+def test_a_row_that_joins_side_a_later_meets_the_earlier_loads(frame, warehouse):
+    comparison = Comparison("code", "ref", [named_pair("gap", "price", "billed", "math_sub")], keep_a=["id"])
+    plans = [(1, "a", 10), (2, "b", 20)], [(1, "a", 10), (2, "b", 25), (3, "c", 30), (4, None, 40)]
+    loads = [("a", 1, 1), ("b", 2, 2), ("c", 3, 3), ("c", 4, 4)], [("a", 5, 0), (None, 6, 6)]
+    for number, (plan, load) in enumerate(zip(plans, loads)):
+        sides = frame(plan, "id int, code string, price int"), frame(load, "ref string, billed int, day int")
+        done = upsert_latest_comparison(Analysis("x", "a", "b", comparison), *sides, str(number), ["day"], warehouse)
+    expected = [(1, 2, 1, 9), (2, 1, 2, 23), (3, 2, 4, 26), (4, 0, None, None)]
+    assert_rows(warehouse.read(done.table).select("id", "n_records", "day", "gap"), expected)
+
+
 def test_one_project_can_read_its_exceptions_alone(spark, odd_dir, warehouse):
     everything = QUERIES["reconcile_exceptions"](spark, odd_dir, warehouse)
     for project in ("P1", "", None):
@@ -165,12 +202,34 @@ def test_an_ingest_resumes_at_the_first_unfinished_stage(spark, odd_dir, warehou
         run_ingest(*arguments)
     report = warehouse.read(run_ingest(*arguments).table).drop("n_rows", "row_no")
     assert_matches_sql(report, INGEST_TO_REPORT_JOB_SQL, odd_dir)
-    assert_matches_sql(warehouse.read("quarantine_raw_assets"), UNKEYED_ASSETS, odd_dir)
-    assert [writes_to(warehouse, table) for table in (LOG_TABLE, "refined_raw_assets")] == [1, 1]
+    assert_matches_sql(warehouse.read("quarantine_ingested_raw_assets"), UNKEYED_ASSETS, odd_dir)
+    assert [writes_to(warehouse, table) for table in (LOG_TABLE, "ingested_raw_assets")] == [1, 1]
     headers = warehouse.read(LOG_TABLE).where("tabla = 'raw_assets' AND vigente").select("columna_origen")
     assert_rows(headers, [(name,) for name in source.read("raw_assets").columns])
 
 
+def test_the_whole_ingest_writes_each_stage_once_and_leaves_the_refiner_s_tables(spark, tiny_dir, warehouse):
+    QUERIES["refine_job"](spark, tiny_dir, warehouse)
+    QUERIES["refine_rejects"](spark, tiny_dir, warehouse)
+    with stopping("c_results_inventarioFrenteAModelo"):
+        QUERIES["ingest_to_report_job"](spark, tiny_dir, warehouse)
+    assert_matches_sql(QUERIES["ingest_to_report_job"](spark, tiny_dir, warehouse), INGEST_TO_REPORT_JOB_SQL, tiny_dir)
+    tables = [folder.name for folder in Path(warehouse.path(LOG_TABLE)).parent.iterdir()]
+    assert [writes_to(warehouse, table) for table in tables] == [1] * 11
+
+
+def test_files_added_to_an_upload_are_read(spark, tiny_dir, warehouse, tmp_path):
+    source, upload, later = data_tables(spark, tiny_dir), tmp_path / "my upload", tmp_path / "later"
+    write_upload(source.read("raw_assets").where("revision = 1"), str(upload))
+    write_upload(source.read("raw_assets").where("revision > 1"), str(later))
+    arguments = (INVENTORY_INGEST, str(upload), source, read(spark, tiny_dir, "structure_log"), NOW, warehouse)
+    run_ingest(*arguments)
+    for file in later.glob("*.csv"):
+        (upload / file.name).write_bytes(file.read_bytes())
+    report = warehouse.read(run_ingest(*arguments).table).drop("n_rows", "row_no")
+    assert_matches_sql(report, INGEST_TO_REPORT_JOB_SQL, tiny_dir)
+
+
 def test_a_sync_inserts_updates_revives_and_retires(frame, warehouse, at_both_sizes):
     warehouse.publish("t", frame([(1, None, ["x"], "hidden")], "a int, b string, c array<string>, `d.e` string"))
     warehouse.publish("empty", frame([], "a int"))

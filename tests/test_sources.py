@@ -1,6 +1,7 @@
 """The warehouse, scratch space, uploads and the database connector."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
@@ -51,6 +52,21 @@ def test_a_label_is_written_once(spark, warehouse):
     assert (writes_to(warehouse, "t"), writes_to(warehouse, "u")) == (1, 1)
 
 
+def test_a_write_that_was_replaced_since_is_done_again(spark, warehouse):
+    for label, size in [("first", 1), ("second", 2), ("first", 1)]:
+        assert warehouse.publish_once("t", label, lambda size=size: spark.range(size)) == size
+        assert warehouse.read("t").count() == size
+
+
+def test_many_appends_are_merged_and_their_labels_remembered(frame, warehouse, monkeypatch):
+    monkeypatch.setattr("crosstally.sources.warehouse.MERGED_APPENDS", 3)
+    warehouse.publish("t", frame([(-1,)], "n int"))
+    for number in [*range(13), 0, 5]:
+        warehouse.append("t", frame([(number,)], "n int"), str(number))
+    assert_rows(warehouse.read("t"), [(number,) for number in range(-1, 13)])
+    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 4
+
+
 def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(frame, warehouse):
     expected = dict.fromkeys(range(20), -1)
     warehouse.publish("t", frame([(value, key) for key, value in expected.items()], "value int, key int"))
@@ -131,6 +147,27 @@ def test_an_analysis_runs_from_database_to_database(frame, database):
             database.read(name)
 
 
+def test_the_caller_can_say_how_a_table_is_split(frame, database):
+    rows = [(n % 2, n, date(2025, 1, 1 + n), "ab"[n % 2]) for n in range(9)]
+    database.publish("t", frame(rows, "flag int, id int, day date, code string"))
+
+    def n_tasks(table):
+        assert_rows(table, rows)
+        return table.select(F.spark_partition_id()).distinct().count()
+
+    assert n_tasks(database.read("t")) == n_tasks(database.read("t", split="day")) == 3
+    assert n_tasks(replace(database, splits={"t": ['"flag" = 0', '"flag" <> 0']}).read("t")) == 2
+    with refused("unknown_column"):
+        database.read("t", split="missing")
+
+
+def test_a_database_lists_its_base_tables_but_no_views(spark, database):
+    database.publish("plan", spark.range(1))
+    replace(database, schema="cargas").publish("hoja", spark.range(1))
+    database._execute('CREATE VIEW "obra"."vista" AS SELECT * FROM "obra"."plan"')
+    assert {name: own.tables() for name, own in database.schemas().items()} == {"obra": ["plan"], "cargas": ["hoja"]}
+
+
 def test_rows_that_a_retried_task_inserts_twice_are_not_published(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
