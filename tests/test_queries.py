@@ -1,15 +1,23 @@
-"""Every query that SQL can state gives what that SQL gives, on ordinary, awkward and empty tables."""
+"""Every query has its stated column types, and gives what its SQL gives on ordinary, awkward and empty tables."""
 
 import pytest
+from pyspark.sql.types import StructType
 
 from crosstally.queries.index import QUERIES, statement_of
+from tests.result_schemas import RESULT_SCHEMAS
 from tests.support import assert_matches_sql, refused
 
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 
 
-def check(spark, name, folder):
+def run(spark, name, folder):
     result = QUERIES[name](spark, folder)
+    assert result.schema.simpleString() == StructType.fromDDL(RESULT_SCHEMAS[name]).simpleString()
+    return result
+
+
+def check(spark, name, folder):
+    result = run(spark, name, folder)
     assert_matches_sql(result, statement_of(QUERIES[name]), folder)
     return result
 
@@ -29,6 +37,11 @@ def test_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_the_types_of_queries_without_sql(spark, tiny_dir, name):
+    run(spark, name, tiny_dir)
+
+
 def test_refining_needs_a_configuration(spark, empty_dir):
     with refused("not_configured"):
         QUERIES["refine_job"](spark, empty_dir)
