@@ -36,6 +36,7 @@ from crosstally.session import build_session
 from crosstally.sources import Layered, Source
 from crosstally.sources.files import files_digest
 from crosstally.sources.parquet import ParquetFolder
+from crosstally.sources.scratch import scratch_scope
 from crosstally.sources.warehouse import Warehouse
 
 SHOWN_ROWS = 50
@@ -224,7 +225,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {query.__doc__}")
         return 0
     try:
-        args.action(_Call(args, *_open(build_session(), args.data, args.out)))
+        with scratch_scope(spark := build_session()):
+            args.action(_Call(args, *_open(spark, args.data, args.out)))
     except Refused as refusal:
         print(f"Refused ({refusal.status}): {refusal}", file=sys.stderr)
         return EXIT_REFUSED

@@ -18,6 +18,8 @@ from crosstally.plans.analysis import Comparison
 from crosstally.plans.pairs import ColumnPair
 from crosstally.sources.small import small_frame
 
+JOIN_KEY = "_key"
+
 # The value columns of the long layout, their types, and the results that each one takes.
 _LONG_VALUES = {
     "value_number": ("double", T.NumericType),
@@ -42,7 +44,7 @@ class _Side:
 
     def narrowed(self, key: str, key_reader: Reader | None, keep: Sequence[str]) -> DataFrame:
         return self._frame.select(
-            (self._read(key, key_reader) if key_reader else exact_column(key)).alias("_key"),
+            (self._read(key, key_reader) if key_reader else exact_column(key)).alias(JOIN_KEY),
             *([exact_column(key).alias(f"key_{self._letter}")] if key_reader else []),
             F.lit(True).alias(f"_in_{self._letter}"),
             *map(exact_column, keep),
@@ -79,25 +81,33 @@ def compare(a: DataFrame, b: DataFrame, comparison: Comparison, join: Join = pai
     """
     comparison.check(a.columns, b.columns)
     _check_patterns(a.sparkSession, comparison.pairs)
+    left, right, results = _prepared(a, b, comparison)
+    if any(METHODS[pair.method].costly for pair in comparison.pairs):
+        left, right = _spread_unshuffled(left, right)
+    return join(left, right, JOIN_KEY, comparison.how).select(
+        *[results[name].alias(name) if name in results else exact_column(name) for name in comparison.result_columns]
+    )
+
+
+def side_a_as_joined(a: DataFrame, b: DataFrame, comparison: Comparison) -> DataFrame:
+    """Side A as ``compare`` hands it to its join, for a join that prepares it ahead of time."""
+    return _prepared(a, b, comparison)[0]
+
+
+def _prepared(a: DataFrame, b: DataFrame, comparison: Comparison) -> tuple[DataFrame, DataFrame, dict[str, Column]]:
+    """Both sides with just what the join needs, and the result columns to compute after it."""
     side_a, side_b = _Side(a, "a"), _Side(b, "b")
     results = {pair.result_name: _result(pair, side_a, side_b) for pair in comparison.pairs}
-
     key_types = side_a.type_of(comparison.key_a), side_b.type_of(comparison.key_b)
     key_reader = _key_reader(*key_types, comparison.keys_by_value)
-    left = side_a.narrowed(comparison.key_a, key_reader, comparison.keep_a)
-    right = side_b.narrowed(comparison.key_b, key_reader, comparison.keep_b)
-    if any(METHODS[pair.method].costly for pair in comparison.pairs) and not (a.isStreaming or b.isStreaming):
-        left, right = _spread_unshuffled(left, right)
-
     if key_reader is None:
-        results |= {f"key_{letter}": F.when(F.col(f"_in_{letter}"), F.col("_key")) for letter in "ab"}
+        results |= {f"key_{letter}": F.when(F.col(f"_in_{letter}"), F.col(JOIN_KEY)) for letter in "ab"}
     if comparison.how != "inner":
         results["match_status"] = (
             F.when(F.isnull("_in_b"), "a_only").when(F.isnull("_in_a"), "b_only").otherwise("both")
         )
-    return join(left, right, "_key", comparison.how).select(
-        *[results[name].alias(name) if name in results else exact_column(name) for name in comparison.result_columns]
-    )
+    left = side_a.narrowed(comparison.key_a, key_reader, comparison.keep_a)
+    return left, side_b.narrowed(comparison.key_b, key_reader, comparison.keep_b), results
 
 
 def _check_patterns(spark: SparkSession, pairs: Sequence[ColumnPair]) -> None:

@@ -29,6 +29,8 @@ HOT_SHARE = 1 / 4
 PART_SHARE = 1 / 32
 # No part is cut smaller than this many sampled rows, that is, about a thousand real ones.
 MIN_SAMPLED_PER_PART = 10
+# Up to this many hashes of keys, 8 bytes each, are sent to every task to pick rows where they lie.
+BROADCAST_HASHES = 4_000_000
 
 
 def plain_join(left: DataFrame, right: DataFrame, on: str, how: str) -> DataFrame:
@@ -76,6 +78,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda done, frame: done.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def without_copies(frame: DataFrame, key: str) -> DataFrame:
+    """``frame.distinct()`` for wide rows whose ``key`` seldom repeats: only the rows of repeated keys are shuffled."""
+    if is_small(frame):
+        return frame.distinct()
+    key_hash = F.xxhash64(exact_column(key))
+    counted = frame.groupBy(key_hash.alias("_key_hash")).count()
+    repeated, n_repeated = materialize_counting(counted.where(F.col("count") > 1).select("_key_hash"))
+    if n_repeated > BROADCAST_HASHES:
+        return frame.distinct()
+    once, again = (frame.join(F.broadcast(repeated), key_hash == F.col("_key_hash"), how) for how in ("anti", "semi"))
+    return once.union(again.distinct())
+
+
 def hot_keys(sides: dict[str, DataFrame], keys: Sequence[str], tasks: int) -> DataFrame:
     """The keys that would overload a task, with the ``_left_parts`` and ``_right_parts`` to cut them into.
 

@@ -16,7 +16,9 @@ from crosstally.sources.warehouse import Warehouse
 _SMALL_FILE_BYTES, _LARGE_FILE_BYTES = 4 << 20, 128 << 20
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
+) -> DataFrame:
     """The files that land in a folder, as a stream with a declared schema.
 
     A batch has as many bytes as the session's tasks handle well, or else ``files_per_batch``.

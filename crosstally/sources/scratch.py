@@ -6,11 +6,15 @@ import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# A local property, which Spark passes on to the threads that a job starts.
+_SCOPE = "crosstally.scratch.scope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only a local session may do without."""
@@ -25,9 +29,33 @@ def _shared_folder(spark: SparkSession) -> str:
     return shared
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return posixpath.join(_shared_folder(spark), f"crosstally-{spark.sparkContext.applicationId}")
+
+
 def scratch_path(spark: SparkSession) -> str:
     """A path on shared storage that nothing else uses, within one folder per application."""
-    return posixpath.join(_shared_folder(spark), f"crosstally-{spark.sparkContext.applicationId}", uuid.uuid4().hex)
+    folder, scope = _application_folder(spark), spark.sparkContext.getLocalProperty(_SCOPE)
+    return posixpath.join(folder, scope or "", uuid.uuid4().hex)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's intermediate results in a new folder, and remove that folder when the block ends.
+
+    What the block stores in a warehouse stays. A frame that it merely returns cannot be read afterwards.
+    """
+    context, own = spark.sparkContext, f"scope-{uuid.uuid4().hex}"
+    outer = context.getLocalProperty(_SCOPE)
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(posixpath.join(_application_folder(spark), own))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    context.setLocalProperty(_SCOPE, own)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        files.delete(folder, True)
 
 
 def write_counting(frame: DataFrame, path: str, where: Column | None = None, partition_by: Sequence[str] = ()) -> int:

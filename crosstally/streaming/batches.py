@@ -7,18 +7,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from crosstally.sources.scratch import scratch_scope
 from crosstally.sources.warehouse import Warehouse
 
 
 def each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, str], object], warehouse: Warehouse, table: str, every: str | None
 ) -> StreamingQuery:
-    """Start calling ``handle`` with each batch and a label that a replay of the batch repeats."""
+    """Start calling ``handle`` with each batch and a label that a replay of the batch repeats.
+
+    A batch's intermediate results are removed when it is done.
+    """
 
     def labelled(batch: DataFrame, batch_id: int) -> None:
         # With the query's id in the label, a fresh checkpoint cannot be mistaken for a replay.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}/{batch_id}")
+        with scratch_scope(batch.sparkSession):
+            handle(batch, f"{query_id}/{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", warehouse.path(table, "_stream"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosstally.errors import Refused
 from crosstally.functions.methods import exact
 from crosstally.functions.text import exact_column
-from crosstally.operators.compare import compare
+from crosstally.operators.compare import JOIN_KEY, compare, side_a_as_joined
 from crosstally.operators.joins import pair_join, union_all
 from crosstally.plans.analysis import Analysis
 from crosstally.sources.scratch import materialize
@@ -35,18 +35,15 @@ def compare_arrivals(
     """Append the comparison of each arriving B row with the stored side A to the result table.
 
     A ``right`` comparison also keeps the B rows without a partner. ``finish`` shapes the result rows.
-    Side A is read once, at the first batch after each start.
+    Side A is read once, at each start.
     """
     if analysis.comparison.how not in ("inner", "right"):
         raise Refused("bad_option", "While B rows keep arriving, no A row is known to stay without a partner.")
     analysis.comparison.check(stored_a.columns, arriving_b.columns)
-
-    laid_out: list[StoredSide] = []
+    laid_out = StoredSide(side_a_as_joined(stored_a, arriving_b, analysis.comparison), JOIN_KEY)
 
     def join(a: DataFrame, b: DataFrame, key: str, how: str) -> DataFrame:
-        if not laid_out:
-            laid_out.append(StoredSide(a, key))
-        return laid_out[0].join(b, how)
+        return laid_out.join(b, how)
 
     def handle(batch: DataFrame, label: str) -> None:
         warehouse.append(analysis.result_table, finish(compare(stored_a, batch, analysis.comparison, join)), label)

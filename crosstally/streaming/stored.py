@@ -8,14 +8,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.operators.joins import hot_keys, pair_join
+from crosstally.operators.joins import BROADCAST_HASHES, hot_keys, pair_join
 from crosstally.operators.sizing import is_small, row_hash, shuffle_partitions
 from crosstally.sources.scratch import materialize, materialize_in_buckets
 
 # A batch's values are covered by at most this many ranges.
 _RANGES = 32
-# Up to this many key hashes of a batch, 8 bytes each, are sent to every task.
-BROADCAST_KEYS = 4_000_000
 
 
 class StoredSide:
@@ -43,8 +41,8 @@ class StoredSide:
         apart = F.isnull(self._key) | self._among([*self._hot_keys, *hot_now])
         # Hashing the batch spares sorting the buckets.
         usual = self._buckets.join(batch.where(~apart).hint("shuffle_hash"), self._key, how)
-        hot_rows = materialize(self._hot.unionByName(self._buckets.where(self._among(hot_now)))) if hot_now else self._hot
-        return usual.unionByName(pair_join(hot_rows, batch.where(apart), self._key, how))
+        hot = materialize(self._hot.unionByName(self._buckets.where(self._among(hot_now)))) if hot_now else self._hot
+        return usual.unionByName(pair_join(hot, batch.where(apart), self._key, how))
 
     def _hot_in(self, rows: DataFrame) -> list[str]:
         found = hot_keys({"left": rows}, [self._key], self._tasks).select(F.col(self._key).cast("string")).dropna()
@@ -75,7 +73,7 @@ def within_reach(stored: DataFrame, batch: DataFrame, number: str, reach: int =
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """At least those stored rows whose key the batch has, picked out where they lie if the batch allows."""
-    if is_small(stored) or batch.count() > BROADCAST_KEYS:
+    if is_small(stored) or batch.count() > BROADCAST_HASHES:
         return stored
     hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_key_hash")).distinct())
     return materialize(stored.join(hashes, F.xxhash64(key) == F.col("_key_hash"), "semi"))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from crosstally import Analysis, Comparison, ParquetFolder, named_pair, run_analysis
+from crosstally.jobs.overlap import side_by_side
 from crosstally.sources import Layered
 from crosstally.sources.database import Database
-from crosstally.sources.scratch import scratch_path
+from crosstally.sources.scratch import materialize, scratch_path, scratch_scope
 from crosstally.sources.uploads import read_upload, write_upload
 from crosstally.sources.warehouse import MAX_UPSERTS
 from tests.support import assert_rows, refused, stopping, writes_to
@@ -79,6 +80,17 @@ def test_upserts_write_only_their_rows_and_are_folded_in_now_and_then(frame, war
     assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 3
 
 
+def test_a_scope_removes_only_the_intermediate_results_made_within_it(spark, warehouse):
+    before = materialize(spark.range(1))
+    with scratch_scope(spark):
+        within = side_by_side(spark, lambda size: materialize(spark.range(size)), [2, 3])
+        warehouse.publish("t", within[1])
+        files = [Path(file.removeprefix("file://")) for frame in within for file in frame.inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+    assert (before.count(), warehouse.read("t").count()) == (1, 3)
+
+
 def test_names_cannot_leave_the_folder(spark, warehouse, tiny_dir):
     with refused("bad_identifier"):
         warehouse.publish("../t", spark.range(1))
@@ -104,6 +116,7 @@ def test_a_cluster_must_name_a_shared_folder(master):
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names():
     context = SimpleNamespace(applicationId="app-1", getCheckpointDir=lambda: "hdfs:///shared/0a1b")
+    context.getLocalProperty = {}.get
     session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert scratch_path(session).startswith("hdfs:///shared/crosstally-app-1/")
 
