@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from crosstally.operators.joins import without_copies
 from crosstally.operators.requests import is_accepted, judge_requests
 from crosstally.sources.warehouse import Warehouse
 
@@ -21,7 +22,7 @@ def take_in_requests(requests: DataFrame, config: DataFrame, warehouse: Warehous
     Return how many each has gained. A request is judged once: one that either table already has is
     skipped, so a rerun adds nothing and a run stopped halfway is completed.
     """
-    fresh = requests.distinct()
+    fresh = without_copies(requests, "request_id")
     for table in filter(warehouse.exists, (QUEUE_TABLE, QUARANTINE_TABLE)):
         fresh = fresh.join(warehouse.read(table), "request_id", "anti")
     judged = judge_requests(fresh, config)

@@ -17,6 +17,7 @@ from crosstally.sources.scratch import materialize
 
 # A key is masked in stretches of this length, so that the rest of a long key is hashed once per stretch.
 _STRETCH = 64
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def link_by_cascade(
@@ -75,10 +76,11 @@ def repeated_entries(rows: DataFrame, content: Sequence[Column], arrival: Sequen
 
     ``arrival`` orders the rows and must identify them. The result has the arrival columns, those
     of the first such row in the struct ``original``, and ``n_copies``. Each copy meets only its
-    original, so a large group of copies costs no more than its rows.
+    original, so a large group of copies costs no more than its rows. The content is read once, and
+    only its SHA-256 fingerprint is stored and shuffled.
     """
     entry = F.struct(*[value.alias(f"part_{position}") for position, value in enumerate(content)])
-    entries = rows.select(entry.alias("_entry"), *arrival)
+    entries = materialize(rows.select(F.unhex(F.sha2(F.to_json(entry, _EXACT_TIMES), 256)).alias("_entry"), *arrival))
     repeated = materialize(
         entries.groupBy("_entry")
         .agg(F.min(F.struct(*arrival)).alias("original"), F.count("*").alias("n_copies"))
@@ -100,7 +102,8 @@ def key_masks(keys: DataFrame, length: Column) -> DataFrame:
     mask = F.xxhash64("around", offset, F.left(inside, offset), F.right(inside, F.col("width") - offset - 1))
     return (
         keys.withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, F.lit(_STRETCH))))
-        .withColumns({"around": around, "width": width, "inside": key.substr(start + 1, width + F.length(key) - length)})
+        .withColumns({"around": around, "width": width})
+        .withColumn("inside", key.substr(start + 1, width + F.length(key) - length))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
         .select("key_id", mask.alias("mask"))
     )
@@ -131,5 +134,6 @@ def near_keys(used: DataFrame, known: DataFrame) -> DataFrame:
         .where(F.levenshtein("used_key", "known_key", 1) == 1)
         .select("used_id", "used_key", "known_key", "n_uses")
         .distinct()
-        .select("used_key", "known_key", "n_uses", F.count("*").over(Window.partitionBy("used_id")).alias("n_candidates"))
+        .withColumn("n_candidates", F.count("*").over(Window.partitionBy("used_id")))
+        .drop("used_id")
     )

@@ -78,10 +78,14 @@ def judge_requests(requests: DataFrame, config: DataFrame) -> DataFrame:
         )
     )
     configured = config.where("guardar").select("tabla", "guardar").distinct()
-    gate = F.when(F.isnotnull("tabla") & F.isnull("guardar"), "not_configured").otherwise("accepted")
+    # Only the sound refine requests travel to the configuration, and they do so once.
+    at_gate = F.isnull("fault") & F.isnotnull("tabla")
+    gate = F.when(F.isnull("guardar"), "not_configured")
+    gated = materialize(lookup_join(read.where(at_gate), configured, "tabla").withColumn("fault", gate).drop("guardar"))
     return (
-        lookup_join(read, configured, "tabla")
-        .withColumn("status", F.coalesce("fault", gate))
+        read.where(~at_gate)
+        .unionByName(gated)
+        .withColumn("status", F.coalesce("fault", F.lit("accepted")))
         .select(*requests.columns, "status", *[F.when(is_accepted(), F.col(name)).alias(name) for name in details])
     )
 

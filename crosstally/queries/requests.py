@@ -91,7 +91,8 @@ edges AS (
     FROM judged WHERE status = 'accepted' AND job_kind <> 'refine'),
 built AS (SELECT schema_name, target AS name, max(submitted_at) AS built_at FROM edges GROUP BY ALL),
 overtaken AS (
-    SELECT e.schema_name, target AS name FROM edges e LEFT JOIN built b ON b.schema_name = e.schema_name AND name = input
+    SELECT e.schema_name, target AS name
+    FROM edges e LEFT JOIN built b ON b.schema_name = e.schema_name AND name = input
     GROUP BY ALL HAVING max(built_at) > max(submitted_at)),
 stale(schema_name, name) AS (
     FROM overtaken UNION SELECT schema_name, target FROM stale JOIN edges USING (schema_name) WHERE input = name),

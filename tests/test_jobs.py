@@ -108,7 +108,8 @@ def test_saved_analyses_run_over_several_pages(spark, frame, warehouse, monkeypa
     monkeypatch.setattr(pages, "PAGE_ROWS", 3)
     warehouse.publish("t", spark.range(4).withColumn("half", F.col("id") % 2))
     asked = {7: ("z", "id"), 1: ("x", "id"), 2: ("x", "half"), 3: ("x", "gone"), 4: ("y", "half"), 5: ("?", "id")}
-    saved = frame([saved_row(number, *row) for number, row in {**asked, 6: ("w", "id")}.items()], SCHEMAS["saved_analyses"])
+    asked[6] = ("w", "id")
+    saved = frame([saved_row(number, *row) for number, row in asked.items()], SCHEMAS["saved_analyses"])
     done = [(number, "done", 1, n_rows) for number, n_rows in {1: 4, 2: 8, 4: 8, 6: 4, 7: 4}.items()]
     for _ in range(2):
         statuses = run_saved_analyses(saved, warehouse, warehouse)

@@ -12,15 +12,17 @@ from crosstally.queries.tables import SCHEMAS
 from tests.support import assert_rows
 
 READINGS = {1: ["id", "peso", "nota"], 2: ["id", "pesos", "la b"], 3: ["pesos", "id", "nota", "7"]}
-DRAFT = dict(
-    analysis_name="Mi año", schema_name="s", tabla_a="t", tabla_b="u", keys_a=[" ", "id", "x"], keys_b=["ref"],
-    columns_a=[" peso", None, "nota"], columns_b=["Pesos", "texto", "spare"],
-)
+DRAFT = {
+    **dict(analysis_name="Mi año", schema_name="s"),
+    **dict(tabla_a="t", keys_a=[" ", "id", "x"], columns_a=[" peso", None, "nota"]),
+    **dict(tabla_b="u", keys_b=["ref"], columns_b=["Pesos", "texto", "spare"]),
+}
 
 
 @pytest.fixture
 def readings(frame):
-    rows = [("s", "t", "BASE TABLE", at, name, n, None) for at, names in READINGS.items() for n, name in enumerate(names, 1)]
+    columns = [(at, name, place) for at, names in READINGS.items() for place, name in enumerate(names, 1)]
+    rows = [("s", "t", "BASE TABLE", *column, None) for column in columns]
     rows += [rows[0], ("s", "v", "VIEW", 1, "id", 1, None), ("pg_x", "t", "BASE TABLE", 1, "id", 1, None)]
     return frame(rows, SCHEMAS["catalog_columns"].replace("timestamp_ntz", "int"))
 
@@ -85,13 +87,13 @@ def test_methods_are_global_assigned_last_or_the_fallback(drafted):
 
 
 def test_lists_of_methods_are_read_whatever_else_they_hold(drafted):
-    plain = (None, None, None)
+    add, sub, bare = ((method, None, None, None) for method in ("math_add", "math_sub", "m"))
+    tuned = ("m", 0.5, None, "OR")
     cases = {
-        '[{"method_id":"math_add"},{"method_id":"math_sub","note":1,"note":2}]': [("math_add", *plain), ("math_sub", *plain)],
-        '{"method_id":"m","options":{"x":1,"x":2,"tolerance":0.5,"seconds":"9","op":"OR"}}': [("m", 0.5, None, "OR")] * 2,
-        '[7,null,"{\\"method_id\\":\\"x\\"}",[{"method_id":"y"}],{"method_id":1},{"options":3,"method_id":"m"}]': [
-            ("m", *plain)
-        ] * 2,
+        '[{"method_id":"math_add"},{"method_id":"math_sub","note":1,"note":2}]': [add, sub],
+        '{"method_id":"m","options":{"x":1,"x":2,"tolerance":0.5,"seconds":"9","op":"OR"}}': [tuned, tuned],
+        '[7,null,"{\\"method_id\\":\\"x\\"}",[{"method_id":"y"}],{"method_id":"m"}]': [bare, bare],
+        '[{"method_id":1},{"options":3,"method_id":"m"}]': [bare, bare],
         '{"method_id":"m"},{"method_id":"n"}': [],
         '[{"method_id":"m"}': [],
     }
@@ -136,7 +138,8 @@ def test_only_kept_settings_in_force_are_audited(frame):
         *[(3, finding) for finding in ("deprecated_column", "unknown_format", "key_order_clash")],
         *[(4, finding) for finding in ("unknown_column", "unknown_rule")],
     ]
-    assert_rows(audit_settings(config, log, frame([("trim",)], "regla string")).select("config_id", "finding"), expected)
+    findings = audit_settings(config, log, frame([("trim",)], "regla string"))
+    assert_rows(findings.select("config_id", "finding"), expected)
 
 
 @pytest.fixture

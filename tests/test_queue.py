@@ -91,7 +91,8 @@ def test_unusable_method_options_are_refused(options):
 def test_saved_settings_overrule_defaults_and_drive_the_refiner(frame, warehouse, at_both_sizes):
     headers = [("sheet", "amount", True), ("sheet", "note", True), ("sheet", "old", False)]
     log = frame(headers, "tabla string, columna_origen string, vigente boolean")
-    rules, empty = frame([("upper", None, None, None, "upper")], SCHEMAS["cleaning_rules"]), frame([], SCHEMAS[CONFIG_TABLE])
+    rules = frame([("upper", None, None, None, "upper")], SCHEMAS["cleaning_rules"])
+    empty = frame([], SCHEMAS[CONFIG_TABLE])
     configure_new_columns(empty, log, warehouse)
 
     def save(load_id, *rows):
@@ -103,12 +104,14 @@ def test_saved_settings_overrule_defaults_and_drive_the_refiner(frame, warehouse
     save("tuesday", setting(1, "amount", "si_no"), setting(3, "extra", keep=None), setting(10, "note", table=None))
 
     config = warehouse.read(CONFIG_TABLE)
-    expected = [("amount", 5, "", True, False, 2), ("extra", 3, None, None, False, 2), ("note", None, None, True, True, 0)]
+    expected = [("amount", 5, "", True, False, 2), ("extra", 3, None, None, False, 2)]
+    expected.append(("note", None, None, True, True, 0))
     assert_rows(config.select("propiedad", "config_id", "regla_limpieza", "guardar", "is_new", "n_saved"), expected)
     reasons = ["deprecated_column", "bad_identifier", "unknown_format", "unknown_rule", "bad_identifier"]
     assert_rows(warehouse.read("quarantine_refine_config").select("config_id", "reason"), enumerate(reasons, 6))
 
-    warehouse.publish("sheet", frame([(1, "1,200.5", " x ", "y")], "row_id int, amount string, note string, extra string"))
+    sheet = frame([(1, "1,200.5", " x ", "y")], "row_id int, amount string, note string, extra string")
+    warehouse.publish("sheet", sheet)
     refined = warehouse.read(refine_table("sheet", warehouse, config, rules, warehouse).table)
     assert_rows(refined.drop("human_key", "rejects"), [(1, 1200.5, "x")])
 

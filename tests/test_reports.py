@@ -37,7 +37,8 @@ def test_discrepancies_between_two_runs(frame):
     a = frame([(key, 10) for key in "abcdef"], "k string, amount int")
     history = {"a": (10, 7), "b": (7, 10), "c": (7, 7), "d": (7, 6), "e": (10, 9)}
     rows = [(key, day, amount) for key, amounts in history.items() for day, amount in enumerate(amounts)]
-    delta = reports.run_delta(a, frame(rows, "k string, day int, amount int"), "k", ["day"], F.col("day") < 1, Decimal(1))
+    b = frame(rows, "k string, day int, amount int")
+    delta = reports.run_delta(a, b, "k", ["day"], F.col("day") < 1, Decimal(1))
     expected = [("a", 0, 3, "opened"), ("b", 3, 0, "resolved"), ("c", 3, 3, "unchanged"), ("d", 3, 4, "changed")]
     assert_rows(delta.drop("amount"), expected)
 
@@ -48,9 +49,9 @@ def test_two_sources_outvote_the_third(frame):
         "y": [(1, 1, "b"), (2, 1, "b"), (3, 1, "a")],
         "z": [(1, 1, "a"), (2, 1, "c"), (None, 1, "a")],
     }
-    votes = reports.three_way_vote({name: frame(own, "k int, recency int, value string") for name, own in rows.items()}, "k")
-    expected = [(1, [*"xyz"], "a", "b", "a", "y"), (2, [*"xyz"], "a", "b", "c", None), (3, [*"xy"], "a", "a", None, None)]
-    assert_rows(votes, expected)
+    sources = {name: frame(own, "k int, recency int, value string") for name, own in rows.items()}
+    expected = [(1, [*"xyz"], *"aba", "y"), (2, [*"xyz"], *"abc", None), (3, [*"xy"], "a", "a", None, None)]
+    assert_rows(reports.three_way_vote(sources, "k"), expected)
 
 
 def test_a_margin_is_the_least_past_gap_that_covers_the_share(frame, at_both_sizes):

@@ -20,7 +20,8 @@ def test_keys_one_edit_apart(frame, at_both_sizes):
         place = rng.randrange(len(key) + 1)
         return key[:place] + rng.choice(["", "a", "🔧"]) + key[place + rng.randrange(2) :]
 
-    known = ["".join(rng.choices("ab🔧", k=length)) for length in [1, 2, 3, 4, 4, 5, 31, 32, 33, 63, 64, 65, 100, 128, 129] * 2]
+    lengths = [1, 2, 3, 4, 4, 5, 31, 32, 33, 63, 64, 65, 100, 128, 129]
+    known = ["".join(rng.choices("ab🔧", k=length)) for length in lengths * 2]
     used = [edited(key) for key in known * 6] + [edited(edited(key)) for key in known]
     expected = []
     for key, uses in Counter(used).items():
