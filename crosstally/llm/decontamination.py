@@ -3,6 +3,7 @@
 Both sides become templates, with a typed placeholder for each such slot. Windows of the templates
 are joined by hash, and the slots of the matched windows must then agree: a question rewritten with
 other values uses one new value for each old one throughout, while a chance likeness does not.
+Any capitalised word counts as a name, since a name may open a sentence.
 
 Everything is a built-in Spark function.
 """

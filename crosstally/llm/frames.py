@@ -58,7 +58,7 @@ def settle(frame: DataFrame) -> DataFrame:
 
 
 def _keep_batches_small(spark: SparkSession) -> None:
-    """Size Arrow batches for long texts, unless the session has chosen. They are held several times outside the heap."""
+    """Size Arrow batches for long texts, unless the session has chosen. Their copies lie outside the heap."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 

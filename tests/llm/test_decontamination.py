@@ -55,6 +55,7 @@ def test_a_leak_tells_what_became_of_each_slot(docs_of, frame):
     assert (leak.start, leak.coverage, leak.consistency) == (40, 1, 1)
     assert list(map(tuple, leak.slots)) == [
         ("<name>", "ann", "raj"),
+        ("<name>", "if", "if"),
         ("<name>", "tom", "éva"),
         ("<number>", "12", "seven"),
         ("<number>", "3.5", "1,200"),

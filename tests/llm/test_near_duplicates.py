@@ -23,7 +23,7 @@ def shingles_of(text) -> Counter:
 def classes_by_all_pairs(rows) -> list[tuple]:
     counts = {text: shingles_of(text) for _, text, *_ in rows}
     frequency = Counter(shingle for shingles in counts.values() for shingle in shingles)
-    idf = {shingle: 1 + log((1 + len(counts)) / (1 + max(n, len(counts) / 100, 10))) for shingle, n in frequency.items()}
+    idf = {key: 1 + log((1 + len(counts)) / (1 + max(n, len(counts) / 100, 10))) for key, n in frequency.items()}
     weights = {text: {key: (1 + log(n)) * idf[key] for key, n in own.items()} for text, own in counts.items()}
     totals, group = {text: sum(own.values()) for text, own in weights.items()}, {text: {text} for text in counts}
     for a, b in combinations(counts, 2):

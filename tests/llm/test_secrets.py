@@ -21,8 +21,8 @@ def base_row(doc_id, text, *_) -> tuple:
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
     )
-    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
-    return doc_id, *(sum(span[2] == kind for span in spans) for kind in BASE), hashlib.sha256(listed.encode()).hexdigest()
+    listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans).encode()
+    return doc_id, *(sum(span[2] == kind for span in spans) for kind in BASE), hashlib.sha256(listed).hexdigest()
 
 
 def assert_base_spans(spark, folder):
