@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.decontamination import drop_contaminated
-from crosstally.llm.frames import free_name, settle
+from crosstally.llm.frames import free_name, release_shuffles
 from crosstally.llm.near_duplicates import drop_near_duplicates
 from crosstally.llm.queries import packing_plan, read_documents, toxicity_tagger
 from crosstally.llm.secret_scan import redact_secrets
 from crosstally.llm.toxicity import drop_toxic
 from crosstally.sources.parquet import ParquetFolder
+from crosstally.sources.scratch import scratch_path, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +60,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet to shared storage and read back."""
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet to shared storage and read back. All else that a stage wrote is then released.
+    """
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        release_shuffles(spark)
+        docs = spark.read.parquet(path)
     return docs
