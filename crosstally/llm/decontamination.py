@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.frames import free_name, row_key, texts_of, whole_text
+from crosstally.llm.frames import beside_texts, free_name, row_key, texts_of, whole_text
 from crosstally.operators.joins import lookup_join, pair_join
 from crosstally.sources.scratch import materialize, materialize_counting
 
@@ -81,7 +81,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows that hold no item, unchanged. Each is judged by its own text, also under a null or repeated id."""
     key = free_name(docs, "_row")
-    leaking = materialize(find_leaks(docs, benchmark, matching).select(F.col("row").alias(key)).distinct())
+    leaking = beside_texts(find_leaks(docs, benchmark, matching).select(F.col("row").alias(key)).distinct())
     return docs.join(leaking, row_key() == F.col(key), "anti")
 
 

@@ -13,12 +13,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from crosstally.llm.arrays import CHUNK_BYTES, chunks
+from crosstally.operators.sizing import estimated_bytes
 from crosstally.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+_BROADCAST_BYTES = 16 << 20
 
 
 def whole_text() -> Column:
@@ -57,6 +59,12 @@ def settle(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Stored findings to join with whole texts. Up to 16 MB of them are broadcast, which spares moving the texts."""
+    stored = materialize(findings)
+    return F.broadcast(stored) if estimated_bytes(stored) <= _BROADCAST_BYTES else stored
+
+
 def _keep_batches_small(spark: SparkSession) -> None:
     """Size Arrow batches for long texts, unless the session has chosen. Their copies lie outside the heap."""
     if spark.conf.get(_BATCH_SETTING, None) is None:

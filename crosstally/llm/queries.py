@@ -51,10 +51,12 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_classes(read_documents(spark, folder))
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes in sequences of 4096 tokens, with a checksum in place of its ids."""
+def packing_plan(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Where each piece of each document goes in sequences of 4096 tokens, with a checksum of its ids."""
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), shards_for(docs))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(pieces if with_ids else pieces.drop("ids"), shards_for(docs))
+    return packed.select(*packed.drop("ids").columns, "ids") if with_ids else packed
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

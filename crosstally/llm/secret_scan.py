@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosstally.llm.frames import free_name, row_key, texts_of
+from crosstally.llm.frames import beside_texts, free_name, row_key, texts_of
 from crosstally.operators.joins import lookup_join
 from crosstally.sources.scratch import materialize
 
@@ -130,7 +130,7 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), keep_exa
     earlier = Window.partitionBy("row").orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)
     gap = F.when(F.col("start") >= F.col("reached"), F.struct(F.col("reached").alias("first"), "start"))
     name = free_name(docs, "_cuts")
-    cuts = materialize(
+    cuts = beside_texts(
         secrets.withColumn("reached", F.coalesce(F.max("end").over(earlier), F.lit(0)))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(gap)).alias("gaps"), F.max("end").alias("rest"))

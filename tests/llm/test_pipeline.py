@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from crosstally.llm.packing import assemble_sequences
 from crosstally.sources.parquet import ParquetFolder
 from crosstally.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, with_clashing_columns
@@ -33,6 +34,8 @@ def test_planted_cases_and_odd_rows(spark, data_dir, docs_of, odd_docs):
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, data_dir)
     assert rows_of(pieces.where("piece = 0").select("doc_id")) == rows_of(docs.select("doc_id"))
+    sizes = [len(sequence.ids) for sequence in assemble_sequences(pieces).collect()]
+    assert max(sizes) == 4096 and sum(sizes) == pieces.agg(F.sum("length")).first()[0]
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
