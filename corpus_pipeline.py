@@ -46,8 +46,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4096; the result has one row per piece."""
-    return packing_plan(docs)
+    """Place every row's tokens in sequences of 4096; the result has one row per piece, with its ``ids``."""
+    return packing_plan(docs, with_ids=True)
 
 
 STAGES = [
