@@ -1,26 +1,31 @@
-"""Token ids from a file of the ``tokenizers`` library, computed once per distinct word and task."""
+"""Token ids from a file of the ``tokenizers`` library, computed once per distinct word and worker."""
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Callable
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from crosstally.llm.arrays import bytes_between, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the ids of about this many words. Further words are encoded whenever they occur.
-_REMEMBERED_WORDS = 400_000
+# A worker remembers the ids of about this many words, in some 100 MB. Others are encoded whenever they occur.
+_REMEMBERED_WORDS = 690_000
 _LONGEST_REMEMBERED = 40
 _WORDS_PER_CALL = 2048
-# The UTF-8 bytes with which a control or white space character can begin.
-_BLANK_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's one  of the 12 345 best, isn't it ?\n\n Señor \u00a0 Σ \u0301 in a\t (b) . "
+_SPACE, _MAYBE_SPACE, _LETTER, _MARK, _OTHER = range(5)
+# The bytes of these kinds. Control characters and other white space can begin with those of the second.
+_BYTES = (b" \n", bytes([*range(0x20), 0xC2, 0xE1, 0xE2, 0xE3]), ascii_letters.encode(), b'.,;:!?)"#$%&*')
+_KINDS = bytes(next((kind for kind, own in enumerate(_BYTES) if byte in own), _OTHER) for byte in range(256))
+_PROBE = "It's one  of the 12 345 best, isn't it ?\n\n Señor \u00a0 Σ \u0301 in a\t (b) . Yes!! No;\nend.\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,16 +34,31 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_tokenizer(path: str) -> str:
-    """The tokenizer's definition. It travels with the tasks, so executors need not see the file."""
+    """The tokenizer's definition."""
     return Path(path).read_text(encoding="utf-8")
 
 
+def worker_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+    """A function with which a task gets its Python worker's encoder. Executors need not see the file.
+
+    A worker keeps a broadcast value from one task to the next, and so the words that its encoder has learned.
+    """
+    shared = spark.sparkContext.broadcast({"definition": read_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        return shared.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    Byte-level and word-level tokenizers never merge across the space before a word, so texts are
-    cut there and each distinct word is encoded once. A tokenizer that encodes a probe text
-    differently when it is cut gets whole texts instead.
+    Byte-level and word-level tokenizers never merge across the space before a word or the
+    punctuation after it, so texts are cut there and each distinct word is encoded once. A tokenizer
+    that encodes a probe text differently when it is cut gets whole texts instead.
     """
 
     def __init__(self, definition: str):
@@ -49,15 +69,19 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self._by_word = True
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tobytes() == self._ids([_PROBE])[0]
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._by_word = self.encode(pa.array([probe]))[0].tobytes() == self._ids([probe])[0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            spaces = np.flatnonzero(data[:-1] == ord(" "))
-            is_cut[spaces] = ~np.isin(data[spaces + 1], _BLANK_LEADS)
+            kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+            is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] > _MAYBE_SPACE)
+            is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+            # What follows the last byte of a text belongs to the next one.
+            is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = bytes_between(data, cuts).dictionary_encode()

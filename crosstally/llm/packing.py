@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crosstally.llm.arrays import bounds_of, bytes_between, chunks, ranges, text_bytes
-from crosstally.llm.encoding import ID_TYPE, Encoder, read_tokenizer
+from crosstally.llm.encoding import ID_TYPE, worker_encoder
 from crosstally.llm.frames import Batches, Columns, map_batches, texts_of
 from crosstally.operators.sizing import row_hash
 
@@ -73,12 +73,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAP
     ``length`` and its ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives
     ``end_id`` alone. Every input row gives its own pieces, also with a null or repeated id.
     """
-    definition = read_tokenizer(tokenizer)
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def encode_and_cut(batches: Batches) -> Iterator[Columns]:
-        encoder = Encoder(definition)
         for chunk in chunks(batches):
-            ids, bounds = encoder.encode(chunk["text"])
+            ids, bounds = encoder().encode(chunk["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             n_pieces = -(-sizes // capacity)
             rows, piece = np.repeat(np.arange(len(sizes)), n_pieces), ranges(np.zeros_like(sizes), n_pieces)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import chunks
-from crosstally.llm.encoding import Encoder, read_tokenizer
+from crosstally.llm.encoding import worker_encoder
 from crosstally.llm.frames import Batches, Columns, map_batches, whole_text
 from crosstally.operators.ordering import running_totals
 from crosstally.sources.scratch import materialize
@@ -21,12 +21,11 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
     Every row counts, repeated or not and whatever its id. A null or empty text has length 0.
     Histograms of several corpora can be united and passed on as one.
     """
-    definition = read_tokenizer(tokenizer)
+    encoder = worker_encoder(docs.sparkSession, tokenizer)
 
     def count_lengths(batches: Batches) -> Iterator[Columns]:
-        encoder = Encoder(definition)
         for chunk in chunks(batches):
-            lengths, counts = np.unique(np.diff(encoder.encode(chunk["text"])[1]), return_counts=True)
+            lengths, counts = np.unique(np.diff(encoder().encode(chunk["text"])[1]), return_counts=True)
             yield {"length": lengths, "n_docs": counts}
 
     counted = map_batches(docs.select(whole_text().alias("text")), count_lengths, "length bigint, n_docs bigint")

@@ -1,7 +1,6 @@
 """Token counts and packing, against the tokenizer itself and a plain best-fit."""
 
 import json
-import random
 import zlib
 from collections import Counter, defaultdict
 from math import ceil
@@ -9,7 +8,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -21,7 +20,7 @@ from tests.llm.corpus import prose
 from tests.support import assert_rows, rows_of
 
 COUNTING, PACKING = map(tokenizer_file, (queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER))
-PARTS = [*" \n\t\x1c\x85\u00a0\u2003\u3000\u0301aZΣ7.'é漢", "  ", "'s", " the", "<|endoftext|>"]
+PARTS = [*" \n\t\x1c\x85\u00a0\u2003\u3000\u0301aZΣ7.,!$'é漢", "  ", "'s", " the", "<|endoftext|>"]
 
 
 def ids_of(path: str, texts) -> list[list[int]]:
@@ -33,6 +32,7 @@ def ids_of(path: str, texts) -> list[list[int]]:
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(path):
     encoder, tokenizer = Encoder(read_tokenizer(path)), Tokenizer.from_file(path)
 
+    @example(["\n\n", "0", "a  ", "b"])
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=30).map("".join) | st.text(), max_size=4))
     def check(texts):
