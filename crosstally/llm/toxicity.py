@@ -1,8 +1,8 @@
 """Tag toxic spans with a conditional random field, and score documents by its marginals.
 
-Labels are given per document, so token labels are derived first. A word, word beginning, word ending
-or word pair is a cue if it turns up in many different places of toxic documents and hardly ever in
-clean ones. The tokens of toxic documents that show a cue are labelled toxic, and all others clean.
+Tokens are labelled by the spans that annotators marked. Where a label covers only a whole document, they
+are derived: a word, word beginning, word ending or word pair is a cue if it turns up in many different
+places of toxic documents and hardly ever in clean ones, and a toxic document's tokens with a cue are toxic.
 
 A doubtful word may stray into any long text, so a document's score weighs its marginals as a whole:
 by their peak, their sum, their sum over different words and the length of the text.
@@ -39,6 +39,7 @@ _MIN_FEATURE_COUNT = 3
 _STEP_BYTES, _LEARNING_RATE, _DROPOUT = 48 << 10, 0.15, 0.1
 # The pooling weights before any label is seen: one sure word is enough to make a text toxic.
 _POOLING_PRIOR = (-4.0, 4.0, 0.0, 2.0, 0.0)
+_MARKED = "array<struct<start: bigint, end: bigint>>"
 _DDL = "score double, spans array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -79,6 +80,14 @@ class _Tokens:
         """A hash of each token with both its neighbours, which copies of a passage share."""
         return scramble(self._of_pair) + np.roll(self._of_pair * ~self.opens, -1)
 
+    def offsets(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where these tokens start and end within their texts, in code points."""
+        words = self.words
+        continuing = np.flatnonzero(words.data >> 6 == 0b10)
+        in_bytes = words.byte_bounds[words.rows[places]], words.starts[places], words.ends[places]
+        origin, start, end = (at - np.searchsorted(continuing, at) for at in in_bytes)
+        return start - origin, end - origin
+
     def pooled(self, marginals: np.ndarray) -> np.ndarray:
         """Per text: 1, the peak marginal, and the logarithms of their sum, their sum over words and the length."""
         rows, n_texts = self.words.rows, len(self.words.counts)
@@ -109,24 +118,22 @@ class ToxicityTagger:
         scores = logistic(tokens.pooled(marginals) @ self.pooling) * (words.counts > 0)
 
         first, end = marked_runs(marginals >= self.threshold, words.bounds)
-        rows, continuing = words.rows[first], np.flatnonzero(words.data >> 6 == 0b10)
-        origin, start, stop = (
-            at - np.searchsorted(continuing, at)
-            for at in (words.byte_bounds[rows], words.starts[first], words.ends[end - 1])
-        )
+        (start, _), (_, stop) = tokens.offsets(np.stack([first, end - 1]))
         peaks = np.maximum.reduceat(marginals, first)
-        spans = lists_by_row(rows, len(texts), start=start - origin, end=stop - origin, score=peaks)
+        spans = lists_by_row(words.rows[first], len(texts), start=start, end=stop, score=peaks)
         return {"score": scores, "spans": spans}
 
 
 @dataclass(frozen=True)
 class _Examples:
-    """The tokens of one training step, each with the label of its document."""
+    """The tokens of one training step, each with its document's label and, if that is ``annotated``, its own."""
 
     features: np.ndarray
     opens: np.ndarray
     surroundings: np.ndarray
     in_toxic: np.ndarray
+    annotated: np.ndarray
+    in_span: np.ndarray
 
 
 def fit_toxicity(
@@ -139,9 +146,10 @@ def fit_toxicity(
 ) -> ToxicityTagger:
     """Learn from the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
+    A label may also have ``toxic_spans``, a list of ``start`` and exclusive ``end`` in code points.
     Training sees, of each label, at most ``sample_size`` distinct whole texts with ``sample_chars``
     characters in all. Null ids and labels are ignored, and where labels disagree toxic wins.
-    If no cue stands out, as without examples of both labels, nothing is toxic.
+    If no token is labelled toxic, as without examples of both labels, nothing is.
     """
     sample = _labelled_sample(docs, labels, sample_size, sample_chars, seed)
     features = _frequent_features(sample)
@@ -169,23 +177,23 @@ def _fit_pooling(sample: list[pa.RecordBatch], features: np.ndarray, chain: Chai
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int, chars: int, seed: int) -> list[pa.RecordBatch]:
-    """Batches of ``text`` and ``toxic`` in a repeatable random order. Only the chosen texts leave their tasks."""
-    verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-    verdicts = verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    """Each ``text`` with ``toxic`` and ``spans``, in a repeatable random order. Only chosen texts are moved."""
+    spans = (F.col("toxic_spans") if "toxic_spans" in labels.columns else F.lit(None)).cast(_MARKED)
+    merged = F.max("toxic").alias("toxic"), F.max("spans").alias("spans")
+    verdicts = labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"), spans.alias("spans"))
+    verdicts = verdicts.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(*merged)
     texts = texts_of(docs).withColumn("draw", F.xxhash64("text", F.lit(seed)))
     lengths = materialize(texts.select("doc_id", "draw", F.length("text").alias("chars")).dropna(subset="doc_id"))
-    candidates = materialize(
-        lookup_join(lengths, verdicts, "doc_id", "inner").groupBy("draw", "chars").agg(F.max("toxic").alias("toxic"))
-    )
+    candidates = materialize(lookup_join(lengths, verdicts, "doc_id", "inner").groupBy("draw", "chars").agg(*merged))
     chosen = []
     for toxic in (False, True):
         room = chars
         for row in candidates.where(F.col("toxic") == toxic).orderBy("draw").take(size):
             if row.chars <= room:
                 room -= row.chars
-                chosen.append((row.draw, toxic))
-    wanted = F.broadcast(small_frame(docs.sparkSession, chosen, "draw bigint, toxic boolean"))
-    sample = texts.join(wanted, "draw").select(F.xxhash64("draw").alias("place"), "text", "toxic").distinct()
+                chosen.append((row.draw, toxic, row.spans))
+    wanted = F.broadcast(small_frame(docs.sparkSession, chosen, f"draw bigint, toxic boolean, spans {_MARKED}"))
+    sample = texts.join(wanted, "draw").select(F.xxhash64("draw").alias("place"), "text", "toxic", "spans").distinct()
     return sample.toArrow().sort_by("place").to_batches()
 
 
@@ -201,8 +209,16 @@ def _frequent_features(sample: list[pa.RecordBatch]) -> np.ndarray:
 
 def _examples(chunk: pa.RecordBatch, features: np.ndarray) -> _Examples:
     tokens = _Tokens(chunk["text"])
-    in_toxic = chunk["toxic"].to_numpy(zero_copy_only=False)[tokens.words.rows]
-    return _Examples(tokens.numbered(features).astype(np.int32), tokens.opens, tokens.surroundings(), in_toxic)
+    rows, bounds = tokens.words.rows, tokens.words.bounds
+    in_toxic, annotated = (np.asarray(flags)[rows] for flags in (chunk["toxic"], chunk["spans"].is_valid()))
+    (starts, ends), in_span = tokens.offsets(np.arange(len(rows))), np.zeros(len(rows), bool)
+    for row, spans in enumerate(chunk["spans"].to_pylist()):
+        own = slice(bounds[row], bounds[row + 1])
+        for span in spans or ():
+            if span and None not in span.values():
+                in_span[own] |= (starts[own] < span["end"]) & (ends[own] > span["start"])
+    numbered = tokens.numbered(features).astype(np.int32)
+    return _Examples(numbered, tokens.opens, tokens.surroundings(), in_toxic, annotated, in_span)
 
 
 def _token_labels(examples: list[_Examples], n_features: int) -> list[np.ndarray]:
@@ -222,7 +238,8 @@ def _token_labels(examples: list[_Examples], n_features: int) -> list[np.ndarray
         features = np.concatenate([step.features[kind] for step in examples])
         sides = (features[counting & ~has_cue & (in_toxic == toxic)] for toxic in (False, True))
         has_cue |= _cues(np.array([np.bincount(side, minlength=n_features + 1) for side in sides]))[features]
-    return np.split(has_cue & in_toxic, np.cumsum([len(step.opens) for step in examples[:-1]], dtype=int))
+    derived = np.split(has_cue & in_toxic, np.cumsum([len(step.opens) for step in examples]))
+    return [np.where(step.annotated, step.in_span, own) for step, own in zip(examples, derived)]
 
 
 def _cues(counts: np.ndarray) -> np.ndarray:

@@ -73,6 +73,18 @@ def test_offending_offsets_are_code_points_and_cover_unseen_forms(docs_of, tagge
     assert found.score > 0.9
 
 
+def test_marked_spans_teach_where_an_insult_starts_and_ends(spark, docs_of):
+    insult, rows, labels = "ka grubnik to", [], []
+    for seed in range(200):
+        before, toxic = f"é {prose(seed, 10)} so ", seed % 2
+        rows.append((seed, f"{before}{insult} indeed {prose(-seed, 10)}" if toxic else before))
+        labels.append((seed, toxic, [(len(before), len(before + insult)), None] if toxic else None))
+    labels = spark.createDataFrame(labels, f"{LABELS}, toxic_spans array<struct<start: int, end: int>>")
+    text = f"{prose(999, 12)} so {insult} indeed"
+    (span,) = tag_toxicity(docs_of([(1, text)]), fit_toxicity(docs_of(rows), labels, steps=100)).first().spans
+    assert text[span.start : span.end] == insult
+
+
 def test_insults_at_the_end_of_a_long_text_count(docs_of, tagger):
     rows = [(1, prose(1, 20_000)), (2, f"{prose(2, 20_000)} grubnik ka zorfa to zorfig")]
     assert_rows(drop_toxic(docs_of(rows), tagger).select("doc_id"), [(1,)])
