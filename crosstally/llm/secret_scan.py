@@ -67,10 +67,11 @@ class Ownership:
 
 
 def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """One row per secret in each distinct ``row``: its ``kind``, ``start`` and exclusive ``end`` in code points.
+    """One row per secret in each distinct ``row``, with its ``kind`` and its place in code points.
 
-    Matches are the leftmost that do not overlap within a kind. Each has the ``n_owners`` and
-    ``n_repositories`` of its value and a ``verdict``: ``example`` if it is widespread, else ``placeholder``
+    Matches are the leftmost that do not overlap within a kind. Each runs from ``start`` to an exclusive
+    ``end``; the secret itself, without the name before it, begins at ``value_start``. Each has the ``n_owners``
+    and ``n_repositories`` of its value and a ``verdict``: ``example`` if it is widespread, else ``placeholder``
     if it does not look random, else ``live`` under one owner and ``shared`` under a few.
     """
     matches = materialize(_matches(docs, ownership))
@@ -96,6 +97,7 @@ def find_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
             "row",
             (F.col("end") - F.col("length")).alias("start"),
             "detector",
+            (F.col("end") - F.col("value_length")).alias("value_start"),
             "end",
             F.lit([detector.kind for detector in DETECTORS])[F.col("detector")].alias("kind"),
             verdict.alias("verdict"),
@@ -124,7 +126,7 @@ def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership(), keep_exa
     A leaked key stays dangerous however often it is copied, so the base detectors' examples and
     placeholders go too, unless ``keep_examples`` is set. Other texts, and null ones, stay as they are.
     """
-    secrets = find_secrets(docs, ownership)
+    secrets = find_secrets(docs, ownership).withColumn("start", F.col("value_start"))
     if keep_examples:
         secrets = secrets.where(F.col("verdict").isin("live", "shared"))
     earlier = Window.partitionBy("row").orderBy("start", "detector").rowsBetween(Window.unboundedPreceding, -1)
@@ -167,8 +169,8 @@ def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
     value = F.col("value")
     mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") | (F.length(value) >= 16)
     return owned.select("row", "owner", "repository", F.inline(found)).select(
-        *("row", "owner", "repository", "detector", "place", "advance"),
-        F.length(value).alias("length"),
+        *("row", "owner", "repository", "detector", "place", "advance", "length"),
+        F.length(value).alias("value_length"),
         F.unhex(F.sha2(value, 256)).alias("value_hash"),
         (mixed & ~value.rlike(PLACEHOLDER) & ~value.rlike(r"^(.{1,4})\1{3}")).alias("looks_random"),
     )
@@ -183,6 +185,7 @@ def _matches_of(number: int, detector: Detector) -> Column:
             F.lit(number).alias("detector"),
             place.alias("place"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
+            F.length(part["match"]).alias("length"),
             F.when(F.length(part["value"]) >= detector.min_length, part["value"]).alias("value"),
         )
 

@@ -43,7 +43,8 @@ def test_an_empty_table_stays_empty(spark, tiny_dir, no_docs, name, stage):
     assert stage(spark, no_docs, tiny_dir).isEmpty()
 
 
-def test_most_documents_reach_a_sequence(spark, tiny_dir):
+def test_most_documents_reach_a_sequence(spark, tiny_dir, tmp_path):
+    corpus_pipeline.main([tiny_dir, str(tmp_path / "sequences")])
+    n_packed = spark.read.parquet(str(tmp_path / "sequences")).select(F.explode("doc_ids")).distinct().count()
     n_docs = ParquetFolder(spark, tiny_dir).read("documents").count()
-    (n_packed,) = corpus_pipeline.run(spark, tiny_dir).agg(F.count_distinct("doc_id")).first()
     assert 0.7 * n_docs < n_packed < n_docs

@@ -16,7 +16,7 @@ PARTS = ["Token", "api_KEY", "secret", "ſecret", "=", ": ", '"', " ", "\n", "\U
 
 def base_row(doc_id, text, *_) -> tuple:
     spans = sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, (pattern, group, least)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
