@@ -3,19 +3,26 @@
 Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. ``sf_dir`` is the
 folder with ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns
 that they were given. A null text counts as empty, and an empty table gives an empty table.
+
+As a script, it takes that folder and a new one for the finished sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.decontamination import drop_contaminated
 from crosstally.llm.frames import free_name, release_shuffles
 from crosstally.llm.near_duplicates import drop_near_duplicates
+from crosstally.llm.packing import assemble_sequences
 from crosstally.llm.queries import packing_plan, read_documents, toxicity_tagger
 from crosstally.llm.secret_scan import redact_secrets
 from crosstally.llm.toxicity import drop_toxic
+from crosstally.session import build_session
 from crosstally.sources.parquet import ParquetFolder
 from crosstally.sources.scratch import scratch_path, scratch_scope
 
@@ -72,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release_shuffles(spark)
         docs = spark.read.parquet(path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the sequences")
+    args = parser.parse_args(argv)
+    with scratch_scope(spark := build_session()):
+        assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
