@@ -17,6 +17,7 @@ from crosstally.jobs.pages import Description, pages_of
 from crosstally.jobs.refine import Refinement
 from crosstally.jobs.submitted import OpenSchema, run_request
 from crosstally.operators.joins import union_all
+from crosstally.sources.scratch import scratch_scope
 from crosstally.sources.small import small_frame
 from crosstally.sources.warehouse import Warehouse
 
@@ -43,7 +44,8 @@ def work_off_queue(warehouse: Warehouse, open_schema: OpenSchema) -> int:
         waiting = waiting.join(warehouse.read(OUTCOMES_TABLE), "request_id", "anti")
     for page in pages_of(waiting, "request_id"):
         for request in page:
-            outcome = (request["request_id"], *_outcome_of(request, open_schema))
+            with scratch_scope(warehouse.spark):
+                outcome = (request["request_id"], *_outcome_of(request, open_schema))
             warehouse.append(OUTCOMES_TABLE, small_frame(warehouse.spark, [outcome], _OUTCOME))
         n_run += len(page)
     return n_run
