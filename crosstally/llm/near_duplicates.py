@@ -13,7 +13,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosstally.llm.arrays import chunks, find
@@ -39,6 +39,10 @@ from crosstally.sources.scratch import materialize, materialize_in_buckets
 _RARE_TEXTS = 10
 # One in so many texts of a large bucket goes into a second block as well.
 _BRIDGE_EVERY = 16
+# One task copies a bucket's central text into at most so many blocks at a time.
+_FAN_OUT = 1024
+# The camp of the texts that are too distinctive to be similar to one another. No node is negative.
+_DISTINCTIVE = -1
 
 
 @dataclass(frozen=True)
@@ -150,24 +154,24 @@ def fit_weighting(texts: DataFrame, likeness: Likeness) -> Weighting:
 def _linked_texts(texts: DataFrame, weighting: Weighting, likeness: Likeness) -> DataFrame:
     """Each ``node`` that has a near copy, with the ``root`` of its class.
 
-    A large bucket is dealt into blocks that overlap a little. That joins a flood of near copies in
-    linear time. What it leaves apart is then held against the rest of its bucket.
+    A large bucket is dealt into blocks that overlap a little and all hold its most central text. That joins a
+    flood of near copies in linear time. What it leaves apart is then held against the rest of its bucket.
     """
     members = settle(_bucket_members(texts.select("node", "text"), weighting, likeness))
     own, second, chance = (F.xxhash64("node", "bucket", F.lit(draw)) for draw in range(3))
     draws = own, F.when(chance % _BRIDGE_EVERY == 0, second).otherwise(own)
     blocks = F.array_distinct(F.array(*[F.pmod(draw, "blocks") for draw in draws]))
-    cells = members.select("node", "bucket", F.explode(blocks).alias("cell"))
-    roots = connected_groups(settle(_verified_links(_with_text(cells, texts), weighting, likeness.threshold)))
+    cells = _with_text(members.select("node", "bucket", F.explode(blocks).alias("cell")), texts)
 
-    members = members.where(F.col("blocks") > 1)
-    if members.isEmpty():
-        return roots
-    loners = _loners(_with_text(members.select("node").distinct(), texts), weighting, likeness.threshold)
-    members = members.join(loners, "node", "anti").join(roots, "node", "left")
-    members = materialize(members.select("bucket", "node", "size", F.coalesce("root", "node").alias("root")))
-    links = _verified_links(_with_text(_crossing_cells(members, likeness), texts), weighting, likeness.threshold)
-    return connected_groups(links.union(roots))
+    crowded, threshold = members.where(F.col("blocks") > 1), likeness.threshold
+    if crowded.isEmpty():
+        return connected_groups(settle(_verified_links(cells, weighting, threshold)))
+    cells = cells.unionByName(_central_cells(crowded, texts))
+    roots = connected_groups(settle(_verified_links(cells, weighting, threshold)))
+
+    own_shares = _own_shares(_with_text(crowded.select("node").distinct(), texts), weighting)
+    cells = _crossing_cells(materialize(_in_camps(crowded, roots, own_shares, threshold)), likeness)
+    return connected_groups(_verified_links(_with_text(cells, texts), weighting, threshold).union(roots))
 
 
 def _with_text(rows: DataFrame, texts: DataFrame) -> DataFrame:
@@ -214,6 +218,23 @@ def _bucket_members(texts: DataFrame, weighting: Weighting, likeness: Likeness)
     return lookup_join(entries, materialize(buckets.select("bucket", "blocks")), "bucket", "inner")
 
 
+def _central_cells(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``bucket``'s most central ``node`` with its ``text``, once for every ``cell`` of the bucket.
+
+    Copies may all be like their original, yet unlike one another. Each of them falls into only some of the
+    original's buckets, so the original is the text whose buckets are the largest in all.
+    """
+    reach, last, first = F.sum("blocks").over(Window.partitionBy("node")), F.col("blocks") - 1, F.col("first")
+    central = F.max(F.struct("reach", "node"))["node"].alias("node")
+    return (
+        _with_text(members.withColumn("reach", reach).groupBy("bucket", "blocks").agg(central), texts)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_FAN_OUT))))
+        .repartition(shuffle_partitions(members.sparkSession), "bucket", "first")
+        .withColumn("cell", F.explode(F.sequence(first, F.least(first + _FAN_OUT - 1, last))))
+        .drop("blocks", "first")
+    )
+
+
 def _verified_links(cells: DataFrame, weighting: Weighting, threshold: float) -> DataFrame:
     """Within each ``bucket`` and ``cell``, links ``x`` to ``y`` from each text to the first of its similar group."""
     order = ("bucket", "cell", "node")
@@ -237,11 +258,8 @@ def _verified_links(cells: DataFrame, weighting: Weighting, threshold: float) ->
     return map_batches(cells.repartition("bucket", "cell").sortWithinPartitions(*order), verify, "x bigint, y bigint")
 
 
-def _loners(texts: DataFrame, weighting: Weighting, threshold: float) -> DataFrame:
-    """The texts with too much weight in shingles of their own to be similar to any of the others.
-
-    Texts that fill a bucket only because they have a passage in common are among these.
-    """
+def _own_shares(texts: DataFrame, weighting: Weighting) -> DataFrame:
+    """Each ``node`` that has shingles which none of the other texts has, with their ``share`` of its weight."""
 
     def list_shingles(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches):
@@ -258,26 +276,39 @@ def _loners(texts: DataFrame, weighting: Weighting, threshold: float) -> DataFra
         .where(F.col("n_texts") == 1)
         .groupBy("node")
         .agg(F.sum("share").alias("share"))
-        .where(F.col("share") > 1 - threshold + 1e-9)
     )
 
 
+def _in_camps(members: DataFrame, roots: DataFrame, own_shares: DataFrame, threshold: float) -> DataFrame:
+    """The members that may still lack a link, each in a ``camp`` whose texts need not be compared with one another.
+
+    A class is a camp. For a threshold t, a text with an own share over 1 - t is similar to no other, and two
+    with shares over (1 - t) / (1 + t) are not similar to each other, so the unlinked ones form a camp too.
+    That settles the texts that fill a bucket only because they have a passage or a template in common.
+    """
+    # The margin keeps rounding from ruling out a similarity that equals the threshold.
+    share = F.coalesce("share", F.lit(0.0)) - 1e-9
+    camp = F.coalesce("root", F.when(share > (1 - threshold) / (1 + threshold), _DISTINCTIVE), "node")
+    open_members = members.join(own_shares, "node", "left").where(share <= 1 - threshold)
+    return open_members.join(roots, "node", "left").select("bucket", "node", "size", camp.alias("camp"))
+
+
 def _crossing_cells(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """Cells in which each text outside its bucket's largest class meets every other text of the bucket.
+    """Cells in which each text outside its bucket's largest camp meets every other text of the bucket.
 
     The outsiders are dealt into rows of a grid and all texts into its columns, so the work is spread
-    evenly and no two texts of the largest class need to meet.
+    evenly and no two texts of the largest camp need to meet.
     """
-    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("n_texts"), F.sum("size").alias("size"))
-    largest, n_texts, size = F.max(F.struct("n_texts", "size", "root")), F.sum("n_texts"), F.sum("size")
-    grids = classes.groupBy("bucket").agg(
-        largest["root"].alias("largest"),
+    camps = members.groupBy("bucket", "camp").agg(F.count("*").alias("n_texts"), F.sum("size").alias("size"))
+    largest, n_texts, size = F.max(F.struct("n_texts", "size", "camp")), F.sum("n_texts"), F.sum("size")
+    grids = camps.groupBy("bucket").agg(
+        largest["camp"].alias("largest"),
         _n_blocks(n_texts - largest["n_texts"], size - largest["size"], likeness).alias("down"),
         _n_blocks(n_texts, size, likeness).alias("across"),
     )
     down, across, draw = F.col("down"), F.col("across"), F.xxhash64("node", "bucket")
     column = F.sequence(F.pmod(draw, across), down * across - 1, across)
     row = F.sequence(F.pmod(draw, down) * across, (F.pmod(draw, down) + 1) * across - 1)
-    cells = F.when(F.col("root") == F.col("largest"), column).otherwise(F.array_union(column, row))
+    cells = F.when(F.col("camp") == F.col("largest"), column).otherwise(F.array_union(column, row))
     placed = lookup_join(members, materialize(grids.where(down > 0)), "bucket", "inner")
     return materialize(placed.select("node", "bucket", F.explode(cells).alias("cell")))

@@ -3,11 +3,12 @@
 from collections import Counter
 from itertools import combinations
 from math import log
+from random import Random
 
 import numpy as np
 import pytest
 
-from crosstally.llm import queries
+from crosstally.llm import near_duplicates, queries
 from crosstally.llm.arrays import scramble
 from crosstally.llm.near_duplicates import Likeness, drop_near_duplicates, fit_weighting, near_duplicate_classes
 from crosstally.llm.weighted_minhash import ConsistentSampler, similar_groups
@@ -78,6 +79,36 @@ def test_buckets_in_many_blocks_lose_no_link(docs_of, as_if_large):
     assert_rows(near_duplicate_classes(docs_of(rows), Likeness(block_texts=3)), classes_by_all_pairs(rows))
 
 
+def abridged_copies() -> list[str]:
+    """An original, and copies that each lack another stretch of it and so are hardly like one another."""
+    words = prose(1, 600).split()
+    gaps = [Random(seed).sample(range(20), 3) for seed in range(150)]
+    return [" ".join(word for at, word in enumerate(words) if at // 30 not in own) for own in [*gaps, []]]
+
+
+def filled_templates() -> list[str]:
+    """Texts that just miss the threshold, but for three that have a near copy."""
+    filled = [f"{prose(1, 300)} {prose(seed, 16)}" for seed in range(2, 152)]
+    return [*filled, *(f"{text} again" for text in filled[:3])]
+
+
+@pytest.mark.parametrize("family", [abridged_copies, filled_templates])
+def test_a_family_of_unlike_texts_is_not_compared_pair_by_pair(docs_of, monkeypatch, family):
+    crossing_cells, sizes = near_duplicates._crossing_cells, []
+
+    def measured(members, likeness):
+        cells = crossing_cells(members, likeness)
+        sizes.append((members.count(), cells.count()))
+        return cells
+
+    monkeypatch.setattr(near_duplicates, "_crossing_cells", measured)
+    monkeypatch.setattr(near_duplicates, "_FAN_OUT", 3)
+    rows = list(enumerate(family()))
+    assert_rows(near_duplicate_classes(docs_of(rows), Likeness(block_texts=4)), classes_by_all_pairs(rows))
+    ((n_members, n_sent),) = sizes
+    assert n_members > len(rows) and n_sent <= 3 * n_members
+
+
 def test_the_documents_get_the_classes_of_all_pairs(spark, data_dir):
     expected = classes_by_all_pairs(rows_of(queries.read_documents(spark, data_dir)))
     assert_rows(queries.near_duplicates(spark, data_dir), expected)
