@@ -3,7 +3,8 @@
 Both sides become templates, with a typed placeholder for each such slot. Windows of the templates
 are joined by hash, and the slots of the matched windows must then agree: a question rewritten with
 other values uses one new value for each old one throughout, while a chance likeness does not.
-Any capitalised word counts as a name, since a name may open a sentence.
+Any capitalised word counts as a name, since a name may open a sentence. Neighbouring tokens of one type
+fill a single slot, so "Tom" may become "Mary Ann" and "12" may become "twenty-five".
 
 Everything is a built-in Spark function.
 """
@@ -45,8 +46,8 @@ BROADCAST_WINDOWS = 4_000_000
 class Matching:
     """When a document holds an item.
 
-    Windows of ``window`` tokens must cover ``min_tokens`` of the item or ``min_share`` of it. A shorter item
-    must appear whole; one under ``min_item_tokens`` is no evidence. Unless verbatim windows alone cover
+    Windows of ``window`` words or slots must cover ``min_tokens`` of the item or ``min_share`` of it. A shorter
+    item must appear whole; one under ``min_item_tokens`` is no evidence. Unless verbatim windows alone cover
     that much, at least ``min_consistency`` of the pairings of old and new slot values must be one to one.
     """
 
@@ -92,7 +93,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     whether it is ``reparameterised``.
     """
     items = materialize(_item_windows(benchmark, matching))
-    widths = [width for (width,) in items.select(F.size("old")).distinct().collect()] or [matching.window]
+    widths = [width for (width,) in items.select(F.size("kinds")).distinct().collect()] or [matching.window]
     keys, n_keys = materialize_counting(items.select("key").distinct())
     windows = _document_windows(docs, sorted(widths))
     if n_keys <= BROADCAST_WINDOWS:
@@ -103,7 +104,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def _templates(frame: DataFrame, identity: Column) -> DataFrame:
-    """Each text as its lower-case ``words`` and, aligned with them, its ``template``."""
+    """Each text as its lower-case ``words`` and, aligned with them, its ``template``.
+
+    Its ``cuts`` are the places between its parts, both ends included. A part is a slot or a single other word.
+    """
 
     def canonical(token: Column, word: Column) -> Column:
         return (
@@ -113,10 +117,15 @@ def _templates(frame: DataFrame, identity: Column) -> DataFrame:
             .otherwise(word)
         )
 
+    def is_cut(place: Column) -> Column:
+        token = F.get("template", place)
+        return ~(_is_slot(token) & (token == F.get("template", place - 1))).eqNullSafe(True)
+
     return (
         frame.select(identity, F.regexp_extract_all(whole_text(), F.lit(TOKEN), 0).alias("tokens"))
         .withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
         .withColumn("template", F.zip_with("tokens", "words", canonical))
+        .withColumn("cuts", F.filter(F.sequence(F.lit(0), F.size("template")), is_cut))
         .drop("tokens")
     )
 
@@ -125,40 +134,80 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _window_hash(tokens: str, width: int) -> Column:
-    """The hash of up to ``width`` tokens from ``place`` on."""
-    return F.xxhash64(*[F.get(tokens, F.col("place") + step) for step in range(width)])
+def _windows(templates: DataFrame, widths: Sequence[int], last: Column) -> DataFrame:
+    """Each text's windows up to ``number`` ``last``, with a ``key`` for each width: by word, and ``by_template``.
+
+    A window has the ``place`` of its first word, its ``words`` and the ``bounds`` between its parts.
+    """
+    number, place, width = F.col("number"), F.col("place"), max(widths)
+    words = [F.get("words", number + step) for step in range(width)]
+    parts = [F.get("template", F.get("cuts", number + step)) for step in range(width)]
+    keys = F.array(*[F.xxhash64(*tokens[:size]) for tokens in (words, parts) for size in widths])
+    by_template = F.col("variant") >= len(widths)
+    between_words = F.sequence(number, F.least(number + width, F.size("words")))
+    return (
+        templates.withColumn("number", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("*", F.posexplode(keys).alias("variant", "key"))
+        .where(~by_template | (number < F.size("cuts") - 1))
+        .withColumn("by_template", by_template)
+        .withColumn("bounds", F.when(by_template, F.slice("cuts", number + 1, width + 1)).otherwise(between_words))
+        .withColumn("place", F.get("bounds", 0))
+        .withColumn("words", F.slice("words", place + 1, F.array_max("bounds") - place))
+    )
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """Each window of each item under the ``key`` of its words and that of its template.
+    """Each window of each item under the ``key`` of its words or that of its template.
 
     A template that is mostly slots would match any table of numbers, so it gets no key.
     """
     item = F.struct("item_id", F.xxhash64(whole_text()).alias("text_hash")).alias("item")
-    width, kinds, first = matching.window, F.col("kinds"), F.col("place") + 1
-    telling = 2 * F.size(F.filter(kinds, _is_slot)) <= F.size(kinds)
-    keys = F.array(_window_hash("words", width), F.when(telling, _window_hash("template", width)))
+    width, shortest, n_parts = matching.window, max(matching.min_item_tokens, 1), F.size("bounds") - 1
+    items = _templates(benchmark.select("item_id", "text").distinct(), item).withColumn("item_tokens", F.size("words"))
+    whole = (n_parts == width) | (F.col("number") == 0)
+    telling = (2 * F.size(F.filter("kinds", _is_slot)) <= n_parts) & (F.size("cuts") > shortest)
     return (
-        _templates(benchmark.select("item_id", "text").distinct(), item)
-        .withColumn("item_tokens", F.size("words"))
-        .where(F.col("item_tokens") >= max(matching.min_item_tokens, 1))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(F.col("item_tokens") - width, F.lit(0)))))
-        .withColumns({"old": F.slice("words", first, width), "kinds": F.slice("template", first, width)})
-        .withColumn("key", F.explode(F.array_distinct(F.array_compact(keys))))
-        .select("key", "item", "item_tokens", F.col("place").alias("item_place"), "old", "kinds")
+        _windows(items.where(F.size("words") >= shortest), [width], F.greatest(F.size("words") - width, F.lit(0)))
+        .withColumn("kinds", F.transform(F.slice("bounds", 1, n_parts), lambda place: F.get("template", place)))
+        .where(~F.col("by_template") | whole & telling)
+        .select("key", "item", "item_tokens", "kinds", "place", "bounds", "words")
+        .withColumnsRenamed({"place": "item_place", "bounds": "item_bounds", "words": "old"})
     )
 
 
 def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The window at every ``place`` of every ``row``, under each ``key`` that an item could have for it."""
-    last = F.size("words") - min(widths)
-    keys = F.array(*[_window_hash(tokens, width) for tokens in ("words", "template") for width in widths])
+    windows = _windows(_templates(docs, row_key().alias("row")), widths, F.size("words") - min(widths))
+    return windows.select("key", "row", "place", "bounds", F.col("words").alias("new"))
+
+
+def _paired_tokens(matches: DataFrame) -> DataFrame:
+    """Each matched window once for every ``token`` of the item that has a counterpart, with its ``slot`` if any.
+
+    Parts of one length are paired word by word. Others are paired as wholes, less a common first word like that
+    of "If Tom", but not at the window's edge, where they may have run together with a name beside the item.
+    """
+    step, offset, old, new = F.col("step"), F.col("offset"), F.col("old"), F.col("new")
+
+    def part(words: Column, bounds: str) -> Column:
+        origin, start, end = (F.get(bounds, at) for at in (0, step, step + 1))
+        return F.slice(words, start - origin + 1, end - start)
+
+    same_length, is_inner = F.size(old) == F.size(new), step.between(1, F.size("kinds") - 2)
+    shorter = F.least(F.size(old), F.size(new))
+    first = F.when((shorter > 1) & (F.get(old, 0) == F.get(new, 0)), 2).otherwise(1)
+
+    def value(side: str) -> Column:
+        whole = F.array_join(F.slice(side, first, F.size(side)), " ")
+        return F.when(same_length, F.get(side, offset)).otherwise(whole).alias(side)
+
+    slot = F.struct("kind", value("old"), value("new"))
     return (
-        _templates(docs, row_key().alias("row"))
-        .withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("key", F.explode(keys))
-        .select("key", "row", "place", F.slice("words", F.col("place") + 1, max(widths)).alias("new"))
+        matches.select("*", F.posexplode("kinds").alias("step", "kind"))
+        .withColumns({"old": part(old, "item_bounds"), "new": part(new, "bounds")})
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), shorter - 1)))
+        .withColumn("token", F.get("item_bounds", step) + offset)
+        .withColumn("slot", F.when(_is_slot(F.col("kind")) & (same_length | is_inner), slot))
     )
 
 
@@ -170,20 +219,18 @@ def _occurrences(matches: DataFrame, matching: Matching) -> DataFrame:
     """
     along = Window.partitionBy("row", "item").orderBy("origin")
     is_next = F.col("origin") - F.lag("origin").over(along) >= F.least("item_tokens", F.lit(matching.window))
-    place = F.col("item_place") + F.col("step")
-    slot = F.struct("kind", F.get("old", "step").alias("old"), F.get("new", "step").alias("new"))
     gathered = (
         matches.withColumn("origin", F.col("place") - F.col("item_place"))
         .withColumn("is_next", is_next)
         .withColumn("occurrence", F.count_if("is_next").over(along))
         .withColumn("verbatim", F.col("old") == F.slice("new", 1, F.size("old")))
-        .select("*", F.posexplode("kinds").alias("step", "kind"))
+        .transform(_paired_tokens)
         .groupBy("row", "item", "occurrence", "item_tokens")
         .agg(
             F.min("place").alias("start"),
-            F.size(F.collect_set(place)).alias("n_matched"),
-            F.size(F.collect_set(F.when(F.col("verbatim"), place))).alias("n_verbatim"),
-            F.sort_array(F.collect_set(F.when(_is_slot(F.col("kind")), slot))).alias("slots"),
+            F.size(F.collect_set("token")).alias("n_matched"),
+            F.size(F.collect_set(F.when(F.col("verbatim"), F.col("token")))).alias("n_verbatim"),
+            F.sort_array(F.collect_set("slot")).alias("slots"),
         )
     )
     n_values = F.least(*[F.size(F.array_distinct(f"slots.{side}")) for side in ("old", "new")])

@@ -63,6 +63,24 @@ def test_a_leak_tells_what_became_of_each_slot(docs_of, frame):
     ]
 
 
+def test_a_slot_may_gain_or_lose_words(docs_of, frame):
+    longer = TEMPLATE.format("Mary Jo", "Li Na Wu", "3 1/2", "twenty-five", "km", "Mary Jo", "Li Na Wu", "Mary Jo")
+    muddled = TEMPLATE.format("Mary Jo", "Li Na Wu", "4", "4", "km", "Bo Dee", "Cy Fay", "Gus Hay")
+    docs = docs_of(enumerate(map(within, [longer, muddled, QUESTION, f"Hard Question: {VARIANT}"])))
+    leaks = {leak.row.doc_id: leak for leak in find_leaks(docs, frame([(1, QUESTION)], ITEMS)).collect()}
+    assert set(leaks) == {0, 2, 3} and all(leak.coverage == leak.consistency == 1 for leak in leaks.values())
+    assert {("tom", "mary jo"), ("3.5", "3 1 2"), ("12", "twenty five")} <= {slot[1:] for slot in leaks[0].slots}
+
+    shortened = contamination(docs, frame([(1, longer)], ITEMS)).where("doc_id != 1 AND contaminated")
+    assert_rows(shortened.select("doc_id", "reparameterised"), [(0, False), (2, True), (3, True)])
+
+
+def test_one_number_does_not_cover_a_long_list(docs_of, frame):
+    item = f"which of the numbers {' '.join(map(str, range(12)))} is the largest"
+    docs = docs_of([(1, within("which of the numbers 7 is the largest"))])
+    assert find_leaks(docs, frame([(1, item)], ITEMS)).isEmpty()
+
+
 def test_odd_rows_on_both_sides(odd, odd_docs, frame):
     shared, ending = " ".join(prose(1, 120).split()[30:60]), " ".join(odd[12][1].split()[-20:])
     benchmark = frame([(9, shared), (8, shared), (8, shared), (None, ending), (1, None), (2, "")], ITEMS)
