@@ -95,11 +95,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = materialize(_item_windows(benchmark, matching))
     widths = [width for (width,) in items.select(F.size("kinds")).distinct().collect()] or [matching.window]
     keys, n_keys = materialize_counting(items.select("key").distinct())
-    windows = _document_windows(docs, sorted(widths))
     if n_keys <= BROADCAST_WINDOWS:
-        hits = windows.join(F.broadcast(keys), "key", "semi")
+        hits = _document_windows(docs, sorted(widths), among=F.broadcast(keys))
     else:
-        hits = lookup_join(windows, keys, "key", "inner")
+        hits = lookup_join(_document_windows(docs, sorted(widths)), keys, "key", "inner")
     return _occurrences(pair_join(materialize(hits.distinct()), items, "key"), matching)
 
 
@@ -134,23 +133,31 @@ def _is_slot(token: Column) -> Column:
     return token.startswith("<")
 
 
-def _windows(templates: DataFrame, widths: Sequence[int], last: Column) -> DataFrame:
-    """Each text's windows up to ``number`` ``last``, with a ``key`` for each width: by word, and ``by_template``.
+def _keys(templates: DataFrame, widths: Sequence[int], last: Column) -> DataFrame:
+    """Each text's windows up to ``number`` ``last``, with a ``key`` for each width: by word, and ``by_template``."""
+    number, n_parts = F.col("number"), F.size("cuts") - 1
+    # A token lies in many windows, but its characters are hashed only once.
+    hashes = {
+        "word_hashes": F.transform("words", lambda word: F.xxhash64(word)),
+        "part_hashes": F.transform(F.slice("cuts", 1, n_parts), lambda cut: F.xxhash64(F.get("template", cut))),
+    }
+    keys = [F.xxhash64(*[F.get(name, number + step) for step in range(width)]) for name in hashes for width in widths]
+    return (
+        templates.withColumns(hashes)
+        .withColumn("number", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("*", F.posexplode(F.array(*keys)).alias("variant", "key"))
+        .withColumn("by_template", F.col("variant") >= len(widths))
+        .where(~F.col("by_template") | (number < n_parts))
+    )
 
-    A window has the ``place`` of its first word, its ``words`` and the ``bounds`` between its parts.
-    """
-    number, place, width = F.col("number"), F.col("place"), max(widths)
-    words = [F.get("words", number + step) for step in range(width)]
-    parts = [F.get("template", F.get("cuts", number + step)) for step in range(width)]
-    keys = F.array(*[F.xxhash64(*tokens[:size]) for tokens in (words, parts) for size in widths])
-    by_template = F.col("variant") >= len(widths)
+
+def _spelled_out(windows: DataFrame, width: int) -> DataFrame:
+    """Each window with the ``place`` of its first word, its own ``words`` and the ``bounds`` between its parts."""
+    number, place = F.col("number"), F.col("place")
     between_words = F.sequence(number, F.least(number + width, F.size("words")))
+    bounds = F.when(F.col("by_template"), F.slice("cuts", number + 1, width + 1)).otherwise(between_words)
     return (
-        templates.withColumn("number", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .select("*", F.posexplode(keys).alias("variant", "key"))
-        .where(~by_template | (number < F.size("cuts") - 1))
-        .withColumn("by_template", by_template)
-        .withColumn("bounds", F.when(by_template, F.slice("cuts", number + 1, width + 1)).otherwise(between_words))
+        windows.withColumn("bounds", bounds)
         .withColumn("place", F.get("bounds", 0))
         .withColumn("words", F.slice("words", place + 1, F.array_max("bounds") - place))
     )
@@ -166,8 +173,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = _templates(benchmark.select("item_id", "text").distinct(), item).withColumn("item_tokens", F.size("words"))
     whole = (n_parts == width) | (F.col("number") == 0)
     telling = (2 * F.size(F.filter("kinds", _is_slot)) <= n_parts) & (F.size("cuts") > shortest)
+    windows = _keys(items.where(F.size("words") >= shortest), [width], F.greatest(F.size("words") - width, F.lit(0)))
     return (
-        _windows(items.where(F.size("words") >= shortest), [width], F.greatest(F.size("words") - width, F.lit(0)))
+        _spelled_out(windows, width)
         .withColumn("kinds", F.transform(F.slice("bounds", 1, n_parts), lambda place: F.get("template", place)))
         .where(~F.col("by_template") | whole & telling)
         .select("key", "item", "item_tokens", "kinds", "place", "bounds", "words")
@@ -175,10 +183,11 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _document_windows(docs: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The window at every ``place`` of every ``row``, under each ``key`` that an item could have for it."""
-    windows = _windows(_templates(docs, row_key().alias("row")), widths, F.size("words") - min(widths))
-    return windows.select("key", "row", "place", "bounds", F.col("words").alias("new"))
+def _document_windows(docs: DataFrame, widths: Sequence[int], among: DataFrame | None = None) -> DataFrame:
+    """The window at every ``place`` of every ``row`` under each ``key`` that an item could have, or is ``among``."""
+    windows = _keys(_templates(docs, row_key().alias("row")), widths, F.size("words") - min(widths))
+    wanted = windows if among is None else windows.join(among, "key", "semi")
+    return _spelled_out(wanted, max(widths)).select("key", "row", "place", "bounds", F.col("words").alias("new"))
 
 
 def _paired_tokens(matches: DataFrame) -> DataFrame:
