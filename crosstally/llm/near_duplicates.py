@@ -89,7 +89,9 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """One unchanged row for each of the ``near_duplicate_classes``: the one that is no duplicate, and only once."""
     key = free_name(docs, "_row")
     keepers = _classes_of_texts(docs, likeness).where("is_keeper").select(F.col("keeper").alias(key))
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keepers, key).drop(key)
+    # Stored fields are nullable. With just that type on both sides, the join reuses the shuffle that drops repeats.
+    keyed = docs.withColumn(key, row_key().cast(keepers.schema[key].dataType))
+    return keyed.dropDuplicates([key]).join(keepers, key).drop(key)
 
 
 def _fingerprint() -> Column:

@@ -13,7 +13,7 @@ from crosstally.llm.arrays import scramble
 from crosstally.llm.near_duplicates import Likeness, drop_near_duplicates, fit_weighting, near_duplicate_classes
 from crosstally.llm.weighted_minhash import ConsistentSampler, similar_groups
 from tests.llm.corpus import edited, prose, words_of
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, plan_of, rows_of
 
 
 def shingles_of(text) -> Counter:
@@ -132,5 +132,12 @@ def test_one_unchanged_row_of_each_class_stays(odd, odd_docs):
     assert_rows(kept.select("doc_id", "text", "lang", "source"), [odd[at] for at in (0, 2, 6, 8, 9, 10, 12, 13, 14)])
 
 
+def test_picking_the_rows_that_stay_shuffles_each_side_once(docs_of, as_if_large):
+    rows = [(2, "ka ki"), (1, "ka ki"), (1, "ka ki"), (None, "to"), (None, "to"), (3, None)]
+    kept = drop_near_duplicates(docs_of(rows))
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    assert_rows(kept.select("doc_id", "text"), [(1, "ka ki"), (None, "to"), (3, None)])
+
+
 def test_an_empty_table_has_no_classes(no_docs):
     assert near_duplicate_classes(no_docs).isEmpty()
