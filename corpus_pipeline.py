@@ -4,27 +4,35 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that its predecesso
 folder with ``documents``, ``labels`` and ``benchmark``. All stages but the last return the columns
 that they were given. A null text counts as empty, and an empty table gives an empty table.
 
-As a script, it takes that folder and a new one for the finished sequences.
+As a script, it takes that folder and a new one for the finished sequences. With ``--warehouse`` it can resume.
 """
 
 from __future__ import annotations
 
 import argparse
+import hashlib
+import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosstally.llm.decontamination import drop_contaminated
+from crosstally.llm.encoding import read_tokenizer, tokenizer_file
 from crosstally.llm.frames import free_name, release_shuffles
 from crosstally.llm.near_duplicates import drop_near_duplicates
 from crosstally.llm.packing import assemble_sequences
-from crosstally.llm.queries import packing_plan, read_documents, toxicity_tagger
+from crosstally.llm.queries import PACKING_TOKENIZER, packing_plan, read_documents, toxicity_tagger
 from crosstally.llm.secret_scan import redact_secrets
 from crosstally.llm.toxicity import drop_toxic
 from crosstally.session import build_session
+from crosstally.sources.files import files_digest
 from crosstally.sources.parquet import ParquetFolder
 from crosstally.sources.scratch import scratch_path, scratch_scope
+from crosstally.sources.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,15 +77,42 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents.
 
-    Each result is written as Parquet to shared storage and read back. All else that a stage wrote is then released.
+    Each result is written as Parquet to shared storage and read back. The stage's input and all else that it
+    wrote are then released, so no more than two results are stored at a time.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        (_, stage), path = STAGES[n_stages - 1], scratch_path(spark)
+        with scratch_scope(spark):
+            stage(spark, after(n_stages - 1), sf_dir).write.parquet(path)
+        release_shuffles(spark)
+        return spark.read.parquet(path)
+
+    return after(len(STAGES))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Like ``run``, but each stage's result stays in the warehouse, as a table of the stage's name.
+
+    A finished stage runs again only if a file that it reads has changed. So a stopped run resumes, and a new
+    benchmark costs no second search for near duplicates. After a change to the code, take a new warehouse.
     """
+    tables, tokenizer = ParquetFolder(spark, sf_dir), read_tokenizer(tokenizer_file(PACKING_TOKENIZER))
+    also_read = {
+        "toxicity": files_digest(tables.read("labels")),
+        "decontamination": files_digest(tables.read("benchmark")),
+        "packing": hashlib.sha256(tokenizer.encode()).hexdigest(),
+    }
     docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        path = scratch_path(spark)
+    for name, stage in STAGES:
+        label = f"{files_digest(docs)} with {also_read.get(name)}"
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
+            n_rows = warehouse.publish_once(name, label, partial(stage, spark, docs, sf_dir))
+        logger.info("%s is ready with %d rows.", name, n_rows)
         release_shuffles(spark)
-        docs = spark.read.parquet(path)
+        docs = warehouse.read(name)
     return docs
 
 
@@ -86,10 +121,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("out", help="new folder for the sequences")
+    parser.add_argument("--warehouse", help="folder that keeps each stage's result; name it again to resume")
     args = parser.parse_args(argv)
     with scratch_scope(spark := build_session()):
-        assemble_sequences(run(spark, args.data)).write.parquet(args.out)
+        if args.warehouse:
+            pieces = run_resumably(spark, args.data, Warehouse(spark, args.warehouse))
+        else:
+            pieces = run(spark, args.data)
+        assemble_sequences(pieces).write.parquet(args.out)
 
 
 if __name__ == "__main__":
+    logging.basicConfig(format="%(message)s")
+    logger.setLevel(logging.INFO)
     main()
