@@ -1,5 +1,9 @@
 """Each stage of the pipeline acts on what is planted for it, and on nothing clean."""
 
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +12,22 @@ from crosstally.llm.packing import assemble_sequences
 from crosstally.sources.parquet import ParquetFolder
 from crosstally.sources.scratch import materialize
 from tests.llm.corpus import edited, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, stopping
+
+NAMES = [name for name, _ in corpus_pipeline.STAGES]
+
+
+@pytest.fixture
+def calls(monkeypatch) -> dict[str, list[str]]:
+    """Swaps each stage for one that adds 1 to the ids, and notes the files that it is given."""
+    given = {}
+
+    def stand_in(name, spark, docs, sf_dir):
+        given[name] = docs.inputFiles()
+        return docs.select((F.col("doc_id") + 1).alias("doc_id"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stand_in, name)) for name in NAMES])
+    return given
 
 
 def test_planted_cases_and_odd_rows(spark, data_dir, docs_of, odd_docs):
@@ -48,3 +67,30 @@ def test_most_documents_reach_a_sequence(spark, tiny_dir, tmp_path):
     n_packed = spark.read.parquet(str(tmp_path / "sequences")).select(F.explode("doc_ids")).distinct().count()
     n_docs = ParquetFolder(spark, tiny_dir).read("documents").count()
     assert 0.7 * n_docs < n_packed < n_docs
+
+
+def test_the_results_of_earlier_stages_are_released(spark, tiny_dir, calls):
+    result = corpus_pipeline.run(spark, tiny_dir)
+    still_stored = [name for name, files in calls.items() if any(Path(urlparse(file).path).exists() for file in files)]
+    assert list(calls) == NAMES and all(calls.values()) and still_stored == NAMES[:1]
+    assert rows_of(result) == rows_of(ParquetFolder(spark, tiny_dir).read("documents").select(F.col("doc_id") + 5))
+
+
+def test_a_restart_runs_just_the_stages_that_are_unfinished_or_stale(spark, docs_of, warehouse, tmp_path, calls):
+    def add_row(table: str, doc_id: int) -> None:
+        docs_of([(doc_id, "ka")], 1).write.parquet(str(tmp_path / f"{table}.parquet"), mode="append")
+
+    def restart() -> tuple[list[tuple], list[str]]:
+        calls.clear()
+        return rows_of(corpus_pipeline.run_resumably(spark, str(tmp_path), warehouse)), list(calls)
+
+    for table in ("documents", "labels", "benchmark"):
+        add_row(table, 0)
+    with stopping("secret_scan"):
+        restart()
+    assert restart() == ([(5,)], ["secret_scan", "packing"])
+    assert restart() == ([(5,)], [])
+    add_row("benchmark", 1)
+    assert restart() == ([(5,)], ["decontamination", "secret_scan", "packing"])
+    add_row("documents", 10)
+    assert restart() == ([(5,), (15,)], NAMES)
