@@ -15,6 +15,8 @@ WeightedSet = tuple[np.ndarray, np.ndarray]
 
 # So many shingles are sampled at a time, which keeps the work within the processor's cache.
 _SLAB = 256
+# A sample's least cost times the total weight is exponential with mean 1, so 1 in 3000 exceeds this.
+_USUAL_COST = 8
 
 
 def shingle_counts(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -59,23 +61,38 @@ class ConsistentSampler:
 
     def signature(self, shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One hash per sample, of the shingle drawn and the level at which it was drawn."""
+        limit = _USUAL_COST / weights.sum()
+        least, drawn = self._draw(shingles, weights, limit)
+        # Should a sample have no cost under the limit, with a margin for rounding, all shingles compete.
+        if least.max() > np.log(limit) - 1e-3:
+            _, drawn = self._draw(shingles, weights, np.inf)
+        return scramble(drawn + (self._samples << 32).view(np.uint64))
+
+    def _draw(self, shingles: np.ndarray, weights: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each sample's least cost and its draw, among the shingles whose a could be within ``limit``.
+
+        In the paper's terms: r and c follow Gamma(2, 1), levels are t, and costs are ln a. Since a is at least
+        exp(-r) * (1 - exp(-c)) / weight, most shingles are ruled out before any logarithm is taken.
+        """
         least, drawn = np.full(len(self._samples), np.inf), np.zeros(len(self._samples), np.uint64)
         log_weights, seeds = np.log(weights).astype(np.float32), scramble(shingles + self._salts).astype(np.uint32)
+        limits = (limit * weights).astype(np.float32)
         for first in range(0, len(shingles), _SLAB):
             part = slice(first, first + _SLAB)
             uniform = self._uniform(seeds[..., part])
-            # In the paper's terms: r and c follow Gamma(2, 1), levels are t, and costs are ln a.
-            gammas, beta = uniform[:2], uniform[4]
-            gammas *= uniform[2:4]
-            r, c = np.negative(np.log(gammas, out=gammas), out=gammas)
-            levels = np.floor(log_weights[part] / r + beta)
-            costs = np.log(c) - r * (levels - beta + 1)
+            products = uniform[:2]
+            products *= uniform[2:4]
+            rivals = np.flatnonzero(products[0] * (1 - products[1]) <= limits[part])
+            (r, c), beta = -np.log(products.reshape(2, -1).take(rivals, axis=1)), uniform[4].take(rivals)
+            t = np.floor(np.tile(log_weights[part], len(least)).take(rivals) / r + beta)
+            costs, levels = np.full_like(uniform[4], np.inf), np.zeros_like(uniform[4])
+            costs.ravel()[rivals], levels.ravel()[rivals] = np.log(c) - r * (t - beta + 1), t
 
             best = costs.argmin(1)
             cost, level = costs[self._samples, best], levels[self._samples, best].astype(np.int64)
             drawn = np.where(cost < least, shingles[part][best] + level.view(np.uint64), drawn)
             least = np.minimum(cost, least)
-        return scramble(drawn + (self._samples << 32).view(np.uint64))
+        return least, drawn
 
     def _uniform(self, seeds: np.ndarray) -> np.ndarray:
         """Five numbers strictly between 0 and 1 for each sample and shingle."""

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from crosstally.llm import near_duplicates, queries
+from crosstally.llm import near_duplicates, queries, weighted_minhash
 from crosstally.llm.arrays import scramble
 from crosstally.llm.near_duplicates import Likeness, drop_near_duplicates, fit_weighting, near_duplicate_classes
 from crosstally.llm.weighted_minhash import ConsistentSampler, similar_groups
@@ -45,6 +45,15 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.03)
 
 
+@pytest.mark.parametrize("size", [1, 40, 3000])
+def test_ruling_out_shingles_by_their_bound_changes_no_sample(monkeypatch, size):
+    weighted, sampler = (scramble(np.arange(size)), np.random.default_rng(0).gamma(2, 3, size)), ConsistentSampler(100)
+    signature = sampler.signature(*weighted).tolist()
+    for usual_cost in (0.01, 3, np.inf):
+        monkeypatch.setattr(weighted_minhash, "_USUAL_COST", usual_cost)
+        assert sampler.signature(*weighted).tolist() == signature
+
+
 def test_a_similarity_on_the_threshold_links_and_links_chain():
     sets = [(np.arange(first, end), np.full(end - first, 0.1)) for first, end in [(0, 9), (2, 11), (50, 59), (1, 10)]]
     assert similar_groups(sets, 0.8).tolist() == [0, 0, 2, 0]
