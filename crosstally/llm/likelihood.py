@@ -2,7 +2,9 @@
 
 The measure is that of Salazar et al., "Masked Language Model Scoring". The model learns from every
 word of the corpus: Spark counts the vocabulary, each task trains on its own rows, and the tasks'
-weights are averaged. Its size is set by the parameters alone.
+weights are averaged. The network's size is set by the parameters, while the vocabulary follows the
+corpus: words that share a token divide its probability by their counts, as in Brown et al.,
+"Class-Based n-gram Models of Natural Language".
 """
 
 from __future__ import annotations
@@ -18,12 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosstally.llm.arrays import Words, chunks, scramble, sums_between, text_bytes
+from crosstally.llm.arrays import Words, chunks, find, hash_strings, lists_by_row, scramble, sums_between, text_bytes
 from crosstally.llm.frames import Batches, Columns, map_batches, per_text, sum_over_tasks, texts_of, whole_text
 from crosstally.llm.training import Adam
 from crosstally.llm.window_network import GROUP_SIZE, WindowNetwork
+from crosstally.operators.joins import lookup_join
 from crosstally.sources.scratch import materialize
 
+# Tasks get at most this many word counts, at 16 bytes each. Any rarer ones are reached by a join.
+ARRAY_ENTRIES = 2_000_000
+
 _BATCH = 4096
 _LEARNING_RATE = 0.01
 # Weights are averaged after these sixteenths of the corpus: early at first, while the tasks drift apart most.
@@ -51,10 +57,23 @@ class Vocabulary:
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A word's probability is that of its token and, for a rare word, of its ``spelling`` byte after byte."""
+class CountArrays:
+    """The log-counts of the most frequent words, sorted by hash; ``whole`` if that is all words of the corpus."""
+
+    hashes: np.ndarray
+    logs: np.ndarray
+    whole: bool
+
+
+@dataclass(frozen=True)
+class TokenModel:
+    """A word's probability is that of its token in the context, times the word's share of the token's count.
+
+    A word that the corpus lacks counts as a fraction of one: the probability of its ``spelling``, byte after byte.
+    """
 
     vocabulary: Vocabulary
+    token_counts: np.ndarray
     spelling: np.ndarray
     network: WindowNetwork
 
@@ -67,16 +86,39 @@ class MaskedModel:
         padded[places] = targets
         return np.stack([padded[places + step] for step in range(-radius, radius + 1) if step], axis=1), targets
 
-    def score(self, texts: pa.Array) -> Columns:
-        """The number of words of each text and the sum of their conditional log-probabilities."""
+    def log_counts(self, words: pa.Array, arrays: CountArrays) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's log-count, and whether it is missing here and so has been taken from the spelling."""
+        tokens, missing = self.vocabulary.tokens(words), np.zeros(len(words), bool)
+        logs = self._log_totals()[tokens]
+        sharing = np.flatnonzero(tokens >= len(self.vocabulary.frequent))
+        places = find(arrays.hashes, hash_strings(words.take(sharing)))
+        found = places < len(arrays.hashes)
+        logs[sharing[found]], missing[sharing] = arrays.logs[places[found]], ~found
+        pairs, bounds = _byte_pairs(words.filter(missing))
+        logs[missing] = sums_between(self.spelling[pairs], bounds)
+        return logs, missing
+
+    def score(self, texts: pa.Array, arrays: CountArrays) -> Columns:
+        """The number of words of each text and the sum of their conditional log-probabilities.
+
+        The sum lacks the log-counts of the words still ``pending``, which are listed once for each text.
+        """
         words = Words(texts)
         contexts, targets = self.examples(words)
         distinct, codes = words.dictionary
-        pairs, bounds = _byte_pairs(distinct)
-        scores = sums_between(self.spelling[pairs], bounds)[codes] * (targets >= len(self.vocabulary.frequent))
+        logs, missing = self.log_counts(distinct, arrays)
+        pending = missing & (not arrays.whole)
+        scores = np.where(pending, 0, logs)[codes] - self._log_totals()[targets]
         for batch in _batches(np.argsort(targets, kind="stable")):
             scores[batch] += self.network.log_probabilities(contexts.take(batch, axis=0), targets[batch])
-        return {"n_tokens": words.counts, "log_likelihood": sums_between(scores, words.bounds)}
+        places = np.flatnonzero(pending[codes])
+        keys, times = np.unique(words.rows[places] * len(distinct) + codes[places], return_counts=True)
+        rows, listed = np.divmod(keys, len(distinct))
+        return {
+            "n_tokens": words.counts,
+            "log_likelihood": sums_between(scores, words.bounds),
+            "pending": lists_by_row(rows, len(texts), text=distinct.take(listed), times=times, spelling=logs[listed]),
+        }
 
     def train(self, batches: Batches) -> np.ndarray:
         """One task's pass over its texts: the change of the weights times the number of words, and that number."""
@@ -90,6 +132,17 @@ class MaskedModel:
                 optimiser.step(network.gradients(contexts.take(batch, axis=0), targets[batch]), _LEARNING_RATE)
         return np.append(network.vector() - self.network.vector(), 1) * n_words
 
+    def _log_totals(self) -> np.ndarray:
+        return np.log(np.maximum(self.token_counts, 1))
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """The model that tasks hold, and a stored table of every word of the corpus, as ``text``, with its ``count``."""
+
+    tokens: TokenModel
+    counts: DataFrame
+
 
 def _batches(places: np.ndarray) -> Iterator[np.ndarray]:
     return (places[first : first + _BATCH] for first in range(0, len(places), _BATCH))
@@ -141,9 +194,10 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Train on every row's text, ``epochs`` times. Words are the runs between ASCII white space.
 
-    Three quarters of the ``n_tokens`` go to the most frequent words, ties by spelling. The network
-    sees ``radius`` tokens on each side, each as ``width`` numbers. The weights depend a little on
-    how the rows are partitioned. A corpus without words gives a uniform model.
+    Every word keeps its count. Three quarters of the ``n_tokens`` go to the most frequent words, ties
+    by spelling, and the other words share the rest. The network sees ``radius`` tokens on each side,
+    each as ``width`` numbers. The weights depend a little on how the rows are partitioned. A corpus
+    without words gives a uniform model.
     """
     if n_tokens % GROUP_SIZE:
         raise ValueError(f"n_tokens must be a multiple of {GROUP_SIZE}.")
@@ -153,22 +207,53 @@ def fit_masked_model(
     vocabulary = Vocabulary(frequent, n_tokens)
     token_counts, spelling = _tallies(counts, vocabulary)
     network = WindowNetwork(token_counts, radius, width, hidden, np.random.default_rng(seed))
-    model = MaskedModel(vocabulary, spelling, network)
+    model = TokenModel(vocabulary, token_counts, spelling, network)
 
     for epoch in range(epochs):
         part = F.pmod(F.xxhash64("text", F.lit(seed + epoch)), F.lit(_AVERAGING_POINTS[-1]))
         for first, end in pairwise(_AVERAGING_POINTS):
             sums = sum_over_tasks(texts.where(part.isin(*range(first, end))), model.train, len(network.vector()) + 1)
             network.shift(sums[:-1] / max(sums[-1], 1))
-    return model
+    return MaskedModel(model, counts)
+
+
+def _split_counts(counts: DataFrame, at_most: int) -> tuple[CountArrays, DataFrame]:
+    """No more than ``at_most`` of the highest counts as arrays, by whole powers of two, and the rows of all others."""
+
+    def hash_words(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            yield {"hash": hash_strings(batch["text"]).view(np.int64), "count": batch["count"]}
+
+    magnitude = F.floor(F.log2("count"))
+    levels = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    fitting = [level for (level, _), size in zip(levels, np.cumsum([n for _, n in levels])) if size <= at_most]
+    entries = map_batches(counts.where(magnitude.isin(fitting)), hash_words, "hash bigint, count bigint").toArrow()
+    hashes = entries["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    arrays = CountArrays(hashes[order], np.log(entries["count"].to_numpy()[order]), len(fitting) == len(levels))
+    return arrays, counts.where(~magnitude.isin(fitting))
 
 
-def score_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
+def score_likelihood(docs: DataFrame, model: MaskedModel, array_entries: int = ARRAY_ENTRIES) -> DataFrame:
     """One row per input row, whatever its ``doc_id``: ``n_tokens``, ``log_likelihood`` and ``pseudo_perplexity``.
 
     The likelihood is the sum over all words, in natural logarithms; the perplexity is per word. A text
-    without words has likelihood 0 and a null perplexity. Nothing is shuffled.
+    without words has likelihood 0 and a null perplexity. ``array_entries`` decides only which way a
+    word's count is reached, never the result. The texts are not shuffled.
     """
-    scored = per_text(model.score, "n_tokens bigint, log_likelihood double")
-    scores = texts_of(docs).select("doc_id", scored.alias("scored")).select("doc_id", "scored.*")
+    tokens = model.tokens
+    arrays, other_counts = _split_counts(model.counts, array_entries)
+
+    def score(texts: pa.Array) -> Columns:
+        return tokens.score(texts, arrays)
+
+    ddl = "n_tokens bigint, log_likelihood double, pending array<struct<text: string, times: int, spelling: double>>"
+    scores = texts_of(docs).select("doc_id", per_text(score, ddl).alias("scored")).select("doc_id", "scored.*")
+    total = F.col("log_likelihood")
+    if not arrays.whole:
+        scores = materialize(scores.withColumn("row", F.monotonically_increasing_id()))
+        counted = lookup_join(scores.select("row", F.inline("pending")), other_counts, "text")
+        rest = counted.groupBy("row").agg(F.sum(F.col("times") * F.coalesce(F.log("count"), "spelling")).alias("rest"))
+        scores, total = scores.join(rest, "row", "left"), total + F.coalesce("rest", F.lit(0.0))
+    scores = scores.select("doc_id", "n_tokens", total.alias("log_likelihood"))
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))

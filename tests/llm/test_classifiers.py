@@ -2,12 +2,15 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crosstally.llm import queries
+from crosstally.llm.arrays import Words
 from crosstally.llm.language import fit_languages, identify_languages
 from crosstally.llm.likelihood import fit_masked_model, score_likelihood
 from crosstally.llm.toxicity import drop_toxic, fit_toxicity, tag_toxicity
@@ -125,6 +128,40 @@ def test_words_that_fit_their_neighbours_are_likelier(docs_of):
     assert fitting < 3 and 30 < disordered < unknown
 
 
+def test_words_that_share_a_token_are_as_likely_as_they_are_frequent(docs_of):
+    # Made-up words of one shape and the same byte pairs, so only their counts differ. The last is never seen.
+    counts = {"abacadaxy": 1, "abadacaxy": 2, "acabadaxy": 9, "adacabaxy": 0}
+    corpus = [f"w{number}" for number in range(48)] * 10 + list(Counter(counts).elements())
+    model = fit_masked_model(docs_of([(1, " ".join(corpus))]), n_tokens=64)
+    found = score_likelihood(docs_of(enumerate(counts)), model)
+    once, twice, often, unseen = (row.log_likelihood for row in found.orderBy("doc_id").collect())
+    assert np.exp([twice - once, often - once]) == pytest.approx([2, 9], 1e-5)
+    assert unseen < once
+
+
+@pytest.mark.parametrize("array_entries", [0, 200, 10_000])
+def test_every_word_count_is_used_whether_looked_up_or_joined(docs_of, odd, as_if_large, array_entries):
+    rows = [row for row in odd if row[0] != 7] + [(10, prose(6, 2000))]
+    model = fit_masked_model(docs_of(rows), n_tokens=64)
+    counts, totals = Counter(word for row in rows for word in words_of(row[1])), Counter()
+    for token, count in zip(model.tokens.vocabulary.tokens(pa.array(list(counts))), counts.values()):
+        totals[token] += count
+
+    def word_by_word(text):
+        total = 0.0
+        for word, context, token in zip(words_of(text), *model.tokens.examples(Words(pa.array([text or ""])))):
+            spelling = sum(model.tokens.spelling[a << 8 | b] for a, b in pairwise(f" {word} ".encode()))
+            total += (np.log(counts[word]) if word in counts else spelling) - np.log(max(totals[token], 1))
+            total += model.tokens.network.log_probabilities(context[None], np.array([token]))[0]
+        return total
+
+    probes = [*rows, (11, "unseen ka unseen novel")]
+    found = rows_of(score_likelihood(docs_of(probes), model, array_entries))
+    assert Counter(row[:2] for row in found) == Counter((row[0], len(words_of(row[1]))) for row in probes)
+    expected = sorted((str(row[0]), word_by_word(row[1])) for row in probes)
+    assert sorted((str(row[0]), row[2]) for row in found) == [(key, pytest.approx(log)) for key, log in expected]
+
+
 def test_likelihoods_of_odd_rows(odd, odd_docs):
     found = score_likelihood(odd_docs, fit_masked_model(odd_docs))
     assert_rows(found.select("doc_id", "n_tokens"), [(row[0], len(words_of(row[1]))) for row in odd])
