@@ -37,6 +37,8 @@ from crosstally.sources.scratch import materialize, materialize_in_buckets
 
 # However small the corpus, a shingle in no more texts than this is rare.
 _RARE_TEXTS = 10
+# A task gathers so many shingles, of 8 bytes each, before it judges which of them are rare.
+_POOL_SHINGLES = 2 << 20
 # One in so many texts of a large bucket goes into a second block as well.
 _BRIDGE_EVERY = 16
 # One task copies a bucket's central text into at most so many blocks at a time.
@@ -121,30 +123,26 @@ def _classes_of_texts(docs: DataFrame, likeness: Likeness) -> DataFrame:
 def fit_weighting(texts: DataFrame, likeness: Likeness) -> Weighting:
     """The exact document frequency of every shingle above the floor, without shuffling all the rare ones.
 
-    The first pass sums by how much a shingle exceeds half the rare share in each chunk; one above the
-    floor gathers at least half the floor in this way. The second pass counts these candidates. They
-    number at most twice a text's mean shingles over ``rare_share``, however many texts there are.
+    The first pass sums by how much a shingle exceeds half the rare share in each pool of texts; one above
+    the floor gathers at least half the floor in this way. The second pass counts these candidates. They
+    number at most twice a text's mean shingles over ``rare_share``, however many texts there are, and so
+    do the shingles that one pool sends.
     """
     width, share, texts, n_texts = likeness.width, likeness.rare_share, texts.select("text"), texts.count()
     floor = min(n_texts, max(share * n_texts, _RARE_TEXTS))
 
-    def frequencies(batches: Batches) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for chunk in chunks(batches):
-            shingles = np.concatenate([distinct for distinct, _ in shingle_counts(chunk["text"], width)])
-            yield len(chunk), *np.unique(shingles, return_counts=True)
-
     def find_excess(batches: Batches) -> Iterator[Columns]:
-        for size, shingles, counts in frequencies(batches):
-            excess = counts - size * share / 2
-            yield {"shingle": shingles[excess > 0].view(np.int64), "excess": excess[excess > 0]}
+        for pool in _pools(_shingle_lists(batches, width)):
+            yield _excess(pool, share / 2)
 
-    sums = map_batches(texts, find_excess, "shingle bigint, excess double").groupBy("shingle").sum("excess")
+    sums = map_batches(texts, find_excess, "shingle bigint, excess bigint").groupBy("shingle").sum("excess")
     found = sums.where(F.col("sum(excess)") >= floor / 2).select("shingle").toArrow()
     candidates = np.sort(found["shingle"].to_numpy().view(np.uint64))
 
     def count_candidates(batches: Batches) -> np.ndarray:
         totals = np.zeros(len(candidates))
-        for _, shingles, counts in frequencies(batches):
+        for _, listed in _shingle_lists(batches, width):
+            shingles, counts = np.unique(listed, return_counts=True)
             totals += np.append(counts, 0)[find(shingles, candidates)]
         return totals
 
@@ -153,6 +151,40 @@ def fit_weighting(texts: DataFrame, likeness: Likeness) -> Weighting:
     return Weighting(width, candidates[common], 1 + np.log((1 + n_texts) / (1 + np.append(counts[common], floor))))
 
 
+def _shingle_lists(batches: Batches, width: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each chunk, its number of texts and the distinct shingles of each text, end to end."""
+    for chunk in chunks(batches):
+        yield len(chunk), np.concatenate([distinct for distinct, _ in shingle_counts(chunk["text"], width)])
+
+
+def _pools(lists: Iterator[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """A task's shingle lists in pools of ``_POOL_SHINGLES`` or more, wherever its batches happen to end.
+
+    Among a few texts, even one is a large share and no shingle looks rare. So what is left over joins the last pool.
+    """
+    full, filling, size = [], [], 0
+    for n_texts, shingles in lists:
+        filling.append((n_texts, shingles))
+        size += len(shingles)
+        if size >= _POOL_SHINGLES:
+            if full:
+                yield full
+            full, filling, size = filling, [], 0
+    if full or filling:
+        yield full + filling
+
+
+def _excess(pool: list[tuple[int, np.ndarray]], share: float) -> Columns:
+    """Each ``shingle`` that is in over ``share`` of the pool's texts, and its ``excess`` in whole texts."""
+    n_texts, lists = zip(*pool)
+    ordered = np.concatenate(lists)
+    ordered.sort()
+    # Shifted by k places, a sorted run of n equal shingles meets itself n - k times. The rare ones are never counted.
+    shifted = ordered[int(sum(n_texts) * share) :]
+    shingles, excess = np.unique(shifted[shifted == ordered[: len(shifted)]], return_counts=True)
+    return {"shingle": shingles.view(np.int64), "excess": excess}
+
+
 def _linked_texts(texts: DataFrame, weighting: Weighting, likeness: Likeness) -> DataFrame:
     """Each ``node`` that has a near copy, with the ``root`` of its class.
 

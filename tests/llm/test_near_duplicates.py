@@ -13,7 +13,7 @@ from crosstally.llm.arrays import scramble
 from crosstally.llm.near_duplicates import Likeness, drop_near_duplicates, fit_weighting, near_duplicate_classes
 from crosstally.llm.weighted_minhash import ConsistentSampler, similar_groups
 from tests.llm.corpus import edited, prose, words_of
-from tests.support import assert_rows, plan_of, rows_of
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 def shingles_of(text) -> Counter:
@@ -68,6 +68,36 @@ def test_common_shingles_get_their_exact_frequency(docs_of):
     assert len(expected) > 2 and sorted(weighting.idf) == pytest.approx(sorted(expected))
 
 
+@pytest.mark.parametrize("batch_rows", [50, 1400])
+def test_short_batches_send_no_rare_shingles_to_the_shuffle(spark, docs_of, monkeypatch, batch_rows):
+    map_batches, n_sent = near_duplicates.map_batches, []
+
+    def measured(*arguments):
+        rows = map_batches(*arguments)
+        n_sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "map_batches", measured)
+    texts = [f"{prose(seed, 20)} {seed}" + " all rights reserved by the owner" * (seed < 16) for seed in range(1500)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        weighting = fit_weighting(docs_of(enumerate(texts), partitions=1), Likeness())
+    assert weighting.idf == pytest.approx([1 + log(1501 / (1 + n)) for n in (16, 16, 15)])
+    assert n_sent == [2]
+
+
+@pytest.mark.parametrize("pool_shingles", [1, 4000, 10_000])
+def test_a_shingle_just_above_the_floor_is_found_however_it_is_spread(spark, frame, monkeypatch, pool_shingles):
+    spreads = {"even": range(0, 1500, 94), "first": range(17), "last": range(1482, 1500), "rare": range(0, 1500, 100)}
+    texts = [
+        f" {at} ".join([prose(at, 20), *(f"{word} " * 5 for word, places in spreads.items() if at in places)])
+        for at in range(1500)
+    ]
+    monkeypatch.setattr(near_duplicates, "_POOL_SHINGLES", pool_shingles)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        weighting = fit_weighting(frame(list(zip(texts)), "text string").coalesce(1), Likeness())
+    assert sorted(weighting.idf) == pytest.approx([1 + log(1501 / (1 + n)) for n in (18, 17, 16, 15)])
+
+
 def test_buckets_in_many_blocks_lose_no_link(docs_of, as_if_large):
     flood, loose, passage = prose(1, 300), prose(2, 200), prose(3, 150)
     chain = [prose(4, 200)]
